@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics import baskets, sales, sketches, stock
-from tillhouse.star.view import LiveStar
+from tillhouse.star.live import LiveStar
 
 _live = LiveStar.from_folder
 

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 SUNDAY, SATURDAY = 1, 7
 
 
-def date_key(day: Column | str) -> Column:
-    """The date as the integer yyyymmdd."""
-    return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
-
-
-def date_parts(day: Column | str) -> dict[str, Column]:
-    """The columns of the time hierarchy."""
-    return {"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day)}
+def date_parts(column: str) -> dict[str, Column]:
+    """The levels of the time hierarchy, and the `date_key`, which is the date as the integer yyyymmdd."""
+    return {
+        "date_key": F.expr(f"year({column}) * 10000 + month({column}) * 100 + day({column})"),
+        "year": F.year(column),
+        "month": F.month(column),
+        "day": F.dayofmonth(column),
+    }
 
 
 def is_weekend(day: Column | str) -> Column:

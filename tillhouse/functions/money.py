@@ -27,7 +27,7 @@ def percent(part: Column, whole: Column) -> Column:
     below a half upwards. Dividing with a remainder decides the last digit exactly.
     """
     hundredths = F.abs(part.cast(TOTAL)) * 10_000
-    divisor = F.abs(whole.cast(TOTAL))
-    remainder = F.try_mod(hundredths, divisor)
-    size = F.try_divide(hundredths - remainder, divisor) + (remainder * 2 >= divisor).cast("int")
-    return (size / F.when((part < 0) != (whole < 0), -100).otherwise(100)).cast(TOTAL)
+    divisor = F.when(whole != 0, F.abs(whole.cast(TOTAL)))
+    remainder = hundredths % divisor
+    nearest_multiple = hundredths - remainder + F.when(remainder * 2 >= divisor, divisor).otherwise(0)
+    return (nearest_multiple / (whole * F.when(part < 0, -100).otherwise(100))).cast(TOTAL)

@@ -10,7 +10,7 @@ from tillhouse.learning.forecast import forecast_demand
 from tillhouse.learning.offers import recommend
 from tillhouse.learning.repeat_buyers import repeat_probabilities
 from tillhouse.learning.segments import segment_customers
-from tillhouse.star.view import LiveStar
+from tillhouse.star.live import LiveStar
 
 LAST_HALF_YEAR = datetime.date(2024, 7, 1)
 LAST_QUARTER = datetime.date(2024, 10, 1)

@@ -28,7 +28,7 @@ from tillhouse.plans.summaries import table_totals
 from tillhouse.runtime import scratch_folder
 from tillhouse.sources.extracts import Extracts
 from tillhouse.star.listings import customer_listing, sales_listing, stock_listing
-from tillhouse.star.view import LiveStar
+from tillhouse.star.live import LiveStar
 from tillhouse.star.warehouse import Warehouse
 
 CALENDAR_START = datetime.date(2022, 1, 1)
@@ -138,29 +138,29 @@ def reload_order_batch(
 
 def agg_sales_city_month(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Store sales by city and month."""
-    return store_cube(spark, data_dir, AGG_SALES_CITY_MONTH, target_dir)
+    return _store_cube(spark, data_dir, AGG_SALES_CITY_MONTH, target_dir)
 
 
 def agg_sales_city_day(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Store sales by city and day, on which the trend and top-city reports build."""
-    return store_cube(spark, data_dir, AGG_SALES_CITY_DAY, target_dir)
+    return _store_cube(spark, data_dir, AGG_SALES_CITY_DAY, target_dir)
 
 
 def agg_sales_product_month(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Store sales by product and month, storeless ones included."""
-    return store_cube(spark, data_dir, AGG_SALES_PRODUCT_MONTH, target_dir)
+    return _store_cube(spark, data_dir, AGG_SALES_PRODUCT_MONTH, target_dir)
 
 
 def agg_inventory_city_product(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Store stock by city and product, summed over all count dates."""
-    return store_cube(spark, data_dir, AGG_INVENTORY_CITY_PRODUCT, target_dir)
+    return _store_cube(spark, data_dir, AGG_INVENTORY_CITY_PRODUCT, target_dir)
 
 
 def agg_inventory_store_product(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Store stock by store and product, summed over all count dates, on which the stock lookups build."""
-    return store_cube(spark, data_dir, AGG_INVENTORY_STORE_PRODUCT, target_dir)
+    return _store_cube(spark, data_dir, AGG_INVENTORY_STORE_PRODUCT, target_dir)
 
 
-def store_cube(spark: SparkSession, data_dir: str, cube: TableSpec, target_dir: str | None = None) -> DataFrame:
+def _store_cube(spark: SparkSession, data_dir: str, cube: TableSpec, target_dir: str | None = None) -> DataFrame:
     """Store a single cube straight from the extracts, without loading dimensions and facts first."""
     return LiveStar.from_folder(spark, data_dir).store_cube(cube, target_dir or scratch_folder(spark, "cubes"))

@@ -21,7 +21,7 @@ from tillhouse.reports.questions import QUESTIONS, answer
 from tillhouse.reports.trends import sales_trend
 from tillhouse.runtime import materialize, run_each, scratch_folder
 from tillhouse.sources.extracts import Extracts
-from tillhouse.star.view import LiveStar
+from tillhouse.star.live import LiveStar
 from tillhouse.star.warehouse import Warehouse
 
 MONTHS = Timeframe.after("drill_down", "year")

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.search import contains_regex
-from tillhouse.model.dimensional import AGG_SALES_CITY_DAY
 from tillhouse.operators.frames import sum_by
 from tillhouse.operators.ordering import first_per_group, tied_for_first
 from tillhouse.operators.paging import Report
@@ -58,7 +57,7 @@ class Ranking:
 
 def cities_by_sales(star: Star, *, city_name: str = "") -> Ranking:
     """Cities compete by name, so namesakes merge. `city_name` is a regular expression."""
-    cells = star.describe(star.table(AGG_SALES_CITY_DAY), "city").where(contains_regex("city", city_name))
+    cells = star.describe(star.city_sales, "city").where(contains_regex("city", city_name))
     return Ranking(star, cells, "city", ["city"], SALES, scores=["total_sales"])
 
 

@@ -80,7 +80,7 @@ def order_sourcing(star: Star, *, customer_code: str = "", order_code: str = "",
 
 def customer_location(star: Star, *, customer_code: str = "") -> Report:
     """Where each customer lives. A city without an office goes by its code and has no state."""
-    homes = star.customer_homes().where(equals("customer_code", customer_code))
+    homes = star.customer_homes.where(equals("customer_code", customer_code))
     return Report(homes.select("customer_code", "customer_name", "city", "state"), ["customer_code"])
 
 

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from tillhouse.functions.search import contains_regex
+from tillhouse.operators.frames import sum_by
 from tillhouse.operators.pivot import Pivot
-from tillhouse.reports.cuboids import city_days, period_month
+from tillhouse.reports.cuboids import period_month
 from tillhouse.star.view import Star
 
 
 def city_by_month(star: Star, *, city_name: str = "") -> Pivot:
     """Sales of each city name in each month."""
-    return Pivot.of(city_days(star).where(contains_regex("city", city_name)), "city", "period_month", "total_sales")
+    sales = star.describe(star.city_sales, "city").where(contains_regex("city", city_name))
+    return _by_month(sales, "city", "total_sales")
 
 
 def product_by_month(star: Star, *, product_code: str = "") -> Pivot:
     """Units of each product sold in each month."""
     sales = star.describe(star.restrict(star.sales, product_code=product_code), "product_code")
-    return Pivot.of(sales.select("*", period_month()), "product_code", "period_month", "total_quantity")
+    return _by_month(sales, "product_code", "total_quantity")
 
 
 def city_by_product(star: Star, *, city_name: str = "", product_code: str = "") -> Pivot:
@@ -29,3 +33,8 @@ def store_by_product(star: Star, *, store_code: str = "", product_code: str = ""
     """Stock of each product in each store; as wide as the catalog."""
     stock = star.restrict(star.stock, store_code=store_code, product_code=product_code)
     return Pivot.of(star.describe(stock, "store_code", "product_code"), "store_code", "product_code", "total_inventory")
+
+
+def _by_month(sales: DataFrame, down: str, measure: str) -> Pivot:
+    cells = sum_by(sales, [down, "year", "month"], [measure]).select(down, period_month(), measure)
+    return Pivot(cells.toDF("row_label", "column_label", measure), measure)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import percent, total_or_zero
 from tillhouse.functions.search import contains_regex, contains_text
-from tillhouse.model.dimensional import AGG_SALES_CITY_DAY
 from tillhouse.operators.frames import sum_by
 from tillhouse.operators.paging import Report
 from tillhouse.reports.cuboids import SALES
@@ -21,7 +20,7 @@ def sales_trend(star: Star, timeframe: Timeframe = ALL_YEARS, *, city_name: str
     Years and months are compared with the period before them in the result, across gaps and year ends.
     So the first one shown has nothing to compare with, even if the path hides earlier ones.
     """
-    cells = timeframe.restrict(star.table(AGG_SALES_CITY_DAY))
+    cells = timeframe.restrict(star.city_sales)
     if city_name or city_text:
         cells = star.describe(cells, "city").where(contains_regex("city", city_name) & contains_text("city", city_text))
     periods = sum_by(cells, timeframe.columns, SALES)

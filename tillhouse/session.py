@@ -33,6 +33,10 @@ def _single_machine_settings(cores: int) -> dict[str, str]:
     return {
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
+        # All tasks share one JVM, so generated code that is kept stays compiled for later queries.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.buffer.pageSize": "4m",
         # Listing a local disk is quicker than starting a job to do it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     }

@@ -38,8 +38,10 @@ def with_measures(rows: DataFrame) -> DataFrame:
 
 def cube_cells(cube: TableSpec, finer: DataFrame, dim_store: DataFrame) -> DataFrame:
     """Sum the finer table to the cube's grain. A city is the store's present one; storeless sales have none."""
-    if "city_key" in cube.key and "city_key" not in finer.columns:
-        finer = finer.join(dim_store.select("store_key", "city_key"), "store_key")
+    if "city_key" in cube.key:
+        if "city_key" not in finer.columns:
+            finer = finer.join(dim_store.select("store_key", "city_key"), "store_key")
+        finer = finer.where("city_key IS NOT NULL")
     return sum_by(with_measures(finer), cube.key, [column for column in cube.columns if column not in cube.key])
 
 

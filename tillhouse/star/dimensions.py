@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import date_key, date_parts, is_weekend
+from tillhouse.functions.dates import date_parts, is_weekend
 from tillhouse.model.dimensional import DIM_DATE, ORDINARY, POSTAL, POSTAL_AND_TRAVEL, TRAVEL, UNKNOWN_ADDRESS
 
 
@@ -62,7 +62,6 @@ def customer_members(customers: DataFrame, travel: DataFrame, postal: DataFrame)
 def date_members(days: DataFrame) -> DataFrame:
     """One calendar row for each distinct value of the only column of `days`."""
     attributes = {
-        "date_key": date_key("full_date"),
         **date_parts("full_date"),
         "quarter": F.quarter("full_date"),
         "day_of_week": F.dayofweek("full_date"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import date_key, date_parts
+from tillhouse.functions.dates import date_parts
 from tillhouse.functions.money import line_amount
 
 
@@ -19,15 +19,14 @@ def product_lines(order_lines: DataFrame, dim_product: DataFrame) -> DataFrame:
 
 
 def credited_orders(order_headers: DataFrame, dim_customer: DataFrame, dim_store: DataFrame) -> DataFrame:
-    """Each order with its customer and the `store_key` that gets the credit.
+    """Each order with its customer, and the `store_key` and `city_key` of the store that gets the credit.
 
     Orders name no store, so the first store in the customer's city is credited, or none if it has none.
     """
     first_stores = dim_store.groupBy("city_key").agg(F.min("store_key").alias("store_key"))
-    customers = dim_customer.join(first_stores, "city_key", "left")
-    return order_headers.join(
-        customers.select("customer_key", "customer_code", "customer_name", "store_key"), "customer_code"
-    )
+    customers = dim_customer.selectExpr("customer_key", "customer_code", "customer_name", "city_key AS home")
+    credited = customers.join(first_stores, F.expr("home = city_key"), "left").drop("home")
+    return order_headers.join(credited, "customer_code")
 
 
 def sales_facts(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -35,17 +34,21 @@ def sales_facts(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
     The order is joined last, so that popular products and customers are spread evenly again afterwards.
     """
-    dated = orders.withColumns({"date_key": date_key("order_date"), **date_parts("order_date")})
-    return lines.join(dated, "order_code").withColumn("amount", line_amount())
+    return lines.join(orders, "order_code").withColumns({**date_parts("order_date"), "amount": line_amount()})
 
 
-def stock_facts(stock_counts: DataFrame, dim_store: DataFrame, dim_product: DataFrame) -> DataFrame:
+def daily_counts(stock_counts: DataFrame) -> DataFrame:
     """The earliest count of each store, product and day, dated by its own time and not by the load's."""
-    earliest = stock_counts.groupBy("store_code", "product_code", F.to_date("created_at").alias("counted_on")).agg(
+    return stock_counts.groupBy("store_code", "product_code", F.to_date("created_at").alias("counted_on")).agg(
         F.min_by("on_hand", "created_at").alias("on_hand"), F.min("created_at").alias("counted_at")
     )
-    return (
-        earliest.join(dim_product, "product_code")
-        .join(dim_store, "store_code")
-        .withColumns({"date_key": date_key("counted_on"), **date_parts("counted_on")})
-    )
+
+
+def with_store_and_product(counts: DataFrame, dim_store: DataFrame, dim_product: DataFrame) -> DataFrame:
+    return counts.join(dim_product, "product_code").join(dim_store, "store_code")
+
+
+def stock_facts(stock_counts: DataFrame, dim_store: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """The `daily_counts` of known stores and products."""
+    known = with_store_and_product(daily_counts(stock_counts), dim_store, dim_product)
+    return known.withColumns(date_parts("counted_on"))

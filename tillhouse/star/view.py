@@ -3,20 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.model.dimensional import DIM_CITY, DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, FACT_INVENTORY, FACT_SALES
 from tillhouse.model.spec import TableSpec
-from tillhouse.sources.extracts import Extracts, Sources
-from tillhouse.sources.table import StoredTable
-from tillhouse.star.cubes import SUMMED_FROM, code_column, cube_cells, standalone, with_measures
-from tillhouse.star.dimensions import customer_members, store_members
-from tillhouse.star.facts import credited_orders, product_lines, sales_facts, stock_facts
+from tillhouse.star.cubes import with_measures
 
-# What each dimension can tell about a row that holds its key. A row's city is always its store's.
+# What each dimension can tell about a row that holds its key. A fact's city is always its store's.
 ATTRIBUTES = {
     DIM_CUSTOMER: ("customer_code", "customer_name", "first_order_date", "customer_type"),
     DIM_PRODUCT: ("product_code", "product_description", "size", "weight", "list_price"),
@@ -30,12 +25,18 @@ class Star(ABC):
 
     @abstractmethod
     def table(self, spec: TableSpec) -> DataFrame:
-        """A dimension, fact or cube. Facts may come with attributes of their dimensions already."""
+        """A dimension, fact or cube. Facts and cubes may come with attributes of their dimensions already."""
 
     @abstractmethod
     def key_of(self, dimension: TableSpec, code: str) -> object:
         """The key of the member with this code; one that matches no row if there is no such member."""
 
+    @property
+    @abstractmethod
+    def city_sales(self) -> DataFrame:
+        """The cheapest rows from which sales can be summed by `city_key`, `year`, `month` and `day`."""
+
+    @property
     @abstractmethod
     def customer_homes(self) -> DataFrame:
         """The customers with the `city` and `state` that they live in."""
@@ -61,7 +62,7 @@ class Star(ABC):
         for dimension, available in ATTRIBUTES.items():
             if columns := [column for column in available if column in wanted]:
                 rows = rows.join(self.table(dimension).select(dimension.surrogate, *columns), dimension.surrogate, how)
-        return rows
+        return rows.where("city_key IS NOT NULL") if how == "inner" and "city_key" in attributes else rows
 
     def select(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Select from the columns of keyed rows and the attributes of their dimensions alike."""
@@ -75,72 +76,3 @@ class Star(ABC):
             if code:
                 rows = rows.where(F.col(dimension.surrogate) == F.lit(self.key_of(dimension, code)))
         return rows
-
-
-class LiveStar(Star):
-    """What a first load of the sources would store, as lazy views in which business codes serve as keys.
-
-    It answers every report without writing anything, and pays for the joins of a load each time.
-    """
-
-    def __init__(self, sources: Sources) -> None:
-        self.sources = sources
-        self._stored_cubes: dict[TableSpec, DataFrame] = {}
-
-    @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str) -> LiveStar:
-        return cls(Extracts(spark, data_dir))
-
-    def table(self, spec: TableSpec) -> DataFrame:
-        if spec in self._stored_cubes:
-            return _keyed_by_code(self._stored_cubes[spec], spec)
-        if spec in SUMMED_FROM:
-            return cube_cells(spec, self.table(SUMMED_FROM[spec]), self.dim_store)
-        return getattr(self, spec.name)
-
-    def store_cube(self, cube: TableSpec, folder: str) -> DataFrame:
-        """Store a cube by business codes, so that it stands without dimensions, and use it from now on."""
-        table = StoredTable(self.dim_store.sparkSession, folder, standalone(cube))
-        table.replace(self.table(cube).toDF(*table.spec.columns))
-        self._stored_cubes[cube] = table.read()
-        return self._stored_cubes[cube]
-
-    def key_of(self, dimension: TableSpec, code: str) -> str:
-        return code
-
-    def customer_homes(self) -> DataFrame:
-        homes = self.dim_customer.join(self.dim_city, "city_key", "left")
-        return homes.withColumn("city", F.coalesce("city", "city_key"))
-
-    @cached_property
-    def dim_city(self) -> DataFrame:
-        """Only the cities with an office: no store is in any other, and `customer_homes` needs no others."""
-        return _keyed_by_code(self.sources["offices"], DIM_CITY)
-
-    @cached_property
-    def dim_store(self) -> DataFrame:
-        return _keyed_by_code(store_members(self.sources["stores"], self.sources["offices"]), DIM_STORE)
-
-    @cached_property
-    def dim_product(self) -> DataFrame:
-        return _keyed_by_code(self.sources["products"], DIM_PRODUCT)
-
-    @cached_property
-    def dim_customer(self) -> DataFrame:
-        tables = (self.sources[name] for name in ("customers", "travel_customers", "postal_customers"))
-        return _keyed_by_code(customer_members(*tables), DIM_CUSTOMER)
-
-    @cached_property
-    def fact_sales(self) -> DataFrame:
-        return sales_facts(
-            product_lines(self.sources["order_lines"], self.dim_product),
-            credited_orders(self.sources["order_headers"], self.dim_customer, self.dim_store),
-        )
-
-    @cached_property
-    def fact_inventory(self) -> DataFrame:
-        return stock_facts(self.sources["stock_counts"], self.dim_store, self.dim_product)
-
-
-def _keyed_by_code(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    return rows.selectExpr(*[f"{code_column(column)} AS {column}" for column in spec.columns])

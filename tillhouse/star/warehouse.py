@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model.dimensional import (
+    AGG_SALES_CITY_DAY,
     DIM_CITY,
     DIM_CUSTOMER,
     DIM_DATE,
@@ -70,5 +71,10 @@ class StoredStar(Star):
         member = self.table(dimension).where(F.col(dimension.key[0]) == code)
         return member.agg(F.min(dimension.surrogate)).first()[0]
 
+    @property
+    def city_sales(self) -> DataFrame:
+        return self.table(AGG_SALES_CITY_DAY)
+
+    @property
     def customer_homes(self) -> DataFrame:
         return self.describe(self.table(DIM_CUSTOMER), "city", "state")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.chains import SMALL, SMALL_LATER, awkward_chain
-from tests.support import write_extracts
+from tests.support import session_settings, write_extracts
 from tillhouse.plans.build import build_warehouse
 from tillhouse.session import open_session
 from tillhouse.sources.extracts import Extracts
@@ -34,11 +34,8 @@ def spark() -> SparkSession:
 def cluster_like(spark: SparkSession) -> Iterator[SparkSession]:
     """The session as it plans for large tables: no side is small enough to broadcast or to fit one task."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield spark
-    for name in settings:
-        spark.conf.unset(name)
+    with session_settings(spark, settings):
+        yield spark
 
 
 @pytest.fixture(scope="session")

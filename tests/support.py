@@ -14,7 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse.model.operational import INPUT_TABLES
@@ -94,8 +94,19 @@ def stopping_while_writing(table: str) -> Iterator[None]:
     def write_and_die(writer: DataFrameWriter, path: str) -> None:
         write(writer, path)
         if table in Path(path).parts[-2:]:
-            (Path(path) / "_SUCCESS").unlink()
             raise Stopped("stopped for the test")
 
     with mock.patch.object(DataFrameWriter, "parquet", write_and_die), pytest.raises(Exception, match="stopped for"):
         yield
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[SparkSession]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield spark
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

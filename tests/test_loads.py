@@ -5,7 +5,8 @@ from collections import Counter
 
 import pytest
 
-from tests.support import as_tuples, bag_of, rows_of, run_sql, stopping_while_writing
+from tests.chains import LONG_AGO, SMALL
+from tests.support import as_tuples, bag_of, rows_of, run_sql, stopping_while_writing, write_extracts
 from tillhouse.errors import InvalidSourcesError, MissingTableError
 from tillhouse.model.dimensional import (
     AGG_INVENTORY_STORE_PRODUCT,
@@ -101,6 +102,15 @@ def test_a_refresh_leaves_outdated_cells_and_a_rebuild_clears_them(loaded, small
     assert snapshot(loaded, FACTS) == facts
 
 
+def test_a_refresh_of_recent_months_leaves_earlier_cells_alone(spark, loaded, tmp_path):
+    late_lines = [("OR2", "PR2", 1, 1, LONG_AGO), ("OR5", "PR2", 1, 2, LONG_AGO)]
+    loads.load_sales(loaded, Extracts(spark, write_extracts(tmp_path / "late", {**SMALL, "order_lines": late_lines})))
+
+    refresh_cubes(loaded, sales_since=datetime.date(2024, 4, 15))
+
+    assert rows_of(table_totals(loaded, CUBES[:3]), "total_sales") == [(582,), (582,), (632,)]
+
+
 def test_a_build_that_is_stopped_in_every_stage_ends_in_the_same_tables(warehouse, small, small_warehouse):
     for table in ("order_headers", "dim_customer", "fact_sales", "agg_sales_city_month"):
         with stopping_while_writing(table):

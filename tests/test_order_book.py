@@ -61,6 +61,12 @@ def test_reloading_replaces_only_the_batch(book, sources):
         assert sorted(rows_of(book.order_lines(), *SHOWN)) == sorted([("OR1", "PR1", 7, "CU4"), *others])
 
 
+def test_reloading_does_not_rewrite_other_series(book, sources):
+    files = set(book.lines.read().inputFiles())
+    book.reload_batch(sources, "NE")
+    assert files < set(book.lines.read().inputFiles())
+
+
 def test_an_empty_prefix_is_refused(book, sources):
     with pytest.raises(ValueError, match="every order"):
         book.reload_batch(sources, "")

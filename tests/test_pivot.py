@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import rows_of
+from tests.support import rows_of, session_settings
 from tillhouse.errors import PivotTooWideError
 from tillhouse.operators.pivot import WIDTH_SETTING, Pivot
 
@@ -38,10 +38,7 @@ def test_a_wide_table_can_be_paged(pivot):
 
 
 def test_too_many_columns_are_refused_but_stay_available_as_cells(spark, pivot):
-    spark.conf.set(WIDTH_SETTING, "3")
-    try:
+    with session_settings(spark, {WIDTH_SETTING: "3"}):
         with pytest.raises(PivotTooWideError):
             pivot.wide()
         assert pivot.sparse().count() == 4
-    finally:
-        spark.conf.unset(WIDTH_SETTING)

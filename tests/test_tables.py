@@ -101,3 +101,10 @@ def test_obsolete_folders_are_safe_to_remove(table, notes):
     for path in table.obsolete_paths():
         shutil.rmtree(path)
     assert contents(table) == [*FIRST, (4, "d", 2024)]
+
+
+def test_replace_where_can_empty_a_partition(table, notes):
+    table.replace_where(F.col("number") > 1, notes())
+    assert contents(table) == FIRST[:1]
+    table.replace_where(F.lit(True), notes())
+    assert contents(table) == []

@@ -62,6 +62,16 @@ def local_stock_at_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.local_availability(_live(spark, data_dir))
 
 
+def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and for how long each store was sold out of each product."""
+    return stock.stockouts(_live(spark, data_dir))
+
+
+def stores_for_whole_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stores that could ship an order in one parcel."""
+    return stock.whole_order_stores(_live(spark, data_dir))
+
+
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated buyers per city by month, by year and overall."""
     return sketches.distinct_buyers(_live(spark, data_dir))

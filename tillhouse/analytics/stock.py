@@ -12,7 +12,7 @@ from tillhouse.functions.dates import month_number, month_number_parts
 from tillhouse.functions.money import line_amount, total_or_zero
 from tillhouse.model.dimensional import DIM_PRODUCT, DIM_STORE
 from tillhouse.operators.frames import sum_by
-from tillhouse.operators.joins import broadcast_if_few
+from tillhouse.operators.joins import broadcast_if_few, splittable
 from tillhouse.runtime import materialize
 from tillhouse.star.view import Star
 
@@ -144,6 +144,33 @@ def local_availability(star: Star) -> DataFrame:
     return star.select(totals, "city_code", "year", "month", *counts)
 
 
+def stockouts(star: Star) -> DataFrame:
+    """Each spell from a count of 0 to the next count above 0, which is null if the spell has not ended."""
+    history = Window.partitionBy(*SHELF).orderBy("counted_on")
+    is_out = F.col("on_hand") == 0
+    counts = star.stock.withColumn("was_out", F.lag(is_out, default=False).over(history))
+    turns = counts.where(is_out != F.col("was_out")).withColumn("restocked_on", F.lead("counted_on").over(history))
+    return star.describe(turns.where(is_out), "store_code", "product_code").select(
+        "store_code",
+        "product_code",
+        F.col("counted_on").alias("sold_out_on"),
+        "restocked_on",
+        F.datediff("restocked_on", "counted_on").alias("days_sold_out"),
+    )
+
+
+def whole_order_stores(star: Star) -> DataFrame:
+    """For each order, the stores whose latest counts would cover every one of its lines."""
+    lines = materialize(star.sales.select("order_code", "product_key", "quantity"))
+    shelves = splittable(latest_counts(star).select(*SHELF, "on_hand"))
+    covered = lines.join(shelves, "product_key").where(F.col("on_hand") >= F.col("quantity"))
+    line_count = F.count("*").alias("line_count")
+    complete = covered.groupBy("order_code", "store_key").agg(line_count).join(
+        lines.groupBy("order_code").agg(line_count), ["order_code", "line_count"], "left_semi"
+    )
+    return star.select(complete, "order_code", "store_code", "city", "phone", "line_count")
+
+
 def _changes(counts: DataFrame, time: str, states: dict[str, Column]) -> DataFrame:
     """How far each count moved each state of its store and product, which starts at 0."""
     history = Window.partitionBy(*SHELF).orderBy(time)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import dataclasses
+import datetime
 import json
 import sys
 from collections.abc import Sequence
@@ -14,11 +15,13 @@ from pyspark.sql import SparkSession
 from tillhouse.errors import WarehouseError
 from tillhouse.jobs import all_jobs
 from tillhouse.model.dimensional import WAREHOUSE_TABLES
+from tillhouse.model.spec import TableSpec
 from tillhouse.operators.paging import DEFAULT_PAGE_SIZE, Page
 from tillhouse.plans.build import STAGES, build_warehouse
+from tillhouse.plans.cubes import refresh_cubes
 from tillhouse.plans.loads import fill_calendar
 from tillhouse.plans.migration import migrate_customer_dimension
-from tillhouse.plans.summaries import table_totals
+from tillhouse.plans.summaries import audit, table_totals
 from tillhouse.reports import explorers
 from tillhouse.reports.navigation import DEFAULT_LEVEL, DEFAULT_OPERATION, LEVELS
 from tillhouse.reports.questions import OPERATIONS, QUESTIONS, Filters, answer
@@ -55,10 +58,15 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     _show_totals(warehouse)
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Upsert the cubes from the stored facts."""
+    refresh_cubes(Warehouse(spark, args.warehouse), args.sales_since)
+
+
 def _demo(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build a new warehouse from invented data."""
     warehouse = Warehouse(spark, args.warehouse)
-    if any(warehouse.table(spec).exists() for spec in WAREHOUSE_TABLES):
+    if _built_tables(warehouse):
         raise WarehouseError(f"{warehouse.folder} holds a warehouse already; invented data needs a folder of its own")
     build_warehouse(warehouse, demo.DemoChain(**_fields_of(demo.DemoChain, args)).sources(spark))
     fill_calendar(warehouse, demo.FIRST_DAY, demo.LAST_DAY)
@@ -86,6 +94,12 @@ def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_page(report.page(args.page, args.page_size))
 
 
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count the stored rows that break a key, a link or a value rule."""
+    warehouse = Warehouse(spark, args.warehouse)
+    audit(warehouse, _built_tables(warehouse) or WAREHOUSE_TABLES).show(truncate=False)
+
+
 def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rename the legacy columns of the customer dimension."""
     print("renamed" if migrate_customer_dimension(Warehouse(spark, args.warehouse)) else "unchanged")
@@ -135,6 +149,9 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--strict", action="store_true", help="stop at any broken rule instead of quarantining rows")
     build.add_argument("--upsert-cubes", action="store_true", help="keep cube cells that have lost their facts")
 
+    refresh = command(_refresh, "warehouse")
+    refresh.add_argument("--sales-since", type=datetime.date.fromisoformat, help="leave earlier months as they are")
+
     _add_fields(command(_demo, "warehouse"), demo.DemoChain)
 
     ask = command(_ask, "warehouse", choices=QUESTIONS)
@@ -155,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
         paged.add_argument("--page", type=int, default=1)
         paged.add_argument("--page-size", type=int, default=DEFAULT_PAGE_SIZE)
 
+    command(_audit, "warehouse")
     command(_migrate, "warehouse")
     command(_compact, "warehouse").add_argument("table", choices=[spec.name for spec in WAREHOUSE_TABLES])
 
@@ -177,6 +195,10 @@ def _print_page(page: Page) -> None:
     print(json.dumps(page.to_dict(), default=str, ensure_ascii=False, indent=2))
 
 
+def _built_tables(warehouse: Warehouse) -> list[TableSpec]:
+    return [spec for spec in WAREHOUSE_TABLES if warehouse.table(spec).exists()]
+
+
 def _show_totals(warehouse: Warehouse) -> None:
-    if built := [spec for spec in WAREHOUSE_TABLES if warehouse.table(spec).exists()]:
+    if built := _built_tables(warehouse):
         table_totals(warehouse, built).show(truncate=False)

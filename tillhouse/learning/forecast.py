@@ -10,7 +10,7 @@ import datetime
 import math
 
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import is_weekend
@@ -33,10 +33,11 @@ def forecast_demand(star: Star, first_day: datetime.date, last_day: datetime.dat
     cells = star.describe(star.table(AGG_SALES_CITY_DAY), "city_code")
     day = F.make_date("year", "month", "day").alias("full_date")
     daily = materialize(cells.select("city_code", day, F.col("total_quantity").alias("units")))
-    history = daily.where(F.col("full_date") < first_day)
+    history = _without_spikes(daily.where(F.col("full_date") < first_day))
 
     curve, weighted_curve = _fit_curve(history, first_day)
-    shares = history.groupBy("city_code").agg((F.sum(F.col("units") * _recency(first_day)) / weighted_curve).alias("share"))
+    share = F.sum(F.col("units") * _recency(first_day)) / weighted_curve
+    shares = history.groupBy("city_code").agg(share.alias("share"))
     forecast = shares.withColumn("full_date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
     return forecast.join(daily, ["city_code", "full_date"], "left").select(
         "city_code",
@@ -46,6 +47,12 @@ def forecast_demand(star: Star, first_day: datetime.date, last_day: datetime.dat
     )
 
 
+def _without_spikes(history: DataFrame) -> DataFrame:
+    """Learn from a day only up to twice the city's 90th percentile, as a bulk order says nothing about the next."""
+    busy_day = F.percentile_approx("units", 0.9).over(Window.partitionBy("city_code"))
+    return materialize(history.withColumn("units", F.least("units", busy_day * 2)))
+
+
 def _recency(first_day: datetime.date) -> Column:
     return F.pow(0.5, F.datediff(F.lit(first_day), "full_date") / SHARE_HALF_LIFE_DAYS)
 

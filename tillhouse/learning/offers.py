@@ -19,7 +19,7 @@ from tillhouse.star.view import Star
 
 PURCHASE = ["customer_key", "product_key"]
 FAVORITES_PER_CUSTOMER = 5
-TASTE_LENGTH = 20
+TASTE_LENGTH = 10
 # Imagined fans who bought nothing else, which make a product with few real ones count for less.
 PRIOR_FANS = 10
 
@@ -58,7 +58,8 @@ def _tastes(history: DataFrame, fans: DataFrame) -> DataFrame:
     # All fans bought the favorite itself, so the highest count is their number.
     fan_count = F.max("buyers").over(Window.partitionBy("favorite"))
     share = F.ceil(F.col("buyers") * 1_000_000 / (fan_count + PRIOR_FANS))
-    return materialize(most_bought.select("favorite", "product_key", share.alias("share")))
+    shares = most_bought.select("favorite", "product_key", share.alias("share"))
+    return materialize(shares.where(F.col("product_key") != F.col("favorite")))
 
 
 def _best_sellers(history: DataFrame, customers: DataFrame, offers: int) -> DataFrame:

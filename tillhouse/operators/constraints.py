@@ -6,16 +6,15 @@ import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model.spec import TableSpec
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import broadcast_if_few
 from tillhouse.runtime import materialize, run_each
 
-
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
+VIOLATION_COUNTS = ("key_violations", "link_violations", "value_violations")
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], payload: Sequence[str]) -> DataFrame:
@@ -54,7 +53,7 @@ def distinct_with_broken_link(rows: DataFrame, spec: TableSpec, parents: Mapping
 
 def breaks_value_rule(spec: TableSpec) -> Column:
     """Whether a row has a forbidden null, an over-long text, too small a number or an unlisted value."""
-    broken = []
+    broken = [F.lit(False)]
     for field in spec.fields:
         value = F.col(field.name)
         if not field.nullable:
@@ -65,25 +64,25 @@ def breaks_value_rule(spec: TableSpec) -> Column:
             broken.append(value < field.minimum)
         if field.allowed:
             broken.append(~value.isin(*field.allowed))
-    return F.coalesce(any_of(broken), F.lit(False))
-
-
-def count_violations(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """One row that counts a table's distinct rows and those that break its key, a link or a value rule."""
-    per_key = (
-        distinct_with_broken_link(rows, spec, parents)
-        .groupBy(*spec.key)
-        .agg(
-            F.count("*").alias("rows"),
-            F.count("broken_link").alias("links"),
-            F.count_if(breaks_value_rule(spec)).alias("values"),
+    return F.coalesce(reduce(operator.or_, broken), F.lit(False))
+
+
+def count_violations(spark: SparkSession, tables: Mapping[str, DataFrame], specs: Iterable[TableSpec]) -> DataFrame:
+    """One row per table that counts its distinct rows, and those that break its key, a link or a value rule."""
+    surplus_rows, rows = F.col("rows") - 1, F.col("rows")
+    counts = zip(("rows_checked", *VIOLATION_COUNTS), (rows, surplus_rows, "links", "values"))
+    totals = [F.coalesce(F.sum(count), F.lit(0)).alias(name) for name, count in counts]
+
+    def check(spec: TableSpec) -> DataFrame:
+        per_key = (
+            distinct_with_broken_link(tables[spec.name], spec, tables)
+            .groupBy(*spec.key)
+            .agg(
+                F.count("*").alias("rows"),
+                F.count("broken_link").alias("links"),
+                F.count_if(breaks_value_rule(spec)).alias("values"),
+            )
         )
-    )
-    counts = {
-        "rows_checked": F.col("rows"),
-        "key_violations": F.col("rows") - 1,
-        "link_violations": F.col("links"),
-        "value_violations": F.col("values"),
-    }
-    totals = [F.coalesce(F.sum(count), F.lit(0)).alias(name) for name, count in counts.items()]
-    return per_key.agg(F.lit(spec.name).alias("table_name"), *totals)
+        return materialize(per_key.agg(F.lit(spec.name).alias("table_name"), *totals))
+
+    return union_all(run_each(spark, check, specs))

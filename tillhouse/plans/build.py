@@ -7,6 +7,7 @@ from collections.abc import Collection
 
 from tillhouse.errors import InvalidSourcesError
 from tillhouse.model.dimensional import CUBES, STAR_TABLES
+from tillhouse.operators.constraints import VIOLATION_COUNTS
 from tillhouse.plans.cubes import rebuild_cubes, refresh_cubes
 from tillhouse.plans.integration import IntegrationLayer
 from tillhouse.plans.loads import load_warehouse
@@ -45,7 +46,7 @@ def build_warehouse(
     if "create_warehouse" in stages:
         warehouse.create(STAR_TABLES)
     if "load_warehouse" in stages:
-        load_warehouse(warehouse, layer.tables())
+        load_warehouse(warehouse, layer.tables(), integrated=True)
     if "create_cubes" in stages:
         warehouse.create(CUBES)
     if "load_cubes" in stages:
@@ -58,7 +59,7 @@ def _integrate_strictly(layer: IntegrationLayer, sources: Sources, load_time: da
     findings = [
         f"{table.table_name} has {table[kind]} {kind.replace('_', ' ')}"
         for table in layer.rebuild_if_valid(sources, load_time).collect()
-        for kind in ("key_violations", "link_violations", "value_violations")
+        for kind in VIOLATION_COUNTS
         if table[kind]
     ]
     if findings:

@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import MissingTableError
 from tillhouse.functions.dates import local_time
-from tillhouse.model.operational import OFFICES, ORDER_LINES, SOURCE_TABLES, STOCK_COUNTS
+from tillhouse.model.operational import OFFICES, ORDER_HEADERS, ORDER_LINES, SOURCE_TABLES, STOCK_COUNTS, STORES
 from tillhouse.model.spec import TableSpec
-from tillhouse.operators.constraints import count_violations, distinct_with_broken_link
+from tillhouse.operators.constraints import VIOLATION_COUNTS, count_violations, distinct_with_broken_link
 from tillhouse.operators.frames import union_all
-from tillhouse.runtime import materialize, run_each
+from tillhouse.runtime import run_each
 from tillhouse.sources.extracts import Sources
-from tillhouse.sources.folders import Folder, Write
+from tillhouse.sources.folders import Folder
 from tillhouse.star.dimensions import placeholder_offices
 
-# These two have parents that can be rejected themselves, so they are screened after all the others.
-GRANDCHILDREN = (ORDER_LINES, STOCK_COUNTS)
+# The tables that are screened last, each with its parent whose rows can be rejected themselves.
+GRANDCHILDREN = {ORDER_LINES: ORDER_HEADERS, STOCK_COUNTS: STORES}
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
 
@@ -39,51 +39,47 @@ class IntegrationLayer:
 
     def rebuild(self, sources: Sources, load_time: datetime.datetime | None = None) -> None:
         """Collapse identical rows, quarantine those with a missing or rejected parent, and repair cities."""
-        write = self._folder.next_write("replace")
         parents = ChainMap({}, sources)
+        with self._folder.new_write("replace") as path:
 
-        def screen(spec: TableSpec) -> None:
-            rows = distinct_with_broken_link(sources[spec.name], spec, parents)
-            if spec is OFFICES:
-                placeholders = placeholder_offices(sources["offices"], sources["customers"])
-                stamps = {"created_at": local_time(load_time), "copies": F.lit(0)}
-                rows = rows.unionByName(placeholders.withColumns(stamps), allowMissingColumns=True)
-            verdict = {
-                "reject_reason": F.concat(F.lit("unknown "), "broken_link"),
-                "status": F.when(F.col("broken_link").isNull(), ACCEPTED).otherwise(QUARANTINED),
-            }
-            rows.withColumns(verdict).drop("broken_link").write.partitionBy("status").parquet(self._path(write, spec))
-
-        run_each(self._spark, screen, [spec for spec in SOURCE_TABLES if spec not in GRANDCHILDREN])
-        screened = {parent for spec in GRANDCHILDREN for parent in spec.links.values()}
-        parents.update({spec.name: self._accepted(write, spec) for spec in SOURCE_TABLES if spec.name in screened})
-        run_each(self._spark, screen, GRANDCHILDREN)
-        self._folder.finish(write)
+            def write(spec: TableSpec) -> None:
+                _screen(sources, spec, parents, load_time).write.partitionBy("status").parquet(f"{path}/{spec.name}")
+
+            run_each(self._spark, write, [spec for spec in SOURCE_TABLES if spec not in GRANDCHILDREN])
+            parents.update({spec.name: self._accepted(path, spec) for spec in GRANDCHILDREN.values()})
+            run_each(self._spark, write, GRANDCHILDREN)
 
     def rebuild_if_valid(self, sources: Sources, load_time: datetime.datetime | None = None) -> DataFrame:
         """Check every rule of every table, and rebuild only if none is broken. Gives the counts either way."""
-        counts = union_all(
-            run_each(self._spark, lambda spec: materialize(count_violations(sources[spec.name], spec, sources)), SOURCE_TABLES)
-        )
-        violations = F.col("key_violations") + F.col("link_violations") + F.col("value_violations")
-        is_valid = counts.where(violations > 0).count() == 0
+        counts = count_violations(self._spark, sources, SOURCE_TABLES)
+        is_valid = counts.where(F.greatest(*VIOLATION_COUNTS) > 0).isEmpty()
         if is_valid:
             self.rebuild(sources, load_time)
         return counts.withColumn("published", F.lit(is_valid))
 
     def tables(self) -> Sources:
         """The accepted rows of each table."""
-        write = self._current()
-        return {spec.name: self._accepted(write, spec) for spec in SOURCE_TABLES}
+        path = self._current()
+        return {spec.name: self._accepted(path, spec) for spec in SOURCE_TABLES}
 
     def quarantine(self, spec: TableSpec) -> DataFrame:
         """The rejected rows of a table, unchanged, with their `reject_reason`."""
         rejected = self._read(self._current(), spec).where(F.col("status") == QUARANTINED)
         return rejected.select(*spec.columns, "reject_reason")
 
+    def rejections(self) -> DataFrame:
+        """The quarantined rows counted by table, reason and the code whose repair would let them in."""
+
+        def counted(spec: TableSpec) -> DataFrame:
+            blamed = [F.when(F.col("reject_reason") == f"unknown {column}", F.col(column)) for column in spec.links]
+            grain = F.lit(spec.name).alias("table_name"), "reject_reason", F.coalesce(*blamed).alias("unknown_code")
+            return self.quarantine(spec).groupBy(*grain).agg(F.count("*").alias("row_count"))
+
+        return union_all(counted(spec) for spec in SOURCE_TABLES if spec.links)
+
     def summary(self) -> DataFrame:
         """What became of the rows of each table. A placeholder is a row of which the source had no copy."""
-        write = self._current()
+        path = self._current()
         counts = (
             F.coalesce(F.sum("copies"), F.lit(0)).alias("rows_read"),
             F.coalesce(F.sum(F.greatest(F.col("copies") - 1, F.lit(0))), F.lit(0)).alias("rows_repeated"),
@@ -92,20 +88,31 @@ class IntegrationLayer:
             F.count_if(F.col("status") == ACCEPTED).alias("rows_written"),
         )
         return union_all(
-            self._read(write, spec).agg(F.lit(spec.name).alias("table_name"), *counts) for spec in SOURCE_TABLES
+            self._read(path, spec).agg(F.lit(spec.name).alias("table_name"), *counts) for spec in SOURCE_TABLES
         )
 
-    def _current(self) -> Write:
+    def _current(self) -> str:
         if not (finished := self._folder.finished_writes()):
-            raise MissingTableError(f"there is no integration layer at {self._folder.path}; integrate the sources first")
-        return finished[-1]
-
-    def _path(self, write: Write, spec: TableSpec) -> str:
-        return self._folder.child(f"{write.name}/{spec.name}")
+            raise MissingTableError(f"there is no integration layer at {self._folder.path}; integrate first")
+        return self._folder.child(finished[-1].name)
 
-    def _read(self, write: Write, spec: TableSpec) -> DataFrame:
+    def _read(self, path: str, spec: TableSpec) -> DataFrame:
         schema = spec.schema.add("copies", "long").add("reject_reason", "string").add("status", "string")
-        return self._spark.read.schema(schema).parquet(self._path(write, spec))
-
-    def _accepted(self, write: Write, spec: TableSpec) -> DataFrame:
-        return self._read(write, spec).where(F.col("status") == ACCEPTED).select(*spec.columns)
+        return self._spark.read.schema(schema).parquet(f"{path}/{spec.name}")
+
+    def _accepted(self, path: str, spec: TableSpec) -> DataFrame:
+        return self._read(path, spec).where(F.col("status") == ACCEPTED).select(*spec.columns)
+
+
+def _screen(sources: Sources, spec: TableSpec, parents: Sources, load_time: datetime.datetime | None) -> DataFrame:
+    """A table's distinct rows with their `copies`, their `status` and, if quarantined, the reason."""
+    rows = distinct_with_broken_link(sources[spec.name], spec, parents)
+    if spec is OFFICES:
+        placeholders = placeholder_offices(sources["offices"], sources["customers"])
+        stamps = {"created_at": local_time(load_time), "copies": F.lit(0)}
+        rows = rows.unionByName(placeholders.withColumns(stamps), allowMissingColumns=True)
+    verdict = {
+        "reject_reason": F.concat(F.lit("unknown "), "broken_link"),
+        "status": F.when(F.isnull("broken_link"), ACCEPTED).otherwise(QUARANTINED),
+    }
+    return rows.withColumns(verdict).drop("broken_link")

@@ -17,6 +17,7 @@ from tillhouse.model.dimensional import (
     AGG_SALES_CITY_MONTH,
     AGG_SALES_PRODUCT_MONTH,
     DIM_DATE,
+    STAR_TABLES,
     WAREHOUSE_TABLES,
 )
 from tillhouse.model.spec import TableSpec
@@ -24,7 +25,7 @@ from tillhouse.plans import loads
 from tillhouse.plans.build import build_warehouse
 from tillhouse.plans.integration import IntegrationLayer
 from tillhouse.plans.order_book import OrderBook
-from tillhouse.plans.summaries import table_totals
+from tillhouse.plans.summaries import audit, table_totals
 from tillhouse.runtime import scratch_folder
 from tillhouse.sources.extracts import Extracts
 from tillhouse.star.listings import customer_listing, sales_listing, stock_listing
@@ -53,6 +54,20 @@ def integrate_sources(spark: SparkSession, data_dir: str, target_dir: str | None
     return layer.summary()
 
 
+def quarantine_worklist(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Rebuild the integration layer, and list the codes that keep rows in its quarantine."""
+    layer = IntegrationLayer(spark, target_dir or scratch_folder(spark, "warehouse"))
+    layer.rebuild(Extracts(spark, data_dir))
+    return layer.rejections()
+
+
+def audit_warehouse(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Load the star, and check the stored tables against their declared keys, links and value rules."""
+    warehouse = Warehouse(spark, target_dir)
+    loads.load_warehouse(warehouse, Extracts(spark, data_dir))
+    return audit(warehouse, STAR_TABLES)
+
+
 def validate_before_publish(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Count the broken rules of each source table, and rebuild the integration layer only if there are none."""
     layer = IntegrationLayer(spark, target_dir or scratch_folder(spark, "warehouse"))
@@ -78,8 +93,8 @@ def load_dim_customer(spark: SparkSession, data_dir: str, target_dir: str | None
 
 def load_dim_date(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load the days on which a known customer ordered or a known store counted a known product."""
-    warehouse, live = Warehouse(spark, target_dir), LiveStar.from_folder(spark, data_dir)
-    loads.add_dates(warehouse, loads.used_dates(live.sources, live.sources["customers"], live.dim_store, live.dim_product))
+    warehouse, sources = Warehouse(spark, target_dir), Extracts(spark, data_dir)
+    loads.load_used_dates(warehouse, sources, LiveStar(sources))
     return warehouse.dim_date.read().select(*DATE_COLUMNS)
 
 

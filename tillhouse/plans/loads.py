@@ -8,11 +8,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.model.dimensional import STAR_TABLES
+from tillhouse.model.dimensional import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, STAR_TABLES
+from tillhouse.model.spec import TableSpec
 from tillhouse.runtime import run_each, run_together
 from tillhouse.sources.extracts import Sources
 from tillhouse.star.dimensions import city_members, customer_members, date_members, days_between, store_members
 from tillhouse.star.facts import credited_orders, product_lines, sales_facts, stock_facts
+from tillhouse.star.view import Star
 from tillhouse.star.warehouse import Warehouse
 
 Load = Callable[[Warehouse, Sources], None]
@@ -36,10 +38,10 @@ def load_products(warehouse: Warehouse, sources: Sources) -> None:
     warehouse.dim_product.merge(sources["products"])
 
 
-def load_customers(warehouse: Warehouse, sources: Sources) -> None:
+def load_customers(warehouse: Warehouse, sources: Sources, at_most: int | None = None) -> None:
     """Needs the cities. Type and city are worked out anew on every load."""
     members = customer_members(sources["customers"], sources["travel_customers"], sources["postal_customers"])
-    warehouse.dim_customer.merge(_with_city_key(warehouse, members))
+    warehouse.dim_customer.merge(_with_city_key(warehouse, members), at_most)
 
 
 def load_members(warehouse: Warehouse, sources: Sources) -> None:
@@ -72,17 +74,24 @@ def fill_calendar(warehouse: Warehouse, first: datetime.date, last: datetime.dat
     add_dates(warehouse, days_between(warehouse.spark, first, last))
 
 
-def used_dates(sources: Sources, customers: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
-    """The days of the orders and stock counts that belong to the given members."""
-    orders = sources["order_headers"].join(customers, "customer_code", "left_semi")
-    counts = sources["stock_counts"].join(stores, "store_code", "left_semi").join(products, "product_code", "left_semi")
-    return orders.select("order_date").union(counts.select(F.to_date("created_at")))
+def load_all_dates(warehouse: Warehouse, sources: Sources) -> None:
+    """Add the day of every order and stock count. Gaps between the days are left open."""
+    order_days = sources["order_headers"].select("order_date")
+    add_dates(warehouse, order_days.union(sources["stock_counts"].select(F.to_date("created_at"))))
 
 
-def load_dates(warehouse: Warehouse, sources: Sources) -> None:
-    """Needs the members. Gaps between the days are left open."""
-    members = (warehouse.dim_customer, warehouse.dim_store, warehouse.dim_product)
-    add_dates(warehouse, used_dates(sources, *(table.read() for table in members)))
+def load_used_dates(warehouse: Warehouse, sources: Sources, members: Star) -> None:
+    """Add only the days of orders and counts that belong to known members. Rows of stored days are not checked."""
+    warehouse.dim_date.create()
+    stored_days, stored_day = warehouse.dim_date.read().select("full_date"), F.col("full_date")
+    orders = sources["order_headers"].join(stored_days, stored_day == F.col("order_date"), "left_anti")
+    counts = sources["stock_counts"].join(stored_days, stored_day == F.to_date("created_at"), "left_anti")
+
+    def known(rows: DataFrame, dimension: TableSpec) -> DataFrame:
+        return rows.join(members.table(dimension), list(dimension.key), "left_semi")
+
+    used = {"order_headers": known(orders, DIM_CUSTOMER), "stock_counts": known(known(counts, DIM_STORE), DIM_PRODUCT)}
+    load_all_dates(warehouse, used)
 
 
 def load_sales(warehouse: Warehouse, sources: Sources) -> None:
@@ -98,11 +107,17 @@ def load_stock(warehouse: Warehouse, sources: Sources) -> None:
     warehouse.fact_inventory.insert_absent(facts)
 
 
-def load_warehouse(warehouse: Warehouse, sources: Sources) -> None:
-    """One incremental load. Dimensions go first, so that a stop never leaves a fact without its members."""
+def load_warehouse(warehouse: Warehouse, sources: Sources, *, integrated: bool = False) -> None:
+    """One incremental load. Dimensions go first, so that a stop never leaves a fact without its members.
+
+    `integrated` sources have no orphans, so their dates are taken without looking any member up.
+    """
     warehouse.create(STAR_TABLES)
-    load_members(warehouse, sources)
-    load_dates(warehouse, sources)
+    if integrated:
+        _load_together(warehouse, sources, load_members, load_all_dates)
+    else:
+        load_members(warehouse, sources)
+        load_used_dates(warehouse, sources, warehouse.star())
     _load_together(warehouse, sources, load_sales, load_stock)
 
 

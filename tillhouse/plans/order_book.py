@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from tillhouse.functions.dates import local_time
 from tillhouse.model.operational import ORDER_HEADERS, ORDER_LINES
+from tillhouse.model.spec import Field, TableSpec
 from tillhouse.operators.ordering import first_per_group
 from tillhouse.quality.intake import INTAKE_QUARANTINE, accepted, rejected, screen_intake
 from tillhouse.runtime import materialize, run_each, run_together, scratch_folder
@@ -16,6 +19,17 @@ from tillhouse.sources.extracts import Sources
 from tillhouse.sources.table import StoredTable
 
 LINE_KEY = list(ORDER_LINES.key)
+SERIES = Field("series", IntegerType(), "Code point of the order code's first character")
+
+
+class _OrderTable(StoredTable):
+    """Orders partitioned by how their code begins, so that reloading a batch leaves other series untouched."""
+
+    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec) -> None:
+        super().__init__(spark, folder, replace(spec, fields=(*spec.fields, SERIES), partitioned_by=(SERIES.name,)))
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return super()._conformed(rows.withColumn(SERIES.name, F.ascii("order_code")))
 
 
 class OrderBook:
@@ -24,8 +38,8 @@ class OrderBook:
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         folder = folder or scratch_folder(spark, "orders")
         self._spark = spark
-        self.headers = StoredTable(spark, folder, ORDER_HEADERS)
-        self.lines = StoredTable(spark, folder, ORDER_LINES)
+        self.headers = _OrderTable(spark, folder, ORDER_HEADERS)
+        self.lines = _OrderTable(spark, folder, ORDER_LINES)
         self.quarantine = StoredTable(spark, folder, INTAKE_QUARANTINE)
 
     def start_from(self, sources: Sources) -> None:
@@ -35,7 +49,7 @@ class OrderBook:
 
     def order_lines(self) -> DataFrame:
         """The stored lines that have a header, with that header."""
-        return self.lines.read().join(self.headers.read(), "order_code")
+        return self.lines.read().join(self.headers.read(), "order_code").drop(SERIES.name)
 
     def append_intake(self, sources: Sources, load_time: datetime.datetime | None = None) -> DataFrame:
         """Append the first valid submission of each unseen line, quarantine bad ones, and update nothing.

@@ -1,14 +1,15 @@
-"""Control totals, read back from stored tables to show what a plan did."""
+"""Control totals and checks, read back from stored tables to show what a plan did."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import TOTAL
 from tillhouse.model.spec import TableSpec
+from tillhouse.operators.constraints import count_violations
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.cubes import Cells
 from tillhouse.star.warehouse import Warehouse
@@ -34,6 +35,11 @@ def cube_totals(warehouse: Warehouse, supported: Cells) -> DataFrame:
     return union_all(map(totals_of, supported))
 
 
+def audit(warehouse: Warehouse, specs: Collection[TableSpec]) -> DataFrame:
+    """Each table's violations of its key, its links and its value rules. The tables must include their parents."""
+    return count_violations(warehouse.spark, {spec.name: warehouse.table(spec).read() for spec in specs}, specs)
+
+
 def _totals(spec: TableSpec) -> list[Column]:
     def sum_of(candidates: tuple[str, ...]) -> Column:
         return next((F.sum(column) for column in candidates if column in spec.columns), F.lit(None))

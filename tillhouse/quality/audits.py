@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_label
+from tillhouse.functions.dates import month_label, month_number
 from tillhouse.functions.money import line_amount, total_or_zero
 from tillhouse.model.operational import ORDER_INTAKE, SOURCE_TABLES
 from tillhouse.operators.constraints import orphan_values, repeated_keys
@@ -77,3 +77,25 @@ def sales_reconciliation(sources: Sources) -> DataFrame:
         sales_where(~F.col("has_store")).alias("storeless_sales"),
         sales_where(F.col("has_store")).alias("city_cube_sales"),
     )
+
+
+def late_lines(sources: Sources) -> DataFrame:
+    """How many calendar months after their order the lines were written, which tells how far back loads reach."""
+    lines = sources["order_lines"].dropDuplicates(["order_code", "product_code"])
+    written, ordered = (month_number(F.year(column), F.month(column)) for column in ("created_at", "order_date"))
+    return (
+        lines.join(sources["order_headers"], "order_code")
+        .groupBy(F.year("order_date").alias("year"), (written - ordered).alias("months_late"))
+        .agg(F.count("*").alias("line_count"), F.sum(line_amount()).alias("total_sales"))
+    )
+
+
+def wrong_first_order_dates(sources: Sources) -> DataFrame:
+    """Customers who have an order from before the day that the customer database records as their first.
+
+    A recorded day before all their orders is no fault, as the extracted orders may not go back so far.
+    """
+    earliest = sources["order_headers"].groupBy("customer_code").agg(F.min("order_date").alias("earliest_order_date"))
+    days_off = F.datediff("first_order_date", "earliest_order_date").alias("days_off")
+    compared = sources["customers"].join(earliest, "customer_code")
+    return compared.select("customer_code", "first_order_date", "earliest_order_date", days_off).where("days_off > 0")

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.quality.audits import duplicate_keys, missing_parents, sales_reconciliation
+from tillhouse.model.operational import SOURCE_TABLES
+from tillhouse.quality import audits
 from tillhouse.quality.intake import field_violations, with_blanks_filled
+from tillhouse.quality.profiles import column_profiles
 from tillhouse.sources.extracts import Extracts
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys of order lines, stock counts and submissions, and whether their copies conflict."""
-    return duplicate_keys(Extracts(spark, data_dir))
+    return audits.duplicate_keys(Extracts(spark, data_dir))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes without a parent row, over all eleven links."""
-    return missing_parents(Extracts(spark, data_dir))
+    return audits.missing_parents(Extracts(spark, data_dir))
 
 
 def check_domain_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,4 +33,19 @@ def coerce_and_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, why the sales of the source, the product cube and the city cubes differ."""
-    return sales_reconciliation(Extracts(spark, data_dir))
+    return audits.sales_reconciliation(Extracts(spark, data_dir))
+
+
+def check_first_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose recorded first order date is contradicted by an earlier order."""
+    return audits.wrong_first_order_dates(Extracts(spark, data_dir))
+
+
+def late_line_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines by the months that they came late, for choosing how far back to refresh the cubes."""
+    return audits.late_lines(Extracts(spark, data_dir))
+
+
+def profile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, nulls and a control total of every source column, for checking an extract against its origin."""
+    return column_profiles(Extracts(spark, data_dir), SOURCE_TABLES)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-FINISHED_MARKER = "_SUCCESS"
+FINISHED_MARKER = "_FINISHED"
 
 
 class Write(NamedTuple):
@@ -55,9 +57,9 @@ class Folder:
     def all_writes(self) -> list[Write]:
         return sorted(map(Write.parse, self.glob("write=*")))
 
-    def next_write(self, mode: str) -> Write:
-        return Write(max((write.number for write in self.all_writes()), default=0) + 1, mode)
-
-    def finish(self, write: Write) -> None:
-        """Publish a write that took several Spark jobs. A single job sets the marker by itself."""
+    @contextmanager
+    def new_write(self, mode: str) -> Iterator[str]:
+        """The path for the next write, which is marked as finished unless the block fails."""
+        write = Write(max((write.number for write in self.all_writes()), default=0) + 1, mode)
+        yield self.child(write.name)
         self._files.createNewFile(self._hadoop_path(self.child(f"{write.name}/{FINISHED_MARKER}")))

@@ -1,12 +1,14 @@
 """Parquet tables that can be changed safely by one writer.
 
 Spark cannot overwrite a folder that it is reading, and a stopped overwrite loses the table. So every
-write goes to a new subfolder and counts only once Spark has marked it as finished. A stopped job
+write goes to a new subfolder and counts only once it is marked as finished. A stopped job
 leaves the table as it was, and a DataFrame from `read` keeps showing the rows of that moment.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,18 +68,12 @@ class StoredTable:
         self.append(self.absent(rows))
 
     def upsert(self, rows: DataFrame, row_count: int | None = None) -> None:
-        """Overwrite stored rows by key and add the others, rewriting only the partitions that `rows` are in."""
-        rows = rows.select(*self.spec.columns)
-        if self.is_blank():
-            self.replace(rows)
-        elif self.spec.partitioned_by:
-            self._upsert_partitions(materialize(rows))
-        else:
-            self.replace(merge.upsert(self.read(), rows, self.spec.key, row_count))
+        """Overwrite stored rows by key and add the others. A key must always lie in the same partition."""
+        self._rewrite(rows, F.lit(False), lambda stored, new: merge.upsert(stored, new, self.spec.key, row_count))
 
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
         """Delete the stored rows for which the condition is true and add `rows`, in one write."""
-        self.replace(merge.replace_where(self.read(), condition, rows.select(*self.spec.columns)))
+        self._rewrite(rows, condition, lambda stored, new: merge.replace_where(stored, condition, new))
 
     def compact(self) -> None:
         """Rewrite the many small files of many appends as few large ones."""
@@ -90,11 +86,19 @@ class StoredTable:
         older = [write for write in self.folder.all_writes() if write.number < newest]
         return [self.folder.child(write.name) for write in older if write not in live]
 
-    def _upsert_partitions(self, rows: DataFrame) -> None:
-        partition = F.concat_ws("/", *self.spec.partitioned_by)
-        if sizes := dict(rows.groupBy(*self.spec.partitioned_by).count().select(partition, "count").collect()):
-            touched = self.read().where(partition.isin(list(sizes)))
-            self._write(self._arranged(merge.upsert(touched, rows, self.spec.key, sum(sizes.values()))), PARTITIONS)
+    def _rewrite(self, rows: DataFrame, deleted: Column, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Combine the stored rows with new ones, in only those partitions that gain or lose a row."""
+        rows = self._conformed(rows)
+        if self.is_blank():
+            self.replace(rows)
+        elif not self.spec.partitioned_by:
+            self.replace(combine(self.read(), rows))
+        else:
+            rows, stored, columns = materialize(rows), self.read(), self.spec.partitioned_by
+            partition = F.concat_ws("/", *[F.concat(F.lit(f"{column}="), column) for column in columns])
+            changing = rows.unionByName(stored.where(deleted)).select(*columns).distinct()
+            touched = [name for (name,) in changing.select(partition).collect()]
+            self._write(self._arranged(combine(stored.where(partition.isin(touched)), rows)), PARTITIONS, touched)
 
     def _live_folders(self) -> list[str]:
         """The subfolders that hold the current rows, oldest first: whole writes, or partitions of them."""
@@ -119,11 +123,18 @@ class StoredTable:
         reader = self.spark.read.schema(self.spec.schema).option("basePath", self.folder.path)
         return reader.parquet(*map(self.folder.child, folders)).select(*self.spec.columns)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-        rows = rows.select(*self.spec.columns)
-        return rows.hint("rebalance", *self.spec.partitioned_by) if self.spec.partitioned_by else rows
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        """Incoming rows in exactly the table's columns. A subclass may derive some of them."""
+        return rows.select(*self.spec.columns)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.partitionBy(*self.spec.partitioned_by).parquet(self.folder.child(self.folder.next_write(mode).name))
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Rows as they go into the files."""
+        return self._conformed(rows)
+
+    def _write(self, rows: DataFrame, mode: str, partitions: Iterable[str] = ()) -> None:
+        """The `partitions` get a folder even without rows, so that an emptied one replaces its old rows too."""
+        with self.folder.new_write(mode) as path:
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+            writer.partitionBy(*self.spec.partitioned_by).parquet(path)
+            for partition in partitions:
+                Folder(self.spark, f"{path}/{partition}").create()

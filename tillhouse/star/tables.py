@@ -8,6 +8,7 @@ from itertools import dropwhile
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import narrow_to
 from tillhouse.operators.merge import compare
 from tillhouse.operators.ordering import number_rows
 from tillhouse.sources.folders import Write
@@ -17,16 +18,18 @@ from tillhouse.sources.table import PARTITIONS, StoredTable
 class DimensionTable(StoredTable):
     """A dimension without history: attributes are overwritten, keys never change and members never leave."""
 
-    def merge(self, members: DataFrame) -> None:
+    def merge(self, members: DataFrame, at_most: int | None = None) -> None:
         """Upsert members, one row per code. New ones get the next keys, in the order of their codes.
 
         Nothing is written if nothing differs, and the table is only rewritten if a stored member does.
+        If the members are known to be few, `at_most` so many, the table is not shuffled.
         """
         surrogate, key = self.spec.surrogate, self.spec.key
         attributes = [column for column in self.spec.columns if column != surrogate and column not in key]
         self.create()
         stored, is_blank = self.read(), self.is_blank()
-        differing = compare(members, stored, key, attributes).where(F.col("outcome") != "unchanged")
+        rivals = stored if at_most is None else narrow_to(stored, members.select(*key), at_most)
+        differing = compare(members, rivals, key, attributes).where(F.col("outcome") != "unchanged")
         differing = differing.select(f"earlier.{surrogate}", *key, *attributes)
         # Null keys sort first, so the new members take the positions from 1 on.
         changes, change_count = number_rows(differing, [surrogate, *key], "position")
@@ -52,12 +55,18 @@ class FactTable(StoredTable):
         recent = list(dropwhile(lambda folder: Write.parse(folder).number < latest, folders))
         return _highest(self._read(recent), self.spec.surrogate) + 1
 
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        if self.spec.surrogate not in rows.columns:
+            rows = rows.withColumn(self.spec.surrogate, F.lit(None).cast("bigint"))
+        return super()._conformed(rows)
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Ids are drawn by the tasks that write, after the last shuffle, so a retry cannot repeat one."""
-        row_id = self.spec.surrogate
-        if row_id not in rows.columns:
-            rows = rows.withColumn(row_id, F.lit(None).cast("bigint"))
-        in_order = super()._arranged(rows).sortWithinPartitions(*self.spec.partitioned_by, "date_key")
+        """Rebalancing gives a small month one file and spreads a large one over many tasks.
+
+        Ids are drawn by the tasks that write, after that last shuffle, so a retry cannot repeat one.
+        """
+        row_id, month = self.spec.surrogate, self.spec.partitioned_by
+        in_order = self._conformed(rows).hint("rebalance", *month).sortWithinPartitions(*month, "date_key")
         return in_order.withColumn(row_id, F.coalesce(row_id, F.monotonically_increasing_id() + self.next_id()))
 
 

@@ -97,7 +97,7 @@ def apply_customer_changes(warehouse: Warehouse, sources: Sources, changes: Data
     subtypes = {name: narrow_to(sources[name], codes, size) for name in ("travel_customers", "postal_customers")}
     changed = ChainMap({"customers": newer}, subtypes, sources)
     load_cities(warehouse, changed)
-    load_customers(warehouse, changed)
+    load_customers(warehouse, changed, at_most=size)
 
 
 def _computed(facts: DataFrame, spec: TableSpec) -> DataFrame:

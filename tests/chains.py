@@ -68,8 +68,9 @@ DAYS += ["2024-03-31", "2024-06-30", "2024-07-01", "2024-10-03", "2024-10-04", "
 TIMES = ["00:00:00", "02:30:00", "23:59:59.999999"]
 BAD_CODES = [None, "", " P1", "p1", "X" * 21, "😀" * 20, "😀" * 21, "'; DROP TABLE x; --"]
 BAD_DATES = [None, "", "2025-02-30", "2025-1-7", "2025-01-07\n", "2025-01-07 00:00:00", "0000-01-01", "２０２５-01-07"]
-BAD_NUMBERS = [None, "", "0", "-0", "-2", " 3 ", "3\n", "\t3", "+3", "2.5", ".5", "5.", ".", "1e3", "1E-2", "1e", "9.999"]
-BAD_NUMBERS += ["1e999", "NaN", "Infinity", "12,50", "3d", "0x10", "３", "007", "9" * 9, "9" * 10, "9" * 17, LARGEST_PRICE]
+BAD_NUMBERS = [None, "", "0", "-0", "-2", " 3 ", "3\n", "\t3", "+3", "2.5", ".5", "5.", ".", "1e3", "1E-2", "1e"]
+BAD_NUMBERS += ["9.999", "1e999", "NaN", "Infinity", "12,50", "3d", "0x10", "３", "007"]
+BAD_NUMBERS += ["9" * 9, "9" * 10, "9" * 17, LARGEST_PRICE]
 
 
 def awkward_chain(seed: int = 1) -> Tables:
@@ -104,10 +105,11 @@ def awkward_chain(seed: int = 1) -> Tables:
         numbers = sometimes(pick("123"), BAD_NUMBERS), sometimes(pick(["4", "4.5", "4.50"]), BAD_NUMBERS)
         return intake_id, *order, *codes, *numbers, pick([None, moment()])
 
-    lines = [(order, product) for order in orders for product in draw.sample(products[:9] + ["GONE"], pick([0, 1, 3, 7]))]
+    sold, offices = [*products[:9], "GONE"], zip(cities, CITY_NAMES)
+    lines = [(order, product) for order in orders for product in draw.sample(sold, pick([0, 1, 3, 7]))]
     counts = sorted({(pick(stores[3:]), pick(products[1:6] + ["GONE"]), moment()) for _ in range(700)})
     return {
-        "offices": [(code, name, "Office", pick(["East", "", None]), LONG_AGO) for code, name in zip(cities, CITY_NAMES)],
+        "offices": [(code, name, "Office", pick(["East", "", None]), LONG_AGO) for code, name in offices],
         "stores": [(code, pick(cities), pick(["000", None]), LONG_AGO) for code in stores[:-2]],
         "products": [
             (code, pick(DESCRIPTIONS), pick(["", None]), pick([1, None]), pick([0, 5, -3, LARGEST_PRICE]), moment())

@@ -2,19 +2,21 @@ from __future__ import annotations
 
 import datetime
 
-import pytest
+from pyspark.sql import functions as F
 
 from tests.chains import LONG_AGO, SMALL
 from tests.support import bag_of, rows_of, stopping_while_writing, write_extracts
 from tillhouse.model.operational import ORDER_HEADERS, ORDER_LINES, SOURCE_TABLES, STOCK_COUNTS, STORES
 from tillhouse.plans.integration import IntegrationLayer
+from tillhouse.sources.conform import OPERATIONAL_NAMES
 from tillhouse.sources.extracts import Extracts
 
 LOAD_TIME = datetime.datetime(2025, 2, 1, 3, 4, 5)
 
 
 def small_with(spark, folder, **extra_rows):
-    return Extracts(spark, write_extracts(folder, {name: [*rows, *extra_rows.get(name, [])] for name, rows in SMALL.items()}))
+    tables = {name: [*rows, *extra_rows.get(name, [])] for name, rows in SMALL.items()}
+    return Extracts(spark, write_extracts(folder, tables))
 
 
 def snapshot(layer):
@@ -83,3 +85,15 @@ def test_a_strict_run_counts_each_kind_of_violation_and_keeps_the_old_layer(spar
         ("stock_counts", 5, 0, 1, 1, False),
     ]
     assert snapshot(layer) == before
+
+
+def test_operational_names_and_looser_types_are_conformed(spark, tmp_path, small, small_warehouse):
+    raw = {name: small[name].toDF(*columns) for name, (_, columns) in OPERATIONAL_NAMES.items()}
+    raw["order_lines"] = raw["order_lines"].withColumn("so_luong_dat", F.col("so_luong_dat").cast("string"))
+    layer = IntegrationLayer(spark, str(tmp_path))
+    layer.rebuild(raw)
+
+    conformed, expected = snapshot(layer), snapshot(IntegrationLayer(spark, small_warehouse.folder))
+    # The placeholder offices differ in their load time.
+    assert {row[:-1] for row in conformed.pop("offices")} == {row[:-1] for row in expected.pop("offices")}
+    assert conformed == expected

@@ -24,8 +24,9 @@ def test_sets_match_brute_force_whichever_baskets_count_as_crowds(spark, min_bas
     draw = random.Random(min_baskets)
     baskets = [draw.sample(["", *"abcdefghij"], draw.choice([1, 2, 3, 5, 6])) for _ in range(60)]
     rows = [(number, item) for number, items in enumerate(baskets) for item in items]
+    contents = spark.createDataFrame(rows, "basket int, item string")
 
-    sizes = frequent_sets_by_size(spark.createDataFrame(rows, "basket int, item string"), min_baskets, largest_plain_group)
+    sizes = frequent_sets_by_size(contents, min_baskets, largest_plain_group)
 
     assert sorted(rows_of(union_all(sizes))) == brute_force(baskets, min_baskets)
 

@@ -3,7 +3,8 @@ from __future__ import annotations
 import pytest
 
 from tests.support import bag_of, stopping_while_writing
-from tillhouse.errors import MigrationRefusedError
+from tillhouse.errors import MigrationRefusedError, OutdatedTableError
+from tillhouse.plans.loads import load_customers
 from tillhouse.plans.migration import LEGACY_CUSTOMER_COLUMNS, migrate_customer_dimension
 
 TO_LEGACY = {new: old for old, new in LEGACY_CUSTOMER_COLUMNS.items()}
@@ -34,3 +35,9 @@ def test_a_missing_table_is_refused(warehouse):
     with pytest.raises(MigrationRefusedError):
         migrate_customer_dimension(warehouse)
     assert not warehouse.dim_customer.exists()
+
+
+def test_a_load_refuses_a_dimension_that_still_needs_the_migration(loaded, small):
+    loaded.dim_customer.replace_as_given(loaded.dim_customer.read().withColumnsRenamed(TO_LEGACY))
+    with pytest.raises(OutdatedTableError, match="customer_code"):
+        load_customers(loaded, small)

@@ -29,7 +29,8 @@ def test_questions_force_no_broadcast_and_use_no_python_or_cross_join(cluster_li
 
 
 def test_a_code_filter_reaches_the_scan(small, small_warehouse):
-    live, stored = (lookups.order_details(star, product_code="PR2") for star in (LiveStar(small), small_warehouse.star()))
+    live = lookups.order_details(LiveStar(small), product_code="PR2")
+    stored = lookups.order_details(small_warehouse.star(), product_code="PR2")
     assert plan_of(live.rows).count("EqualTo(product_code,PR2)") == 2
     assert plan_of(stored.rows).count("EqualTo(product_key,2)") == 2
 

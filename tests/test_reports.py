@@ -115,7 +115,8 @@ def test_questions_as_pivots(star, question, columns, rows):
 def test_explorers(star):
     sales = explorers.explore_sales(star, "day", city="hcm", product="b_g", customer="BINH")
     assert rows_of(sales.ordered()) == [(2024, 1, 7, "TP.HCM", "Bag", "Binh", 1, 150)]
-    assert rows_of(explorers.explore_inventory(star, city="tp", product="case").ordered()) == [("TP.HCM", "ST3", "Case", 10)]
+    stock = explorers.explore_inventory(star, city="tp", product="case")
+    assert rows_of(stock.ordered()) == [("TP.HCM", "ST3", "Case", 10)]
     assert rows_of(explorers.pivot_sales(star).wide().ordered()) == [("Bag", 180, 150), ("Case", 100, 150)]
     assert rows_of(explorers.pivot_sales(star, customer="an").wide().ordered()) == [("Bag", 180), ("Case", 100)]
 

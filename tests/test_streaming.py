@@ -72,9 +72,10 @@ def test_submissions_are_routed_once_across_restarts(spark, tmp_path, warehouse)
 
 
 def test_a_late_earlier_count_replaces_the_stored_one_and_keeps_its_id(spark, tmp_path, loaded):
-    sources = Extracts(spark, write_extracts(tmp_path / "extracts", {**SMALL, "stock_counts": []}))
-    add_file(tmp_path / "extracts", "stock_counts", [("ST1", "PR1", 4, "2024-01-31 08:00")])
-    add_file(tmp_path / "extracts", "stock_counts", [("ST1", "PR1", 5, "2024-01-31 08:30"), ("ST1", "PR2", 6, "2024-01-31")])
+    folder = write_extracts(tmp_path / "extracts", {**SMALL, "stock_counts": []})
+    sources = Extracts(spark, folder)
+    add_file(folder, "stock_counts", [("ST1", "PR1", 4, "2024-01-31 08:00")])
+    add_file(folder, "stock_counts", [("ST1", "PR1", 5, "2024-01-31 08:30"), ("ST1", "PR2", 6, "2024-01-31")])
     shown = ("fact_inventory_id", "store_key", "product_key", "on_hand")
     before = sorted(rows_of(loaded.fact_inventory.read(), *shown))
 

@@ -33,10 +33,9 @@ def distinct_buyers(star: Star) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.hll_sketch_agg(F.xxhash64("customer_key"), HLL_PRECISION).alias("buyers"))
     )
     periods = F.array(month_label(F.col("year"), F.col("month")), year_label("year"), F.lit("all"))
-    estimates = (
-        months.withColumn("period", F.explode(periods))
-        .groupBy("city_key", "period")
-        .agg(F.sum("lines").alias("line_count"), F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_buyers"))
+    merged = months.withColumn("period", F.explode(periods)).groupBy("city_key", "period")
+    estimates = merged.agg(
+        F.sum("lines").alias("line_count"), F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_buyers")
     )
     return star.select(estimates, "city_code", "period", "line_count", "approx_buyers")
 
@@ -64,11 +63,9 @@ def order_value_percentiles(star: Star) -> DataFrame:
 
 def frequent_products(star: Star, min_share: float = NOTABLE_SHARE) -> DataFrame:
     """The products that are estimated to be on at least `min_share` of a month's order lines."""
-    most_that_can_qualify = F.lit(math.ceil(1 / min_share) * 2)
-    months = star.sales.groupBy("year", "month").agg(
-        F.count("*").alias("month_lines"),
-        F.call_function("approx_top_k", F.col("product_key"), most_that_can_qualify, F.lit(TRACKED_PRODUCTS)).alias("top"),
-    )
+    # No more than 1 / min_share products can qualify; twice that leaves room for overestimates.
+    top = F.expr(f"approx_top_k(product_key, {math.ceil(2 / min_share)}, {TRACKED_PRODUCTS})")
+    months = star.sales.groupBy("year", "month").agg(F.count("*").alias("month_lines"), top.alias("top"))
     estimates = months.select("year", "month", "month_lines", F.inline("top").alias("product_key", "approx_lines"))
     notable = estimates.where(F.col("approx_lines") >= F.col("month_lines") * min_share)
     return star.select(notable, "year", "month", "product_code", "month_lines", "approx_lines")

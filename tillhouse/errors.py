@@ -9,6 +9,10 @@ class MissingTableError(WarehouseError):
     """A table or layer that the job reads has not been built."""
 
 
+class OutdatedTableError(WarehouseError):
+    """A stored table lacks declared columns and must be migrated first."""
+
+
 class InvalidSourcesError(WarehouseError):
     """A strict run found source rows that break a key, link or value rule."""
 

@@ -70,7 +70,8 @@ def _best_sellers(history: DataFrame, customers: DataFrame, offers: int) -> Data
     """
     chart = number_rows(history.groupBy("product_key").count(), ["-count", "product_key"], "place").rows
     bought = history.join(customers, "customer_key", "left_semi")
-    starts = bought.join(chart, "product_key").select("customer_key", F.explode(F.array(F.lit(0), "place")).alias("start"))
+    top_and_own_place = F.explode(F.array(F.lit(0), "place")).alias("start")
+    starts = bought.join(chart, "product_key").select("customer_key", top_and_own_place)
     following = F.explode(F.sequence(F.col("start") + 1, F.col("start") + offers)).alias("place")
     tried = starts.distinct().select("customer_key", following).join(chart, "place")
     return tried.join(bought, PURCHASE, "left_anti").select(*PURCHASE, (-F.col("place")).alias("score"))

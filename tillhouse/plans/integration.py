@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime
-from collections import ChainMap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from tillhouse.model.spec import TableSpec
 from tillhouse.operators.constraints import VIOLATION_COUNTS, count_violations, distinct_with_broken_link
 from tillhouse.operators.frames import union_all
 from tillhouse.runtime import run_each
+from tillhouse.sources.conform import conform
 from tillhouse.sources.extracts import Sources
 from tillhouse.sources.folders import Folder
 from tillhouse.star.dimensions import placeholder_offices
@@ -39,7 +39,8 @@ class IntegrationLayer:
 
     def rebuild(self, sources: Sources, load_time: datetime.datetime | None = None) -> None:
         """Collapse identical rows, quarantine those with a missing or rejected parent, and repair cities."""
-        parents = ChainMap({}, sources)
+        sources = _conformed(sources)
+        parents = dict(sources)
         with self._folder.new_write("replace") as path:
 
             def write(spec: TableSpec) -> None:
@@ -51,7 +52,7 @@ class IntegrationLayer:
 
     def rebuild_if_valid(self, sources: Sources, load_time: datetime.datetime | None = None) -> DataFrame:
         """Check every rule of every table, and rebuild only if none is broken. Gives the counts either way."""
-        counts = count_violations(self._spark, sources, SOURCE_TABLES)
+        counts = count_violations(self._spark, _conformed(sources), SOURCE_TABLES)
         is_valid = counts.where(F.greatest(*VIOLATION_COUNTS) > 0).isEmpty()
         if is_valid:
             self.rebuild(sources, load_time)
@@ -104,6 +105,10 @@ class IntegrationLayer:
         return self._read(path, spec).where(F.col("status") == ACCEPTED).select(*spec.columns)
 
 
+def _conformed(sources: Sources) -> Sources:
+    return {spec.name: conform(sources[spec.name], spec) for spec in SOURCE_TABLES}
+
+
 def _screen(sources: Sources, spec: TableSpec, parents: Sources, load_time: datetime.datetime | None) -> DataFrame:
     """A table's distinct rows with their `copies`, their `status` and, if quarantined, the reason."""
     rows = distinct_with_broken_link(sources[spec.name], spec, parents)

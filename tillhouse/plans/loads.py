@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.model.dimensional import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, STAR_TABLES
 from tillhouse.model.spec import TableSpec
-from tillhouse.runtime import run_each, run_together
+from tillhouse.runtime import materialize, run_each, run_together
 from tillhouse.sources.extracts import Sources
 from tillhouse.star.dimensions import city_members, customer_members, date_members, days_between, store_members
 from tillhouse.star.facts import credited_orders, product_lines, sales_facts, stock_facts
@@ -66,7 +66,10 @@ def load_stock_members(warehouse: Warehouse, sources: Sources) -> None:
 
 def add_dates(warehouse: Warehouse, days: DataFrame) -> None:
     """Add the days that the date dimension lacks. A day's attributes never change, so none is updated."""
-    warehouse.dim_date.insert_absent(date_members(days))
+    warehouse.dim_date.create()
+    new_days = materialize(warehouse.dim_date.absent(date_members(days)))
+    if not new_days.isEmpty():
+        warehouse.dim_date.append(new_days)
 
 
 def fill_calendar(warehouse: Warehouse, first: datetime.date, last: datetime.date) -> None:

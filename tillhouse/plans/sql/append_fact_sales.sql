@@ -8,7 +8,8 @@ first_stores AS (
 ),
 second_load AS (
     SELECT DISTINCT order_code, product_code, customer_code, order_date, store_code, quantity, unit_price, 2
-    FROM (FROM order_lines SEMI JOIN products USING (product_code) ANTI JOIN first_load USING (order_code, product_code))
+    FROM (FROM order_lines ANTI JOIN first_load USING (order_code, product_code))
+    JOIN products USING (product_code)
     JOIN order_headers USING (order_code)
     JOIN changed_customers USING (customer_code)
     LEFT JOIN first_stores USING (city_code)

@@ -12,7 +12,8 @@ WITH contents (table_name, units, total_sales) AS (
     UNION ALL SELECT 'agg_sales_city_day', sum(quantity), sum(amount) FROM city_sales GROUP BY city_code, order_date
     UNION ALL SELECT 'agg_sales_city_month', sum(quantity), sum(amount) FROM city_sales GROUP BY city_code, year, month
     UNION ALL SELECT 'agg_sales_product_month', sum(quantity), sum(amount) FROM sales GROUP BY product_code, year, month
-    UNION ALL SELECT 'agg_inventory_store_product', sum(on_hand), NULL FROM stock_facts GROUP BY store_code, product_code
+    UNION ALL SELECT 'agg_inventory_store_product', sum(on_hand), NULL
+    FROM stock_facts GROUP BY store_code, product_code
     UNION ALL SELECT 'agg_inventory_city_product', sum(on_hand), NULL FROM stock_facts GROUP BY city_code, product_code
 )
 SELECT table_name, count(contents.table_name) AS row_count, sum(units)::BIGINT AS units, sum(total_sales) AS total_sales

@@ -1,6 +1,7 @@
 WITH fields AS (
     SELECT intake_id,
-           unnest(['order_code', 'customer_code', 'product_code', 'order_date', 'quantity', 'unit_price']) AS column_name,
+           unnest(['order_code', 'customer_code', 'product_code', 'order_date', 'quantity', 'unit_price'])
+               AS column_name,
            unnest([order_code, customer_code, product_code, order_date, quantity, unit_price]) AS bad_value
     FROM order_intake
 )

@@ -27,7 +27,9 @@ class Timeframe:
             raise ValueError(f"a path is empty, a year, or a year and a month, got {self.path}")
 
     @classmethod
-    def after(cls, operation: str = DEFAULT_OPERATION, level: str = DEFAULT_LEVEL, path: Sequence[int] = ()) -> Timeframe:
+    def after(
+        cls, operation: str = DEFAULT_OPERATION, level: str = DEFAULT_LEVEL, path: Sequence[int] = ()
+    ) -> Timeframe:
         """Where an operation leads from a level. Years cannot roll up and days cannot drill down, so they stay."""
         if operation not in LEVEL_STEPS:
             raise ValueError(f"the operation must be one of {tuple(LEVEL_STEPS)}, got {operation!r}")

@@ -29,7 +29,8 @@ def sales_trend(star: Star, timeframe: Timeframe = ALL_YEARS, *, city_name: str
 
 def _with_change(periods: DataFrame, timeframe: Timeframe) -> DataFrame:
     """The window sees one row per period, however many sales there are."""
-    compared = periods.withColumn("previous_period_sales", F.lag("total_sales").over(Window.orderBy(*timeframe.columns)))
+    in_time_order = Window.orderBy(*timeframe.columns)
+    compared = periods.withColumn("previous_period_sales", F.lag("total_sales").over(in_time_order))
     change = F.col("total_sales") - total_or_zero("previous_period_sales")
     return compared.withColumns(
         {"sales_change": change, "sales_change_pct": percent(change, F.col("previous_period_sales"))}

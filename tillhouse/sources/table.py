@@ -47,7 +47,7 @@ class StoredTable:
     def read_as_written(self) -> DataFrame:
         """The rows under the column names in the files, whatever the declaration says."""
         paths = [self.folder.child(folder) for folder in self._live_folders()]
-        return self.spark.read.option("mergeSchema", True).parquet(*paths) if paths else self.read()
+        return self.spark.read.parquet(*paths) if paths else self.read()
 
     def absent(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not stored."""
@@ -102,16 +102,13 @@ class StoredTable:
 
     def _live_folders(self) -> list[str]:
         """The subfolders that hold the current rows, oldest first: whole writes, or partitions of them."""
-        pattern = "/".join(["write=*", *[f"{column}=*" for column in self.spec.partitioned_by]])
-        written: dict[Write, list[str]] = {}
-        for folder in self.folder.glob(pattern):
-            written.setdefault(Write.parse(folder), []).append(folder)
+        writes = self.folder.finished_writes()
+        start = max((index for index, write in enumerate(writes) if write.mode == REPLACE), default=0)
+        partitions = "".join(f"/{column}=*" for column in self.spec.partitioned_by)
         live: list[str] = []
-        for write in self.folder.finished_writes():
-            folders = written.get(write, [])
-            if write.mode == REPLACE:
-                live = []
-            elif write.mode == PARTITIONS:
+        for write in writes[start:]:
+            folders = self.folder.glob(write.name + partitions) if partitions else [write.name]
+            if write.mode == PARTITIONS:
                 replaced = {folder.partition("/")[2] for folder in folders}
                 live = [folder for folder in live if folder.partition("/")[2] not in replaced]
             live += folders

@@ -8,6 +8,7 @@ from itertools import dropwhile
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.errors import OutdatedTableError
 from tillhouse.operators.joins import narrow_to
 from tillhouse.operators.merge import compare
 from tillhouse.operators.ordering import number_rows
@@ -25,19 +26,23 @@ class DimensionTable(StoredTable):
         If the members are known to be few, `at_most` so many, the table is not shuffled.
         """
         surrogate, key = self.spec.surrogate, self.spec.key
-        attributes = [column for column in self.spec.columns if column != surrogate and column not in key]
-        self.create()
-        stored, is_blank = self.read(), self.is_blank()
+        members = members.select(*[column for column in self.spec.columns if column != surrogate])
+        if self.is_blank():
+            self.append(number_rows(members, key, surrogate).rows)
+            return
+
+        stored = self.read_as_written()
+        if missing := [column for column in self.spec.columns if column not in stored.columns]:
+            raise OutdatedTableError(f"{self.spec.name} lacks the columns {missing}; migrate it first")
         rivals = stored if at_most is None else narrow_to(stored, members.select(*key), at_most)
-        differing = compare(members, rivals, key, attributes).where(F.col("outcome") != "unchanged")
-        differing = differing.select(f"earlier.{surrogate}", *key, *attributes)
+        differing = compare(members, rivals, key, members.columns).where("outcome != 'unchanged'")
+        differing = differing.select(f"earlier.{surrogate}", *members.columns)
         # Null keys sort first, so the new members take the positions from 1 on.
         changes, change_count = number_rows(differing, [surrogate, *key], "position")
         if change_count == 0:
             return
-        highest_key = 0 if is_blank else _highest(stored, surrogate)
-        keyed = changes.withColumn(surrogate, F.coalesce(surrogate, F.col("position") + highest_key))
-        if is_blank or changes.where(F.col(surrogate).isNotNull()).isEmpty():
+        keyed = changes.withColumn(surrogate, F.coalesce(surrogate, F.col("position") + _highest(stored, surrogate)))
+        if changes.where(F.isnotnull(surrogate)).isEmpty():
             self.append(keyed)
         else:
             self.upsert(keyed, change_count)
@@ -72,8 +77,11 @@ class FactTable(StoredTable):
 
 def on_days(date_keys: Collection[int]) -> Column:
     """A filter for the facts of some days. Other months are not opened, and other days' row groups are skipped."""
-    months = {date_key // 100 for date_key in date_keys}
-    return (F.col("year") * 100 + F.col("month")).isin(list(months)) & F.col("date_key").isin(list(date_keys))
+    if not date_keys:
+        return F.lit(False)
+    days = ", ".join(f"{date_key:d}" for date_key in date_keys)
+    months = ", ".join({f"{date_key // 100:d}" for date_key in date_keys})
+    return F.expr(f"year * 100 + month IN ({months}) AND date_key IN ({days})")
 
 
 def _highest(rows: DataFrame, column: str) -> int:

@@ -8,15 +8,16 @@ Applying a batch twice equals applying it once, which is what makes a restart sa
 from __future__ import annotations
 
 from collections import ChainMap
+from collections.abc import Iterable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.model.dimensional import AGG_SALES_CITY_DAY, DIM_STORE, FACT_INVENTORY, FACT_SALES, SALES_MEASURES
 from tillhouse.model.operational import ORDER_HEADERS, PRODUCTS
 from tillhouse.model.spec import TableSpec
-from tillhouse.operators.joins import narrow_to
+from tillhouse.operators.joins import BROADCAST_KEY_LIMIT, narrow_to
 from tillhouse.plans.loads import add_dates, load_cities, load_customers
 from tillhouse.reports.leaders import products_by_units
 from tillhouse.reports.navigation import Timeframe
@@ -26,6 +27,7 @@ from tillhouse.sources.extracts import Sources
 from tillhouse.star.cubes import cube_cells
 from tillhouse.star.facts import credited_orders, product_lines, sales_facts, stock_facts
 from tillhouse.star.tables import FactTable, on_days
+from tillhouse.star.view import Star
 from tillhouse.star.warehouse import Warehouse
 
 DAILY_TOP_PRODUCT = TableSpec(
@@ -36,36 +38,34 @@ DAILY_TOP_PRODUCT = TableSpec(
 )
 
 
-def add_sales(warehouse: Warehouse, sources: Sources, order_lines: DataFrame) -> list[int]:
-    """Append the sales that are not stored yet, and give the date keys of all the batch's sales."""
-    size = order_lines.count()
-    products = narrow_to(warehouse.dim_product.read(), order_lines.select("product_code"), size)
-    headers = narrow_to(sources["order_headers"], order_lines.select("order_code"), size)
-    customers = narrow_to(warehouse.dim_customer.read(), headers.select("customer_code"), size)
-    orders = credited_orders(headers, customers, warehouse.dim_store.read())
-    sales = _computed(sales_facts(product_lines(order_lines, products), orders), FACT_SALES)
+def _city_day_cells(star: Star, days: Column) -> DataFrame:
+    return cube_cells(AGG_SALES_CITY_DAY, star.table(FACT_SALES).where(days), star.table(DIM_STORE))
 
-    days, stored = _stored_beside(warehouse.fact_sales, sales)
-    if days:
-        add_dates(warehouse, sales.select("order_date"))
-        warehouse.fact_sales.append(sales.join(stored, list(FACT_SALES.key), "left_anti"))
-    return days
+
+def _daily_winners(star: Star, days: Column) -> DataFrame:
+    ranking = products_by_units(star)
+    winners = replace(ranking, rows=ranking.rows.where(days)).leaders(Timeframe("day")).rows
+    return winners.withColumn("order_date", F.make_date("year", "month", "day"))
 
 
-def update_city_day_cube(warehouse: Warehouse, sources: Sources, order_lines: DataFrame) -> None:
-    """Add the sales and upsert the cells of their days. Cells are summed anew, as adding to them could double."""
-    if days := add_sales(warehouse, sources, order_lines):
-        star = warehouse.star()
-        sales = star.table(FACT_SALES).where(on_days(days))
-        warehouse.table(AGG_SALES_CITY_DAY).upsert(cube_cells(AGG_SALES_CITY_DAY, sales, star.table(DIM_STORE)))
+# The tables that the sales feed can keep current, each with how to get its rows for some days.
+DAILY_SALES_TABLES = {AGG_SALES_CITY_DAY: _city_day_cells, DAILY_TOP_PRODUCT: _daily_winners}
 
 
-def update_daily_top_product(warehouse: Warehouse, sources: Sources, order_lines: DataFrame) -> None:
-    """Add the sales and find the winners of their days again, since a late line can change an old day's."""
-    if days := add_sales(warehouse, sources, order_lines):
-        ranking = products_by_units(warehouse.star())
-        winners = replace(ranking, rows=ranking.rows.where(on_days(days))).leaders(Timeframe("day")).rows
-        warehouse.table(DAILY_TOP_PRODUCT).upsert(winners.withColumn("order_date", F.make_date("year", "month", "day")))
+def add_sales(warehouse: Warehouse, sources: Sources, kept: Iterable[TableSpec], order_lines: DataFrame) -> None:
+    """Append the sales that are not stored yet, and upsert the rows of their days in the `kept` tables.
+
+    Those rows are worked out anew from the stored facts, since adding to them could count a batch twice.
+    """
+    sales = _computed(_sales_of(warehouse, sources, order_lines), FACT_SALES)
+    days, stored = _stored_beside(warehouse.fact_sales, sales)
+    if not days:
+        return
+    add_dates(warehouse, sales.select("order_date"))
+    warehouse.fact_sales.append(sales.join(stored, list(FACT_SALES.key), "left_anti"))
+    star = warehouse.star()
+    for spec in kept:
+        warehouse.table(spec).upsert(DAILY_SALES_TABLES[spec](star, on_days(days)))
 
 
 def add_stock(warehouse: Warehouse, stock_counts: DataFrame) -> None:
@@ -81,8 +81,8 @@ def add_stock(warehouse: Warehouse, stock_counts: DataFrame) -> None:
     corrections = counts.where(F.col("counted_at") < F.col("stored_at"))
 
     add_dates(warehouse, counts.select(F.to_date("counted_at")))
-    if not corrections.isEmpty():
-        warehouse.fact_inventory.upsert(corrections)
+    if correction_count := corrections.count():
+        warehouse.fact_inventory.upsert(corrections, correction_count)
     warehouse.fact_inventory.append(counts.where(F.col("stored_at").isNull()))
 
 
@@ -100,6 +100,18 @@ def apply_customer_changes(warehouse: Warehouse, sources: Sources, changes: Data
     load_customers(warehouse, changed, at_most=size)
 
 
+def _sales_of(warehouse: Warehouse, sources: Sources, order_lines: DataFrame) -> DataFrame:
+    """The batch as facts. A small batch scans the large tables for its rows instead of shuffling them."""
+    size = order_lines.count()
+    products = narrow_to(warehouse.dim_product.read(), order_lines.select("product_code"), size)
+    headers = narrow_to(sources["order_headers"], order_lines.select("order_code"), size)
+    if size <= BROADCAST_KEY_LIMIT:
+        headers = materialize(headers)
+    customers = narrow_to(warehouse.dim_customer.read(), headers.select("customer_code"), size)
+    orders = credited_orders(headers, customers, warehouse.dim_store.read())
+    return sales_facts(product_lines(order_lines, products), orders)
+
+
 def _computed(facts: DataFrame, spec: TableSpec) -> DataFrame:
     return materialize(facts.select(*[column for column in spec.columns if column != spec.surrogate]))
 

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.model.dimensional import AGG_SALES_CITY_DAY, STAR_TABLES
+from tillhouse.model.dimensional import STAR_TABLES
 from tillhouse.model.spec import TableSpec
 from tillhouse.operators.frames import empty_frame
 from tillhouse.quality.intake import INTAKE_QUARANTINE, accepted, rejected, screen_intake
@@ -30,19 +30,15 @@ class Feeds:
     sources: Sources
     interval: str | None = None
 
-    def sales(self, order_lines: DataFrame) -> StreamingQuery:
-        """Append each order line to the sales fact once."""
-        return self._apply("sales", order_lines, partial(batches.add_sales, self.warehouse, self.sources))
+    def sales(self, order_lines: DataFrame, *kept: TableSpec) -> StreamingQuery:
+        """Append each order line to the sales fact once, and keep any of `DAILY_SALES_TABLES` current too.
 
-    def city_day_cube(self, order_lines: DataFrame) -> StreamingQuery:
-        """Keep the sales fact and the city and day cube current."""
-        update = partial(batches.update_city_day_cube, self.warehouse, self.sources)
-        return self._apply("city_day_cube", order_lines, update, AGG_SALES_CITY_DAY)
-
-    def daily_top_product(self, order_lines: DataFrame) -> StreamingQuery:
-        """Keep the sales fact and the table of each day's best seller current."""
-        update = partial(batches.update_daily_top_product, self.warehouse, self.sources)
-        return self._apply("daily_top_product", order_lines, update, batches.DAILY_TOP_PRODUCT)
+        Asking for another set of tables reads the stream from its start again, which fills the new ones.
+        """
+        if unknown := [spec.name for spec in kept if spec not in batches.DAILY_SALES_TABLES]:
+            raise ValueError(f"the sales feed cannot keep {unknown} current")
+        name = "-".join(["sales", *sorted(spec.name for spec in kept)])
+        return self._apply(name, order_lines, partial(batches.add_sales, self.warehouse, self.sources, kept), *kept)
 
     def stock(self, stock_counts: DataFrame) -> StreamingQuery:
         """Keep the stock fact current."""

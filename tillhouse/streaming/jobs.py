@@ -40,7 +40,7 @@ def stream_refresh_city_day_cube(spark: SparkSession, data_dir: str, target_dir:
     """Keep the city and day cube current as order lines arrive, and give the cube."""
     warehouse, sources = Warehouse(spark, target_dir), Extracts(spark, data_dir)
     loads.load_members(warehouse, sources)
-    _finish(Feeds(warehouse, sources).city_day_cube(sources.stream("order_lines")))
+    _finish(Feeds(warehouse, sources).sales(sources.stream("order_lines"), AGG_SALES_CITY_DAY))
     star = warehouse.star()
     return star.select(star.table(AGG_SALES_CITY_DAY), *map(code_column, AGG_SALES_CITY_DAY.columns))
 
@@ -49,7 +49,7 @@ def stream_daily_top_product(spark: SparkSession, data_dir: str, target_dir: str
     """Keep each day's best seller current as order lines arrive, and give the winners."""
     warehouse, sources = Warehouse(spark, target_dir), Extracts(spark, data_dir)
     loads.load_members(warehouse, sources)
-    _finish(Feeds(warehouse, sources).daily_top_product(sources.stream("order_lines")))
+    _finish(Feeds(warehouse, sources).sales(sources.stream("order_lines"), DAILY_TOP_PRODUCT))
     return warehouse.table(DAILY_TOP_PRODUCT).read()
 
 

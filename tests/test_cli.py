@@ -36,6 +36,16 @@ def test_ask(run, small_warehouse):
     assert page["rows"] == [{"year": 2024, "month": 4, "day": 1, "total_quantity": 1, "total_sales": "80.00"}]
 
 
+def test_drill(run, small_warehouse):
+    def cities(*options):
+        return [row["city"] for row in json.loads(run("drill", small_warehouse.folder, 11, *options))["rows"]]
+
+    assert cities("--path", 2024) == ["Ha Noi"] * 3
+    assert cities("--city-name", ".") == ["TP.HCM"]
+    assert json.loads(run("drill", small_warehouse.folder, 10, "--path", 2024, 1))["total_rows"] == 2
+    assert "can be drilled into" in run("drill", small_warehouse.folder, 9, status=1)
+
+
 def test_explore(run, small_warehouse):
     page = json.loads(run("explore", small_warehouse.folder, "inventory", "--pivot", "--page", 2, "--page-size", 1))
     assert page["rows"] == [{"row": "Case", "Ha Noi": 0, "TP.HCM": 10}]

@@ -18,6 +18,7 @@ from tillhouse.star.view import Star
 
 SHELF = ("store_key", "product_key")
 STORES_PER_BLOCK = 1_000
+GRID_CELLS_PER_TASK = 20_000_000
 COVER_WINDOW_DAYS = 90
 
 
@@ -32,10 +33,12 @@ def assortment_grid(star: Star, stores_per_block: int = STORES_PER_BLOCK) -> Dat
     """Every store with every product, as 'in_stock', 'sold_out' or 'not_carried'.
 
     The grid is far larger than its inputs, so it is never joined or shuffled. Each product is paired
-    with a block of stores and its few counts in them, and only the last step unfolds the block.
+    with a block of stores and its few counts in them, and only the last step unfolds the block, in
+    tasks that are sized by the cells they give and not by the few rows they read.
     """
-    stores = star.table(DIM_STORE)
+    stores, products = star.table(DIM_STORE), star.table(DIM_PRODUCT)
     store_count = stores.count()
+    task_count = math.ceil(store_count * products.count() / GRID_CELLS_PER_TASK)
     block_count = max(1, math.ceil(store_count / stores_per_block))
     block = F.pmod(F.hash("store_code"), F.lit(block_count)).alias("block")
     blocks = stores.groupBy(block).agg(F.collect_list("store_code").alias("stores"))
@@ -45,9 +48,9 @@ def assortment_grid(star: Star, stores_per_block: int = STORES_PER_BLOCK) -> Dat
 
     all_blocks = F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))).alias("block")
     cells = (
-        star.table(DIM_PRODUCT)
-        .select("product_key", "product_code", all_blocks)
+        products.select("product_key", "product_code", all_blocks)
         .join(counts, ["product_key", "block"], "left")
+        .repartition(max(task_count, stores.sparkSession.sparkContext.defaultParallelism), "product_code", "block")
         .join(broadcast_if_few(blocks, store_count), "block")
         .select(F.explode("stores").alias("store_code"), "product_code", "counts")
     )

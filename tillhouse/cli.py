@@ -7,7 +7,8 @@ import dataclasses
 import datetime
 import json
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -24,7 +25,7 @@ from tillhouse.plans.migration import migrate_customer_dimension
 from tillhouse.plans.summaries import audit, table_totals
 from tillhouse.reports import explorers
 from tillhouse.reports.navigation import DEFAULT_LEVEL, DEFAULT_OPERATION, LEVELS
-from tillhouse.reports.questions import OPERATIONS, QUESTIONS, Filters, answer
+from tillhouse.reports.questions import OPERATIONS, QUESTIONS, Filters, answer, dashboard_report
 from tillhouse.session import open_session
 from tillhouse.sources import demo
 from tillhouse.sources.databases import Database, read_databases
@@ -80,6 +81,12 @@ def _ask(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_page(answer(star, args.question, filters, **view, page=args.page, page_size=args.page_size))
 
 
+def _drill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print a page of the dashboard's view of questions 10 to 14, as JSON."""
+    star, filters = Warehouse(spark, args.warehouse).star(), Filters(**_fields_of(Filters, args))
+    _print_page(dashboard_report(star, args.question, filters, path=args.path).page(args.page, args.page_size))
+
+
 def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print a page of the sales or the inventory explorer, as JSON."""
     star, searches = Warehouse(spark, args.warehouse).star(), {"city": args.city, "product": args.product}
@@ -124,21 +131,14 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="A retail data warehouse and its reports.")
     parser.add_argument("--cores", type=int, help="run on this machine, with so many cores")
-    commands = parser.add_subparsers(required=True)
-
-    def command(run, *folders: str, choices: dict | None = None) -> argparse.ArgumentParser:
-        listing = "\n".join(f"  {name}: {meaning}" for name, meaning in (choices or {}).items())
-        added = commands.add_parser(
-            run.__name__.lstrip("_"),
-            help=run.__doc__,
-            description=run.__doc__,
-            epilog=listing,
-            formatter_class=argparse.RawDescriptionHelpFormatter,
-        )
-        added.set_defaults(run=run)
-        for folder in folders:
-            added.add_argument(folder, help=f"folder of the {folder}")
-        return added
+    command = partial(_add_command, parser.add_subparsers(required=True, metavar="command"))
+    _add_upkeep_commands(command)
+    _add_report_commands(command)
+    return parser
+
+
+def _add_upkeep_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
+    _add_fields(command(_demo, "warehouse"), demo.DemoChain)
 
     extract = command(_extract, "extracts")
     extract.add_argument("--databases", required=True, help="JSON file with the url and properties of both databases")
@@ -152,14 +152,19 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command(_refresh, "warehouse")
     refresh.add_argument("--sales-since", type=datetime.date.fromisoformat, help="leave earlier months as they are")
 
-    _add_fields(command(_demo, "warehouse"), demo.DemoChain)
+    command(_audit, "warehouse")
+    command(_migrate, "warehouse")
+    command(_compact, "warehouse").add_argument("table", choices=[spec.name for spec in WAREHOUSE_TABLES])
+
 
-    ask = command(_ask, "warehouse", choices=QUESTIONS)
-    ask.add_argument("question", type=int)
-    _add_fields(ask, Filters)
+def _add_report_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
+    ask, drill = command(_ask, "warehouse", QUESTIONS), command(_drill, "warehouse")
     ask.add_argument("--operation", choices=OPERATIONS, default=DEFAULT_OPERATION)
     ask.add_argument("--level", choices=LEVELS, default=DEFAULT_LEVEL)
-    ask.add_argument("--path", type=int, nargs="+", default=(), help="a year, or a year and a month")
+    for asking in (ask, drill):
+        asking.add_argument("question", type=int)
+        asking.add_argument("--path", type=int, nargs="+", default=(), help="a year, or a year and a month")
+        _add_fields(asking, Filters)
 
     explore = command(_explore, "warehouse")
     explore.add_argument("subject", choices=("sales", "inventory"))
@@ -168,18 +173,27 @@ def _parser() -> argparse.ArgumentParser:
     for search in ("--city", "--product", "--customer"):
         explore.add_argument(search, default="")
 
-    for paged in (ask, explore):
+    for paged in (ask, drill, explore):
         paged.add_argument("--page", type=int, default=1)
         paged.add_argument("--page-size", type=int, default=DEFAULT_PAGE_SIZE)
 
-    command(_audit, "warehouse")
-    command(_migrate, "warehouse")
-    command(_compact, "warehouse").add_argument("table", choices=[spec.name for spec in WAREHOUSE_TABLES])
-
-    run = command(_run, "extracts", choices={name: job.__doc__ for name, job in all_jobs().items()})
+    run = command(_run, "extracts", {name: job.__doc__ for name, job in all_jobs().items()})
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("--output", help="new folder for the whole result as Parquet; without it, its start is printed")
-    return parser
+
+
+def _add_command(commands, run: Callable, folder: str, glossary: Mapping | None = None) -> argparse.ArgumentParser:
+    """A command that is named and described by the function that runs it, and starts with a folder."""
+    added = commands.add_parser(
+        run.__name__.lstrip("_"),
+        help=run.__doc__,
+        description=run.__doc__,
+        epilog="\n".join(f"  {name}: {meaning}" for name, meaning in (glossary or {}).items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    added.set_defaults(run=run)
+    added.add_argument(folder, help=f"folder of the {folder}")
+    return added
 
 
 def _add_fields(parser: argparse.ArgumentParser, options: type) -> None:

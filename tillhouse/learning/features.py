@@ -9,6 +9,9 @@ from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Later digits of a prediction only reflect the order in which tasks added their sums.
+MEANINGFUL_DECIMALS = 6
+
 
 def with_features(rows: DataFrame, terms: Sequence[Column]) -> DataFrame:
     """The rows with the terms as the vector column `features`."""

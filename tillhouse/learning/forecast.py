@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import is_weekend
-from tillhouse.learning.features import linear_score, with_features
+from tillhouse.learning.features import MEANINGFUL_DECIMALS, linear_score, with_features
 from tillhouse.model.dimensional import AGG_SALES_CITY_DAY
 from tillhouse.operators.frames import sum_by
 from tillhouse.runtime import materialize
@@ -43,7 +43,7 @@ def forecast_demand(star: Star, first_day: datetime.date, last_day: datetime.dat
         "city_code",
         F.col("full_date").alias("forecast_date"),
         F.coalesce("units", F.lit(0)).alias("actual_quantity"),
-        (F.col("share") * curve).alias("predicted_quantity"),
+        F.round(F.col("share") * curve, MEANINGFUL_DECIMALS).alias("predicted_quantity"),
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.learning.features import linear_score, with_features
+from tillhouse.learning.features import MEANINGFUL_DECIMALS, linear_score, with_features
 from tillhouse.runtime import materialize
 from tillhouse.star.view import Star
 
@@ -32,7 +32,7 @@ def repeat_probabilities(star: Star, first_day: datetime.date, last_day: datetim
     buyers = materialize(star.describe(buyers.where(F.col("now.past_orders") > 0), "customer_code"))
     probability = _learn(buyers.select("then.*").where(F.col("past_orders") > 0))
     return buyers.select("customer_code", "now.*").select(
-        "customer_code", "past_orders", "bought_again", probability.alias("probability")
+        "customer_code", "past_orders", "bought_again", F.round(probability, MEANINGFUL_DECIMALS).alias("probability")
     )
 
 

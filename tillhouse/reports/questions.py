@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import inspect
+import re
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from tillhouse.operators.paging import DEFAULT_PAGE_SIZE, Page, Report, check_page_request
 from tillhouse.reports import leaders, lookups, pivots, trends
@@ -42,6 +43,7 @@ _LOOKUPS = {
     8: lookups.order_details,
     9: lookups.customer_segments,
 }
+_TREND = 10
 _RANKINGS = {
     11: leaders.cities_by_sales,
     12: leaders.products_by_units,
@@ -109,6 +111,20 @@ def question_report(
     return filtered(trends.sales_trend, timeframe)
 
 
+def dashboard_report(star: Star, question: int, filters: Filters = NO_FILTERS, *, path: Sequence[int] = ()) -> Report:
+    """Questions 10 to 14 as a dashboard drills into them: all years, a year's months, or a month's days.
+
+    Here `city_name` is plain text, and leaders are ranked by the days that they won.
+    """
+    timeframe = Timeframe.inside(*path)
+    if question in _RANKINGS:
+        ranking, literal = _RANKINGS[question], replace(filters, city_name=re.escape(filters.city_name))
+        return ranking(star, **literal.taken_by(ranking)).leaders_by_days_won(timeframe)
+    if question == _TREND:
+        return trends.sales_trend(star, timeframe, city_text=filters.city_name)
+    raise ValueError(f"only questions {_TREND} to {max(_RANKINGS)} can be drilled into, got {question}")
+
+
 def answer(
     star: Star,
     question: int,

@@ -25,7 +25,7 @@ class Star(ABC):
 
     @abstractmethod
     def table(self, spec: TableSpec) -> DataFrame:
-        """A dimension, fact or cube. Facts and cubes may come with attributes of their dimensions already."""
+        """A fact, a cube or a dimension of `ATTRIBUTES`. Facts and cubes may have some attributes already."""
 
     @abstractmethod
     def key_of(self, dimension: TableSpec, code: str) -> object:

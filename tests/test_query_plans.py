@@ -47,8 +47,10 @@ def test_a_micro_batch_reads_only_its_own_days(small_warehouse):
 
 
 def test_reports_read_only_the_tables_they_need(small, small_warehouse):
-    assert scanned_tables(question_report(small_warehouse.star(), 10).rows) == {"agg_sales_city_day"}
-    assert scanned_tables(question_report(small_warehouse.star(), 2).rows) == {"fact_sales", "dim_customer"}
+    stored = small_warehouse.star()
+    assert scanned_tables(question_report(stored, 10).rows) == {"agg_sales_city_day"}
+    assert scanned_tables(question_report(stored, 2).rows) == {"fact_sales", "dim_customer"}
+    assert scanned_tables(question_report(stored, 12).rows) == {"agg_sales_product_month", "dim_product"}
     best_sellers = question_report(LiveStar(small), 12).rows
     assert scanned_tables(best_sellers) == {"order_lines", "order_headers", "customers", "products"}
 

@@ -4,9 +4,9 @@ from unittest import mock
 
 import pytest
 
-from tests.support import plan_of
+from tests.support import plan_of, session_settings
 from tillhouse.operators.joins import BROADCAST_KEY_LIMIT, broadcast_if_few, narrow_to
-from tillhouse.runtime import CHECKPOINT_SETTING, run_each, scratch_folder
+from tillhouse.runtime import CHECKPOINT_SETTING, materialize, run_each, scratch_folder
 
 
 def cluster_session(settings):
@@ -28,6 +28,13 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         scratch_folder(cluster_session({}), "x")
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_checkpoint_can_be_joined_to_its_origin(spark, adaptive):
+    origin = spark.range(6).selectExpr("CAST(id % 3 AS STRING) AS code")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
+        assert origin.groupBy("code").count().join(materialize(origin.distinct()), "code", "left").count() == 3
+
+
 def test_concurrent_actions_stay_in_their_callers_scheduler_pool(spark):
     context = spark.sparkContext
     context.setLocalProperty("spark.scheduler.pool", "loads")

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import is_weekend, month_label, month_number, quarter_label, year_label
 from tillhouse.functions.money import line_amount, percent, total_or_zero
-from tillhouse.model.dimensional import AGG_SALES_CITY_MONTH, DIM_CUSTOMER, DIM_PRODUCT
+from tillhouse.model.dimensional import AGG_SALES_CITY_MONTH, AGG_SALES_PRODUCT_MONTH, DIM_CUSTOMER, DIM_PRODUCT
 from tillhouse.operators.frames import sum_by
 from tillhouse.operators.ordering import number_rows
-from tillhouse.reports.cuboids import SALES
+from tillhouse.star.cubes import SALES
 from tillhouse.star.view import Star
 
 # A product is in a class if all better-selling ones together make less than this share of sales.
@@ -96,7 +96,7 @@ def cohort_retention(star: Star) -> DataFrame:
 
 def abc_classes(star: Star) -> DataFrame:
     """The whole catalog ranked by sales, in the classes that make 80, 15 and 5 percent of them."""
-    sold = sum_by(star.sales, ["product_key"], ["total_sales"])
+    sold = sum_by(star.table(AGG_SALES_PRODUCT_MONTH), ["product_key"], ["total_sales"])
     catalog = star.table(DIM_PRODUCT).join(sold, "product_key", "left")
     catalog = catalog.select("product_code", total_or_zero("total_sales").alias("total_sales"))
     order = ["-total_sales", "product_code"]

@@ -9,11 +9,9 @@ from tillhouse.functions.dates import month_label
 from tillhouse.model.dimensional import AGG_SALES_CITY_DAY
 from tillhouse.operators.frames import sum_by
 from tillhouse.reports.navigation import LEVELS
+from tillhouse.star.cubes import SALES, STOCK
 from tillhouse.star.view import Star
 
-SALES = ("total_quantity", "total_sales")
-STOCK = ("total_inventory",)
-
 
 def period_month() -> Column:
     return month_label(F.col("year"), F.col("month")).alias("period_month")

@@ -12,8 +12,8 @@ from tillhouse.functions.search import contains_pattern
 from tillhouse.operators.frames import sum_by
 from tillhouse.operators.paging import Report
 from tillhouse.operators.pivot import Pivot
-from tillhouse.reports.cuboids import SALES, STOCK
 from tillhouse.reports.navigation import Timeframe
+from tillhouse.star.cubes import SALES, STOCK
 from tillhouse.star.view import Star
 
 LARGEST_EXPLORER_PAGE = 100

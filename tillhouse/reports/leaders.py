@@ -2,78 +2,97 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.search import contains_regex
+from tillhouse.model.dimensional import AGG_SALES_PRODUCT_MONTH
 from tillhouse.operators.frames import sum_by
 from tillhouse.operators.ordering import first_per_group, tied_for_first
 from tillhouse.operators.paging import Report
-from tillhouse.reports.cuboids import SALES, STOCK
 from tillhouse.reports.navigation import ALL_YEARS, LEVELS, Timeframe
+from tillhouse.star.cubes import SALES, STOCK
 from tillhouse.star.view import Star
 
 
 @dataclass(frozen=True)
-class Ranking:
-    """Dated rows in which the values of `member` compete.
-
-    The highest sums of `scores` win, and ties go to the lowest value of the first `shown` column.
-    """
+class Contest:
+    """How the values of `member` compete: the highest sums of `scores` win, then the lowest first `shown` column."""
 
-    star: Star
-    rows: DataFrame
     member: str
     shown: Sequence[str]
     measures: Sequence[str]
     scores: Sequence[str]
 
+    def winners(self, star: Star, rows: DataFrame, period: Sequence[str]) -> DataFrame:
+        """The one best member of each period in the rows, with its totals."""
+        by_score = [f"-{score}" for score in self.scores]
+        totals = sum_by(rows, [*period, self.member], self.measures)
+        if self.member not in self.shown:
+            # Only the members still tied need their names, which keeps the dimension out of the large shuffle.
+            totals = star.describe(tied_for_first(totals, period, by_score), *self.shown)
+        return first_per_group(totals, period, [*by_score, self.shown[0]])
+
+
+CITY_SALES = Contest("city", ["city"], SALES, scores=["total_sales"])
+PRODUCT_UNITS = Contest("product_key", ["product_code", "product_description"], SALES, scores=SALES)
+CITY_STOCK = Contest("city", ["city"], STOCK, scores=STOCK)
+STORE_STOCK = Contest("store_key", ["store_code", "city"], STOCK, scores=STOCK)
+
+
+@dataclass(frozen=True)
+class Ranking:
+    """A contest over filtered data. `rows_for` gives the smallest table that resolves a time level."""
+
+    star: Star
+    contest: Contest
+    rows_for: Callable[[str], DataFrame]
+
     def leaders(self, timeframe: Timeframe = ALL_YEARS) -> Report:
         """The member with the best total in each period."""
-        return self._report(timeframe.restrict(self.rows), timeframe)
+        return self._report(timeframe.restrict(self.rows_for(timeframe.level)), timeframe)
 
     def leaders_by_days_won(self, timeframe: Timeframe = ALL_YEARS) -> Report:
         """The dashboard's figure: a member's total counts only the days that it won.
 
         A member that is often a close second can therefore be a period's true leader and not show here.
         """
-        rows = timeframe.restrict(self.rows)
-        return self._report(rows if timeframe.level == "day" else self._winners(rows, LEVELS), timeframe)
+        if timeframe.level == "day":
+            return self.leaders(timeframe)
+        daily_winners = self.contest.winners(self.star, timeframe.restrict(self.rows_for("day")), LEVELS)
+        return self._report(daily_winners, timeframe)
 
     def _report(self, rows: DataFrame, timeframe: Timeframe) -> Report:
-        winners = self._winners(rows, timeframe.columns)
-        return Report(winners.select(*timeframe.columns, *self.shown, *self.measures), timeframe.columns)
-
-    def _winners(self, rows: DataFrame, period: Sequence[str]) -> DataFrame:
-        by_score = [f"-{score}" for score in self.scores]
-        totals = sum_by(rows, [*period, self.member], self.measures)
-        if self.member not in self.shown:
-            # Only the members still tied need their names, which keeps the dimension out of the large shuffle.
-            totals = self.star.describe(tied_for_first(totals, period, by_score), *self.shown)
-        return first_per_group(totals, period, [*by_score, self.shown[0]])
+        period = timeframe.columns
+        winners = self.contest.winners(self.star, rows, period)
+        return Report(winners.select(*period, *self.contest.shown, *self.contest.measures), period)
 
 
 def cities_by_sales(star: Star, *, city_name: str = "") -> Ranking:
     """Cities compete by name, so namesakes merge. `city_name` is a regular expression."""
-    cells = star.describe(star.city_sales, "city").where(contains_regex("city", city_name))
-    return Ranking(star, cells, "city", ["city"], SALES, scores=["total_sales"])
+    sales = star.describe(star.city_sales, "city").where(contains_regex("city", city_name))
+    return Ranking(star, CITY_SALES, lambda _level: sales)
 
 
 def products_by_units(star: Star, *, product_code: str = "") -> Ranking:
     """Products compete on units sold and then on sales. Storeless sales count."""
-    sales = star.restrict(star.sales, product_code=product_code)
-    return Ranking(star, sales, "product_key", ["product_code", "product_description"], SALES, scores=SALES)
+
+    def sales_for(level: str) -> DataFrame:
+        sales = star.sales if level == "day" else star.table(AGG_SALES_PRODUCT_MONTH)
+        return star.restrict(sales, product_code=product_code)
+
+    return Ranking(star, PRODUCT_UNITS, sales_for)
 
 
 def cities_by_stock(star: Star, *, city_name: str = "", product_code: str = "") -> Ranking:
     """Cities compete by name on all units counted in a period. `city_name` is a regular expression."""
     stock = star.describe(star.restrict(star.stock, product_code=product_code), "city")
-    return Ranking(star, stock.where(contains_regex("city", city_name)), "city", ["city"], STOCK, scores=STOCK)
+    return Ranking(star, CITY_STOCK, lambda _level: stock.where(contains_regex("city", city_name)))
 
 
 def stores_by_stock(star: Star, *, store_code: str = "", product_code: str = "") -> Ranking:
     """Stores compete on all units counted in a period."""
     stock = star.restrict(star.stock, store_code=store_code, product_code=product_code)
-    return Ranking(star, stock, "store_key", ["store_code", "city"], STOCK, scores=STOCK)
+    return Ranking(star, STORE_STOCK, lambda _level: stock)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.search import contains_regex
+from tillhouse.model.dimensional import AGG_INVENTORY_STORE_PRODUCT, AGG_SALES_PRODUCT_MONTH
 from tillhouse.operators.frames import sum_by
 from tillhouse.operators.pivot import Pivot
 from tillhouse.reports.cuboids import period_month
@@ -14,27 +15,30 @@ from tillhouse.star.view import Star
 def city_by_month(star: Star, *, city_name: str = "") -> Pivot:
     """Sales of each city name in each month."""
     sales = star.describe(star.city_sales, "city").where(contains_regex("city", city_name))
-    return _by_month(sales, "city", "total_sales")
+    months = sum_by(sales, ["city", "year", "month"], ["total_sales"])
+    return _of_cells(months.select("city", period_month(), "total_sales"))
 
 
 def product_by_month(star: Star, *, product_code: str = "") -> Pivot:
     """Units of each product sold in each month."""
-    sales = star.describe(star.restrict(star.sales, product_code=product_code), "product_code")
-    return _by_month(sales, "product_code", "total_quantity")
+    months = star.restrict(star.table(AGG_SALES_PRODUCT_MONTH), product_code=product_code)
+    return _of_cells(star.describe(months, "product_code").select("product_code", period_month(), "total_quantity"))
 
 
 def city_by_product(star: Star, *, city_name: str = "", product_code: str = "") -> Pivot:
     """Stock of each product under each city name; as wide as the catalog."""
-    stock = star.describe(star.restrict(star.stock, product_code=product_code), "city", "product_code")
-    return Pivot.of(stock.where(contains_regex("city", city_name)), "city", "product_code", "total_inventory")
+    stock = star.restrict(star.table(AGG_INVENTORY_STORE_PRODUCT), product_code=product_code)
+    stock = star.describe(stock, "city", "product_code").where(contains_regex("city", city_name))
+    return Pivot.of(stock, "city", "product_code", "total_inventory")
 
 
 def store_by_product(star: Star, *, store_code: str = "", product_code: str = "") -> Pivot:
     """Stock of each product in each store; as wide as the catalog."""
-    stock = star.restrict(star.stock, store_code=store_code, product_code=product_code)
-    return Pivot.of(star.describe(stock, "store_code", "product_code"), "store_code", "product_code", "total_inventory")
+    stock = star.restrict(star.table(AGG_INVENTORY_STORE_PRODUCT), store_code=store_code, product_code=product_code)
+    return _of_cells(star.select(stock, "store_code", "product_code", "total_inventory"))
 
 
-def _by_month(sales: DataFrame, down: str, measure: str) -> Pivot:
-    cells = sum_by(sales, [down, "year", "month"], [measure]).select(down, period_month(), measure)
+def _of_cells(cells: DataFrame) -> Pivot:
+    """From rows that are cells already: a row label, a column label and a measure."""
+    measure = cells.columns[-1]
     return Pivot(cells.toDF("row_label", "column_label", measure), measure)

@@ -9,8 +9,8 @@ from tillhouse.functions.money import percent, total_or_zero
 from tillhouse.functions.search import contains_regex, contains_text
 from tillhouse.operators.frames import sum_by
 from tillhouse.operators.paging import Report
-from tillhouse.reports.cuboids import SALES
 from tillhouse.reports.navigation import ALL_YEARS, Timeframe
+from tillhouse.star.cubes import SALES
 from tillhouse.star.view import Star
 
 

@@ -1,8 +1,8 @@
 """Parquet tables that can be changed safely by one writer.
 
 Spark cannot overwrite a folder that it is reading, and a stopped overwrite loses the table. So every
-write goes to a new subfolder and counts only once it is marked as finished. A stopped job
-leaves the table as it was, and a DataFrame from `read` keeps showing the rows of that moment.
+write goes to a new subfolder and counts only once it is marked as finished. A stopped job leaves the
+table as it was, and a DataFrame from `read` keeps showing the rows of that moment.
 """
 
 from __future__ import annotations
@@ -19,10 +19,13 @@ from tillhouse.operators.frames import empty_frame
 from tillhouse.runtime import materialize
 from tillhouse.sources.folders import Folder, Write
 
+# What a write does to the earlier ones: it replaces them, adds to them, or replaces the partitions that it has.
 REPLACE, APPEND, PARTITIONS = "replace", "append", "partitions"
 
 
 class StoredTable:
+    """A declared table, in the subfolder of `parent_folder` that has its name."""
+
     def __init__(self, spark: SparkSession, parent_folder: str, spec: TableSpec) -> None:
         self.spark = spark
         self.spec = spec
@@ -80,11 +83,10 @@ class StoredTable:
         self.replace(self.read())
 
     def obsolete_paths(self) -> list[str]:
-        """Superseded and stopped writes, which can be removed once no running query reads them."""
-        live = {Write.parse(folder) for folder in self._live_folders()}
-        newest = max((write.number for write in live), default=0)
-        older = [write for write in self.folder.all_writes() if write.number < newest]
-        return [self.folder.child(write.name) for write in older if write not in live]
+        """Replaced and stopped writes, which can be removed in any order once no running query reads them."""
+        current = self._current_writes()
+        older = [write for write in self.folder.all_writes() if current and write < current[-1]]
+        return [self.folder.child(write.name) for write in older if write not in current]
 
     def _rewrite(self, rows: DataFrame, deleted: Column, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Combine the stored rows with new ones, in only those partitions that gain or lose a row."""
@@ -100,13 +102,16 @@ class StoredTable:
             touched = [name for (name,) in changing.select(partition).collect()]
             self._write(self._arranged(combine(stored.where(partition.isin(touched)), rows)), PARTITIONS, touched)
 
+    def _current_writes(self) -> list[Write]:
+        """The finished writes from the last replacement on."""
+        writes = self.folder.finished_writes()
+        return writes[max((index for index, write in enumerate(writes) if write.mode == REPLACE), default=0) :]
+
     def _live_folders(self) -> list[str]:
         """The subfolders that hold the current rows, oldest first: whole writes, or partitions of them."""
-        writes = self.folder.finished_writes()
-        start = max((index for index, write in enumerate(writes) if write.mode == REPLACE), default=0)
         partitions = "".join(f"/{column}=*" for column in self.spec.partitioned_by)
         live: list[str] = []
-        for write in writes[start:]:
+        for write in self._current_writes():
             folders = self.folder.glob(write.name + partitions) if partitions else [write.name]
             if write.mode == PARTITIONS:
                 replaced = {folder.partition("/")[2] for folder in folders}

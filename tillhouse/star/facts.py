@@ -9,13 +9,18 @@ from tillhouse.functions.dates import date_parts
 from tillhouse.functions.money import line_amount
 
 
-def product_lines(order_lines: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Each order line once, with its product.
+def distinct_lines(order_lines: DataFrame) -> DataFrame:
+    """Each order line once.
 
-    Copies collapse first, within each task, so that a line sent a million times is shuffled a few times.
+    Copies collapse before any join, within each task, so a line sent a million times is shuffled a few times.
     """
     lines = order_lines.select("order_code", "product_code", "quantity", "unit_price")
-    return lines.dropDuplicates(["order_code", "product_code"]).join(dim_product, "product_code")
+    return lines.dropDuplicates(["order_code", "product_code"])
+
+
+def product_lines(order_lines: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """The `distinct_lines` with their products."""
+    return distinct_lines(order_lines).join(dim_product, "product_code")
 
 
 def credited_orders(order_headers: DataFrame, dim_customer: DataFrame, dim_store: DataFrame) -> DataFrame:

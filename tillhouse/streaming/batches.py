@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections import ChainMap
 from collections.abc import Iterable
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +18,7 @@ from tillhouse.model.operational import ORDER_HEADERS, PRODUCTS
 from tillhouse.model.spec import TableSpec
 from tillhouse.operators.joins import BROADCAST_KEY_LIMIT, narrow_to
 from tillhouse.plans.loads import add_dates, load_cities, load_customers
-from tillhouse.reports.leaders import products_by_units
-from tillhouse.reports.navigation import Timeframe
+from tillhouse.reports.leaders import PRODUCT_UNITS
 from tillhouse.runtime import materialize
 from tillhouse.sources.changes import latest_changes
 from tillhouse.sources.extracts import Sources
@@ -43,9 +41,7 @@ def _city_day_cells(star: Star, days: Column) -> DataFrame:
 
 
 def _daily_winners(star: Star, days: Column) -> DataFrame:
-    ranking = products_by_units(star)
-    winners = replace(ranking, rows=ranking.rows.where(days)).leaders(Timeframe("day")).rows
-    return winners.withColumn("order_date", F.make_date("year", "month", "day"))
+    return PRODUCT_UNITS.winners(star, star.sales.where(days), DAILY_TOP_PRODUCT.key)
 
 
 # The tables that the sales feed can keep current, each with how to get its rows for some days.

@@ -53,7 +53,7 @@ def test_explore(run, small_warehouse):
 
 def test_upkeep_commands(run, loaded):
     assert "agg_sales_city_day" in run("build", loaded.folder, "--stages", "load_cubes", "--upsert-cubes")
-    assert run("refresh", loaded.folder, "--sales-since", "2024-04-01") == ""
+    assert run("refresh", loaded.folder, "--since", "2024-04-01") == ""
     assert run("audit", loaded.folder).replace(" ", "").count("|0|0|0|") == 12
     assert run("migrate", loaded.folder) == "unchanged\n"
     assert run("compact", loaded.folder, "fact_sales").startswith(f"{loaded.folder}/fact_sales/")

@@ -25,7 +25,7 @@ def results(request, spark):
     def run(name, folder):
         return JOBS[name](spark, folders[folder]).toArrow()
 
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["folder"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 

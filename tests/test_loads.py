@@ -106,11 +106,30 @@ def test_a_refresh_of_recent_months_leaves_earlier_cells_alone(spark, loaded, tm
     late_lines = [("OR2", "PR2", 1, 1, LONG_AGO), ("OR5", "PR2", 1, 2, LONG_AGO)]
     loads.load_sales(loaded, Extracts(spark, write_extracts(tmp_path / "late", {**SMALL, "order_lines": late_lines})))
 
-    refresh_cubes(loaded, sales_since=datetime.date(2024, 4, 15))
+    refresh_cubes(loaded, since=datetime.date(2024, 4, 15))
 
     assert rows_of(table_totals(loaded, CUBES[:3]), "total_sales") == [(582,), (582,), (632,)]
 
 
+def test_a_routine_build_leaves_closed_months_alone(spark, loaded, tmp_path):
+    lines = [*SMALL["order_lines"], ("OR2", "PR2", 1, 1, LONG_AGO), ("OR5", "PR2", 1, 2, LONG_AGO)]
+    counts = [*SMALL["stock_counts"], ("ST1", "PR1", 100, "2024-03-31"), ("ST1", "PR1", 3, "2024-04-01")]
+    sources = Extracts(spark, write_extracts(tmp_path / "new", {**SMALL, "order_lines": lines, "stock_counts": counts}))
+
+    build_warehouse(loaded, sources, since=datetime.date(2024, 4, 15))
+
+    totals = table_totals(loaded, [*FACTS, AGG_SALES_CITY_MONTH, AGG_INVENTORY_STORE_PRODUCT])
+    assert rows_of(totals, "units", "total_sales") == [(14, 632), (23, None), (9, 582), (23, None)]
+
+
+def test_conflicting_versions_of_a_line_give_one_fact(spark, loaded, tmp_path):
+    versions = [("OR2", "PR2", 1, 1, LONG_AGO), ("OR2", "PR2", 2, 3, LONG_AGO)]
+    sources = Extracts(spark, write_extracts(tmp_path / "new", {**SMALL, "order_lines": versions}))
+    loads.load_sales(loaded, sources, integrated=True)
+    added = loaded.fact_sales.read().where("order_code = 'OR2' AND product_key = 2")
+    assert rows_of(added, "quantity", "unit_price", "amount") in ([(1, 1, 1)], [(2, 3, 6)])
+
+
 def test_a_build_that_is_stopped_in_every_stage_ends_in_the_same_tables(warehouse, small, small_warehouse):
     for table in ("order_headers", "dim_customer", "fact_sales", "agg_sales_city_month"):
         with stopping_while_writing(table):

@@ -55,13 +55,14 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build a warehouse, or bring it up to date."""
     warehouse = Warehouse(spark, args.warehouse)
     sources = Extracts(spark, args.extracts) if args.extracts else None
-    build_warehouse(warehouse, sources, args.stages, strict=args.strict, upsert_cubes=args.upsert_cubes)
+    options = {"strict": args.strict, "upsert_cubes": args.upsert_cubes, "since": args.since}
+    build_warehouse(warehouse, sources, args.stages, **options)
     _show_totals(warehouse)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert the cubes from the stored facts."""
-    refresh_cubes(Warehouse(spark, args.warehouse), args.sales_since)
+    refresh_cubes(Warehouse(spark, args.warehouse), args.since)
 
 
 def _demo(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -149,8 +150,8 @@ def _add_upkeep_commands(command: Callable[..., argparse.ArgumentParser]) -> Non
     build.add_argument("--strict", action="store_true", help="stop at any broken rule instead of quarantining rows")
     build.add_argument("--upsert-cubes", action="store_true", help="keep cube cells that have lost their facts")
 
-    refresh = command(_refresh, "warehouse")
-    refresh.add_argument("--sales-since", type=datetime.date.fromisoformat, help="leave earlier months as they are")
+    for loading in (build, command(_refresh, "warehouse")):
+        loading.add_argument("--since", type=datetime.date.fromisoformat, help="leave earlier months as they are")
 
     command(_audit, "warehouse")
     command(_migrate, "warehouse")

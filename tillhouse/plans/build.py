@@ -25,12 +25,14 @@ def build_warehouse(
     *,
     strict: bool = False,
     upsert_cubes: bool = False,
+    since: datetime.date | None = None,
     load_time: datetime.datetime | None = None,
 ) -> None:
     """Run the chosen stages, always in the order of `STAGES`. Only 'integrate' reads `sources`.
 
     With `strict`, a broken source rule raises `InvalidSourcesError` instead of quarantining rows.
     With `upsert_cubes`, cube cells are overwritten and added but never deleted.
+    With `since`, facts are loaded and sales cubes upserted only from that day's month on.
     Loading the warehouse before any integration raises `MissingTableError`.
     """
     if unknown := sorted(set(stages) - set(STAGES)):
@@ -46,11 +48,13 @@ def build_warehouse(
     if "create_warehouse" in stages:
         warehouse.create(STAR_TABLES)
     if "load_warehouse" in stages:
-        load_warehouse(warehouse, layer.tables(), integrated=True)
+        load_warehouse(warehouse, layer.tables(), integrated=True, since=since)
     if "create_cubes" in stages:
         warehouse.create(CUBES)
-    if "load_cubes" in stages:
-        (refresh_cubes if upsert_cubes else rebuild_cubes)(warehouse)
+    if "load_cubes" in stages and (upsert_cubes or since):
+        refresh_cubes(warehouse, since)
+    elif "load_cubes" in stages:
+        rebuild_cubes(warehouse)
     if "metadata" in stages:
         write_metadata(warehouse)
 

@@ -6,14 +6,13 @@ import datetime
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_number
-from tillhouse.model.dimensional import CUBES, DIM_STORE, FACT_SALES, FACTS
+from tillhouse.model.dimensional import CUBES, DIM_STORE, FACT_INVENTORY, FACT_SALES
 from tillhouse.model.spec import TableSpec
 from tillhouse.runtime import materialize, run_each
 from tillhouse.sources.table import StoredTable
 from tillhouse.star.cubes import SUMMED_FROM, cube_cells
+from tillhouse.star.tables import from_month
 from tillhouse.star.warehouse import Warehouse
 
 Cells = dict[TableSpec, DataFrame]
@@ -24,27 +23,25 @@ def rebuild_cubes(warehouse: Warehouse) -> Cells:
     return _store_cubes(warehouse, StoredTable.replace)
 
 
-def refresh_cubes(warehouse: Warehouse, sales_since: datetime.date | None = None) -> Cells:
+def refresh_cubes(warehouse: Warehouse, since: datetime.date | None = None) -> Cells:
     """Upsert all five cubes from the stored facts, and give the cells that were worked out.
 
     No cell is deleted. After a store moves, cells of its old city can be left without facts, and
     what they hold then counts twice; `rebuild_cubes` clears them.
 
-    With `sales_since`, sales of earlier months are not read and their cells stay as they are. That is
+    With `since`, sales of earlier months are not read and their cells stay as they are. That is
     all a routine load needs. Stock cells span all dates, so they are always worked out in full.
     """
-    return _store_cubes(warehouse, StoredTable.upsert, sales_since)
+    return _store_cubes(warehouse, StoredTable.upsert, since)
 
 
 def _store_cubes(
-    warehouse: Warehouse, store: Callable[[StoredTable, DataFrame], None], sales_since: datetime.date | None = None
+    warehouse: Warehouse, store: Callable[[StoredTable, DataFrame], None], since: datetime.date | None = None
 ) -> Cells:
     """Scan the facts once for each of the three finest cubes, and sum the other two from those."""
     star = warehouse.star()
-    facts = {fact: star.table(fact) for fact in FACTS}
-    if sales_since:
-        first_month = month_number(F.lit(sales_since.year), F.lit(sales_since.month))
-        facts[FACT_SALES] = facts[FACT_SALES].where(month_number(F.col("year"), F.col("month")) >= first_month)
+    sales = star.table(FACT_SALES).where(from_month(since))
+    facts = {FACT_SALES: sales, FACT_INVENTORY: star.table(FACT_INVENTORY)}
     dim_store = star.table(DIM_STORE)
     warehouse.create(CUBES)
 
@@ -56,5 +53,5 @@ def _store_cubes(
         run_each(warehouse.spark, lambda cube: store(warehouse.table(cube), cells[cube]), cells)
         return cells
 
-    stored = run_each(warehouse.spark, store_with_roll_ups, [cube for cube in CUBES if SUMMED_FROM[cube] in FACTS])
+    stored = run_each(warehouse.spark, store_with_roll_ups, [cube for cube in CUBES if SUMMED_FROM[cube] in facts])
     return {cube: rows for cells in stored for cube, rows in cells.items()}

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.model.dimensional import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, STAR_TABLES
+from tillhouse.model.dimensional import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, FACT_SALES, STAR_TABLES
 from tillhouse.model.spec import TableSpec
 from tillhouse.runtime import materialize, run_each, run_together
 from tillhouse.sources.extracts import Sources
 from tillhouse.star.dimensions import city_members, customer_members, date_members, days_between, store_members
-from tillhouse.star.facts import credited_orders, product_lines, sales_facts, stock_facts
+from tillhouse.star.facts import credited_orders, distinct_lines, sales_facts, stock_facts
+from tillhouse.star.tables import from_month
 from tillhouse.star.view import Star
 from tillhouse.star.warehouse import Warehouse
 
@@ -21,6 +23,7 @@ Load = Callable[[Warehouse, Sources], None]
 
 
 def load_cities(warehouse: Warehouse, sources: Sources) -> None:
+    """The cities with an office, and a placeholder for each other one in which a customer lives."""
     warehouse.dim_city.merge(city_members(sources["offices"], sources["customers"]))
 
 
@@ -97,23 +100,33 @@ def load_used_dates(warehouse: Warehouse, sources: Sources, members: Star) -> No
     load_all_dates(warehouse, used)
 
 
-def load_sales(warehouse: Warehouse, sources: Sources) -> None:
+def load_sales(
+    warehouse: Warehouse, sources: Sources, *, integrated: bool = False, since: datetime.date | None = None
+) -> None:
     """Needs the members. Stored pairs are dropped first, so only new lines are joined to their orders."""
-    lines = warehouse.fact_sales.absent(product_lines(sources["order_lines"], warehouse.dim_product.read()))
+    lines = sources["order_lines"] if integrated else distinct_lines(sources["order_lines"])
+    lines = warehouse.fact_sales.absent(lines.join(warehouse.dim_product.read(), "product_code"), from_month(since))
     orders = credited_orders(sources["order_headers"], warehouse.dim_customer.read(), warehouse.dim_store.read())
-    warehouse.fact_sales.append(sales_facts(lines, orders))
+    sales = sales_facts(lines, orders).where(from_month(since))
+    # Integrated lines have no copies left, but may conflict. After the join on the order that check is free.
+    warehouse.fact_sales.append(sales.dropDuplicates(list(FACT_SALES.key)) if integrated else sales)
 
 
-def load_stock(warehouse: Warehouse, sources: Sources) -> None:
+def load_stock(warehouse: Warehouse, sources: Sources, *, since: datetime.date | None = None) -> None:
     """Needs the members. A day that has a stored count keeps it."""
     facts = stock_facts(sources["stock_counts"], warehouse.dim_store.read(), warehouse.dim_product.read())
-    warehouse.fact_inventory.insert_absent(facts)
+    recent = from_month(since)
+    warehouse.fact_inventory.append(warehouse.fact_inventory.absent(facts.where(recent), recent))
 
 
-def load_warehouse(warehouse: Warehouse, sources: Sources, *, integrated: bool = False) -> None:
+def load_warehouse(
+    warehouse: Warehouse, sources: Sources, *, integrated: bool = False, since: datetime.date | None = None
+) -> None:
     """One incremental load. Dimensions go first, so that a stop never leaves a fact without its members.
 
-    `integrated` sources have no orphans, so their dates are taken without looking any member up.
+    `integrated` sources have neither copies nor orphans, which spares the shuffles that find those.
+    With `since`, earlier months are closed: their facts are neither added nor read. An order whose date
+    the source moves out of a closed month would then be loaded a second time.
     """
     warehouse.create(STAR_TABLES)
     if integrated:
@@ -121,7 +134,8 @@ def load_warehouse(warehouse: Warehouse, sources: Sources, *, integrated: bool =
     else:
         load_members(warehouse, sources)
         load_used_dates(warehouse, sources, warehouse.star())
-    _load_together(warehouse, sources, load_sales, load_stock)
+    fact_loads = partial(load_sales, integrated=integrated, since=since), partial(load_stock, since=since)
+    _load_together(warehouse, sources, *fact_loads)
 
 
 def _load_together(warehouse: Warehouse, sources: Sources, *loads: Load) -> None:

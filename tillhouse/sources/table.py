@@ -52,9 +52,10 @@ class StoredTable:
         paths = [self.folder.child(folder) for folder in self._live_folders()]
         return self.spark.read.parquet(*paths) if paths else self.read()
 
-    def absent(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is not stored."""
-        return rows if self.is_blank() else rows.join(self.read(), list(self.spec.key), "left_anti")
+    def absent(self, rows: DataFrame, among: Column | str = "true") -> DataFrame:
+        """The rows whose key is not stored. Only the stored rows that meet the condition `among` are searched."""
+        folders = self._live_folders()
+        return rows.join(self._read(folders).where(among), list(self.spec.key), "left_anti") if folders else rows
 
     def replace(self, rows: DataFrame) -> None:
         self._write(self._arranged(rows), REPLACE)

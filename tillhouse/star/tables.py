@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Collection
 from itertools import dropwhile
 
@@ -84,5 +85,10 @@ def on_days(date_keys: Collection[int]) -> Column:
     return F.expr(f"year * 100 + month IN ({months}) AND date_key IN ({days})")
 
 
+def from_month(day: datetime.date | None) -> Column:
+    """A filter for the facts of that day's month and all later ones; without a day, for all facts."""
+    return F.expr(f"year * 100 + month >= {day.year * 100 + day.month}") if day else F.lit(True)
+
+
 def _highest(rows: DataFrame, column: str) -> int:
     return rows.agg(F.max(column)).first()[0] or 0

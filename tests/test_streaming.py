@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import random
 from collections import Counter
 
@@ -9,9 +10,12 @@ import pytest
 
 from tests.chains import SMALL, awkward_chain
 from tests.support import add_file, as_tuples, bag_of, rows_of, run_sql, stopping_while_writing, write_extracts
+from tillhouse.model.dimensional import AGG_SALES_CITY_DAY, AGG_SALES_CITY_MONTH
 from tillhouse.plain_sql import plain_sql
+from tillhouse.reports.trends import sales_trend
 from tillhouse.sources.extracts import Extracts
 from tillhouse.streaming import jobs
+from tillhouse.streaming.batches import DAILY_TOP_PRODUCT
 from tillhouse.streaming.feeds import Feeds
 
 
@@ -85,3 +89,25 @@ def test_a_late_earlier_count_replaces_the_stored_one_and_keeps_its_id(spark, tm
     assert kept == [(*row[:3], 4) if row[1:3] == (1, 1) else row for row in before]
     assert added[0] > kept[-1][0]
     assert added[1:] == (1, 2, 6)
+
+
+def test_a_running_feed_keeps_the_fact_and_both_daily_tables_current(spark, tmp_path, loaded):
+    folder = write_extracts(tmp_path / "extracts", SMALL)
+    sources = Extracts(spark, folder)
+    feeds = Feeds(loaded, sources, interval="1 second")
+    feed = feeds.sales(sources.stream("order_lines"), AGG_SALES_CITY_DAY, DAILY_TOP_PRODUCT)
+    try:
+        feed.processAllAvailable()
+        add_file(folder, "order_lines", [("OR2", "PR2", 9, 1, "2024-12-31")] * 2)
+        feed.processAllAvailable()
+    finally:
+        feed.stop()
+
+    assert loaded.fact_sales.read().count() == 8
+    assert rows_of(sales_trend(loaded.star()).ordered(), "total_sales") == [(589,)]
+    assert (datetime.date(2024, 1, 7), "PR2", "Case", 9, 9) in rows_of(loaded.table(DAILY_TOP_PRODUCT).read())
+
+
+def test_a_feed_refuses_a_table_that_it_cannot_keep(warehouse, small):
+    with pytest.raises(ValueError, match="agg_sales_city_month"):
+        Feeds(warehouse, small).sales(small.stream("order_lines"), AGG_SALES_CITY_MONTH)

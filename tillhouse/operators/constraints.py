@@ -69,20 +69,16 @@ def breaks_value_rule(spec: TableSpec) -> Column:
 
 def count_violations(spark: SparkSession, tables: Mapping[str, DataFrame], specs: Iterable[TableSpec]) -> DataFrame:
     """One row per table that counts its distinct rows, and those that break its key, a link or a value rule."""
-    surplus_rows, rows = F.col("rows") - 1, F.col("rows")
-    counts = zip(("rows_checked", *VIOLATION_COUNTS), (rows, surplus_rows, "links", "values"))
-    totals = [F.coalesce(F.sum(count), F.lit(0)).alias(name) for name, count in counts]
-
-    def check(spec: TableSpec) -> DataFrame:
-        per_key = (
-            distinct_with_broken_link(tables[spec.name], spec, tables)
-            .groupBy(*spec.key)
-            .agg(
-                F.count("*").alias("rows"),
-                F.count("broken_link").alias("links"),
-                F.count_if(breaks_value_rule(spec)).alias("values"),
-            )
-        )
-        return materialize(per_key.agg(F.lit(spec.name).alias("table_name"), *totals))
-
-    return union_all(run_each(spark, check, specs))
+    return union_all(run_each(spark, lambda spec: materialize(_violations_of(spec, tables)), specs))
+
+
+def _violations_of(spec: TableSpec, tables: Mapping[str, DataFrame]) -> DataFrame:
+    rows = distinct_with_broken_link(tables[spec.name], spec, tables)
+    per_key = rows.groupBy(*spec.key).agg(
+        F.count("*").alias("rows_checked"),
+        (F.count("*") - 1).alias("key_violations"),
+        F.count("broken_link").alias("link_violations"),
+        F.count_if(breaks_value_rule(spec)).alias("value_violations"),
+    )
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("rows_checked", *VIOLATION_COUNTS)]
+    return per_key.agg(F.lit(spec.name).alias("table_name"), *totals)

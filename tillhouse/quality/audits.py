@@ -18,14 +18,20 @@ KEY_COLUMNS = ("key_1", "key_2", "key_3")
 
 def duplicate_keys(sources: Sources) -> DataFrame:
     """The keys that the facts are unique by and the sources repeat; more than one version is a conflict."""
-    line = ("order_code", "product_code", F.lit("")), ("quantity", "unit_price")
-    count = ("store_code", "product_code", F.to_date("created_at").cast("string")), ("on_hand",)
+    line_key = ["order_code", "product_code", F.lit("")]
+    count_key = ["store_code", "product_code", F.to_date("created_at").cast("string")]
 
-    def repeats(table: str, key: tuple[Column | str, ...], payload: tuple[str, ...]) -> DataFrame:
+    def repeats(table: str, key: list[Column | str], payload: list[str]) -> DataFrame:
         rows = sources[table].select(*key, *payload).toDF(*KEY_COLUMNS, *payload)
         return repeated_keys(rows, KEY_COLUMNS, payload).select(F.lit(table).alias("table_name"), "*")
 
-    return union_all([repeats("order_lines", *line), repeats("stock_counts", *count), repeats("order_intake", *line)])
+    return union_all(
+        [
+            repeats("order_lines", line_key, ["quantity", "unit_price"]),
+            repeats("order_intake", line_key, ["quantity", "unit_price"]),
+            repeats("stock_counts", count_key, ["on_hand"]),
+        ]
+    )
 
 
 def missing_parents(sources: Sources) -> DataFrame:

@@ -107,7 +107,9 @@ class LiveStar(Star):
 
     def _product_months(self) -> DataFrame:
         """Summed before the products are joined, so that the lines are never shuffled by product."""
-        sales = facts.sales_facts(facts.distinct_lines(self.sources["order_lines"]), self._orders)
+        # Spark overrates the joined orders, and without the hint could broadcast the larger side, the lines.
+        lines = facts.distinct_lines(self.sources["order_lines"]).hint("merge")
+        sales = facts.sales_facts(lines, self._orders)
         totals = sum_by(with_measures(sales), ["product_code", "year", "month"], SALES)
         return totals.join(self.dim_product, "product_code")
 

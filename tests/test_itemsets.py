@@ -19,10 +19,11 @@ def brute_force(baskets, min_baskets):
     return sorted((subset, count) for subset, count in counts.items() if count >= min_baskets)
 
 
-@pytest.mark.parametrize(("min_baskets", "largest_plain_group"), [(4, 256), (4, 3), (1, 4)])
+@pytest.mark.parametrize(("min_baskets", "largest_plain_group"), [(4, 256), (4, 3), (1, 4), (5, 6)])
 def test_sets_match_brute_force_whichever_baskets_count_as_crowds(spark, min_baskets, largest_plain_group):
     draw = random.Random(min_baskets)
     baskets = [draw.sample(["", *"abcdefghij"], draw.choice([1, 2, 3, 5, 6])) for _ in range(60)]
+    baskets += [list("abcdefg"), list("bcdefgh")]
     rows = [(number, item) for number, items in enumerate(baskets) for item in items]
     contents = spark.createDataFrame(rows, "basket int, item string")
 

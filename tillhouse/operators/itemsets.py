@@ -43,14 +43,13 @@ def frequent_sets_by_size(
         if size > 1 and set_count <= size:
             return
         occurrences = occurrences.join(broadcast_if_few(frequent.select(*SET), set_count), SET, "left_semi")
-        crowds = None
+        # Groups only shrink from one size to the next, so once there is no crowd there never is again.
+        crowds = _crowds(occurrences, largest_plain_group) if may_be_crowded else None
+        may_be_crowded = crowds is not None
         if may_be_crowded:
-            crowds = _crowds(occurrences, largest_plain_group)
-            may_be_crowded = crowds is not None
-        if crowds is None:
-            occurrences = _extend_plain(occurrences)
+            occurrences = _extend_with_crowds(occurrences, crowds, min_baskets, largest_plain_group)
         else:
-            occurrences = _extend_with_crowds(materialize(occurrences), crowds, min_baskets, largest_plain_group)
+            occurrences = _extend_plain(occurrences)
         occurrences = occurrences.select("basket", F.array_append("prefix", F.col("first")).alias("prefix"), "item")
         size += 1
 
@@ -72,20 +71,29 @@ def _extend_plain(occurrences: DataFrame) -> DataFrame:
 
 
 def _extend_with_crowds(occurrences: DataFrame, crowds: DataFrame, min_baskets: int, block_size: int) -> DataFrame:
-    """Like `_extend_plain`, but a crowd is only probed for the pairs that can still be frequent.
-
-    A frequent pair shares `min_baskets` baskets, so it also meets outside the `min_baskets - 1` largest
-    crowds of either of its items. Leaving those out of the search for candidates therefore loses none.
-    """
+    """Like `_extend_plain`, but a crowd is only probed for the pairs that can still be frequent."""
     plain_pairs = _extend_plain(occurrences.join(crowds, GROUP, "left_anti"))
     crowded = materialize(occurrences.join(crowds, GROUP))
-    largest = top_per_group(crowded, SET, ["-size", "basket"], min_baskets - 1, "rank")
-    searched = crowded.join(largest, ["basket", *SET], "left_anti")
-    candidates = plain_pairs.drop("basket").unionByName(_pairs_in_blocks(searched, block_size)).distinct()
+    candidates = materialize(_candidates(plain_pairs, crowded, min_baskets, block_size))
     with_first = candidates.join(crowded.select(*GROUP, F.col("item").alias("first")), ["prefix", "first"])
     return with_first.join(crowded, ["basket", *SET], "left_semi").unionByName(plain_pairs)
 
 
+def _candidates(plain_pairs: DataFrame, crowded: DataFrame, min_baskets: int, block_size: int) -> DataFrame:
+    """The distinct pairs that the crowds could lift to `min_baskets`, or that could reach it in crowds alone.
+
+    A pair of the second kind also meets outside the `min_baskets - 1` largest crowds of each of its two
+    items. Leaving those out of the search therefore loses none.
+    """
+    most_crowds = crowded.groupBy(*SET).count().agg(F.max("count")).first()[0]
+    within_reach = plain_pairs.groupBy(*SET, "first").count().where(F.col("count") >= min_baskets - most_crowds)
+    if most_crowds < min_baskets:
+        return within_reach.drop("count")
+    largest = top_per_group(crowded, SET, ["-size", "basket"], min_baskets - 1, "rank")
+    searched = crowded.join(largest, ["basket", *SET], "left_anti")
+    return within_reach.drop("count").unionByName(_pairs_in_blocks(searched, block_size)).distinct()
+
+
 def _pairs_in_blocks(crowded: DataFrame, block_size: int) -> DataFrame:
     """Pair up what is left of the crowds one salted block at a time, so that no task gets a whole crowd."""
     blocks = F.ceil(F.col("size") / block_size)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from decimal import Decimal
 
 import pytest
 
-from tests.support import rows_of, sql_rows
+from tests.chains import LONG_AGO, SMALL
+from tests.support import rows_of, sql_rows, write_extracts
 from tillhouse.analytics import jobs
 from tillhouse.analytics.sketches import QUANTILES
 
@@ -46,6 +48,13 @@ def test_percentiles_are_real_order_values_of_nearly_the_right_rank(spark, folde
             assert bisect_right(values, estimate) / count >= share - 0.002
 
 
+def test_percentiles_tell_apart_values_that_are_equal_as_doubles(spark, tmp_path):
+    prices = {"OR1": "9999999999999999.97", "OR4": "9999999999999999.99", "OR5": "9999999999999999.98"}
+    lines = [(order, "PR1", 1, price, LONG_AGO) for order, price in prices.items()]
+    estimates = jobs.approx_order_value_percentiles(spark, write_extracts(tmp_path, {**SMALL, "order_lines": lines}))
+    assert rows_of(estimates, "p50", "p99") == [(Decimal(prices["OR5"]), Decimal(prices["OR4"]))]
+
+
 def test_notable_products_are_found_and_rare_ones_are_not(spark, folder):
     exact = sql_rows(
         folder,

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plan_of, session_settings
+from tillhouse.operators.joins import splittable
 from tillhouse.reports import leaders, lookups
 from tillhouse.reports.navigation import Timeframe
 from tillhouse.reports.questions import QUESTIONS, question_report
@@ -16,6 +17,14 @@ from tillhouse.sources.demo import DemoChain
 from tillhouse.star.live import LiveStar
 from tillhouse.star.tables import on_days
 
+# Spark's default handling of skew, with thresholds that a small table can reach.
+SMALL_SKEW = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
+
 
 def scanned_tables(frame):
     return set(re.findall(r"/(\w+)(?:\.parquet/|/write=)", " ".join(frame.inputFiles())))
@@ -68,13 +77,16 @@ def test_the_fan_out_of_a_best_seller_is_split_over_tasks(cluster_like):
     chain = DemoChain(orders=30_000, products=500, stores=2).sources(cluster_like)
     product = F.when(F.pmod(F.hash("order_code"), F.lit(3)) == 0, "P1").otherwise(F.col("product_code"))
     star = LiveStar(ChainMap({"order_lines": chain["order_lines"].withColumn("product_code", product)}, chain))
-    scaled_down = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with session_settings(cluster_like, scaled_down):
+    with session_settings(cluster_like, SMALL_SKEW):
         sourcing = lookups.order_sourcing(star).rows
         assert len(sourcing.collect()) == 2 * star.sales.count()
         assert re.search(r"Join\(skew=true\).*\nLeft keys \[1\]: \[product_key", plan_of(sourcing))
+
+
+def test_a_skewed_join_with_an_aggregate_is_split_only_if_that_is_prepared(cluster_like):
+    rows = cluster_like.range(30_000).withColumn("hub", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    totals = rows.groupBy("hub").count()
+    with session_settings(cluster_like, SMALL_SKEW):
+        joins = [rows.join(side, "hub") for side in (totals, splittable(totals))]
+        assert [len(joined.collect()) for joined in joins] == [30_000, 30_000]
+        assert ["skew=true" in plan_of(joined) for joined in joins] == [False, True]

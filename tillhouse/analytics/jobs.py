@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +56,8 @@ def month_end_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_cover_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long stock will last at the pace of the 90 days up to the latest order, loaded or not."""
     star = _live(spark, data_dir)
-    return stock.stock_cover(star, as_of=star.sources["order_headers"].agg(F.max("order_date")).scalar())
+    latest_order = star.sources["order_headers"].agg(F.max("order_date")).first()[0]
+    return stock.stock_cover(star, as_of=latest_order or datetime.date.today())
 
 
 def local_stock_at_order(spark: SparkSession, data_dir: str) -> DataFrame:

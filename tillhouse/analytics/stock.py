@@ -12,8 +12,9 @@ from tillhouse.functions.dates import month_number, month_number_parts
 from tillhouse.functions.money import line_amount, total_or_zero
 from tillhouse.model.dimensional import DIM_PRODUCT, DIM_STORE
 from tillhouse.operators.frames import sum_by
-from tillhouse.operators.joins import broadcast_if_few, splittable
+from tillhouse.operators.joins import broadcast_if_few
 from tillhouse.runtime import materialize
+from tillhouse.star.tables import from_month
 from tillhouse.star.view import Star
 
 SHELF = ("store_key", "product_key")
@@ -106,9 +107,10 @@ def month_end_levels(star: Star) -> DataFrame:
     return months.withColumns(month_number_parts(F.col("month_no"))).select("city_code", "year", "month", *levels)
 
 
-def stock_cover(star: Star, as_of: datetime.date | Column, window_days: int = COVER_WINDOW_DAYS) -> DataFrame:
+def stock_cover(star: Star, as_of: datetime.date, window_days: int = COVER_WINDOW_DAYS) -> DataFrame:
     """How many days each city's latest stock of a product lasts at the pace of the days up to `as_of`."""
-    is_recent = F.col("order_date").between(F.date_sub(F.lit(as_of), window_days - 1), F.lit(as_of))
+    first_day = datetime.date.fromordinal(max(1, as_of.toordinal() - window_days + 1))
+    is_recent = from_month(first_day) & F.col("order_date").between(first_day, as_of)
     sold = star.sales.where(is_recent).selectExpr(*SHELF, "0 AS current_units", "quantity AS recent_quantity")
     held = latest_counts(star).selectExpr(*SHELF, "on_hand AS current_units", "0 AS recent_quantity")
     measures = ["current_units", "recent_quantity"]
@@ -165,7 +167,7 @@ def stockouts(star: Star) -> DataFrame:
 def whole_order_stores(star: Star) -> DataFrame:
     """For each order, the stores whose latest counts would cover every one of its lines."""
     lines = materialize(star.sales.select("order_code", "product_key", "quantity"))
-    shelves = splittable(latest_counts(star).select(*SHELF, "on_hand"))
+    shelves = latest_counts(star).select(*SHELF, "on_hand")
     covered = lines.join(shelves, "product_key").where(F.col("on_hand") >= F.col("quantity"))
     line_count = F.count("*").alias("line_count")
     complete = covered.groupBy("order_code", "store_key").agg(line_count).join(

@@ -56,7 +56,16 @@ def test_upkeep_commands(run, loaded):
     assert run("refresh", loaded.folder, "--since", "2024-04-01") == ""
     assert run("audit", loaded.folder).replace(" ", "").count("|0|0|0|") == 12
     assert run("migrate", loaded.folder) == "unchanged\n"
-    assert run("compact", loaded.folder, "fact_sales").startswith(f"{loaded.folder}/fact_sales/")
+
+
+def test_replaced_writes_are_listed_as_obsolete(run, loaded, small_dir):
+    assert run("obsolete", loaded.folder) == ""
+    run("compact", loaded.folder, "fact_sales")
+    run("build", loaded.folder, "--stages", "integrate", "--extracts", small_dir)
+    assert run("obsolete", loaded.folder).splitlines() == [
+        f"{loaded.folder}/fact_sales/write=00000001-append",
+        f"{loaded.folder}/integration/write=00000001-replace",
+    ]
 
 
 def test_run_writes_a_jobs_whole_result(run, spark, small_dir, tmp_path):

@@ -94,11 +94,11 @@ def test_a_stopped_write_changes_nothing_and_blocks_nothing(table, notes, change
 
 def test_obsolete_folders_are_safe_to_remove(table, notes):
     table.append(notes((4, "d", 2024)))
-    assert table.obsolete_paths() == []
+    assert table.folder.obsolete_paths() == []
 
     table.compact()
-    assert len(table.obsolete_paths()) == 2
-    for path in table.obsolete_paths():
+    assert len(table.folder.obsolete_paths()) == 2
+    for path in table.folder.obsolete_paths():
         shutil.rmtree(path)
     assert contents(table) == [*FIRST, (4, "d", 2024)]
 

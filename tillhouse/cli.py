@@ -6,6 +6,7 @@ import argparse
 import dataclasses
 import datetime
 import json
+import logging
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
@@ -36,6 +37,8 @@ from tillhouse.star.warehouse import Warehouse
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. A refusal is printed and gives the exit status 1."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         args.run(open_session(args.cores), args)
     except (WarehouseError, ValueError) as refusal:
@@ -114,10 +117,15 @@ def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge a table's small files, and list the folders that it no longer needs."""
-    table = Warehouse(spark, args.warehouse).table(next(spec for spec in WAREHOUSE_TABLES if spec.name == args.table))
-    table.compact()
-    print(*table.obsolete_paths(), sep="\n")
+    """Merge a table's small files."""
+    spec = next(spec for spec in WAREHOUSE_TABLES if spec.name == args.table)
+    Warehouse(spark, args.warehouse).table(spec).compact()
+
+
+def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that are no longer needed."""
+    for path in Warehouse(spark, args.warehouse).obsolete_paths():
+        print(path)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -155,6 +163,7 @@ def _add_upkeep_commands(command: Callable[..., argparse.ArgumentParser]) -> Non
 
     command(_audit, "warehouse")
     command(_migrate, "warehouse")
+    command(_obsolete, "warehouse")
     command(_compact, "warehouse").add_argument("table", choices=[spec.name for spec in WAREHOUSE_TABLES])
 
 

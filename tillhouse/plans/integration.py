@@ -16,7 +16,7 @@ from tillhouse.operators.frames import union_all
 from tillhouse.runtime import run_each
 from tillhouse.sources.conform import conform
 from tillhouse.sources.extracts import Sources
-from tillhouse.sources.folders import Folder
+from tillhouse.sources.folders import REPLACE, Folder
 from tillhouse.star.dimensions import placeholder_offices
 
 # The tables that are screened last, each with its parent whose rows can be rejected themselves.
@@ -35,13 +35,13 @@ class IntegrationLayer:
         self._folder = Folder(spark, f"{parent_folder}/integration")
 
     def exists(self) -> bool:
-        return bool(self._folder.finished_writes())
+        return bool(self._folder.current_writes())
 
     def rebuild(self, sources: Sources, load_time: datetime.datetime | None = None) -> None:
         """Collapse identical rows, quarantine those with a missing or rejected parent, and repair cities."""
         sources = _conformed(sources)
         parents = dict(sources)
-        with self._folder.new_write("replace") as path:
+        with self._folder.new_write(REPLACE) as path:
 
             def write(spec: TableSpec) -> None:
                 _screen(sources, spec, parents, load_time).write.partitionBy("status").parquet(f"{path}/{spec.name}")
@@ -93,7 +93,7 @@ class IntegrationLayer:
         )
 
     def _current(self) -> str:
-        if not (finished := self._folder.finished_writes()):
+        if not (finished := self._folder.current_writes()):
             raise MissingTableError(f"there is no integration layer at {self._folder.path}; integrate first")
         return self._folder.child(finished[-1].name)
 

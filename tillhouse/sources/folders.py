@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 FINISHED_MARKER = "_FINISHED"
 
+# What a write does to the earlier ones: it replaces them, adds to them, or replaces the partitions that it has.
+REPLACE, APPEND, PARTITIONS = "replace", "append", "partitions"
+
 
 class Write(NamedTuple):
     """One write to a folder. It has a subfolder of its own, which never changes once it is finished."""
@@ -50,16 +56,26 @@ class Folder:
         found = self._files.globStatus(self._hadoop_path(self.child(pattern))) or []
         return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
 
-    def finished_writes(self) -> list[Write]:
-        """The writes that ran to their end, oldest first. A stopped one has no marker and stays unseen."""
-        return sorted(map(Write.parse, self.glob(f"write=*/{FINISHED_MARKER}")))
-
-    def all_writes(self) -> list[Write]:
-        return sorted(map(Write.parse, self.glob("write=*")))
-
     @contextmanager
     def new_write(self, mode: str) -> Iterator[str]:
         """The path for the next write, which is marked as finished unless the block fails."""
-        write = Write(max((write.number for write in self.all_writes()), default=0) + 1, mode)
-        yield self.child(write.name)
-        self._files.createNewFile(self._hadoop_path(self.child(f"{write.name}/{FINISHED_MARKER}")))
+        number = max((write.number for write in self._writes("write=*")), default=0) + 1
+        path = self.child(Write(number, mode).name)
+        yield path
+        self._files.createNewFile(self._hadoop_path(f"{path}/{FINISHED_MARKER}"))
+        log.info("wrote %s", path)
+
+    def current_writes(self) -> list[Write]:
+        """The finished writes from the last replacement on, oldest first. A stopped write stays unseen."""
+        writes = self._writes(f"write=*/{FINISHED_MARKER}")
+        start = max((index for index, write in enumerate(writes) if write.mode == REPLACE), default=0)
+        return writes[start:]
+
+    def obsolete_paths(self) -> list[str]:
+        """Replaced and stopped writes, which can be removed in any order once no running query reads them."""
+        current = self.current_writes()
+        older = [write for write in self._writes("write=*") if current and write < current[-1]]
+        return [self.child(write.name) for write in older if write not in current]
+
+    def _writes(self, pattern: str) -> list[Write]:
+        return sorted(map(Write.parse, self.glob(pattern)))

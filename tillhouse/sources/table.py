@@ -17,10 +17,7 @@ from tillhouse.model.spec import TableSpec
 from tillhouse.operators import merge
 from tillhouse.operators.frames import empty_frame
 from tillhouse.runtime import materialize
-from tillhouse.sources.folders import Folder, Write
-
-# What a write does to the earlier ones: it replaces them, adds to them, or replaces the partitions that it has.
-REPLACE, APPEND, PARTITIONS = "replace", "append", "partitions"
+from tillhouse.sources.folders import APPEND, PARTITIONS, REPLACE, Folder
 
 
 class StoredTable:
@@ -83,12 +80,6 @@ class StoredTable:
         """Rewrite the many small files of many appends as few large ones."""
         self.replace(self.read())
 
-    def obsolete_paths(self) -> list[str]:
-        """Replaced and stopped writes, which can be removed in any order once no running query reads them."""
-        current = self._current_writes()
-        older = [write for write in self.folder.all_writes() if current and write < current[-1]]
-        return [self.folder.child(write.name) for write in older if write not in current]
-
     def _rewrite(self, rows: DataFrame, deleted: Column, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Combine the stored rows with new ones, in only those partitions that gain or lose a row."""
         rows = self._conformed(rows)
@@ -103,16 +94,11 @@ class StoredTable:
             touched = [name for (name,) in changing.select(partition).collect()]
             self._write(self._arranged(combine(stored.where(partition.isin(touched)), rows)), PARTITIONS, touched)
 
-    def _current_writes(self) -> list[Write]:
-        """The finished writes from the last replacement on."""
-        writes = self.folder.finished_writes()
-        return writes[max((index for index, write in enumerate(writes) if write.mode == REPLACE), default=0) :]
-
     def _live_folders(self) -> list[str]:
         """The subfolders that hold the current rows, oldest first: whole writes, or partitions of them."""
         partitions = "".join(f"/{column}=*" for column in self.spec.partitioned_by)
         live: list[str] = []
-        for write in self._current_writes():
+        for write in self.folder.current_writes():
             folders = self.folder.glob(write.name + partitions) if partitions else [write.name]
             if write.mode == PARTITIONS:
                 replaced = {folder.partition("/")[2] for folder in folders}

@@ -13,8 +13,8 @@ from tillhouse.errors import OutdatedTableError
 from tillhouse.operators.joins import narrow_to
 from tillhouse.operators.merge import compare
 from tillhouse.operators.ordering import number_rows
-from tillhouse.sources.folders import Write
-from tillhouse.sources.table import PARTITIONS, StoredTable
+from tillhouse.sources.folders import PARTITIONS, Write
+from tillhouse.sources.table import StoredTable
 
 
 class DimensionTable(StoredTable):

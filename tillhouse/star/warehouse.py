@@ -20,6 +20,7 @@ from tillhouse.model.dimensional import (
 )
 from tillhouse.model.spec import TableSpec
 from tillhouse.runtime import scratch_folder
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.table import StoredTable
 from tillhouse.star.tables import DimensionTable, FactTable
 from tillhouse.star.view import Star
@@ -47,6 +48,11 @@ class Warehouse:
         for spec in specs:
             self.table(spec).create()
 
+    def obsolete_paths(self) -> list[str]:
+        """The folders, of tables and of the integration layer, that no new query will read."""
+        root = Folder(self.spark, self.folder)
+        return [path for name in root.glob("*") for path in Folder(self.spark, root.child(name)).obsolete_paths()]
+
     def star(self) -> StoredStar:
         """A view for reports. It keeps each table as it first read it, so take a new one after a load."""
         return StoredStar(self)

@@ -24,8 +24,10 @@ from tillhouse.star.view import Star
 DAYS_PER_YEAR = 365.25
 SHARE_HALF_LIFE_DAYS = 90
 YEARLY_HARMONICS = 2
-# The curve is fitted to the last four years at most. Under one year cannot tell a trend from a season.
-FITTED_DAYS = range(365, 4 * 365 + 1)
+# Sales on fewer days cannot tell a trend from a season, and get a flat curve.
+FEWEST_SELLING_DAYS = 365
+# The trend of earlier years would only mislead the curve.
+FITTED_DAYS = 4 * 365
 
 
 def forecast_demand(star: Star, first_day: datetime.date, last_day: datetime.date) -> DataFrame:
@@ -66,13 +68,13 @@ def _calendar_terms(first_day: datetime.date) -> list[Column]:
 def _fit_curve(history: DataFrame, first_day: datetime.date) -> tuple[Column, float]:
     """The chain's expected units as an expression of `full_date`, and its recency-weighted sum over the past."""
     last_day = first_day - datetime.timedelta(days=1)
-    fitted = history.where(F.datediff(F.lit(first_day), "full_date") <= FITTED_DAYS[-1])
+    fitted = history.where(F.datediff(F.lit(first_day), "full_date") <= FITTED_DAYS)
     opening, selling_days = fitted.agg(F.min("full_date"), F.count_distinct("full_date")).first()
     days = days_between(history.sparkSession, opening or last_day, last_day)
     chain = materialize(days.join(sum_by(fitted, ["full_date"], ["units"]), "full_date", "left").fillna(0))
 
     curve = F.lit(1.0)
-    if selling_days in FITTED_DAYS:
+    if selling_days >= FEWEST_SELLING_DAYS:
         terms = _calendar_terms(first_day)
         regression = GeneralizedLinearRegression(family="poisson", labelCol="units", regParam=1e-6, tol=1e-3)
         curve = F.exp(linear_score(regression.fit(with_features(chain, terms)), terms))

@@ -2,6 +2,7 @@
 
 The first load sees the extracts as they stood at `cutoff`. The second sees all their rows and the
 change logs. This is how a warehouse is backfilled without crediting old sales to today's stores.
+Each job starts a new warehouse: in `target_dir`, or in a scratch folder if that is left out.
 """
 
 from __future__ import annotations

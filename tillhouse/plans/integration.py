@@ -34,9 +34,6 @@ class IntegrationLayer:
         self._spark = spark
         self._folder = Folder(spark, f"{parent_folder}/integration")
 
-    def exists(self) -> bool:
-        return bool(self._folder.current_writes())
-
     def rebuild(self, sources: Sources, load_time: datetime.datetime | None = None) -> None:
         """Collapse identical rows, quarantine those with a missing or rejected parent, and repair cities."""
         sources = _conformed(sources)

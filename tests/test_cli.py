@@ -73,6 +73,13 @@ def test_run_writes_a_jobs_whole_result(run, spark, small_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "result")).count() == 7
 
 
+def test_sql_binds_values_as_data(run, small_warehouse):
+    statement = "SELECT sum(amount) FROM fact_sales JOIN dim_product USING (product_key) WHERE product_code = :code"
+    assert "330.00" in run("sql", small_warehouse.folder, statement, "--bind", "code", "PR1")
+    # A made-up injection attempt.
+    assert "NULL" in run("sql", small_warehouse.folder, statement, "--bind", "code", "' OR ''='")
+
+
 def test_a_refusal_is_a_message_and_a_status(run, tmp_path):
     assert "no integration layer" in run("build", tmp_path, "--stages", "load_warehouse", status=1)
     assert "page size" in run("ask", tmp_path, 1, "--page-size", 0, status=1)

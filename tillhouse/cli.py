@@ -12,12 +12,11 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import WarehouseError
 from tillhouse.jobs import all_jobs
 from tillhouse.model.dimensional import WAREHOUSE_TABLES
-from tillhouse.model.spec import TableSpec
 from tillhouse.operators.paging import DEFAULT_PAGE_SIZE, Page
 from tillhouse.plans.build import STAGES, build_warehouse
 from tillhouse.plans.cubes import refresh_cubes
@@ -71,7 +70,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 def _demo(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build a new warehouse from invented data."""
     warehouse = Warehouse(spark, args.warehouse)
-    if _built_tables(warehouse):
+    if warehouse.built_tables():
         raise WarehouseError(f"{warehouse.folder} holds a warehouse already; invented data needs a folder of its own")
     build_warehouse(warehouse, demo.DemoChain(**_fields_of(demo.DemoChain, args)).sources(spark))
     fill_calendar(warehouse, demo.FIRST_DAY, demo.LAST_DAY)
@@ -108,7 +107,7 @@ def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count the stored rows that break a key, a link or a value rule."""
     warehouse = Warehouse(spark, args.warehouse)
-    audit(warehouse, _built_tables(warehouse) or WAREHOUSE_TABLES).show(truncate=False)
+    audit(warehouse, warehouse.built_tables() or WAREHOUSE_TABLES).show(truncate=False)
 
 
 def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -130,11 +129,12 @@ def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the ready-made jobs on a folder of extracts."""
-    result = all_jobs()[args.job](spark, args.extracts)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    _deliver(all_jobs()[args.job](spark, args.extracts), args.output)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Query the stored tables with Spark SQL."""
+    _deliver(Warehouse(spark, args.warehouse).sql(args.statement, **dict(args.bind)), args.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -189,7 +189,11 @@ def _add_report_commands(command: Callable[..., argparse.ArgumentParser]) -> Non
 
     run = command(_run, "extracts", {name: job.__doc__ for name, job in all_jobs().items()})
     run.add_argument("job", choices=all_jobs(), metavar="job")
-    run.add_argument("--output", help="new folder for the whole result as Parquet; without it, its start is printed")
+    sql = command(_sql, "warehouse")
+    sql.add_argument("statement")
+    sql.add_argument("--bind", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="value of :NAME")
+    for unpaged in (run, sql):
+        unpaged.add_argument("--output", help="new folder for the whole result as Parquet; else its start is printed")
 
 
 def _add_command(commands, run: Callable, folder: str, glossary: Mapping | None = None) -> argparse.ArgumentParser:
@@ -219,10 +223,13 @@ def _print_page(page: Page) -> None:
     print(json.dumps(page.to_dict(), default=str, ensure_ascii=False, indent=2))
 
 
-def _built_tables(warehouse: Warehouse) -> list[TableSpec]:
-    return [spec for spec in WAREHOUSE_TABLES if warehouse.table(spec).exists()]
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
 
 
 def _show_totals(warehouse: Warehouse) -> None:
-    if built := _built_tables(warehouse):
+    if built := warehouse.built_tables():
         table_totals(warehouse, built).show(truncate=False)

@@ -17,6 +17,7 @@ from tillhouse.model.dimensional import (
     FACT_INVENTORY,
     FACT_SALES,
     FACTS,
+    WAREHOUSE_TABLES,
 )
 from tillhouse.model.spec import TableSpec
 from tillhouse.runtime import scratch_folder
@@ -48,6 +49,16 @@ class Warehouse:
         for spec in specs:
             self.table(spec).create()
 
+    def built_tables(self) -> list[TableSpec]:
+        """The dimensions, facts and cubes that exist."""
+        return [spec for spec in WAREHOUSE_TABLES if self.table(spec).exists()]
+
+    def sql(self, statement: str, **parameters: object) -> DataFrame:
+        """Query the tables by their names, which become temporary views. Values are bound to `:name` markers."""
+        for spec in self.built_tables():
+            self.table(spec).read().createOrReplaceTempView(spec.name)
+        return self.spark.sql(statement, args=parameters)
+
     def obsolete_paths(self) -> list[str]:
         """The folders, of tables and of the integration layer, that no new query will read."""
         root = Folder(self.spark, self.folder)

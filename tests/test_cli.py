@@ -59,11 +59,14 @@ def test_upkeep_commands(run, loaded):
 
 
 def test_replaced_writes_are_listed_as_obsolete(run, loaded, small_dir):
+    assert run("obsolete", loaded.folder) == ""
+    run("compact", loaded.folder, "fact_sales", "--since", "2024-04-01")
     assert run("obsolete", loaded.folder) == ""
     run("compact", loaded.folder, "fact_sales")
     run("build", loaded.folder, "--stages", "integrate", "--extracts", small_dir)
     assert run("obsolete", loaded.folder).splitlines() == [
         f"{loaded.folder}/fact_sales/write=00000001-append",
+        f"{loaded.folder}/fact_sales/write=00000002-partitions",
         f"{loaded.folder}/integration/write=00000001-replace",
     ]
 

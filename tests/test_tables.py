@@ -108,3 +108,16 @@ def test_replace_where_can_empty_a_partition(table, notes):
     assert contents(table) == FIRST[:1]
     table.replace_where(F.lit(True), notes())
     assert contents(table) == []
+
+
+@pytest.mark.parametrize("table", [NOTES_BY_YEAR], indirect=True)
+def test_compacting_some_partitions_frees_the_writes_that_lay_wholly_in_them(table, notes):
+    table.append(notes((4, "d", 2024)))
+    for _ in range(2):
+        table.compact(F.col("year") >= 2024)
+
+    assert len(table.read().inputFiles()) == 2
+    assert [path.rpartition("=")[2] for path in table.superseded_paths()] == ["00000002-append", "00000003-partitions"]
+    for path in table.superseded_paths():
+        shutil.rmtree(path)
+    assert contents(table) == [*FIRST, (4, "d", 2024)]

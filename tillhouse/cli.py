@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import WarehouseError
 from tillhouse.jobs import all_jobs
-from tillhouse.model.dimensional import WAREHOUSE_TABLES
+from tillhouse.model.dimensional import FACTS, WAREHOUSE_TABLES
 from tillhouse.operators.paging import DEFAULT_PAGE_SIZE, Page
 from tillhouse.plans.build import STAGES, build_warehouse
 from tillhouse.plans.cubes import refresh_cubes
@@ -30,6 +30,7 @@ from tillhouse.session import open_session
 from tillhouse.sources import demo
 from tillhouse.sources.databases import Database, read_databases
 from tillhouse.sources.extracts import Extracts
+from tillhouse.star.tables import from_month
 from tillhouse.star.warehouse import Warehouse
 
 
@@ -116,9 +117,10 @@ def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge a table's small files."""
+    """Merge a table's small files; in a fact table, optionally only those of recent months."""
     spec = next(spec for spec in WAREHOUSE_TABLES if spec.name == args.table)
-    Warehouse(spark, args.warehouse).table(spec).compact()
+    recent = from_month(args.since) if args.since and spec in FACTS else None
+    Warehouse(spark, args.warehouse).table(spec).compact(recent)
 
 
 def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -158,13 +160,14 @@ def _add_upkeep_commands(command: Callable[..., argparse.ArgumentParser]) -> Non
     build.add_argument("--strict", action="store_true", help="stop at any broken rule instead of quarantining rows")
     build.add_argument("--upsert-cubes", action="store_true", help="keep cube cells that have lost their facts")
 
-    for loading in (build, command(_refresh, "warehouse")):
-        loading.add_argument("--since", type=datetime.date.fromisoformat, help="leave earlier months as they are")
+    refresh, compact = command(_refresh, "warehouse"), command(_compact, "warehouse")
+    compact.add_argument("table", choices=[spec.name for spec in WAREHOUSE_TABLES])
+    for routine in (build, refresh, compact):
+        routine.add_argument("--since", type=datetime.date.fromisoformat, help="leave earlier months as they are")
 
     command(_audit, "warehouse")
     command(_migrate, "warehouse")
     command(_obsolete, "warehouse")
-    command(_compact, "warehouse").add_argument("table", choices=[spec.name for spec in WAREHOUSE_TABLES])
 
 
 def _add_report_commands(command: Callable[..., argparse.ArgumentParser]) -> None:

@@ -17,7 +17,7 @@ from tillhouse.model.spec import TableSpec
 from tillhouse.operators import merge
 from tillhouse.operators.frames import empty_frame
 from tillhouse.runtime import materialize
-from tillhouse.sources.folders import APPEND, PARTITIONS, REPLACE, Folder
+from tillhouse.sources.folders import APPEND, PARTITIONS, REPLACE, Folder, Write
 
 
 class StoredTable:
@@ -76,9 +76,22 @@ class StoredTable:
         """Delete the stored rows for which the condition is true and add `rows`, in one write."""
         self._rewrite(rows, condition, lambda stored, new: merge.replace_where(stored, condition, new))
 
-    def compact(self) -> None:
-        """Rewrite the many small files of many appends as few large ones."""
-        self.replace(self.read())
+    def compact(self, holding: Column | None = None) -> None:
+        """Merge the small files of many appends: everywhere, or in the partitions with rows that meet a condition."""
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return stored.hint("rebalance", *self.spec.partitioned_by)
+
+        if holding is None or not self.spec.partitioned_by:
+            self.replace(merged(self.read()))
+        else:
+            self._rewrite_partitions_of(self.read().where(holding), merged)
+
+    def superseded_paths(self) -> list[str]:
+        """The writes all of whose partitions have been rewritten since. The folder alone cannot tell these."""
+        live = {Write.parse(folder) for folder in self._live_folders()}
+        emptied = [write for write in self.folder.current_writes() if write not in live and write.mode != REPLACE]
+        return [self.folder.child(write.name) for write in emptied]
 
     def _rewrite(self, rows: DataFrame, deleted: Column, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Combine the stored rows with new ones, in only those partitions that gain or lose a row."""
@@ -88,11 +101,15 @@ class StoredTable:
         elif not self.spec.partitioned_by:
             self.replace(combine(self.read(), rows))
         else:
-            rows, stored, columns = materialize(rows), self.read(), self.spec.partitioned_by
-            partition = F.concat_ws("/", *[F.concat(F.lit(f"{column}="), column) for column in columns])
-            changing = rows.unionByName(stored.where(deleted)).select(*columns).distinct()
-            touched = [name for (name,) in changing.select(partition).collect()]
-            self._write(self._arranged(combine(stored.where(partition.isin(touched)), rows)), PARTITIONS, touched)
+            rows = materialize(rows)
+            changing = rows.unionByName(self.read().where(deleted))
+            self._rewrite_partitions_of(changing, lambda stored: combine(stored, rows))
+
+    def _rewrite_partitions_of(self, rows: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        columns = self.spec.partitioned_by
+        partition = F.concat_ws("/", *[F.concat(F.lit(f"{column}="), column) for column in columns])
+        touched = [name for (name,) in rows.select(*columns).distinct().select(partition).collect()]
+        self._write(self._arranged(change(self.read().where(partition.isin(touched)))), PARTITIONS, touched)
 
     def _live_folders(self) -> list[str]:
         """The subfolders that hold the current rows, oldest first: whole writes, or partitions of them."""

@@ -62,7 +62,9 @@ class Warehouse:
     def obsolete_paths(self) -> list[str]:
         """The folders, of tables and of the integration layer, that no new query will read."""
         root = Folder(self.spark, self.folder)
-        return [path for name in root.glob("*") for path in Folder(self.spark, root.child(name)).obsolete_paths()]
+        replaced = [path for name in root.glob("*") for path in Folder(self.spark, root.child(name)).obsolete_paths()]
+        superseded = [path for spec in WAREHOUSE_TABLES for path in self.table(spec).superseded_paths()]
+        return sorted(replaced + superseded)
 
     def star(self) -> StoredStar:
         """A view for reports. It keeps each table as it first read it, so take a new one after a load."""

@@ -17,6 +17,7 @@ from tillhouse.star.warehouse import Warehouse
 
 TEST_SETTINGS = {
     "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-Xms4g -XX:+UseParallelGC",
     "spark.sql.shuffle.partitions": "4",
     # A zone with daylight saving, far from UTC, shows up any local time that gets shifted.
     "spark.sql.session.timeZone": "Pacific/Auckland",

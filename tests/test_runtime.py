@@ -28,6 +28,14 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         scratch_folder(cluster_session({}), "x")
 
 
+def test_a_single_machine_without_the_setting_gets_a_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    session = cluster_session({})
+    session.sparkContext.master = "local[2]"
+    assert scratch_folder(session, "x").startswith(str(tmp_path))
+    session.sparkContext.setCheckpointDir.assert_called_once()
+
+
 @pytest.mark.parametrize("adaptive", ["true", "false"])
 def test_a_checkpoint_can_be_joined_to_its_origin(spark, adaptive):
     origin = spark.range(6).selectExpr("CAST(id % 3 AS STRING) AS code")

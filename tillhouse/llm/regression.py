@@ -58,7 +58,7 @@ def fit_cumulative_logit(
     """Weights and rising thresholds with P(level > k) = sigmoid(features · weights - thresholds[k]).
 
     Levels run from 0 without gaps, and each row stands for `counts` examples. The likelihood is maximised
-    under a lasso `penalty` and with no weight below 0, by accelerated projected gradient steps. The
+    under an elastic-net `penalty` and with no weight below 0, by accelerated projected gradient steps. The
     thresholds are fitted as the first one and the gaps to the next, which keeps them in order.
     """
     n_weights, n_thresholds = features.shape[1], int(levels.max())
@@ -72,8 +72,8 @@ def fit_cumulative_logit(
         spread = np.exp(-gaps) / -np.expm1(-gaps)
         by_upper, by_lower = -counts * (sigmoid(-above) + spread), counts * (sigmoid(-below) + spread)
         by_threshold = np.bincount(levels, by_upper)[:-1] + np.bincount(levels, by_lower)[1:]
-        by_weight = penalty - features.transposed_times(by_upper + by_lower)
-        return loss + penalty * weights.sum(), np.r_[by_weight, np.cumsum(by_threshold[::-1])[::-1]]
+        by_weight = penalty * (1 + weights) - features.transposed_times(by_upper + by_lower)
+        return loss + penalty * np.sum(weights + weights**2 / 2), np.r_[by_weight, np.cumsum(by_threshold[::-1])[::-1]]
 
     shares = np.cumsum(np.bincount(levels, counts))[:-1] / counts.sum()
     point = ahead = np.maximum(np.r_[np.zeros(n_weights), np.diff(np.log(shares / (1 - shares)), prepend=0)], floor)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +23,7 @@ from tillhouse.llm.regression import SparseMatrix, fit_cumulative_logit
 from tillhouse.llm.scratch import scratch_tables
 
 WORD = re.compile(r"\w+")
-STEM_LENGTHS = (4, 5)
+STEM_LENGTHS = range(3, 10)
 # The G statistic that chance exceeds once in a thousand times.
 SIGNIFICANT = 10.83
 
@@ -36,9 +36,6 @@ class SeverityModel:
     thresholds: Sequence[float]
     grades: Sequence[int]
 
-    def score(self, text: str) -> float:
-        return math.fsum(self.weights[term] * value for term, value in _features(text, self.weights).items())
-
 
 def fit_severity(
     docs: DataFrame,
@@ -82,7 +79,12 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     that is above a half. A null text counts as empty and gets the lowest possible score. Each row is scored
     on its own, without a shuffle. Input columns with these names are replaced.
     """
-    score = per_text(model.score, "double")
+    features = _featurizer(model.weights)
+
+    def score_of(text: str) -> float:
+        return math.fsum(model.weights[term] * value for term, value in features(text).items())
+
+    score = per_text(score_of, "double")
     beyond = [1 / (1 + F.exp(threshold - score)) for threshold in model.thresholds]
     lowest, rises = model.grades[0], np.diff(model.grades).tolist()
     toxic = beyond[0] if beyond and lowest == 0 else F.lit(float(lowest > 0))
@@ -95,18 +97,29 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     return with_fields(docs, record)
 
 
-def _term_counts(text: str) -> Counter[str]:
+def _term_counts(words: list[str]) -> Counter[str]:
     """Words, and their beginnings marked with a star, which carry over to forms that no example has."""
-    words = WORD.findall(text.lower())
     counts = Counter(words)
     for length in STEM_LENGTHS:
-        counts.update([word[:length] + "*" for word in words if len(word) > length])
+        words = [word for word in words if len(word) > length]
+        counts.update([word[:length] + "*" for word in words])
     return counts
 
 
-def _features(text: str, vocabulary: Mapping[str, object]) -> dict[str, float]:
-    counts = _term_counts(text)
-    return {term: 1 + math.log2(counts[term]) for term in counts.keys() & vocabulary.keys()}
+def _distinct_terms(text: str) -> list[str]:
+    return list(_term_counts(list(set(WORD.findall(text.lower())))))
+
+
+def _featurizer(vocabulary: Iterable[str]) -> Callable[[str], dict[str, float]]:
+    """A function that gives a text's features. It skips early the many words that begin like no known term."""
+    terms, shortest = set(vocabulary), STEM_LENGTHS[0]
+    beginnings = {term[:shortest] for term in terms}
+
+    def features(text: str) -> dict[str, float]:
+        counts = _term_counts([word for word in WORD.findall(text.lower()) if word[:shortest] in beginnings])
+        return {term: 1 + math.log2(counts[term]) for term in counts.keys() & terms}
+
+    return features
 
 
 def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
@@ -121,7 +134,7 @@ def _telling_terms(examples: DataFrame, sizes: Mapping[int, int], limit: int) ->
     """The terms that occur above the lowest grade more often than chance explains, by Dunning's G test."""
     lowest, total = min(sizes), sum(sizes.values())
     n_low, n_high = sizes[lowest], total - sizes[lowest]
-    terms = F.explode(per_text(lambda text: list(_term_counts(text)), "array<string>")).alias("term")
+    terms = F.explode(per_text(_distinct_terms, "array<string>")).alias("term")
     is_high = F.col("grade") > lowest
     counted = examples.select("grade", terms).groupBy("term")
     counted = counted.agg(F.count_if(is_high).alias("high"), F.count_if(~is_high).alias("low"))
@@ -141,10 +154,10 @@ def _telling_terms(examples: DataFrame, sizes: Mapping[int, int], limit: int) ->
 
 def _design(examples: DataFrame, terms: list[str]) -> tuple[SparseMatrix, np.ndarray, np.ndarray]:
     """The distinct rows of features, with their grades and how many examples each stands for."""
-    places = {term: place for place, term in enumerate(terms)}
+    places, features = {term: place for place, term in enumerate(terms)}, _featurizer(terms)
 
     def cells(text: str) -> list[tuple[int, float]]:
-        return sorted((places[term], value) for term, value in _features(text, places).items())
+        return sorted((places[term], value) for term, value in features(text).items())
 
     rows = examples.select("grade", per_text(cells, "array<struct<place:int,value:float>>").alias("cells"))
     table = rows.groupBy("grade", "cells").count().orderBy("grade", "cells").toArrow()

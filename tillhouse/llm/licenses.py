@@ -54,8 +54,7 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     """Add to every row the sorted identifiers of its `licenses`, and `is_license` if it is nothing else.
 
     `catalog` has one row of `license` and `text` for each known wording. A document is looked up as a
-    whole, and so is each of its paragraphs and lines, which finds the notices within other texts. Only
-    the hits are shuffled.
+    whole. Failing that, its paragraphs and lines count, which finds the notices within other texts.
 
     A null or empty text has no licences, and matches no empty catalog entry. If several licences share a
     wording, all are named. Repeated rows get equal results. Input columns with these names are replaced.
@@ -68,8 +67,10 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     keyed = docs.select("doc_id", text_key(), "text")
     digests = keyed.select(*KEY, units).select(*KEY, "place", F.sha2("wording", 256).alias("digest"))
     hits = digests.join(broadcast_if_few(known, catalog.count()), "digest").groupBy(*KEY)
-    names = F.sort_array(F.collect_set("license")).alias("licenses")
-    found = attach(docs, splittable(hits.agg(names, (F.min("place") == 0).alias("is_license"))))
+    of_whole = F.collect_set(F.when(F.col("place") == 0, F.col("license")))
+    is_license = F.size(of_whole) > 0
+    names = F.sort_array(F.when(is_license, of_whole).otherwise(F.collect_set("license")))
+    found = attach(docs, splittable(hits.agg(names.alias("licenses"), is_license.alias("is_license"))))
     return found.withColumn("licenses", F.coalesce("licenses", F.array())).fillna({"is_license": False})
 
 

@@ -56,7 +56,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], order: int = 4, block
     with scratch_tables(pages.sparkSession) as store:
         ruled = _apply_rules(pages.select(or_empty("url").alias("url")).distinct(), rules)
         held_out = F.isnotnull("verdict") & (F.pmod(F.xxhash64("url"), F.lit(HELD_OUT_ONE_IN)) == 0)
-        scores = stored(_score(store(ruled.select("url", "verdict", held_out.alias("held_out"))), order, store))
+        added = {"held_out": held_out, "id": F.monotonically_increasing_id()}
+        urls = store(ruled.select("url", "verdict").withColumns(added))
+        scores = stored(urls.join(_scores(urls, order, store), "id"))
     intercept, slope = _calibrate(scores.where("held_out"))
 
     name = unused_name(pages, "scored")
@@ -81,14 +83,14 @@ def _apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     return pages.withColumns({"host": lowered, "path": path}).withColumns({"rule": name, "verdict": verdict})
 
 
-def _score(urls: DataFrame, order: int, store: Store) -> DataFrame:
+def _scores(urls: DataFrame, order: int, store: Store) -> DataFrame:
     """Each distinct gram is scored once, and a URL gets the mean over its grams."""
-    grams = urls.withColumn("gram", F.explode(_grams(F.col("url"), order)))
+    grams = urls.withColumn("gram", F.explode(_grams(F.col("url"), order))).drop("url")
     counts = [F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in (ALLOW, BLOCK)]
     counted = store(grams.groupBy("held_out", "gram").agg(*counts))
     ratios = store(_log_ratios(counted, store(_transitions(counted, order)), order))
     rated = grams.join(broadcast_if_few(ratios, ratios.count()), ["held_out", "gram"])
-    return rated.groupBy(*urls.columns).agg(F.avg("log_ratio").alias("score"))
+    return rated.groupBy("id").agg(F.avg("log_ratio").alias("score"))
 
 
 def _grams(url: Column, order: int) -> Column:

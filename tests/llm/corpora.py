@@ -17,7 +17,7 @@ COMMON_WORDS = "the of and to a in is that".split()
 CLASHING_NAMES = """
     text_key own_key their_id their_key record kept Kept_ size plan copy copies rank node line lines words count order
     n_words spans grade toxic licenses digest tokens component_id class_id fingerprint bucket score scored verdict
-    a.b c`d
+    key a.b c`d
     """.split()
 
 

@@ -70,10 +70,12 @@ def find_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """One unchanged row of each component: that of its first document, once even if it was repeated."""
-    kept, rank = unused_name(docs, "kept"), unused_name(docs, "rank")
-    firsts = attach(docs, _components(docs, forest).where("kept").select(*KEY, F.col("kept").alias(kept))).where(kept)
-    repeats = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.xxhash64(F.to_json(F.struct("*"))))
-    return firsts.withColumn(rank, F.row_number().over(repeats)).where(F.col(rank) == 1).drop(kept, rank)
+    key, rank = unused_name(docs, "key"), unused_name(docs, "rank")
+    kept = _components(docs, forest).where("kept").select(F.struct(*KEY).alias(key))
+    keyed = docs.withColumn(key, F.struct("doc_id", text_key()))
+    repeats = Window.partitionBy(key).orderBy(F.to_json(F.struct("*").dropFields("text")))
+    single = keyed.withColumn(rank, F.row_number().over(repeats)).where(F.col(rank) == 1)
+    return single.join(kept, key, "left_semi").drop(key, rank)
 
 
 def shingle_hashes(text: str, width: int) -> np.ndarray:

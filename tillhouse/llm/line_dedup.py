@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import KEY, attach, document_order, text_key, unused_name, with_fields
 from tillhouse.llm.scratch import Store, scratch_tables, stored
-from tillhouse.llm.set_join import SKETCH, Jaccard, as_other, candidate_pairs, confirm, prefix_index, sketch_columns
+from tillhouse.llm.set_join import SKETCH, Jaccard, candidate_pairs, confirm, prefix_index, sketch_columns
 from tillhouse.llm.text import has_word, let, lines_of, words_of
 from tillhouse.operators.joins import broadcast_if_few, splittable
 from tillhouse.operators.ordering import first_per_group, top_per_group
@@ -124,10 +124,13 @@ def _first_of_equal_sets(lines: DataFrame) -> DataFrame:
 
 
 def _suspects(lines: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """Both lines of every pair that the filters cannot rule out."""
-    entries = lines.select("node", "size", *SKETCH, F.posexplode("prefix").alias("position", "token"))
-    meet = (F.col("token") == F.col("other_token")) & jaccard.may_match() & (F.col("node") != F.col("other"))
-    return entries.join(as_other(entries).hint("merge"), meet, "left_semi").select("node").distinct()
+    """Both lines of every pair that the filters cannot rule out. Both sides read the same shuffle."""
+    # The columns keep their stored order. Spark would reorder only one side, and then shuffle each by itself.
+    entries = lines.select("*", F.posexplode("prefix").alias("position", "token"))
+    entries = entries.withColumn("reach", jaccard.reach(F.col("size"), F.col("position")))
+    meet = jaccard.may_match("one.", "other.") & F.expr("one.token = other.token AND one.node != other.node")
+    suspected = entries.alias("one").join(entries.alias("other").hint("merge"), meet, "left_semi")
+    return suspected.select("node").distinct()
 
 
 def _word_sets(docs: DataFrame, suspects: DataFrame) -> DataFrame:

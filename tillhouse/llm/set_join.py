@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
+from operator import add, and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,18 +43,24 @@ class Jaccard:
         """Sizes are partitioned so that similar sets lie in the same band or in neighboring ones."""
         return F.floor(F.log(size) / math.log(101 / self.percent))
 
-    def may_match(self) -> Column:
-        """The filters on two index entries of one token, the second with its columns named by `as_other`."""
-        size, other_size = F.col("size"), F.col("other_size")
+    def reach(self, size: Column, position: Column) -> Column:
+        """The largest size of a similar set with which the first common token is at this position, from 0.
+
+        At position 0 that is the length filter, and further on the stricter positional filter.
+        """
+        return F.call_function("div", (size.cast("long") - position) * (100 + self.percent), F.lit(self.percent)) - size
+
+    def may_match(self, one: str = "", other: str = "other_") -> Column:
+        """The filters on two index entries of one token, whose column names begin with `one` and `other`."""
+        size, other_size = F.col(f"{one}size"), F.col(f"{other}size")
         smaller, both = F.least(size, other_size), size.cast("long") + other_size
-        by_length = self.is_reached(smaller, size, other_size)
-        remaining = F.least(size - F.col("position"), other_size - F.col("other_position"))
-        by_position = self.is_reached(remaining, size, other_size)
+        within_reach = (size <= F.col(f"{other}reach")) & (other_size <= F.col(f"{one}reach"))
+        flipped = [F.col(one + name).bitwiseXOR(F.col(other + name)) for name in SKETCH]
         by_sketch = [
-            (smaller <= above) | (_differing_bits(width) * (100 + self.percent) <= both * (100 - self.percent))
+            (smaller <= above) | (_count_bits(flipped[:width]) * (100 + self.percent) <= both * (100 - self.percent))
             for above, width in SKETCH_WIDTHS.items()
         ]
-        return reduce(and_, [by_length, by_position, *by_sketch])
+        return reduce(and_, [within_reach, *by_sketch])
 
 
 def sketch_columns(tokens: Column) -> list[Column]:
@@ -76,22 +82,21 @@ def sketch_columns(tokens: Column) -> list[Column]:
     return [word(mask).alias(name) for mask, name in enumerate(SKETCH)]
 
 
-def _differing_bits(width: int) -> Column:
-    parts = [F.col(name).bitwiseXOR(F.col(f"other_{name}")) for name in SKETCH[:width]]
-    # Cancel from each word the tokens of the narrower words, so that every token counts in exactly one.
-    for bit in (1 << place for place in range(width.bit_length() - 1)):
+def _count_bits(parts: list[Column]) -> Column:
+    """Each word first loses the tokens of the narrower words, so that every token counts in exactly one."""
+    for bit in (1 << place for place in range(len(parts).bit_length() - 1)):
         parts = [part if mask & bit else part.bitwiseXOR(parts[mask | bit]) for mask, part in enumerate(parts)]
-    return reduce(lambda total, count: total + count, map(F.bit_count, parts))
+    return reduce(add, map(F.bit_count, parts))
 
 
-def as_other(rows: DataFrame) -> DataFrame:
+def _as_other(rows: DataFrame) -> DataFrame:
     return rows.toDF(*["other" if name == "node" else f"other_{name}" for name in rows.columns])
 
 
 def prefix_index(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
     """An entry for each `token` in a set's prefix, with tokens ordered by their exact counts, rarest first.
 
-    Tokens that no other set has take up a `position` but need no entry, so most sets have none.
+    Tokens that no other set has take up a position but need no entry, so most sets have none.
     `centrality` is high for a set whose rarest tokens are common, like the original of many near copies.
     """
     members = sets.select("node", F.explode("tokens").alias("token"))
@@ -101,7 +106,9 @@ def prefix_index(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
     by_set, prefix_length = Window.partitionBy("node"), jaccard.prefix_length(F.col("size"))
     position = F.col("size") - F.row_number().over(by_set.orderBy(F.desc("count"), F.desc("token")))
     entries = shared.join(summaries, "node").withColumn("position", position).where(F.col("position") < prefix_length)
-    return entries.withColumn("centrality", F.sum(F.log("count")).over(by_set) / prefix_length).drop("count")
+    centrality = F.sum(F.log("count")).over(by_set) / prefix_length
+    reach = jaccard.reach(F.col("size"), F.col("position"))
+    return entries.withColumns({"centrality": centrality, "reach": reach}).drop("count", "position")
 
 
 def candidate_pairs(probes: DataFrame, index: DataFrame, jaccard: Jaccard, wanted: Column) -> DataFrame:
@@ -109,7 +116,7 @@ def candidate_pairs(probes: DataFrame, index: DataFrame, jaccard: Jaccard, wante
     band = jaccard.length_band(F.col("size"))
     asked = probes.withColumn("band", F.explode(F.sequence(band - 1, band + 1)))
     meet = (F.col("token") == F.col("other_token")) & (F.col("band") == F.col("other_band"))
-    joined = asked.join(as_other(index.withColumn("band", band)), meet & wanted & jaccard.may_match())
+    joined = asked.join(_as_other(index.withColumn("band", band)), meet & wanted & jaccard.may_match())
     return joined.select("node", "other").distinct()
 
 
@@ -118,4 +125,4 @@ def confirm(pairs: DataFrame, sets: DataFrame, jaccard: Jaccard) -> DataFrame:
     tokens = sets.select("node", "tokens")
     overlap = F.size(F.array_intersect("tokens", "other_tokens"))
     similar = jaccard.is_reached(overlap, F.size("tokens"), F.size("other_tokens"))
-    return pairs.join(tokens, "node").join(as_other(tokens), "other").where(similar).select(*pairs.columns)
+    return pairs.join(tokens, "node").join(_as_other(tokens), "other").where(similar).select(*pairs.columns)

@@ -93,7 +93,8 @@ def _rarity_levels(docs: DataFrame) -> Column:
     Its size is fixed, so lines can be ordered where they are read. Words that share a slot share a level;
     that can make a prefix less rare, but any order that all lines agree on gives the same matches.
     """
-    words = docs.select(F.explode_outer(words_of(F.lower("text"))).alias("word"))
+    spaced = F.regexp_replace(F.lower("text"), r"[\x09-\x0D]", " ")
+    words = docs.select(F.explode_outer(F.split(spaced, " ")).alias("word"))
     every_slot = docs.sparkSession.range(2**RARITY_BITS).select(F.col("id").cast("int"))
     counts = words.select(_slot(F.xxhash64("word")).alias("slot")).union(every_slot).groupBy("slot").count()
     levels = F.collect_list(F.struct("slot", F.floor(F.log2("count") * LEVELS_PER_DOUBLING).alias("level")))
@@ -105,13 +106,16 @@ def _summarize_lines(docs: DataFrame, levels: Column, jaccard: Jaccard) -> DataF
     """Each line with words as the size, digest and sketch of its set, and short hashes of its rarest words."""
 
     def rank(word_hash: Column) -> Column:
-        level = F.shiftleft(F.get(levels, _slot(word_hash)), 64 - LEVEL_BITS)
+        # Spark sorts an array much faster if it knows that there are no nulls in it.
+        level = F.shiftleft(F.coalesce(F.get(levels, _slot(word_hash)), F.lit(0)), 64 - LEVEL_BITS)
         return level.bitwiseOR(F.shiftrightunsigned(word_hash, LEVEL_BITS))
 
+    spaced = F.regexp_replace(F.lower("text"), r"[\x09\x0B-\x0D]", " ")
     keyed = docs.select("doc_id", text_key(), "text")
-    lines = keyed.select(*KEY, F.posexplode(lines_of("text")).alias("line", "content"))
-    words = F.sort_array(F.transform(_word_hashes(F.col("content")), rank))
-    ranked = lines.where(has_word(F.col("content"))).select(*KEY, "line", words.alias("words"))
+    lines = keyed.select(*KEY, F.posexplode(lines_of(spaced)).alias("line", "content"))
+    ranks = F.transform(F.transform(F.split("content", " "), lambda word: F.xxhash64(word)), rank)
+    words = F.sort_array(F.array_remove(F.array_distinct(ranks), rank(F.xxhash64(F.lit("")))))
+    ranked = lines.where(F.trim("content") != "").select(*KEY, "line", words.alias("words"))
     size = F.size("words")
     prefix = F.transform(F.slice("words", 1, jaccard.prefix_length(size)), lambda word: F.hash(word))
     summary = [size.alias("size"), F.xxhash64("words").alias("digest"), *sketch_columns(F.col("words"))]

@@ -15,7 +15,7 @@ from tillhouse.functions.money import percent
 from tillhouse.functions.parsing import parse_date, parse_number
 
 # Made-up city names.
-CITIES = ["Port Đèo", "PERT", "p\nrt", "100%", "a\\b", "x' OR '1'='1"]
+CITIES = ["Port Đèo", "PERT", "p\nrt", "100%", "a\\b", "x' OR '1'='1", "PİRT", "ΟΣΑ"]
 
 
 def test_percent_is_exact(spark):
@@ -44,7 +44,9 @@ def test_percent_of_nothing_is_null(spark):
         (search.equals, "PERT", ["PERT"]),
         (search.equals, "pert", []),
         (search.equals, "x' OR '1'='1", ["x' OR '1'='1"]),
-        (search.contains_pattern, "P_rt", ["Port Đèo", "PERT", "p\nrt"]),
+        (search.contains_pattern, "P_rt", ["Port Đèo", "PERT", "p\nrt", "PİRT"]),
+        (search.contains_pattern, "ΟΣ", ["ΟΣΑ"]),
+        (search.contains_pattern, "p.rt", []),
         (search.contains_pattern, "port%ĐÈO", ["Port Đèo"]),
         (search.contains_pattern, "\\", ["a\\b"]),
         (search.contains_regex, "^pe|đÈo$", ["Port Đèo", "PERT"]),

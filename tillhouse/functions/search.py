@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WILDCARDS = {"_": ".", "%": ".*"}
+
 
 def equals(column: str, value: str) -> Column:
     """Exact match, case and spaces included."""
@@ -12,8 +16,12 @@ def equals(column: str, value: str) -> Column:
 
 
 def contains_pattern(column: str, pattern: str) -> Column:
-    """Substring match that ignores case, where `_` is any one character and `%` any run of them."""
-    return F.col(column).ilike("%" + pattern.replace("\\", "\\\\") + "%") if pattern else F.lit(True)
+    """Substring match that ignores case, where `_` is any one character and `%` any run of them.
+
+    Letters are compared one by one, because lower-casing a whole text can change its length and its final letters.
+    """
+    expression = "".join(WILDCARDS.get(char) or re.escape(char) for char in re.sub("%+", "%", pattern).strip("%"))
+    return F.col(column).rlike("(?isu)" + expression) if pattern else F.lit(True)
 
 
 def contains_regex(column: str, expression: str) -> Column:

@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of, sql_rows
+from tests.chains import LONG_AGO, SMALL
+from tests.support import add_file, rows_of, sql_rows, write_extracts
 from tillhouse.learning import jobs
 from tillhouse.learning.forecast import forecast_demand
 from tillhouse.learning.offers import recommend
@@ -49,9 +50,16 @@ def test_the_forecast_ignores_later_sales(spark, generated_dir):
     assert [row[3] for row in predictions[0]] == pytest.approx([row[3] for row in predictions[1]])
 
 
-def test_a_short_history_gives_a_flat_forecast(spark, small_dir):
-    levels = set(rows_of(jobs.forecast_city_sales(spark, small_dir), "city_code", "predicted_quantity"))
-    assert sorted(city for city, level in levels if 0 < level < 1) == ["HCM", "HN"]
+def test_a_short_history_gives_a_cautious_forecast_in_which_even_old_sales_count(spark, tmp_path):
+    def predictions(old_units):
+        folder = write_extracts(tmp_path / str(old_units), SMALL)
+        add_file(folder, "order_headers", [("OLD", "2019-02-01", "CU1")])
+        add_file(folder, "order_lines", [("OLD", "PR1", old_units, 1, LONG_AGO)])
+        return np.array([row[3] for row in sorted(rows_of(jobs.forecast_city_sales(spark, folder)))])
+
+    few, more = predictions(1), predictions(6)
+    assert 0 < few.min() and few.max() < 1
+    assert np.abs(more / few - 1).max() > 0.01
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
@@ -95,10 +103,18 @@ def test_repeat_probabilities_beat_any_constant_without_seeing_the_outcome(spark
     assert [row[3] for row in blind] == pytest.approx(probabilities)
 
 
-def test_too_few_examples_give_everybody_the_same_probability(spark, small_dir):
+def test_without_examples_everybody_gets_the_same_probability(spark, small_dir):
     assert rows_of(jobs.predict_repeat_buyers(spark, small_dir), "probability") == [(0.5,)] * 3
 
 
+def test_even_two_examples_are_learned_from(spark, tmp_path):
+    folder = write_extracts(tmp_path, SMALL)
+    add_file(folder, "order_headers", [("OLD1", "2023-12-01", "CU1"), ("OLD4", "2022-01-01", "CU4")])
+    add_file(folder, "order_lines", [(order, "PR1", 1, 1, LONG_AGO) for order in ("OLD1", "OLD4")])
+    chances = dict(rows_of(jobs.predict_repeat_buyers(spark, folder), "customer_code", "probability"))
+    assert 0 < chances["CU4"] < 0.5 < chances["CU1"] < 1
+
+
 def purchases(folder, condition):
     statement = f"SELECT customer_code, list(DISTINCT product_code) FROM sales WHERE {condition} GROUP BY ALL"
     return {customer: set(products) for customer, products in sql_rows(folder, statement)}
@@ -134,6 +150,21 @@ def test_offers_beat_the_best_sellers_without_seeing_later_sales(spark, generate
     assert sorted(rows_of(blind)) == sorted(rows)
 
 
+def test_a_customers_sixth_product_counts(spark, tmp_path):
+    staples = [f"S{number}" for number in range(5)]
+    baskets = {f"{taste}{number}": [f"{taste}-1", f"{taste}-2"] for taste in ("tea", "oil") for number in range(9)}
+    baskets |= {"likes tea": ["tea-1"], "likes oil": ["oil-1"]}
+    orders = {f"{buyer}/{visit}": staples + own * (visit == 1) for buyer, own in baskets.items() for visit in (1, 2)}
+    tables = {
+        "products": [(code, "", None, None, 1, LONG_AGO) for code in set().union(*orders.values())],
+        "customers": [(buyer, "", "HN", LONG_AGO) for buyer in baskets],
+        "order_headers": [(order, f"2024-01-0{order[-1]}", order[:-2]) for order in orders],
+        "order_lines": [(order, code, 1, 1, LONG_AGO) for order, codes in orders.items() for code in codes],
+    }
+    offers = rows_of(jobs.recommend_products(spark, write_extracts(tmp_path, tables)))
+    assert {("likes tea", 1, "tea-2"), ("likes oil", 1, "oil-2")} <= set(offers)
+
+
 def test_customers_who_bought_nearly_everything_get_what_is_left(spark, awkward_dir):
     history = purchases(awkward_dir, "order_date < '2024-07-01'")
     offers = checked_offers(rows_of(jobs.recommend_products(spark, awkward_dir)), history)

@@ -10,7 +10,7 @@ import pytest
 from tests.chains import LONG_AGO, SMALL
 from tests.support import rows_of, sql_rows, write_extracts
 from tillhouse.analytics import jobs
-from tillhouse.analytics.sketches import QUANTILES
+from tillhouse.analytics.percentiles import QUANTILES
 
 
 @pytest.fixture(params=["large", "awkward"])

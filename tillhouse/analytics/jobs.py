@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.analytics import baskets, sales, sketches, stock
+from tillhouse.analytics import baskets, percentiles, sales, sketches, stock
 from tillhouse.star.live import LiveStar
 
 _live = LiveStar.from_folder
@@ -81,8 +81,8 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median, 90th and 99th percentile of order value per city and year."""
-    return sketches.order_value_percentiles(_live(spark, data_dir))
+    """The median, 90th and 99th percentile of order value per city and year."""
+    return percentiles.order_value_percentiles(_live(spark, data_dir))
 
 
 def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,20 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_label, year_label
-from tillhouse.operators.frames import sum_by
-from tillhouse.operators.joins import splittable
-from tillhouse.operators.ordering import number_rows
-from tillhouse.runtime import materialize
 from tillhouse.star.view import Star
 
 # 2^14 registers give a standard error of 0.8%.
 HLL_PRECISION = 14
-CITY_YEAR = ["city_key", "year"]
-QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# An estimate's rank is off by at most one in this many orders.
-QUANTILE_ACCURACY = 2_000
-# Amounts below this have at most 15 digits, and so come back unchanged from a double.
-EXACT_AS_DOUBLE = 10**13
 # Tracking this many products keeps each count within 0.03% of all lines.
 TRACKED_PRODUCTS = 10_000
 NOTABLE_SHARE = 0.0045
@@ -42,26 +32,6 @@ def distinct_buyers(star: Star) -> DataFrame:
     return star.select(estimates, "city_code", "period", "line_count", "approx_buyers")
 
 
-def order_value_percentiles(star: Star) -> DataFrame:
-    """The median and upper percentiles of order value per city and year. Each is the value of a real order."""
-    orders = sum_by(star.describe(star.sales, "city_key"), [*CITY_YEAR, "order_code"], ["amount"]).drop("order_code")
-    sketched = F.percentile_approx("amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    estimates = [sketched[index].alias(name) for index, name in enumerate(QUANTILES)]
-    percentiles = materialize(orders.groupBy(*CITY_YEAR).agg(F.count("*").alias("order_count"), *estimates))
-    if not percentiles.where(F.col("p99") >= EXACT_AS_DOUBLE).isEmpty():
-        percentiles = _percentiles_by_sorting(orders)
-    return star.select(percentiles, "city_code", "year", "order_count", *QUANTILES)
-
-
-def _percentiles_by_sorting(orders: DataFrame) -> DataFrame:
-    """The slower way, for order values with more digits than the doubles of a sketch can hold."""
-    ranked = number_rows(orders, [*CITY_YEAR, "amount"], "place").rows
-    groups = ranked.groupBy(*CITY_YEAR).agg(F.min("place").alias("first_place"), F.count("*").alias("order_count"))
-    share_before = (F.col("place") - F.col("first_place")) / F.col("order_count")
-    picks = [F.max(F.when(share_before < share, F.col("amount"))).alias(name) for name, share in QUANTILES.items()]
-    return ranked.join(splittable(groups), CITY_YEAR).groupBy(*CITY_YEAR, "order_count").agg(*picks)
-
-
 def frequent_products(star: Star, min_share: float = NOTABLE_SHARE) -> DataFrame:
     """The products that are estimated to be on at least `min_share` of a month's order lines."""
     # No more than 1 / min_share products can qualify; twice that leaves room for overestimates.

@@ -2,6 +2,7 @@
 
 One city's days are too noisy to show a season, so the chain's total is fitted first, by a Poisson
 regression on trend, weekend and time of year. Each city then gets its recent share of that curve.
+All history counts, with less weight for old days and for bulk orders.
 """
 
 from __future__ import annotations
@@ -24,10 +25,11 @@ from tillhouse.star.view import Star
 DAYS_PER_YEAR = 365.25
 SHARE_HALF_LIFE_DAYS = 90
 YEARLY_HARMONICS = 2
-# Sales on fewer days cannot tell a trend from a season, and get a flat curve.
-FEWEST_SELLING_DAYS = 365
-# The trend of earlier years would only mislead the curve.
-FITTED_DAYS = 4 * 365
+CURVE_HALF_LIFE_DAYS = 4 * 365
+# The curve is pulled towards a flat line as if so many selling days spoke for one.
+PRIOR_DAYS = 2
+# The trend is straight for about so many years, and levels off beyond them.
+TREND_YEARS = 8
 
 
 def forecast_demand(star: Star, first_day: datetime.date, last_day: datetime.date) -> DataFrame:
@@ -35,10 +37,10 @@ def forecast_demand(star: Star, first_day: datetime.date, last_day: datetime.dat
     cells = star.describe(star.table(AGG_SALES_CITY_DAY), "city_code")
     day = F.make_date("year", "month", "day").alias("full_date")
     daily = materialize(cells.select("city_code", day, F.col("total_quantity").alias("units")))
-    history = _without_spikes(daily.where(F.col("full_date") < first_day))
+    history = materialize(daily.where(F.col("full_date") < first_day).withColumn("units", _weighted_units()))
 
     curve, weighted_curve = _fit_curve(history, first_day)
-    share = F.sum(F.col("units") * _recency(first_day)) / weighted_curve
+    share = F.sum(F.col("units") * _recency(first_day, SHARE_HALF_LIFE_DAYS)) / weighted_curve
     shares = history.groupBy("city_code").agg(share.alias("share"))
     forecast = shares.withColumn("full_date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
     return forecast.join(daily, ["city_code", "full_date"], "left").select(
@@ -49,33 +51,34 @@ def forecast_demand(star: Star, first_day: datetime.date, last_day: datetime.dat
     )
 
 
-def _without_spikes(history: DataFrame) -> DataFrame:
-    """Learn from a day only up to twice the city's 90th percentile, as a bulk order says nothing about the next."""
+def _weighted_units() -> Column:
+    """A day's units weigh less the further they exceed the city's busy days, as a bulk order seldom comes again."""
     busy_day = F.percentile_approx("units", 0.9).over(Window.partitionBy("city_code"))
-    return materialize(history.withColumn("units", F.least("units", busy_day * 2)))
+    return F.col("units") * F.pow(1 + F.pow(F.col("units") / busy_day / 2, 4), -0.22)
 
 
-def _recency(first_day: datetime.date) -> Column:
-    return F.pow(0.5, F.datediff(F.lit(first_day), "full_date") / SHARE_HALF_LIFE_DAYS)
+def _recency(first_day: datetime.date, half_life_days: int) -> Column:
+    return F.pow(0.5, F.datediff(F.lit(first_day), "full_date") / half_life_days)
 
 
 def _calendar_terms(first_day: datetime.date) -> list[Column]:
     years = F.datediff("full_date", F.lit(first_day)) / DAYS_PER_YEAR
     waves = [wave(years * (math.tau * k)) for k in range(1, YEARLY_HARMONICS + 1) for wave in (F.sin, F.cos)]
-    return [years, is_weekend("full_date").cast("double"), *waves]
+    return [F.asinh(years / TREND_YEARS) * TREND_YEARS, is_weekend("full_date").cast("double"), *waves]
 
 
 def _fit_curve(history: DataFrame, first_day: datetime.date) -> tuple[Column, float]:
     """The chain's expected units as an expression of `full_date`, and its recency-weighted sum over the past."""
-    last_day = first_day - datetime.timedelta(days=1)
-    fitted = history.where(F.datediff(F.lit(first_day), "full_date") <= FITTED_DAYS)
-    opening, selling_days = fitted.agg(F.min("full_date"), F.count_distinct("full_date")).first()
-    days = days_between(history.sparkSession, opening or last_day, last_day)
-    chain = materialize(days.join(sum_by(fitted, ["full_date"], ["units"]), "full_date", "left").fillna(0))
-
-    curve = F.lit(1.0)
-    if selling_days >= FEWEST_SELLING_DAYS:
-        terms = _calendar_terms(first_day)
-        regression = GeneralizedLinearRegression(family="poisson", labelCol="units", regParam=1e-6, tol=1e-3)
-        curve = F.exp(linear_score(regression.fit(with_features(chain, terms)), terms))
-    return curve, chain.agg(F.sum(curve * _recency(first_day))).first()[0]
+    opening, selling_days = history.agg(F.min("full_date"), F.count_distinct("full_date")).first()
+    if not selling_days:
+        return F.lit(0.0), 1.0
+    days = days_between(history.sparkSession, opening, first_day - datetime.timedelta(days=1))
+    chain = materialize(days.join(sum_by(history, ["full_date"], ["units"]), "full_date", "left").fillna(0))
+
+    terms = _calendar_terms(first_day)
+    examples = with_features(chain, terms).withColumn("weight", _recency(first_day, CURVE_HALF_LIFE_DAYS))
+    regression = GeneralizedLinearRegression(
+        family="poisson", labelCol="units", weightCol="weight", regParam=PRIOR_DAYS / selling_days, tol=1e-3
+    )
+    curve = F.exp(linear_score(regression.fit(examples), terms))
+    return curve, chain.agg(F.sum(curve * _recency(first_day, SHARE_HALF_LIFE_DAYS))).first()[0]

@@ -1,77 +1,98 @@
 """New products to offer each customer.
 
-A customer is a fan of the few products that they order most. They are offered what other fans of
-those products bought, and best sellers where that gives too little. Every purchase is used, each a
-fixed number of times, so the work grows in step with the history however much one customer buys.
+Customers and products are sorted into taste groups in turns: a customer joins the group that all their
+purchases vote for, and a product the group that buys most of it beyond its share. Each group ranks every
+product that it bought, and a customer is offered the first ones that they have not. The whole history
+counts, and the work grows in step with it however much one customer buys.
 """
 
 from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import sum_by
 from tillhouse.operators.joins import broadcast_if_few
-from tillhouse.operators.ordering import number_rows, top_per_group
+from tillhouse.operators.ordering import first_per_group, number_rows, top_per_group
 from tillhouse.runtime import materialize
 from tillhouse.star.view import Star
 
 PURCHASE = ["customer_key", "product_key"]
-FAVORITES_PER_CUSTOMER = 5
-TASTE_LENGTH = 10
-# Imagined fans who bought nothing else, which make a product with few real ones count for less.
-PRIOR_FANS = 10
+TASTE_GROUPS = 64
+REGROUPINGS = 2
 
 
 def recommend(star: Star, cutoff: datetime.date, offers: int = 5) -> DataFrame:
     """For each buyer before `cutoff`, the best `offers` among the products that only others bought by then."""
-    history = star.sales.where(F.col("order_date") < cutoff).groupBy(*PURCHASE)
-    history = materialize(history.agg(F.count("*").alias("orders"), F.max("order_date").alias("last_order")))
-
-    candidates = materialize(_best(_personal_candidates(history), offers).drop("offer_rank"))
-    served = candidates.groupBy("customer_key").count().where(F.col("count") == offers)
-    short = materialize(history.select("customer_key").distinct().join(served, "customer_key", "left_anti"))
+    earlier = star.sales.where(F.col("order_date") < cutoff)
+    history = materialize(earlier.groupBy(*PURCHASE).agg(F.count("*").alias("orders")))
+    best_sellers = _charts(history.withColumn("taste", F.lit(0)))
+    members = materialize(_taste_groups(history, best_sellers))
+
+    grouped = history.join(members, "customer_key")
+    personal = _first_unbought(grouped, _charts(grouped), offers).withColumn("tier", F.lit(0))
+    candidates = materialize(_best(personal, offers))
+    short = materialize(members.join(candidates.where(F.col("offer_rank") == offers), "customer_key", "left_anti"))
     if short_count := short.count():
-        best_sellers = _best_sellers(history, broadcast_if_few(short, short_count), offers)
-        candidates = candidates.unionByName(best_sellers).groupBy(*PURCHASE).agg(F.max("score").alias("score"))
-    return star.select(_best(candidates, offers), "customer_code", "offer_rank", "product_code")
+        # A small group runs out of products, and the chain's best sellers come after its own.
+        everyone = history.join(broadcast_if_few(short, short_count), "customer_key").withColumn("taste", F.lit(0))
+        fillers = _first_unbought(everyone, best_sellers, offers).join(candidates, PURCHASE, "left_anti")
+        candidates = _best(candidates.drop("offer_rank").unionByName(fillers.withColumn("tier", F.lit(1))), offers)
+    return star.select(candidates, "customer_code", "offer_rank", "product_code")
 
 
 def _best(candidates: DataFrame, offers: int) -> DataFrame:
-    return top_per_group(candidates, ["customer_key"], ["-score", "product_key"], offers, "offer_rank")
+    return top_per_group(candidates, ["customer_key"], ["tier", "place"], offers, "offer_rank")
+
+
+def _charts(grouped: DataFrame) -> DataFrame:
+    """Each taste's products with their `place`, from 1, by number of buyers."""
+    counted = grouped.groupBy("taste", "product_key").agg(F.count("*").alias("buyers"), F.sum("orders").alias("sold"))
+    numbered = number_rows(counted, ["taste", "-buyers", "-sold", "product_key"], "place").rows
+    tops = numbered.groupBy("taste").agg(F.min("place").alias("top"))
+    return numbered.join(broadcast_if_few(tops, TASTE_GROUPS), "taste").withColumn("place", F.expr("place - top + 1"))
+
+
+def _taste_groups(history: DataFrame, best_sellers: DataFrame) -> DataFrame:
+    """Each customer's `taste`. At the start, the best sellers are dealt out to the groups one by one.
+
+    A product's vote is weak if nearly everybody bought it, or nobody else. Votes are whole thousandths,
+    which add up alike in any order.
+    """
+    n_customers, buyers = history.select("customer_key").distinct().count(), F.col("buyers")
+    vote = F.floor(1_000 * F.log(n_customers / buyers) * (1 - 1 / buyers)) + 1
+    dealt = (F.col("place") % TASTE_GROUPS).alias("taste")
+    products = best_sellers.select("product_key", "sold", vote.alias("vote"), dealt)
+    for _ in range(REGROUPINGS):
+        products = materialize(_regroup_products(history.join(_vote(history, products), "customer_key"), products))
+    return _vote(history, products)
 
 
-def _personal_candidates(history: DataFrame) -> DataFrame:
-    """Unbought products, scored by the shares of their buyers among the fans of the customer's favorites."""
-    order = ["-orders", "-last_order", "product_key"]
-    favorites = top_per_group(history, ["customer_key"], order, FAVORITES_PER_CUSTOMER, "rank")
-    fans = materialize(favorites.select("customer_key", F.col("product_key").alias("favorite")))
-    scores = fans.join(_tastes(history, fans), "favorite").groupBy(*PURCHASE).agg(F.sum("share").alias("score"))
-    return scores.join(history, PURCHASE, "left_anti")
+def _vote(history: DataFrame, products: DataFrame) -> DataFrame:
+    votes = history.join(products, "product_key").withColumn("votes", F.col("orders") * F.col("vote"))
+    totals = sum_by(votes, ["customer_key", "taste"], ["votes"])
+    return first_per_group(totals, ["customer_key"], ["-votes", "taste"]).drop("votes")
 
 
-def _tastes(history: DataFrame, fans: DataFrame) -> DataFrame:
-    """What the fans of each favorite buy most. Shares are whole millionths, which add up alike in any order."""
-    bought = history.join(fans, "customer_key").groupBy("favorite", "product_key").agg(F.count("*").alias("buyers"))
-    most_bought = top_per_group(bought, ["favorite"], ["-buyers", "product_key"], TASTE_LENGTH + 1, "rank")
-    # All fans bought the favorite itself, so the highest count is their number.
-    fan_count = F.max("buyers").over(Window.partitionBy("favorite"))
-    share = F.ceil(F.col("buyers") * 1_000_000 / (fan_count + PRIOR_FANS))
-    shares = most_bought.select("favorite", "product_key", share.alias("share"))
-    return materialize(shares.where(F.col("product_key") != F.col("favorite")))
+def _regroup_products(grouped: DataFrame, products: DataFrame) -> DataFrame:
+    bought = materialize(sum_by(grouped, ["product_key", "taste"], ["orders"]))
+    sizes = dict(sum_by(bought, ["taste"], ["orders"]).collect())
+    shares = F.lit([sizes.get(taste, 0) / (sum(sizes.values()) or 1) for taste in range(TASTE_GROUPS)])
+    excess = F.col("orders") - F.col("sold") * F.get(shares, F.col("taste").cast("int"))
+    compared = bought.join(products.drop("taste"), "product_key").withColumn("excess", excess)
+    return first_per_group(compared, ["product_key"], ["-excess", "taste"]).select(*products.columns)
 
 
-def _best_sellers(history: DataFrame, customers: DataFrame, offers: int) -> DataFrame:
-    """At least the first `offers` products by number of buyers that each of the customers has not bought.
+def _first_unbought(grouped: DataFrame, charts: DataFrame, offers: int) -> DataFrame:
+    """At least the first `offers` products in their taste's chart that each customer has not bought.
 
-    These lie within `offers` places after the top of the list or after something that the customer did
-    buy, so only those places are tried. Their scores are negative, below every personal one.
+    These lie within `offers` places after the top of the chart or after something that the customer did
+    buy, so only those places are tried.
     """
-    chart = number_rows(history.groupBy("product_key").count(), ["-count", "product_key"], "place").rows
-    bought = history.join(customers, "customer_key", "left_semi")
     top_and_own_place = F.explode(F.array(F.lit(0), "place")).alias("start")
-    starts = bought.join(chart, "product_key").select("customer_key", top_and_own_place)
+    starts = grouped.join(charts, ["taste", "product_key"]).select("customer_key", "taste", top_and_own_place)
     following = F.explode(F.sequence(F.col("start") + 1, F.col("start") + offers)).alias("place")
-    tried = starts.distinct().select("customer_key", following).join(chart, "place")
-    return tried.join(bought, PURCHASE, "left_anti").select(*PURCHASE, (-F.col("place")).alias("score"))
+    tried = starts.distinct().select("customer_key", "taste", following).join(charts, ["taste", "place"])
+    return tried.select(*PURCHASE, "place").dropDuplicates(PURCHASE).join(grouped, PURCHASE, "left_anti")

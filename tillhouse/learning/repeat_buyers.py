@@ -17,8 +17,7 @@ from tillhouse.runtime import materialize
 from tillhouse.star.view import Star
 
 HALF_LIVES_DAYS = (90, 365)
-# With fewer examples of either outcome, everybody gets the same probability.
-MIN_EXAMPLES = 10
+RIDGE = 1e-3
 
 
 def repeat_probabilities(star: Star, first_day: datetime.date, last_day: datetime.date) -> DataFrame:
@@ -49,14 +48,17 @@ def _standing(first_day: datetime.date, last_day: datetime.date) -> Column:
 
 
 def _learn(examples: DataFrame) -> Column:
-    """Fit a logistic regression, and give its probability as an expression of a standing."""
+    """Fit a logistic regression, and give its probability as an expression of a standing.
+
+    The fewer the examples, the more its weights are held back. Without both outcomes there is nothing to fit.
+    """
     total, returned = examples.agg(F.count("*"), F.count_if("bought_again")).first()
-    if min(returned, total - returned) < MIN_EXAMPLES:
+    if returned in (0, total):
         return F.lit((returned + 1) / (total + 2))
     # The orders that a customer's own pace would have brought since their last one. Many mean they left.
     overdue_orders = F.col("days_since_last") * F.col("past_orders") / (F.col("days_since_first") + 30)
     figures = [F.col(column) for column in examples.columns if column != "bought_again"]
     terms = [F.log1p(figure) for figure in (*figures, overdue_orders)]
     labelled = with_features(examples, terms).withColumn("label", F.col("bought_again").cast("double"))
-    model = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2).fit(labelled)
+    model = GeneralizedLinearRegression(family="binomial", regParam=RIDGE + 1 / total, tol=1e-2).fit(labelled)
     return 1 / (1 + F.exp(-linear_score(model, terms)))

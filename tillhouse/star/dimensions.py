@@ -73,4 +73,4 @@ def date_members(days: DataFrame) -> DataFrame:
 def days_between(spark: SparkSession, first: datetime.date, last: datetime.date) -> DataFrame:
     """Every day from `first` to `last`, both included, as `full_date`."""
     offsets = spark.range(max(0, (last - first).days + 1))
-    return offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("full_date"))
+    return offsets.select(F.date_add(F.to_date(F.lit(first.isoformat())), F.col("id").cast("int")).alias("full_date"))

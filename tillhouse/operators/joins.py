@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.runtime import materialize
+
 # Rows of short keys, some tens of megabytes at this count.
 BROADCAST_KEY_LIMIT = 200_000
 
@@ -24,6 +26,19 @@ def narrow_to(table: DataFrame, keys: DataFrame, at_most: int) -> DataFrame:
     return table.join(F.broadcast(keys), keys.columns, "left_semi") if at_most <= BROADCAST_KEY_LIMIT else table
 
 
+def with_parent(rows: DataFrame, parent: DataFrame, column: str) -> DataFrame:
+    """The rows whose `column` occurs in the parent, without shuffling them by that often skewed column.
+
+    Spark broadcasts a small parent by itself. Of a large one, only the values that it lacks are joined.
+    """
+    known = parent.select(column)
+    broadcast_limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if known._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= broadcast_limit:
+        return rows.join(known, column, "left_semi")
+    unknown = materialize(rows.select(column).distinct().join(known, column, "left_anti"))
+    return rows.where(F.isnotnull(column)).join(broadcast_if_few(unknown, unknown.count()), column, "left_anti")
+
+
 def splittable(totals: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join on its own grouping key with a side that is skewed on that key.
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LEVELS = ("year", "month", "day")
+DATE_COLUMNS = {"order_date", "counted_on"}
 LEVEL_STEPS = {"roll_up": -1, "drill_down": 1, "slice_dice": 0}
 DEFAULT_OPERATION, DEFAULT_LEVEL = "roll_up", "month"
 
@@ -47,9 +48,15 @@ class Timeframe:
         return list(LEVELS[: LEVELS.index(self.level) + 1])
 
     def restrict(self, rows: DataFrame) -> DataFrame:
-        """The rows on the path. On stored facts this prunes partitions."""
+        """The rows on the path. Year and month prune stored partitions, and the range of dates reaches a raw scan."""
+        if not self.path:
+            return rows
         for column, value in zip(LEVELS, self.path):
             rows = rows.where(F.col(column) == value)
+        year, month, months = (*self.path, 1) if len(self.path) == 2 else (*self.path, 1, 12)
+        first_day = F.make_date(F.lit(year), F.lit(month), F.lit(1))
+        for column in DATE_COLUMNS.intersection(rows.columns):
+            rows = rows.where((F.col(column) >= first_day) & (F.col(column) < F.add_months(first_day, months)))
         return rows
 
 

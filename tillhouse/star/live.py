@@ -8,20 +8,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.model.dimensional import (
-    AGG_INVENTORY_STORE_PRODUCT,
-    AGG_SALES_PRODUCT_MONTH,
-    DIM_CITY,
-    DIM_CUSTOMER,
-    DIM_PRODUCT,
-    DIM_STORE,
-)
+from tillhouse.model.dimensional import AGG_INVENTORY_STORE_PRODUCT, DIM_CITY, DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE
 from tillhouse.model.spec import TableSpec
-from tillhouse.operators.frames import sum_by
+from tillhouse.operators.joins import with_parent
 from tillhouse.sources.extracts import Extracts, Sources
 from tillhouse.sources.table import StoredTable
 from tillhouse.star import facts
-from tillhouse.star.cubes import SALES, SUMMED_FROM, code_column, cube_cells, standalone, with_measures
+from tillhouse.star.cubes import SUMMED_FROM, code_column, cube_cells, standalone
 from tillhouse.star.dimensions import customer_members, store_members
 from tillhouse.star.view import Star
 
@@ -45,8 +38,6 @@ class LiveStar(Star):
             return _keyed_by_code(self._stored_cubes[spec], spec.columns)
         if spec is AGG_INVENTORY_STORE_PRODUCT:
             return self._stock_totals()
-        if spec is AGG_SALES_PRODUCT_MONTH:
-            return self._product_months()
         if spec in SUMMED_FROM:
             return cube_cells(spec, self.table(SUMMED_FROM[spec]), self.dim_store)
         return getattr(self, spec.name)
@@ -91,7 +82,10 @@ class LiveStar(Star):
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return facts.sales_facts(facts.product_lines(self.sources["order_lines"], self.dim_product), self._orders)
+        """Products are only checked here. Reports join their attributes later, mostly after summing."""
+        lines = facts.distinct_lines(with_parent(self.sources["order_lines"], self.sources["products"], "product_code"))
+        # Spark overrates the joined orders, and without the hint could broadcast the larger side, the lines.
+        return facts.sales_facts(lines.hint("merge"), self._orders).withColumn("product_key", F.col("product_code"))
 
     @cached_property
     def fact_inventory(self) -> DataFrame:
@@ -105,14 +99,6 @@ class LiveStar(Star):
     def _orders(self) -> DataFrame:
         return facts.credited_orders(self.sources["order_headers"], self._untyped_customers, self.dim_store)
 
-    def _product_months(self) -> DataFrame:
-        """Summed before the products are joined, so that the lines are never shuffled by product."""
-        # Spark overrates the joined orders, and without the hint could broadcast the larger side, the lines.
-        lines = facts.distinct_lines(self.sources["order_lines"]).hint("merge")
-        sales = facts.sales_facts(lines, self._orders)
-        totals = sum_by(with_measures(sales), ["product_code", "year", "month"], SALES)
-        return totals.join(self.dim_product, "product_code")
-
     def _stock_totals(self) -> DataFrame:
         """Summed before the dimensions are joined, so that one join both checks and describes each cell."""
         counts = facts.daily_counts(self.sources["stock_counts"]).groupBy("store_code", "product_code")

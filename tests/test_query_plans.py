@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import plan_of, session_settings
 from tillhouse.operators.joins import splittable
-from tillhouse.reports import leaders, lookups
+from tillhouse.reports import jobs, leaders, lookups
 from tillhouse.reports.navigation import Timeframe
 from tillhouse.reports.questions import QUESTIONS, question_report
 from tillhouse.sources.demo import DemoChain
@@ -40,7 +40,8 @@ def test_questions_force_no_broadcast_and_use_no_python_or_cross_join(cluster_li
 def test_a_code_filter_reaches_the_scan(small, small_warehouse):
     live = lookups.order_details(LiveStar(small), product_code="PR2")
     stored = lookups.order_details(small_warehouse.star(), product_code="PR2")
-    assert plan_of(live.rows).count("EqualTo(product_code,PR2)") == 2
+    # The live star scans the products twice: to check the lines, and to describe them.
+    assert plan_of(live.rows).count("EqualTo(product_code,PR2)") == 3
     assert plan_of(stored.rows).count("EqualTo(product_key,2)") == 2
 
 
@@ -49,6 +50,33 @@ def test_a_path_prunes_partitions(small_warehouse):
     assert re.search(r"PartitionFilters: .*year#\d+ = 2024.*month#\d+ = 3", plan_of(report.rows))
 
 
+@pytest.mark.parametrize(
+    ("job", "column"),
+    [
+        (jobs.sales_drill_into_year, "order_date"),
+        (jobs.dashboard_top_product, "order_date"),
+        (jobs.dashboard_top_inventory_city, "created_at"),
+        (jobs.dashboard_top_inventory_store, "created_at"),
+    ],
+)
+def test_a_path_reaches_the_raw_scan_as_a_range(spark, small_dir, job, column):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(job(spark, small_dir))
+    assert re.search(rf"PushedFilters: .*GreaterThanOrEqual\({column},20.*LessThan\({column},20", plan)
+
+
+def test_the_trend_shuffles_its_lines_only_twice(cluster_like, awkward_dir):
+    plan = plan_of(jobs.sales_trend_by_year(cluster_like, awkward_dir))
+    assert len(re.findall(r"\) Exchange\nInput .*(?:product_code|unit_price)", plan)) == 2
+
+
+@pytest.mark.parametrize("job", [jobs.order_sourcing, jobs.stores_for_customer])
+def test_the_fan_out_runs_once_and_after_the_sort(spark, small_dir, job):
+    steps = re.findall(r"(Generate|Sort|Exchange) \(", plan_of(job(spark, small_dir)))
+    assert steps[:2] == ["Generate", "Sort"]
+    assert steps.count("Generate") == 1
+
+
 def test_a_micro_batch_reads_only_its_own_days(small_warehouse):
     plan = plan_of(small_warehouse.fact_sales.read().where(on_days([20240106, 20240107])))
     assert re.search(r"PartitionFilters: .*202401", plan)

@@ -12,7 +12,7 @@ from tillhouse.functions.dates import month_number, month_number_parts
 from tillhouse.functions.money import line_amount, total_or_zero
 from tillhouse.model.dimensional import DIM_PRODUCT, DIM_STORE
 from tillhouse.operators.frames import sum_by
-from tillhouse.operators.joins import broadcast_if_few
+from tillhouse.operators.joins import broadcast_if_few, splittable
 from tillhouse.runtime import materialize
 from tillhouse.star.tables import from_month
 from tillhouse.star.view import Star
@@ -165,14 +165,21 @@ def stockouts(star: Star) -> DataFrame:
 
 
 def whole_order_stores(star: Star) -> DataFrame:
-    """For each order, the stores whose latest counts would cover every one of its lines."""
-    lines = materialize(star.sales.select("order_code", "product_key", "quantity"))
-    shelves = latest_counts(star).select(*SHELF, "on_hand")
-    covered = lines.join(shelves, "product_key").where(F.col("on_hand") >= F.col("quantity"))
-    line_count = F.count("*").alias("line_count")
-    complete = covered.groupBy("order_code", "store_key").agg(line_count).join(
-        lines.groupBy("order_code").agg(line_count), ["order_code", "line_count"], "left_semi"
-    )
+    """For each order, the stores whose latest counts would cover every one of its lines.
+
+    Only the stores that cover the order's scarcest line are tried against its other lines.
+    """
+    listed = F.collect_list(F.struct("store_key", "on_hand")).alias("shelves")
+    shelves = latest_counts(star).groupBy("product_key").agg(listed)
+    covering = F.filter("shelves", lambda shelf: shelf["on_hand"] >= F.col("quantity"))["store_key"]
+    lines = star.sales.join(splittable(shelves), "product_key", "left")
+    lines = materialize(lines.select("order_code", F.coalesce(covering, F.array()).alias("stores")))
+
+    scarcest = F.min_by("stores", F.size("stores")).alias("candidates")
+    orders = lines.groupBy("order_code").agg(F.count("*").alias("line_count"), scarcest).where("size(candidates) > 0")
+    store = F.explode(F.array_intersect("candidates", "stores")).alias("store_key")
+    covered = lines.join(splittable(orders), "order_code").select("order_code", "line_count", store)
+    complete = covered.groupBy(*covered.columns).count().where("count = line_count")
     return star.select(complete, "order_code", "store_code", "city", "phone", "line_count")
 
 

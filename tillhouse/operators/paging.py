@@ -52,13 +52,13 @@ class Report:
     def page(self, number: int = 1, size: int = DEFAULT_PAGE_SIZE) -> Page:
         """One page. A number beyond the end gives the last page."""
         check_page_request(number, size, self.largest_page_size)
-        total_rows = self.rows.count()
+        total_rows = self._count()
         total_pages = count_pages(total_rows, size)
         number = min(number, total_pages)
         before = (number - 1) * size
         length = min(size, total_rows - before)
         rows = self._slice(before, length, after=total_rows - before - length)
-        return Page(replace(self, rows=rows), number, size, total_rows, total_pages)
+        return Page(Report(rows, self.order, self.hidden), number, size, total_rows, total_pages)
 
     def all_pages(self, size: int = LARGEST_PAGE_SIZE) -> DataFrame:
         """Every row with its page and its place on that page, from one sort instead of one per page."""
@@ -74,6 +74,9 @@ class Report:
             }
         ).drop("_position", *self.hidden)
 
+    def _count(self) -> int:
+        return self.rows.count()
+
     def _slice(self, before: int, length: int, after: int) -> DataFrame:
         skipped, order = (before, self.order) if before <= after else (after, reversed_order(self.order))
         if skipped <= TOP_K_DEPTH:
@@ -82,6 +85,46 @@ class Report:
         return numbered.where(F.col("_position").between(before + 1, before + length)).drop("_position")
 
 
+@dataclass(frozen=True, kw_only=True)
+class NestedReport(Report):
+    """A report that lists several members for each of its `groups`. It is sorted and paged by group, and unfolded last.
+
+    Each group has an array of structs `members`, sorted by the last column of the order and never empty.
+    The other columns of the order must tell all groups apart.
+    """
+
+    groups: DataFrame
+
+    @classmethod
+    def of(cls, groups: DataFrame, order: Order) -> NestedReport:
+        return cls(_unfolded(groups), order, groups=groups)
+
+    def ordered(self) -> DataFrame:
+        return _unfolded(self.groups.orderBy(*sort_columns(self.order[:-1])))
+
+    def materialized(self) -> NestedReport:
+        return self.of(materialize(self.groups), self.order)
+
+    def _count(self) -> int:
+        return self.groups.agg(F.sum(F.size("members"))).first()[0] or 0
+
+    def _slice(self, before: int, length: int, after: int) -> DataFrame:
+        skipped, order = (before, self.order) if before <= after else (after, reversed_order(self.order))
+        if skipped <= TOP_K_DEPTH:
+            nearest = self.groups.orderBy(*sort_columns(order[:-1])).limit(skipped + length)
+            return _unfolded(nearest).orderBy(*sort_columns(order)).offset(skipped).limit(length)
+        sized = self.groups.withColumn("_size", F.size("members"))
+        placed = number_rows(sized, self.order[:-1], "_position", {"_through": "_size"}).rows
+        start = F.col("_through") - F.col("_size")
+        on_page = F.filter("members", lambda _, index: (start + index).between(before, before + length - 1))
+        overlapping = placed.where((F.col("_through") > before) & (start < before + length))
+        return _unfolded(overlapping.withColumn("members", on_page).select(*self.groups.columns))
+
+
+def _unfolded(groups: DataFrame) -> DataFrame:
+    return groups.select("*", F.inline("members")).drop("members")
+
+
 @dataclass(frozen=True)
 class Page:
     """At most `size` consecutive rows of a report, and where they stand in it."""

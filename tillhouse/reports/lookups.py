@@ -7,12 +7,15 @@ it, even as 0, and its stock is the sum of its daily counts: 10 in January and 7
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.search import contains_pattern, equals
 from tillhouse.model.dimensional import AGG_INVENTORY_STORE_PRODUCT, DIM_CUSTOMER, POSTAL, POSTAL_AND_TRAVEL, TRAVEL
-from tillhouse.operators.paging import Report
+from tillhouse.operators.joins import splittable
+from tillhouse.operators.paging import NestedReport, Report
 from tillhouse.star.view import Star
 
 SEGMENTS = (POSTAL, TRAVEL, POSTAL_AND_TRAVEL)
@@ -38,13 +41,11 @@ def stores_for_customer(star: Star, *, customer_code: str = "", product_code: st
     """The stores, in any city, that stock what a customer ordered on a day."""
     sales = star.restrict(star.sales, customer_code=customer_code, product_code=product_code)
     # A day's orders collapse before each is multiplied by its stores.
-    purchases = sales.select("customer_key", "product_key", "order_date").distinct()
-    stockists = star.select(
-        _stock_totals(star, product_code=product_code), "product_key", "product_code", "store_code", "city", "phone"
-    )
-    rows = star.describe(purchases, "customer_code", "customer_name").join(stockists, "product_key")
-    return Report(
-        rows.select("customer_code", "customer_name", "product_code", "order_date", "store_code", "city", "phone"),
+    purchases = star.select(sales, "customer_code", "customer_name", "product_key", "order_date").distinct()
+    stockists = _stockists(star, product_code, ["product_code"], ["store_code", "city", "phone"])
+    groups = purchases.join(stockists, "product_key")
+    return NestedReport.of(
+        groups.select("customer_code", "customer_name", "product_code", "order_date", "members"),
         ["customer_code", "order_date", "product_code", "store_code"],
     )
 
@@ -69,13 +70,9 @@ def order_sourcing(star: Star, *, customer_code: str = "", order_code: str = "",
     """Each order line with every store that stocks its product, and how much."""
     sales = _sales(star, order_code, customer_code=customer_code, product_code=product_code)
     lines = star.select(sales, "product_key", "order_code", "customer_code", "customer_name")
-    stockists = star.describe(
-        _stock_totals(star, product_code=product_code), "product_code", "product_description", "store_code", "city"
-    )
-    rows = lines.join(stockists, "product_key").select(
-        *ORDER_LINE, "store_code", "city", F.col("total_inventory").alias("inventory_available")
-    )
-    return Report(rows, ["order_code", "product_code", "store_code"])
+    shown = ["store_code", "city", "inventory_available"]
+    groups = lines.join(_stockists(star, product_code, ["product_code", "product_description"], shown), "product_key")
+    return NestedReport.of(groups.select(*ORDER_LINE, "members"), ["order_code", "product_code", "store_code"])
 
 
 def customer_location(star: Star, *, customer_code: str = "") -> Report:
@@ -114,6 +111,14 @@ def customer_segments(star: Star, *, customer_type: str = "") -> Report:
     return Report(members.select("customer_code", "customer_name", "customer_type"), ["customer_type", "customer_code"])
 
 
+def _stockists(star: Star, product_code: str, product_columns: Sequence[str], shown: Sequence[str]) -> DataFrame:
+    """One row per stocked product, with its stores in order as `members`. The number of stores bounds their size."""
+    stock = star.describe(_stock_totals(star, product_code=product_code), *product_columns, *shown)
+    stock = stock.withColumnRenamed("total_inventory", "inventory_available")
+    members = F.sort_array(F.collect_list(F.struct(*shown))).alias("members")
+    return splittable(stock.groupBy("product_key", *product_columns).agg(members))
+
+
 def _sales(star: Star, order_code: str, **codes: str) -> DataFrame:
     return star.restrict(star.sales, **codes).where(equals("order_code", order_code))
 

@@ -23,6 +23,7 @@ from tillhouse.model.dimensional import (
 from tillhouse.model.spec import TableSpec
 from tillhouse.plans import loads
 from tillhouse.plans.build import build_warehouse
+from tillhouse.plans.history import CUSTOMER_HISTORY, customer_versions
 from tillhouse.plans.integration import IntegrationLayer
 from tillhouse.plans.order_book import OrderBook
 from tillhouse.plans.summaries import audit, table_totals
@@ -91,6 +92,13 @@ def load_dim_customer(spark: SparkSession, data_dir: str, target_dir: str | None
     )
 
 
+def build_customer_history(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Store every version of every customer, with the span in which it held."""
+    history, sources = Warehouse(spark, target_dir).table(CUSTOMER_HISTORY), Extracts(spark, data_dir)
+    history.replace(customer_versions(sources["customers"], sources["customer_changes"]))
+    return history.read()
+
+
 def load_dim_date(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load the days on which a known customer ordered or a known store counted a known product."""
     warehouse, sources = Warehouse(spark, target_dir), Extracts(spark, data_dir)

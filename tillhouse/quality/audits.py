@@ -6,14 +6,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_label, month_number
-from tillhouse.functions.money import line_amount, total_or_zero
-from tillhouse.model.operational import ORDER_INTAKE, SOURCE_TABLES
+from tillhouse.functions.money import TOTAL, line_amount, total_or_zero
+from tillhouse.model.operational import ORDER_INTAKE, ORDER_LINES, SOURCE_TABLES
 from tillhouse.operators.constraints import orphan_values, repeated_keys
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.ordering import first_per_group
+from tillhouse.quality.intake import accepted, screen_intake
 from tillhouse.sources.extracts import Sources
 from tillhouse.star.dimensions import store_members
+from tillhouse.star.live import LiveStar
 
 KEY_COLUMNS = ("key_1", "key_2", "key_3")
+CORRECTABLE = ("customer_code", "order_date", "quantity", "unit_price")
+
+
+def ignored_corrections(sources: Sources) -> DataFrame:
+    """The sales whose latest valid resubmission has other values, which the append-only sales fact never takes."""
+    key, values = list(ORDER_LINES.key), F.struct(*CORRECTABLE, line_amount().alias("amount"))
+    valid = accepted(screen_intake(sources["order_intake"], sources["customers"], sources["products"]))
+    latest = first_per_group(valid, key, ["-intake_id"]).select(*key, "intake_id", values.alias("submitted"))
+    both = LiveStar(sources).sales.select(*key, values.alias("stored")).join(latest, key)
+
+    stored, submitted = F.col("stored"), F.col("submitted")
+    changed = [F.when(stored[field] != submitted[field], field) for field in CORRECTABLE]
+    return both.where(stored != submitted).select(
+        *key,
+        "intake_id",
+        F.concat_ws(",", *changed).alias("changed_fields"),
+        stored["order_date"].alias("stored_date"),
+        submitted["order_date"].alias("submitted_date"),
+        stored["amount"].alias("stored_amount"),
+        submitted["amount"].alias("submitted_amount"),
+        (submitted["amount"] - stored["amount"]).cast(TOTAL).alias("amount_change"),
+    )
 
 
 def duplicate_keys(sources: Sources) -> DataFrame:

@@ -41,8 +41,13 @@ def check_first_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.wrong_first_order_dates(Extracts(spark, data_dir))
 
 
+def find_ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales that were later resubmitted with other values, and by how much each stored amount is off."""
+    return audits.ignored_corrections(Extracts(spark, data_dir))
+
+
 def late_line_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order lines by the months that they came late, for choosing how far back to refresh the cubes."""
+    """Order lines by the months that they came late, which shows how long a month's figures still change."""
     return audits.late_lines(Extracts(spark, data_dir))
 
 

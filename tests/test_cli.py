@@ -36,6 +36,11 @@ def test_ask(run, small_warehouse):
     assert page["rows"] == [{"year": 2024, "month": 4, "day": 1, "total_quantity": 1, "total_sales": "80.00"}]
 
 
+def test_ask_for_some_columns_of_a_stock_pivot(run, small_warehouse):
+    page = json.loads(run("ask", small_warehouse.folder, 13, "--operation", "pivot", "--products", "PR2"))
+    assert page["rows"] == [{"row": "Ha Noi", "PR2": 0}, {"row": "TP.HCM", "PR2": 10}]
+
+
 def test_drill(run, small_warehouse):
     def cities(*options):
         return [row["city"] for row in json.loads(run("drill", small_warehouse.folder, 11, *options))["rows"]]
@@ -51,9 +56,10 @@ def test_explore(run, small_warehouse):
     assert page["rows"] == [{"row": "Case", "Ha Noi": 0, "TP.HCM": 10}]
 
 
-def test_upkeep_commands(run, loaded):
+def test_upkeep_commands(run, loaded, small_dir):
     assert "agg_sales_city_day" in run("build", loaded.folder, "--stages", "load_cubes", "--upsert-cubes")
-    assert run("refresh", loaded.folder, "--since", "2024-04-01") == ""
+    assert run("refresh", loaded.folder) == ""
+    assert run("update", loaded.folder, "--extracts", small_dir) == ""
     assert run("audit", loaded.folder).replace(" ", "").count("|0|0|0|") == 12
     assert run("migrate", loaded.folder) == "unchanged\n"
 
@@ -65,9 +71,9 @@ def test_replaced_writes_are_listed_as_obsolete(run, loaded, small_dir):
     run("compact", loaded.folder, "fact_sales")
     run("build", loaded.folder, "--stages", "integrate", "--extracts", small_dir)
     assert run("obsolete", loaded.folder).splitlines() == [
-        f"{loaded.folder}/fact_sales/write=00000001-append",
-        f"{loaded.folder}/fact_sales/write=00000002-partitions",
-        f"{loaded.folder}/integration/write=00000001-replace",
+        f"{loaded.folder}/fact_sales/write=00000001",
+        f"{loaded.folder}/fact_sales/write=00000002",
+        f"{loaded.folder}/integration/write=00000001",
     ]
 
 

@@ -13,7 +13,7 @@ from tillhouse.plain_sql import has_plain_sql, plain_sql
 
 JOBS = all_jobs()
 FOLDERS = ("generated_dir", "awkward_dir", "empty_dir")
-UNORDERED_REPORTS = ("answer_all_questions", "cuboid_", "pivot_", "export_")
+UNORDERED_REPORTS = ("answer_", "cuboid_", "pivot_", "export_")
 
 
 @pytest.fixture(scope="module")

@@ -6,25 +6,28 @@ from collections import Counter
 import pytest
 
 from tests.chains import LONG_AGO, SMALL
-from tests.support import as_tuples, bag_of, rows_of, run_sql, stopping_while_writing, write_extracts
-from tillhouse.errors import InvalidSourcesError, MissingTableError
+from tests.support import add_file, as_tuples, bag_of, rows_of, run_sql, stopping_while_writing, write_extracts
+from tillhouse.errors import CubeMismatchError, InvalidSourcesError, MissingTableError
 from tillhouse.model.dimensional import (
     AGG_INVENTORY_STORE_PRODUCT,
     AGG_SALES_CITY_MONTH,
     CUBES,
     FACTS,
+    SALES_CUBES,
     STAR_TABLES,
     WAREHOUSE_TABLES,
 )
 from tillhouse.plain_sql import plain_sql
 from tillhouse.plans import jobs, loads
 from tillhouse.plans.build import build_warehouse
-from tillhouse.plans.cubes import rebuild_cubes, refresh_cubes
+from tillhouse.plans.cubes import rebuild_cubes, refresh_cubes, update_cubes, verify_cubes
+from tillhouse.plans.integration import IntegrationLayer
 from tillhouse.plans.metadata import METADATA_COLUMNS, METADATA_TABLES
 from tillhouse.plans.summaries import table_totals
 from tillhouse.reports.trends import sales_trend
 from tillhouse.sources.extracts import Extracts
 from tillhouse.star.listings import sales_listing
+from tillhouse.streaming.feeds import update_warehouse
 from tillhouse.streaming.jobs import stream_load_fact_inventory, stream_load_fact_sales
 
 
@@ -102,24 +105,51 @@ def test_a_refresh_leaves_outdated_cells_and_a_rebuild_clears_them(loaded, small
     assert snapshot(loaded, FACTS) == facts
 
 
-def test_a_refresh_of_recent_months_leaves_earlier_cells_alone(spark, loaded, tmp_path):
-    late_lines = [("OR2", "PR2", 1, 1, LONG_AGO), ("OR5", "PR2", 1, 2, LONG_AGO)]
+def test_an_update_rewrites_only_the_months_that_gained_facts(spark, loaded, tmp_path):
+    def files():
+        return {file for cube in SALES_CUBES for file in loaded.table(cube).read().inputFiles()}
+
+    before = files()
+    late_lines = [("OR2", "PR2", 1, 1, LONG_AGO)]
     loads.load_sales(loaded, Extracts(spark, write_extracts(tmp_path / "late", {**SMALL, "order_lines": late_lines})))
+    with pytest.raises(CubeMismatchError, match="agg_sales_city_day"):
+        verify_cubes(loaded)
+
+    with stopping_while_writing("agg_sales_city_month"):
+        update_cubes(loaded)
+    update_cubes(loaded)
+
+    verify_cubes(loaded)
+    assert rows_of(table_totals(loaded, SALES_CUBES), "total_sales") == [(581,), (581,), (631,)]
+    assert before & files() == {file for file in before if "month=1/" not in file}
 
-    refresh_cubes(loaded, since=datetime.date(2024, 4, 15))
 
-    assert rows_of(table_totals(loaded, CUBES[:3]), "total_sales") == [(582,), (582,), (632,)]
+def test_an_update_rebuilds_the_cubes_after_a_store_has_moved(loaded, small_later):
+    build_warehouse(loaded, small_later)
+    verify_cubes(loaded)
 
 
-def test_a_routine_build_leaves_closed_months_alone(spark, loaded, tmp_path):
-    lines = [*SMALL["order_lines"], ("OR2", "PR2", 1, 1, LONG_AGO), ("OR5", "PR2", 1, 2, LONG_AGO)]
-    counts = [*SMALL["stock_counts"], ("ST1", "PR1", 100, "2024-03-31"), ("ST1", "PR1", 3, "2024-04-01")]
-    sources = Extracts(spark, write_extracts(tmp_path / "new", {**SMALL, "order_lines": lines, "stock_counts": counts}))
+def test_a_routine_load_takes_rows_of_any_age_and_doubles_no_redated_order(spark, loaded, tmp_path):
+    headers = [("OR1", "2024-06-01", "CU1"), *SMALL["order_headers"][1:]]
+    folder = write_extracts(tmp_path / "new", {**SMALL, "order_headers": headers})
+    add_file(folder, "order_lines", [("OR2", "PR2", 1, 1, LONG_AGO), ("OR5", "PR2", 1, 2, LONG_AGO)])
+    add_file(folder, "stock_counts", [("ST1", "PR1", 100, "2021-03-31"), ("ST1", "PR1", 3, "2024-04-01")])
+    layer = IntegrationLayer(spark, loaded.folder)
+    integrated = layer.current_folder()
 
-    build_warehouse(loaded, sources, since=datetime.date(2024, 4, 15))
+    update_warehouse(loaded, Extracts(spark, folder))
 
     totals = table_totals(loaded, [*FACTS, AGG_SALES_CITY_MONTH, AGG_INVENTORY_STORE_PRODUCT])
-    assert rows_of(totals, "units", "total_sales") == [(14, 632), (23, None), (9, 582), (23, None)]
+    assert rows_of(totals, "units", "total_sales") == [(15, 633), (123, None), (10, 583), (123, None)]
+    assert layer.current_folder() == integrated
+
+
+def test_one_changed_customer_rewrites_one_bucket(spark, loaded, tmp_path):
+    before = set(loaded.dim_customer.read().inputFiles())
+    renamed = {**SMALL, "customers": [("CU1", "Anh", "HN", "2024-01-06")]}
+    loads.load_customers(loaded, Extracts(spark, write_extracts(tmp_path / "new", renamed)))
+    after = set(loaded.dim_customer.read().inputFiles())
+    assert len(before - after) == len(after - before) == 1 < len(after)
 
 
 def test_conflicting_versions_of_a_line_give_one_fact(spark, loaded, tmp_path):
@@ -139,7 +169,7 @@ def test_a_build_that_is_stopped_in_every_stage_ends_in_the_same_tables(warehous
 
 
 def test_only_the_chosen_stages_run(warehouse):
-    build_warehouse(warehouse, stages=["create_warehouse"])
+    build_warehouse(warehouse, stages=["create_warehouse"], require_integration=False)
     assert [spec for spec in WAREHOUSE_TABLES if warehouse.table(spec).exists()] == list(STAR_TABLES)
 
 
@@ -148,8 +178,10 @@ def test_builds_that_cannot_work_are_refused(spark, warehouse, awkward_dir):
         build_warehouse(warehouse, stages=["polish"])
     with pytest.raises(InvalidSourcesError, match="order_lines has .* link violations"):
         build_warehouse(warehouse, Extracts(spark, awkward_dir), strict=True)
-    with pytest.raises(MissingTableError, match="integration layer"):
-        build_warehouse(warehouse, stages=["load_warehouse"])
+    for stage in ("create_warehouse", "load_warehouse"):
+        with pytest.raises(MissingTableError, match="integration layer"):
+            build_warehouse(warehouse, stages=[stage])
+    assert warehouse.built_tables() == []
 
 
 def test_filling_the_calendar_twice_equals_filling_it_once(loaded):

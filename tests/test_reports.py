@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import rows_of
-from tillhouse.reports import explorers, leaders
+from tests.chains import LONG_AGO, SMALL
+from tests.support import rows_of, write_extracts
+from tillhouse.reports import explorers, jobs, leaders
 from tillhouse.reports.navigation import Timeframe
 from tillhouse.reports.questions import Filters, answer, question_report
 from tillhouse.reports.trends import sales_trend
@@ -108,10 +109,33 @@ def test_a_path_applies_before_the_ranking_and_ties_go_to_the_lowest_code(star):
     ],
 )
 def test_questions_as_pivots(star, question, columns, rows):
-    wide = question_report(star, question, operation="pivot").ordered()
+    wide = question_report(star, question, operation="pivot", products=["PR1", "PR2"]).ordered()
     assert (wide.columns, rows_of(wide)) == (["row", *columns], rows)
 
 
+def test_a_stock_pivot_takes_a_catalog_of_any_size(spark, tmp_path):
+    codes = [f"P{number:05d}" for number in range(10_050)]
+    products = [(code, "Thing", None, None, 1, LONG_AGO) for code in codes]
+    counts = [("ST1", codes[0], 0, LONG_AGO), *[("ST3", code, 2, LONG_AGO) for code in codes]]
+    folder = write_extracts(tmp_path, {**SMALL, "products": products, "stock_counts": counts})
+
+    page = answer(LiveStar.from_folder(spark, folder), 14, operation="pivot", page=9, page_size=1)
+
+    assert (page.number, page.total_rows, page.total_pages, page.to_dict()["total_columns"]) == (2, 2, 2, len(codes))
+    assert rows_of(page.to_frame()) == [("ST3", code, 2, 2, 2, len(codes), 2) for code in codes]
+    assert rows_of(jobs.pivot_store_product(spark, folder, [codes[-1], "none"])) == [("ST1", 0, 0), ("ST3", 2, 0)]
+
+
+@pytest.mark.parametrize("question", [3, 5])
+def test_pages_of_a_fan_out_are_slices_of_the_whole(spark, generated_dir, question):
+    report = question_report(LiveStar.from_folder(spark, generated_dir), question).materialized()
+    whole = rows_of(report.ordered())
+    for number in (2, 300, 10**6):
+        page = report.page(number, 97)
+        assert page.total_rows == len(whole)
+        assert rows_of(page.content.ordered()) == whole[(page.number - 1) * 97 : page.number * 97]
+
+
 def test_explorers(star):
     sales = explorers.explore_sales(star, "day", city="hcm", product="b_g", customer="BINH")
     assert rows_of(sales.ordered()) == [(2024, 1, 7, "TP.HCM", "Bag", "Binh", 1, 150)]

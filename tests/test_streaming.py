@@ -10,13 +10,17 @@ import pytest
 
 from tests.chains import SMALL, awkward_chain
 from tests.support import add_file, as_tuples, bag_of, rows_of, run_sql, stopping_while_writing, write_extracts
-from tillhouse.model.dimensional import AGG_SALES_CITY_DAY, AGG_SALES_CITY_MONTH
+from tillhouse.model.dimensional import AGG_INVENTORY_CITY_PRODUCT, AGG_SALES_CITY_DAY
 from tillhouse.plain_sql import plain_sql
+from tillhouse.plans.build import build_warehouse
+from tillhouse.plans.cubes import verify_cubes
+from tillhouse.reports.questions import question_report
 from tillhouse.reports.trends import sales_trend
 from tillhouse.sources.extracts import Extracts
+from tillhouse.star.listings import customer_listing, sales_listing
 from tillhouse.streaming import jobs
-from tillhouse.streaming.batches import DAILY_TOP_PRODUCT
 from tillhouse.streaming.feeds import Feeds
+from tillhouse.streaming.tables import DAILY_TOP_PRODUCT
 
 
 def deliveries(table, count):
@@ -33,6 +37,8 @@ def deliveries(table, count):
         (jobs.stream_load_fact_inventory, "stock_counts", "fact_inventory"),
         (jobs.stream_refresh_city_day_cube, "order_lines", "agg_sales_city_day"),
         (jobs.stream_daily_top_product, "order_lines", "daily_top_product"),
+        (jobs.stream_match_orders, "order_headers", "waiting_lines"),
+        (jobs.stream_maintain_warehouse, "order_lines", "agg_sales_product_month"),
     ],
 )
 def test_a_feed_resumes_after_a_stop_in_mid_batch(spark, tmp_path, job, table, written_last):
@@ -89,6 +95,7 @@ def test_a_late_earlier_count_replaces_the_stored_one_and_keeps_its_id(spark, tm
     assert kept == [(*row[:3], 4) if row[1:3] == (1, 1) else row for row in before]
     assert added[0] > kept[-1][0]
     assert added[1:] == (1, 2, 6)
+    verify_cubes(loaded)
 
 
 def test_a_running_feed_keeps_the_fact_and_both_daily_tables_current(spark, tmp_path, loaded):
@@ -108,6 +115,82 @@ def test_a_running_feed_keeps_the_fact_and_both_daily_tables_current(spark, tmp_
     assert (datetime.date(2024, 1, 7), "PR2", "Case", 9, 9) in rows_of(loaded.table(DAILY_TOP_PRODUCT).read())
 
 
-def test_a_feed_refuses_a_table_that_it_cannot_keep(warehouse, small):
-    with pytest.raises(ValueError, match="agg_sales_city_month"):
-        Feeds(warehouse, small).sales(small.stream("order_lines"), AGG_SALES_CITY_MONTH)
+NEW_ORDERS = [("OR7", "2024-05-02", "CU1"), ("OR8", "2024-06-02", "CU9")]
+NEW_LINES = [("OR7", "PR2", 3, 1, "2024-05-02"), ("OR8", "PR1", 4, 1, "2024-06-02")]
+NEW_CUSTOMER = ("CU9", "Em", "HCM", "2024-06-02")
+
+
+def new_sales(warehouse):
+    return sorted(rows_of(sales_listing(warehouse).where("order_code > 'OR6'"), "order_code", "store_code"))
+
+
+def test_a_running_feed_sees_new_orders_and_keeps_early_lines_across_a_restart(spark, tmp_path, loaded):
+    folder = write_extracts(tmp_path / "extracts", {**SMALL, "order_lines": []})
+    sources = Extracts(spark, folder)
+    feed = Feeds(loaded, sources, interval="1 second").sales(sources.stream("order_lines"))
+    try:
+        feed.processAllAvailable()
+        add_file(folder, "order_headers", NEW_ORDERS[:1])
+        add_file(folder, "order_lines", NEW_LINES)
+        feed.processAllAvailable()
+    finally:
+        feed.stop()
+    assert new_sales(loaded) == [("OR7", "ST1")]
+
+    add_file(folder, "order_headers", NEW_ORDERS[1:])
+    add_file(folder, "customers", [NEW_CUSTOMER])
+    jobs.stream_load_fact_sales(spark, folder, loaded.folder)
+
+    assert new_sales(loaded) == [("OR7", "ST1"), ("OR8", "ST3")]
+    best_sellers = question_report(loaded.star(), 12, operation="slice_dice", level="month").ordered()
+    assert rows_of(best_sellers, "month", "product_code", "total_quantity")[-2:] == [(5, "PR2", 3), (6, "PR1", 4)]
+
+
+def test_a_parents_arrival_frees_its_waiting_lines(spark, tmp_path, loaded):
+    folder = write_extracts(tmp_path / "extracts", {**SMALL, "order_lines": NEW_LINES * 2})
+    feeds = Feeds(loaded, Extracts(spark, folder), interval="1 second")
+    feed = feeds.follow("order_lines", "order_headers", "customer_changes")
+
+    def states():
+        feed.processAllAvailable()
+        return [row.status for row in feeds.line_states().where("order_code > 'OR6'").orderBy("order_code").collect()]
+
+    try:
+        assert states() == ["no_order", "no_order"]
+        add_file(folder, "order_headers", NEW_ORDERS)
+        assert states() == ["loaded", "no_customer"]
+        add_file(folder, "customer_changes", [(1, *NEW_CUSTOMER, "2025-01-01")])
+        assert states() == ["loaded", "loaded"]
+    finally:
+        feed.stop()
+    assert new_sales(loaded) == [("OR7", "ST1"), ("OR8", "ST3")]
+
+
+def test_a_count_waits_for_its_product(spark, tmp_path, loaded):
+    folder = write_extracts(tmp_path / "extracts", {**SMALL, "stock_counts": [("ST1", "PR3", 8, "2024-02-01")]})
+    assert jobs.stream_load_fact_inventory(spark, folder, loaded.folder).count() == 3
+    add_file(folder, "products", [("PR3", "Cap", None, None, 5, "2024-02-02")])
+    assert (20240201, "ST1", "PR3", 8) in rows_of(jobs.stream_load_fact_inventory(spark, folder, loaded.folder))
+    verify_cubes(loaded)
+
+
+def test_a_streamed_customer_change_outlives_other_jobs_and_builds(spark, tmp_path, loaded):
+    change = (9, "CU1", "Moved", "HCM", "2024-01-06", "2025-01-01")
+    folder = write_extracts(tmp_path / "extracts", {**SMALL, "customer_changes": [change]})
+    jobs.stream_upsert_dim_customer(spark, folder, loaded.folder)
+    add_file(folder, "order_headers", NEW_ORDERS[:1])
+    add_file(folder, "order_lines", NEW_LINES[:1])
+
+    jobs.stream_load_fact_sales(spark, folder, loaded.folder)
+    build_warehouse(loaded, Extracts(spark, folder))
+
+    moved = customer_listing(loaded).where("customer_code = 'CU1'")
+    assert rows_of(moved, "customer_name", "city_code", "last_change_id") == [("Moved", "HCM", 9)]
+    assert new_sales(loaded) == [("OR7", "ST3")]
+
+
+def test_a_feed_refuses_tables_that_it_cannot_take(warehouse, small):
+    with pytest.raises(ValueError, match="agg_inventory_city_product"):
+        Feeds(warehouse, small).sales(small.stream("order_lines"), AGG_INVENTORY_CITY_PRODUCT)
+    with pytest.raises(ValueError, match="offices"):
+        Feeds(warehouse, small).follow("offices")

@@ -2,12 +2,13 @@ from __future__ import annotations
 
 import shutil
 from dataclasses import replace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from tests.support import rows_of, stopping_while_writing
+from tests.support import Stopped, rows_of, stopping_while_writing
 from tillhouse.errors import MissingTableError
 from tillhouse.model.spec import Field, TableSpec, text
 from tillhouse.operators.frames import literal_frame
@@ -117,7 +118,36 @@ def test_compacting_some_partitions_frees_the_writes_that_lay_wholly_in_them(tab
         table.compact(F.col("year") >= 2024)
 
     assert len(table.read().inputFiles()) == 2
-    assert [path.rpartition("=")[2] for path in table.superseded_paths()] == ["00000002-append", "00000003-partitions"]
-    for path in table.superseded_paths():
+    assert [path.rpartition("=")[2] for path in table.folder.obsolete_paths()] == ["00000002", "00000003"]
+    for path in table.folder.obsolete_paths():
         shutil.rmtree(path)
     assert contents(table) == [*FIRST, (4, "d", 2024)]
+
+
+def test_a_read_lists_no_more_folders_after_many_writes(table, notes):
+    def effort():
+        with mock.patch.object(table.folder, "_files", mock.Mock(wraps=table.folder._files)) as files:
+            folders = {file.rpartition("/")[0] for file in table.read().inputFiles()}
+        return len(files.method_calls), len(folders)
+
+    at_first = effort()
+    for number in range(10, 16):
+        table.upsert(notes((1, str(number), 2023)))
+        table.append(notes((number, "more", 2024)))
+    assert effort() == at_first
+    assert len(contents(table)) == 9
+
+
+def test_one_query_can_compare_two_moments(table, notes):
+    earlier = table.read()
+    table.append(notes((4, "d", 2024)))
+    counts = [rows.groupBy().count() for rows in (earlier, table.read())]
+    assert rows_of(counts[0].union(counts[1])) == [(3,), (4,)]
+
+
+def test_an_append_that_stops_while_moving_its_files_is_completed_by_a_rerun(table, notes):
+    new = [(4, "d", 2024), (5, "e", 2025)]
+    with mock.patch.object(table.folder, "move_data_files", side_effect=Stopped), pytest.raises(Stopped):
+        table.insert_absent(notes(*new))
+    table.insert_absent(notes(*new))
+    assert contents(table) == FIRST + new

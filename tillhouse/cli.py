@@ -32,6 +32,7 @@ from tillhouse.sources.databases import Database, read_databases
 from tillhouse.sources.extracts import Extracts
 from tillhouse.star.tables import from_month
 from tillhouse.star.warehouse import Warehouse
+from tillhouse.streaming.feeds import update_warehouse
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -58,14 +59,19 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build a warehouse, or bring it up to date."""
     warehouse = Warehouse(spark, args.warehouse)
     sources = Extracts(spark, args.extracts) if args.extracts else None
-    options = {"strict": args.strict, "upsert_cubes": args.upsert_cubes, "since": args.since}
+    options = {"strict": args.strict, "upsert_cubes": args.upsert_cubes, "require_integration": not args.no_layer}
     build_warehouse(warehouse, sources, args.stages, **options)
     _show_totals(warehouse)
 
 
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the order lines and stock counts of the files that are new since the last update."""
+    update_warehouse(Warehouse(spark, args.warehouse), Extracts(spark, args.extracts))
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert the cubes from the stored facts."""
-    refresh_cubes(Warehouse(spark, args.warehouse), args.since)
+    refresh_cubes(Warehouse(spark, args.warehouse))
 
 
 def _demo(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -81,7 +87,7 @@ def _demo(spark: SparkSession, args: argparse.Namespace) -> None:
 def _ask(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print a page of the answer to a business question, as JSON."""
     star, filters = Warehouse(spark, args.warehouse).star(), Filters(**_fields_of(Filters, args))
-    view = {"operation": args.operation, "level": args.level, "path": args.path}
+    view = {"operation": args.operation, "level": args.level, "path": args.path, "products": args.products}
     _print_page(answer(star, args.question, filters, **view, page=args.page, page_size=args.page_size))
 
 
@@ -159,11 +165,14 @@ def _add_upkeep_commands(command: Callable[..., argparse.ArgumentParser]) -> Non
     build.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
     build.add_argument("--strict", action="store_true", help="stop at any broken rule instead of quarantining rows")
     build.add_argument("--upsert-cubes", action="store_true", help="keep cube cells that have lost their facts")
+    build.add_argument("--no-layer", action="store_true", help="create the tables even without an integration layer")
+
+    command(_update, "warehouse").add_argument("--extracts", required=True, help="folder of the extracts")
+    command(_refresh, "warehouse")
 
-    refresh, compact = command(_refresh, "warehouse"), command(_compact, "warehouse")
+    compact = command(_compact, "warehouse")
     compact.add_argument("table", choices=[spec.name for spec in WAREHOUSE_TABLES])
-    for routine in (build, refresh, compact):
-        routine.add_argument("--since", type=datetime.date.fromisoformat, help="leave earlier months as they are")
+    compact.add_argument("--since", type=datetime.date.fromisoformat, help="leave earlier months as they are")
 
     command(_audit, "warehouse")
     command(_migrate, "warehouse")
@@ -174,6 +183,7 @@ def _add_report_commands(command: Callable[..., argparse.ArgumentParser]) -> Non
     ask, drill = command(_ask, "warehouse", QUESTIONS), command(_drill, "warehouse")
     ask.add_argument("--operation", choices=OPERATIONS, default=DEFAULT_OPERATION)
     ask.add_argument("--level", choices=LEVELS, default=DEFAULT_LEVEL)
+    ask.add_argument("--products", nargs="+", help="columns of a stock pivot; without them it comes as its cells")
     for asking in (ask, drill):
         asking.add_argument("question", type=int)
         asking.add_argument("--path", type=int, nargs="+", default=(), help="a year, or a year and a month")

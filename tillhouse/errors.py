@@ -21,5 +21,9 @@ class MigrationRefusedError(WarehouseError):
     """A stored table is in neither the old nor the new shape."""
 
 
+class CubeMismatchError(WarehouseError):
+    """A stored cube differs from what the stored facts add up to."""
+
+
 class PivotTooWideError(WarehouseError):
     """A pivot would have more columns than the session allows."""

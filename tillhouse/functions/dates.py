@@ -37,6 +37,12 @@ def month_label(year: Column, month: Column) -> Column:
     return F.concat(F.lpad(year.cast("string"), 4, "0"), F.lit("-"), F.lpad(month.cast("string"), 2, "0"))
 
 
+def period_label(year: str, *month_and_day: str) -> Column:
+    """'YYYY', 'YYYY-MM' or 'YYYY-MM-DD', from as many columns."""
+    padded = [F.lpad(F.col(column).cast("string"), 2, "0") for column in month_and_day]
+    return F.concat_ws("-", F.lpad(F.col(year).cast("string"), 4, "0"), *padded)
+
+
 def month_number(year: Column, month: Column) -> Column:
     """Months since the start of year 0, so that months can be subtracted and counted through."""
     return year * 12 + month - 1

@@ -25,6 +25,9 @@ UNKNOWN_ADDRESS = "chua_cap_nhat"
 
 CUSTOMER_TYPES = (POSTAL, TRAVEL, POSTAL_AND_TRAVEL, ORDINARY)
 
+# The dimensions that grow with the business are stored in so many parts.
+MEMBER_BUCKETS = 16
+
 YEAR = Field("year", IntegerType(), "Calendar year")
 MONTH = Field("month", IntegerType(), "Month of the year, from 1")
 DAY = Field("day", IntegerType(), "Day of the month, from 1")
@@ -46,8 +49,9 @@ def _generated(name: str) -> Field:
     return Field(name, LongType(), "Generated number of the row; it never changes", minimum=1)
 
 
-def _cube(name: str, comment: str, grain: tuple[Field, ...], measures: tuple[Field, ...], **layout) -> TableSpec:
-    return TableSpec(name, comment, (*grain, *measures), key=tuple(field.name for field in grain), **layout)
+def _cube(name: str, comment: str, grain: tuple[Field, ...], measures: tuple[Field, ...]) -> TableSpec:
+    key, months = tuple(field.name for field in grain), ("year", "month") if MONTH in grain else ()
+    return TableSpec(name, comment, (*grain, *measures), key=key, partitioned_by=months)
 
 
 DIM_DATE = TableSpec(
@@ -91,6 +95,7 @@ DIM_PRODUCT = TableSpec(
     ),
     key=("product_code",),
     surrogate="product_key",
+    buckets=MEMBER_BUCKETS,
 )
 
 DIM_CUSTOMER = TableSpec(
@@ -106,6 +111,7 @@ DIM_CUSTOMER = TableSpec(
     ),
     key=("customer_code",),
     surrogate="customer_key",
+    buckets=MEMBER_BUCKETS,
 )
 
 FACT_SALES = TableSpec(
@@ -157,7 +163,6 @@ AGG_SALES_PRODUCT_MONTH = _cube(
     "Sales by product and month, with or without a store",
     (PRODUCT_KEY, YEAR, MONTH),
     SALES_MEASURES,
-    partitioned_by=("year",),
 )
 AGG_INVENTORY_STORE_PRODUCT = _cube(
     "agg_inventory_store_product", "Stock by store and product", (STORE_KEY, PRODUCT_KEY), STOCK_MEASURES
@@ -168,12 +173,8 @@ AGG_INVENTORY_CITY_PRODUCT = _cube(
 
 DIMENSIONS = (DIM_DATE, DIM_CITY, DIM_STORE, DIM_PRODUCT, DIM_CUSTOMER)
 FACTS = (FACT_SALES, FACT_INVENTORY)
-CUBES = (
-    AGG_SALES_CITY_DAY,
-    AGG_SALES_CITY_MONTH,
-    AGG_SALES_PRODUCT_MONTH,
-    AGG_INVENTORY_STORE_PRODUCT,
-    AGG_INVENTORY_CITY_PRODUCT,
-)
+SALES_CUBES = (AGG_SALES_CITY_DAY, AGG_SALES_CITY_MONTH, AGG_SALES_PRODUCT_MONTH)
+STOCK_CUBES = (AGG_INVENTORY_STORE_PRODUCT, AGG_INVENTORY_CITY_PRODUCT)
+CUBES = (*SALES_CUBES, *STOCK_CUBES)
 STAR_TABLES = (*DIMENSIONS, *FACTS)
 WAREHOUSE_TABLES = (*STAR_TABLES, *CUBES)

@@ -28,7 +28,11 @@ class Field:
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
-    """A table: `key` identifies a row to the business, and `surrogate` is its generated number, if any."""
+    """A table: `key` identifies a row to the business, and `surrogate` is its generated number, if any.
+
+    It is stored in one partition for each value of `partitioned_by`, or else for each of so many hash
+    `buckets` of its key. A change rewrites only the partitions that it touches.
+    """
 
     name: str
     comment: str
@@ -36,6 +40,7 @@ class TableSpec:
     key: tuple[str, ...]
     surrogate: str | None = None
     partitioned_by: tuple[str, ...] = ()
+    buckets: int = 0
 
     @property
     def columns(self) -> list[str]:

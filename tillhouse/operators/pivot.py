@@ -6,18 +6,63 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import PivotTooWideError
+from tillhouse.operators.joins import broadcast_if_few
 from tillhouse.operators.ordering import number_rows
-from tillhouse.operators.paging import LARGEST_PAGE_SIZE, Report
+from tillhouse.operators.paging import (
+    DEFAULT_PAGE_SIZE,
+    LARGEST_PAGE_SIZE,
+    Page,
+    Report,
+    check_page_request,
+    count_pages,
+)
 from tillhouse.runtime import materialize
 
 ROW = "row"
 WIDTH_SETTING = "spark.sql.pivotMaxValues"
 
 
+@dataclass(frozen=True)
+class SparsePage(Page):
+    """All non-empty cells of at most `size` consecutive pivot rows."""
+
+    total_columns: int
+
+    def to_frame(self) -> DataFrame:
+        counters = {"page": self.number, "total_rows": self.total_rows, "total_columns": self.total_columns}
+        return self.content.ordered().withColumns(_as_columns({**counters, "total_pages": self.total_pages}))
+
+    def to_dict(self) -> dict:
+        return {**super().to_dict(), "total_columns": self.total_columns}
+
+
+@dataclass(frozen=True, kw_only=True)
+class SparseReport(Report):
+    """A cross table of any width, as its non-empty cells. Pages count pivot rows, and hold all their cells."""
+
+    total_rows: int
+    total_columns: int
+
+    def page(self, number: int = 1, size: int = DEFAULT_PAGE_SIZE) -> SparsePage:
+        return SparsePage(**vars(super().page(number, size)), total_columns=self.total_columns)
+
+    def all_pages(self, size: int = LARGEST_PAGE_SIZE) -> DataFrame:
+        check_page_request(1, size, self.largest_page_size)
+        totals = {"total_rows": self.total_rows, "total_columns": self.total_columns}
+        paged = self.rows.withColumn("page", F.expr(f"(row_no - 1) div {size:d} + 1")).drop(*self.hidden)
+        return paged.withColumns(_as_columns({**totals, "total_pages": count_pages(self.total_rows, size)}))
+
+    def _count(self) -> int:
+        return self.total_rows
+
+    def _slice(self, before: int, length: int, after: int) -> DataFrame:
+        return self.rows.where(F.col("row_no").between(before + 1, before + length))
+
+
 @dataclass(frozen=True)
 class Pivot:
     """A cross table, held as its non-empty cells: `row_label`, `column_label` and the measure."""
@@ -45,6 +90,19 @@ class Pivot:
             .select("row_label", "column_label", "row_no", "column_no", self.measure)
         )
 
+    def sparse_report(self) -> SparseReport:
+        """The non-empty cells, to be paged by pivot row. This form has no limit on its width either."""
+        cells = materialize(self.cells)
+        row_numbers, total_rows = number_rows(cells.select("row_label").distinct(), ["row_label"], "row_no")
+        return SparseReport(
+            cells.join(broadcast_if_few(row_numbers, total_rows), "row_label"),
+            ["row_label", "column_label"],
+            ("row_no",),
+            self.largest_page_size,
+            total_rows=total_rows,
+            total_columns=cells.select("column_label").distinct().count(),
+        )
+
     def wide(self, labels: Sequence[str] | None = None) -> Report:
         """The zero-filled table: the column `row`, then one column per label in sorted order.
 
@@ -93,6 +151,10 @@ class Pivot:
         )
 
 
+def _as_columns(counters: dict[str, int]) -> dict[str, Column]:
+    return {name: F.lit(value).cast("bigint") for name, value in counters.items()}
+
+
 def _column_names(labels: Sequence[str]) -> list[str]:
     """The labels as column names. Spark ignores case in names, so a label that would clash is numbered."""
     taken = {ROW}

@@ -12,7 +12,7 @@ from importlib.resources.abc import Traversable
 
 
 def has_plain_sql(job: Callable) -> bool:
-    return _statement_file(job).is_file()
+    return "." in job.__module__ and _statement_file(job).is_file()
 
 
 def plain_sql(job: Callable) -> str:

@@ -12,17 +12,21 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.model.dimensional import CUBES, STAR_TABLES
+from tillhouse.functions.dates import period_label
+from tillhouse.model.dimensional import CUBES, SALES_CUBES, STAR_TABLES
+from tillhouse.model.spec import TableSpec
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.merge import compare
 from tillhouse.plans import cubes, loads
 from tillhouse.plans.summaries import cube_totals, table_totals
 from tillhouse.sources.changes import after_changes, created_before
 from tillhouse.sources.extracts import Extracts
+from tillhouse.star.cubes import SALES, code_column
 from tillhouse.star.listings import sales_listing
 from tillhouse.star.warehouse import Warehouse
 
 CUTOFF = datetime.date(2024, 7, 1)
+LAST_MONTH = datetime.date(2024, 12, 1)
 
 
 def load_warehouse_incremental(
@@ -134,3 +138,35 @@ def rebuild_cubes(spark: SparkSession, data_dir: str, target_dir: str | None = N
     loads.load_stores(warehouse, after_changes(sources, "stores"))
     cubes.rebuild_cubes(warehouse)
     return table_totals(warehouse, CUBES)
+
+
+def refresh_recent_cubes(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, cutoff: datetime.date = LAST_MONTH
+) -> DataFrame:
+    """Load early lines and then the rest, refresh only the months that gain sales, and verify the sales cubes."""
+    warehouse, sources = Warehouse(spark, target_dir), Extracts(spark, data_dir)
+    warehouse.create(STAR_TABLES)
+    loads.load_members(warehouse, sources)
+    loads.load_sales(warehouse, created_before(sources, cutoff, "order_lines"))
+    cubes.update_cubes(warehouse, SALES_CUBES)
+    before = {cube: warehouse.table(cube).read() for cube in SALES_CUBES}
+    is_new = F.col("fact_order_id") >= warehouse.fact_sales.next_id()
+
+    loads.load_sales(warehouse, sources)
+    cubes.update_cubes(warehouse, SALES_CUBES)
+    cubes.verify_cubes(warehouse, SALES_CUBES)
+    gains = warehouse.fact_sales.read().where(is_new).groupBy("year", "month").count()
+
+    def listing(cube: TableSpec) -> DataFrame:
+        member, period = code_column(cube.key[0]), cube.key[1:]
+        cells = warehouse.star().describe(compare(warehouse.table(cube).read(), before[cube], cube.key, SALES), member)
+        return cells.join(gains, ["year", "month"], "left").select(
+            F.lit(cube.name).alias("table_name"),
+            F.col(member).alias("member_code"),
+            period_label(*period).alias("period"),
+            *SALES,
+            F.col("earlier.total_sales").alias("earlier_sales"),
+            F.isnotnull("count").alias("refreshed"),
+        )
+
+    return union_all(map(listing, SALES_CUBES))

@@ -8,7 +8,7 @@ from collections.abc import Collection
 from tillhouse.errors import InvalidSourcesError
 from tillhouse.model.dimensional import CUBES, STAR_TABLES
 from tillhouse.operators.constraints import VIOLATION_COUNTS
-from tillhouse.plans.cubes import rebuild_cubes, refresh_cubes
+from tillhouse.plans.cubes import refresh_cubes, update_cubes
 from tillhouse.plans.integration import IntegrationLayer
 from tillhouse.plans.loads import load_warehouse
 from tillhouse.plans.metadata import write_metadata
@@ -25,15 +25,15 @@ def build_warehouse(
     *,
     strict: bool = False,
     upsert_cubes: bool = False,
-    since: datetime.date | None = None,
+    require_integration: bool = True,
     load_time: datetime.datetime | None = None,
 ) -> None:
     """Run the chosen stages, always in the order of `STAGES`. Only 'integrate' reads `sources`.
 
     With `strict`, a broken source rule raises `InvalidSourcesError` instead of quarantining rows.
-    With `upsert_cubes`, cube cells are overwritten and added but never deleted.
-    With `since`, facts are loaded and sales cubes upserted only from that day's month on.
-    Loading the warehouse before any integration raises `MissingTableError`.
+    The cubes gain the new facts and end up equal to a rebuild. With `upsert_cubes`, all their cells are
+    instead overwritten and added but never deleted. Loading the warehouse before any integration raises
+    `MissingTableError`, and so does creating it unless `require_integration` is off.
     """
     if unknown := sorted(set(stages) - set(STAGES)):
         raise ValueError(f"unknown stages {unknown}; choose from {STAGES}")
@@ -46,19 +46,26 @@ def build_warehouse(
     elif "integrate" in stages:
         layer.rebuild(sources, load_time)
     if "create_warehouse" in stages:
-        warehouse.create(STAR_TABLES)
+        create_warehouse(warehouse, require_integration=require_integration)
     if "load_warehouse" in stages:
-        load_warehouse(warehouse, layer.tables(), integrated=True, since=since)
+        load_warehouse(warehouse, layer.tables(), integrated=True)
     if "create_cubes" in stages:
         warehouse.create(CUBES)
-    if "load_cubes" in stages and (upsert_cubes or since):
-        refresh_cubes(warehouse, since)
+    if "load_cubes" in stages and upsert_cubes:
+        refresh_cubes(warehouse)
     elif "load_cubes" in stages:
-        rebuild_cubes(warehouse)
+        update_cubes(warehouse)
     if "metadata" in stages:
         write_metadata(warehouse)
 
 
+def create_warehouse(warehouse: Warehouse, *, require_integration: bool = True) -> None:
+    """Create the dimensions and facts that are missing. By default there must be an integration layer to load from."""
+    if require_integration:
+        IntegrationLayer(warehouse.spark, warehouse.folder).current_folder()
+    warehouse.create(STAR_TABLES)
+
+
 def _integrate_strictly(layer: IntegrationLayer, sources: Sources, load_time: datetime.datetime | None) -> None:
     findings = [
         f"{table.table_name} has {table[kind]} {kind.replace('_', ' ')}"

@@ -2,56 +2,106 @@
 
 from __future__ import annotations
 
-import datetime
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 
-from tillhouse.model.dimensional import CUBES, DIM_STORE, FACT_INVENTORY, FACT_SALES
+from tillhouse.errors import CubeMismatchError
+from tillhouse.model.dimensional import CUBES, DIM_STORE
 from tillhouse.model.spec import TableSpec
+from tillhouse.operators.frames import sum_by
 from tillhouse.runtime import materialize, run_each
 from tillhouse.sources.table import StoredTable
-from tillhouse.star.cubes import SUMMED_FROM, cube_cells
-from tillhouse.star.tables import from_month
+from tillhouse.star.cubes import SUMMED_FROM, cube_cells, fact_behind
+from tillhouse.star.tables import HIGHEST_ID
 from tillhouse.star.warehouse import Warehouse
 
 Cells = dict[TableSpec, DataFrame]
 
 
-def rebuild_cubes(warehouse: Warehouse) -> Cells:
-    """Replace all five cubes from the stored facts, so that no outdated cell survives."""
-    return _store_cubes(warehouse, StoredTable.replace)
+def rebuild_cubes(warehouse: Warehouse, cubes: Collection[TableSpec] = CUBES) -> Cells:
+    """Replace the cubes from all stored facts, so that no outdated cell survives."""
 
+    def replace(table: StoredTable, cells: DataFrame) -> None:
+        table.replace(cells, state_of(warehouse, fact_behind(table.spec)))
 
-def refresh_cubes(warehouse: Warehouse, since: datetime.date | None = None) -> Cells:
-    """Upsert all five cubes from the stored facts, and give the cells that were worked out.
+    return _store_cubes(warehouse, cubes, replace)
+
+
+def refresh_cubes(warehouse: Warehouse) -> Cells:
+    """Upsert all five cubes from all stored facts, and give the cells that were worked out.
 
     No cell is deleted. After a store moves, cells of its old city can be left without facts, and
-    what they hold then counts twice; `rebuild_cubes` clears them.
+    what they hold then counts twice; `rebuild_cubes` and `update_cubes` clear them.
+    """
+    return _store_cubes(warehouse, CUBES, StoredTable.upsert)
+
 
-    With `since`, sales of earlier months are not read and their cells stay as they are. That is
-    all a routine load needs. Stock cells span all dates, so they are always worked out in full.
+def update_cubes(warehouse: Warehouse, cubes: Collection[TableSpec] = CUBES) -> None:
+    """Make the cubes equal to a rebuild by adding the facts that they lack, however old their dates are.
+
+    Only those facts are summed, and of a sales cube only their months are rewritten. A cube notes how far
+    it reaches in the same write, so a stop between load and update neither loses nor doubles a fact.
+    It is rebuilt instead if it is new, or if a store or a stored fact has changed since it was written.
     """
-    return _store_cubes(warehouse, StoredTable.upsert, since)
+    lacking = {cube: facts_missing_from(warehouse, cube, fact_behind(cube)) for cube in cubes}
+    dim_store = warehouse.dim_store.read()
+
+    def add_lacking(cube: TableSpec) -> None:
+        table, state = warehouse.table(cube), state_of(warehouse, fact_behind(cube))
+        if table.folder.marker().notes != state:
+            table.add_up(cube_cells(cube, lacking[cube], dim_store), state)
+
+    run_each(warehouse.spark, add_lacking, [cube for cube in cubes if lacking[cube] is not None])
+    rebuild_cubes(warehouse, [cube for cube in cubes if lacking[cube] is None])
+
+
+def verify_cubes(warehouse: Warehouse, cubes: Collection[TableSpec] = CUBES) -> None:
+    """Raise `CubeMismatchError` unless each stored cube has exactly the cells that a rebuild would give."""
+    star = warehouse.star()
+
+    def differs(cube: TableSpec) -> bool:
+        rebuilt = cube_cells(cube, star.table(fact_behind(cube)), star.table(DIM_STORE)).selectExpr("*", "1 AS side")
+        both = rebuilt.unionByName(star.table(cube).selectExpr("*", "-1 AS side"))
+        return not sum_by(both, cube.columns, ["side"]).where("side != 0").isEmpty()
+
+    if wrong := [cube.name for cube, is_wrong in zip(cubes, run_each(warehouse.spark, differs, cubes)) if is_wrong]:
+        raise CubeMismatchError(f"the cubes {wrong} differ from a rebuild")
+
+
+def state_of(warehouse: Warehouse, fact: TableSpec) -> dict[str, int]:
+    """The notes for a table that sums up all present rows of a fact, by the stores' present cities."""
+    marker = warehouse.table(fact).folder.marker()
+    return {
+        HIGHEST_ID: marker.notes.get(HIGHEST_ID, 0),
+        "fact_revision": marker.revision,
+        "store_revision": warehouse.dim_store.folder.marker().revision,
+    }
+
+
+def facts_missing_from(warehouse: Warehouse, summary: TableSpec, fact: TableSpec) -> DataFrame | None:
+    """The facts added since a table noted their `state_of`; None if it has not, or more than that has changed."""
+    noted, state = warehouse.table(summary).folder.marker().notes, state_of(warehouse, fact)
+    if noted | {HIGHEST_ID: state[HIGHEST_ID]} != state:
+        return None
+    return warehouse.star().table(fact).where(f"{fact.surrogate} > {noted[HIGHEST_ID]}")
 
 
 def _store_cubes(
-    warehouse: Warehouse, store: Callable[[StoredTable, DataFrame], None], since: datetime.date | None = None
+    warehouse: Warehouse, cubes: Collection[TableSpec], store: Callable[[StoredTable, DataFrame], None]
 ) -> Cells:
-    """Scan the facts once for each of the three finest cubes, and sum the other two from those."""
+    """Scan the facts once for each of the finest cubes, and sum the others from those."""
     star = warehouse.star()
-    sales = star.table(FACT_SALES).where(from_month(since))
-    facts = {FACT_SALES: sales, FACT_INVENTORY: star.table(FACT_INVENTORY)}
-    dim_store = star.table(DIM_STORE)
-    warehouse.create(CUBES)
+    warehouse.create(cubes)
 
     def store_with_roll_ups(finest: TableSpec) -> Cells:
-        cells = {finest: cube_cells(finest, facts[SUMMED_FROM[finest]], dim_store)}
-        if roll_ups := [cube for cube in CUBES if SUMMED_FROM[cube] is finest]:
+        dim_store = star.table(DIM_STORE)
+        cells = {finest: cube_cells(finest, star.table(fact_behind(finest)), dim_store)}
+        if roll_ups := [cube for cube in cubes if SUMMED_FROM[cube] is finest]:
             cells[finest] = materialize(cells[finest])
             cells.update({cube: cube_cells(cube, cells[finest], dim_store) for cube in roll_ups})
         run_each(warehouse.spark, lambda cube: store(warehouse.table(cube), cells[cube]), cells)
         return cells
 
-    stored = run_each(warehouse.spark, store_with_roll_ups, [cube for cube in CUBES if SUMMED_FROM[cube] in facts])
+    stored = run_each(warehouse.spark, store_with_roll_ups, [cube for cube in cubes if SUMMED_FROM[cube] not in cubes])
     return {cube: rows for cells in stored for cube, rows in cells.items()}

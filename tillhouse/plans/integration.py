@@ -16,7 +16,7 @@ from tillhouse.operators.frames import union_all
 from tillhouse.runtime import run_each
 from tillhouse.sources.conform import conform
 from tillhouse.sources.extracts import Sources
-from tillhouse.sources.folders import REPLACE, Folder
+from tillhouse.sources.folders import Folder, Marker
 from tillhouse.star.dimensions import placeholder_offices
 
 # The tables that are screened last, each with its parent whose rows can be rejected themselves.
@@ -38,14 +38,16 @@ class IntegrationLayer:
         """Collapse identical rows, quarantine those with a missing or rejected parent, and repair cities."""
         sources = _conformed(sources)
         parents = dict(sources)
-        with self._folder.new_write(REPLACE) as path:
+        name = self._folder.next_write()
+        path = self._folder.child(name)
 
-            def write(spec: TableSpec) -> None:
-                _screen(sources, spec, parents, load_time).write.partitionBy("status").parquet(f"{path}/{spec.name}")
+        def write(spec: TableSpec) -> None:
+            _screen(sources, spec, parents, load_time).write.partitionBy("status").parquet(f"{path}/{spec.name}")
 
-            run_each(self._spark, write, [spec for spec in SOURCE_TABLES if spec not in GRANDCHILDREN])
-            parents.update({spec.name: self._accepted(path, spec) for spec in GRANDCHILDREN.values()})
-            run_each(self._spark, write, GRANDCHILDREN)
+        run_each(self._spark, write, [spec for spec in SOURCE_TABLES if spec not in GRANDCHILDREN])
+        parents.update({spec.name: self._accepted(path, spec) for spec in GRANDCHILDREN.values()})
+        run_each(self._spark, write, GRANDCHILDREN)
+        self._folder.finish(name, Marker([name]))
 
     def rebuild_if_valid(self, sources: Sources, load_time: datetime.datetime | None = None) -> DataFrame:
         """Check every rule of every table, and rebuild only if none is broken. Gives the counts either way."""
@@ -57,12 +59,12 @@ class IntegrationLayer:
 
     def tables(self) -> Sources:
         """The accepted rows of each table."""
-        path = self._current()
+        path = self.current_folder()
         return {spec.name: self._accepted(path, spec) for spec in SOURCE_TABLES}
 
     def quarantine(self, spec: TableSpec) -> DataFrame:
         """The rejected rows of a table, unchanged, with their `reject_reason`."""
-        rejected = self._read(self._current(), spec).where(F.col("status") == QUARANTINED)
+        rejected = self._read(self.current_folder(), spec).where(F.col("status") == QUARANTINED)
         return rejected.select(*spec.columns, "reject_reason")
 
     def rejections(self) -> DataFrame:
@@ -77,7 +79,7 @@ class IntegrationLayer:
 
     def summary(self) -> DataFrame:
         """What became of the rows of each table. A placeholder is a row of which the source had no copy."""
-        path = self._current()
+        path = self.current_folder()
         counts = (
             F.coalesce(F.sum("copies"), F.lit(0)).alias("rows_read"),
             F.coalesce(F.sum(F.greatest(F.col("copies") - 1, F.lit(0))), F.lit(0)).alias("rows_repeated"),
@@ -89,10 +91,11 @@ class IntegrationLayer:
             self._read(path, spec).agg(F.lit(spec.name).alias("table_name"), *counts) for spec in SOURCE_TABLES
         )
 
-    def _current(self) -> str:
-        if not (finished := self._folder.current_writes()):
+    def current_folder(self) -> str:
+        """Raises `MissingTableError` if no layer has been finished."""
+        if not (folders := self._folder.marker().folders):
             raise MissingTableError(f"there is no integration layer at {self._folder.path}; integrate first")
-        return self._folder.child(finished[-1].name)
+        return self._folder.child(folders[0])
 
     def _read(self, path: str, spec: TableSpec) -> DataFrame:
         schema = spec.schema.add("copies", "long").add("reject_reason", "string").add("status", "string")

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.model.dimensional import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, FACT_SALES, STAR_TABLES
 from tillhouse.model.spec import TableSpec
+from tillhouse.operators.joins import narrow_to
+from tillhouse.operators.ordering import first_per_group
 from tillhouse.runtime import materialize, run_each, run_together
 from tillhouse.sources.extracts import Sources
 from tillhouse.star.dimensions import city_members, customer_members, date_members, days_between, store_members
 from tillhouse.star.facts import credited_orders, distinct_lines, sales_facts, stock_facts
-from tillhouse.star.tables import from_month
 from tillhouse.star.view import Star
 from tillhouse.star.warehouse import Warehouse
 
@@ -42,9 +43,20 @@ def load_products(warehouse: Warehouse, sources: Sources) -> None:
 
 
 def load_customers(warehouse: Warehouse, sources: Sources, at_most: int | None = None) -> None:
-    """Needs the cities. Type and city are worked out anew on every load."""
-    members = customer_members(sources["customers"], sources["travel_customers"], sources["postal_customers"])
-    warehouse.dim_customer.merge(_with_city_key(warehouse, members), at_most)
+    """Needs the cities. Type and city are worked out anew on every load.
+
+    A stored customer who shows a later change than the source does keeps it, so an extract undoes no feed.
+    """
+    customers = _with_city_key(warehouse, sources["customers"])
+    if not warehouse.dim_customer.is_blank():
+        changed = warehouse.dim_customer.read().where(F.isnotnull("last_change_id")).drop("customer_type")
+        if at_most is not None:
+            changed = narrow_to(changed, customers.select("customer_code"), at_most)
+        rivals = changed.join(customers, "customer_code", "left_semi")
+        versions = customers.unionByName(rivals, allowMissingColumns=True)
+        customers = first_per_group(versions, ["customer_code"], ["-last_change_id"])
+    members = customer_members(customers, sources["travel_customers"], sources["postal_customers"])
+    warehouse.dim_customer.merge(members, at_most)
 
 
 def load_members(warehouse: Warehouse, sources: Sources) -> None:
@@ -100,33 +112,26 @@ def load_used_dates(warehouse: Warehouse, sources: Sources, members: Star) -> No
     load_all_dates(warehouse, used)
 
 
-def load_sales(
-    warehouse: Warehouse, sources: Sources, *, integrated: bool = False, since: datetime.date | None = None
-) -> None:
-    """Needs the members. Stored pairs are dropped first, so only new lines are joined to their orders."""
+def load_sales(warehouse: Warehouse, sources: Sources, *, integrated: bool = False) -> None:
+    """Needs the members. Pairs stored in any month are dropped first, so only new lines meet their orders."""
     lines = sources["order_lines"] if integrated else distinct_lines(sources["order_lines"])
-    lines = warehouse.fact_sales.absent(lines.join(warehouse.dim_product.read(), "product_code"), from_month(since))
+    lines = warehouse.fact_sales.absent(lines.join(warehouse.dim_product.read(), "product_code"))
     orders = credited_orders(sources["order_headers"], warehouse.dim_customer.read(), warehouse.dim_store.read())
-    sales = sales_facts(lines, orders).where(from_month(since))
+    sales = sales_facts(lines, orders)
     # Integrated lines have no copies left, but may conflict. After the join on the order that check is free.
     warehouse.fact_sales.append(sales.dropDuplicates(list(FACT_SALES.key)) if integrated else sales)
 
 
-def load_stock(warehouse: Warehouse, sources: Sources, *, since: datetime.date | None = None) -> None:
+def load_stock(warehouse: Warehouse, sources: Sources) -> None:
     """Needs the members. A day that has a stored count keeps it."""
     facts = stock_facts(sources["stock_counts"], warehouse.dim_store.read(), warehouse.dim_product.read())
-    recent = from_month(since)
-    warehouse.fact_inventory.append(warehouse.fact_inventory.absent(facts.where(recent), recent))
+    warehouse.fact_inventory.insert_absent(facts)
 
 
-def load_warehouse(
-    warehouse: Warehouse, sources: Sources, *, integrated: bool = False, since: datetime.date | None = None
-) -> None:
+def load_warehouse(warehouse: Warehouse, sources: Sources, *, integrated: bool = False) -> None:
     """One incremental load. Dimensions go first, so that a stop never leaves a fact without its members.
 
     `integrated` sources have neither copies nor orphans, which spares the shuffles that find those.
-    With `since`, earlier months are closed: their facts are neither added nor read. An order whose date
-    the source moves out of a closed month would then be loaded a second time.
     """
     warehouse.create(STAR_TABLES)
     if integrated:
@@ -134,8 +139,7 @@ def load_warehouse(
     else:
         load_members(warehouse, sources)
         load_used_dates(warehouse, sources, warehouse.star())
-    fact_loads = partial(load_sales, integrated=integrated, since=since), partial(load_stock, since=since)
-    _load_together(warehouse, sources, *fact_loads)
+    _load_together(warehouse, sources, partial(load_sales, integrated=integrated), load_stock)
 
 
 def _load_together(warehouse: Warehouse, sources: Sources, *loads: Load) -> None:

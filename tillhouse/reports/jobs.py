@@ -6,18 +6,20 @@ functions that these call.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.model.dimensional import AGG_SALES_CITY_DAY
+from tillhouse.model.dimensional import AGG_SALES_CITY_DAY, STOCK_CUBES
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.paging import LARGEST_PAGE_SIZE
+from tillhouse.operators.paging import DEFAULT_PAGE_SIZE, LARGEST_PAGE_SIZE
 from tillhouse.operators.pivot import Pivot
-from tillhouse.plans.cubes import rebuild_cubes
-from tillhouse.plans.loads import load_warehouse
+from tillhouse.plans.cubes import update_cubes
+from tillhouse.plans.loads import load_stock, load_stock_members, load_warehouse
 from tillhouse.reports import cuboids, explorers, leaders, lookups, pivots
 from tillhouse.reports.navigation import Timeframe
-from tillhouse.reports.questions import QUESTIONS, answer
+from tillhouse.reports.questions import PIVOT, QUESTIONS, STOCK_QUESTIONS, answer, question_report
 from tillhouse.reports.trends import sales_trend
 from tillhouse.runtime import materialize, run_each, scratch_folder
 from tillhouse.sources.extracts import Extracts
@@ -35,7 +37,7 @@ def answer_all_questions(spark: SparkSession, data_dir: str, target_dir: str | N
     """Load a warehouse, fetch the first page of all fourteen questions from it, and give each answer's size."""
     warehouse = Warehouse(spark, target_dir)
     load_warehouse(warehouse, Extracts(spark, data_dir))
-    rebuild_cubes(warehouse)
+    update_cubes(warehouse)
     star = warehouse.star()
 
     def size_of_answer(question: int) -> DataFrame:
@@ -230,14 +232,33 @@ def pivot_inventory_explorer(spark: SparkSession, data_dir: str, target_dir: str
     return _export(explorers.pivot_inventory(_live(spark, data_dir)), target_dir)
 
 
-def pivot_city_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The non-empty cells of stock as a table of cities by products."""
-    return pivots.city_by_product(_live(spark, data_dir)).sparse()
+def pivot_city_product(spark: SparkSession, data_dir: str, products: Sequence[str] | None = None) -> DataFrame:
+    """Stock as a table of cities by products: its non-empty cells, or the zero-filled columns of some `products`."""
+    return _cells_or_columns(pivots.city_by_product(_live(spark, data_dir)), products)
+
+
+def pivot_store_product(spark: SparkSession, data_dir: str, products: Sequence[str] | None = None) -> DataFrame:
+    """Stock as a table of stores by products: its non-empty cells, or the zero-filled columns of some `products`."""
+    return _cells_or_columns(pivots.store_by_product(_live(spark, data_dir)), products)
+
+
+def answer_stock_pivots(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Load the stock into a warehouse, and give all pages of both stock questions as pivots."""
+    warehouse, sources = Warehouse(spark, target_dir), Extracts(spark, data_dir)
+    load_stock_members(warehouse, sources)
+    load_stock(warehouse, sources)
+    update_cubes(warehouse, STOCK_CUBES)
+    star = warehouse.star()
+
+    def pages(question: int) -> DataFrame:
+        cells = question_report(star, question, operation=PIVOT).all_pages(DEFAULT_PAGE_SIZE)
+        return cells.select(F.lit(question).alias("question_id"), "*")
+
+    return union_all(run_each(spark, pages, STOCK_QUESTIONS))
 
 
-def pivot_store_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The non-empty cells of stock as a table of stores by products."""
-    return pivots.store_by_product(_live(spark, data_dir)).sparse()
+def _cells_or_columns(pivot: Pivot, labels: Sequence[str] | None) -> DataFrame:
+    return pivot.sparse() if labels is None else pivot.wide(labels).ordered()
 
 
 def _export(pivot: Pivot, target_dir: str | None) -> DataFrame:

@@ -7,9 +7,15 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.functions.dates import period_label
+from tillhouse.functions.money import TOTAL
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.paging import DEFAULT_PAGE_SIZE, Page, Report, check_page_request
 from tillhouse.reports import leaders, lookups, pivots, trends
-from tillhouse.reports.navigation import DEFAULT_LEVEL, DEFAULT_OPERATION, LEVEL_STEPS, Timeframe
+from tillhouse.reports.navigation import DEFAULT_LEVEL, DEFAULT_OPERATION, LEVEL_STEPS, LEVELS, Timeframe
 from tillhouse.star.view import Star
 
 PIVOT = "pivot"
@@ -57,6 +63,7 @@ _PIVOTS = {
     13: pivots.city_by_product,
     14: pivots.store_by_product,
 }
+STOCK_QUESTIONS = (13, 14)
 
 
 @dataclass(frozen=True)
@@ -87,11 +94,15 @@ def question_report(
     operation: str = DEFAULT_OPERATION,
     level: str = DEFAULT_LEVEL,
     path: Sequence[int] = (),
+    products: Sequence[str] | None = None,
 ) -> Report:
     """The whole answer to a question of `QUESTIONS`.
 
     From question 10 on, `operation` is applied to `level`, so the default call gives years, and `path`
     narrows the answer to a year or a month. A pivot covers all dates, whatever the level and the path.
+
+    The pivots of questions 13 and 14 are as wide as the catalog, so they come as their non-empty cells.
+    Given a list of `products`, they come as a zero-filled table with those columns.
     """
     if question not in QUESTIONS:
         raise ValueError(f"questions are numbered from 1 to {len(QUESTIONS)}, got {question}")
@@ -105,7 +116,10 @@ def question_report(
     if question in _LOOKUPS:
         return filtered(_LOOKUPS[question])
     if operation == PIVOT:
-        return filtered(_PIVOTS[question]).wide()
+        pivot = filtered(_PIVOTS[question])
+        if question not in STOCK_QUESTIONS:
+            return pivot.wide()
+        return pivot.sparse_report() if products is None else pivot.wide(products)
     if question in _RANKINGS:
         return filtered(_RANKINGS[question]).leaders(timeframe)
     return filtered(trends.sales_trend, timeframe)
@@ -133,9 +147,29 @@ def answer(
     operation: str = DEFAULT_OPERATION,
     level: str = DEFAULT_LEVEL,
     path: Sequence[int] = (),
+    products: Sequence[str] | None = None,
     page: int = 1,
     page_size: int = DEFAULT_PAGE_SIZE,
 ) -> Page:
     """One page of `question_report`. A bad argument raises `ValueError` before any work is done."""
     check_page_request(page, page_size)
-    return question_report(star, question, filters, operation=operation, level=level, path=path).page(page, page_size)
+    report = question_report(star, question, filters, operation=operation, level=level, path=path, products=products)
+    return report.page(page, page_size)
+
+
+def all_leaders(star: Star) -> DataFrame:
+    """The answers to questions 11 to 14 for every year, month and day, in one shape."""
+
+    def listing(question: int, level: str) -> DataFrame:
+        rows = question_report(star, question, operation="slice_dice", level=level).rows
+        rows = rows.withColumnsRenamed({"total_quantity": "units", "total_inventory": "units"})
+        period = Timeframe(level).columns
+        return rows.select(
+            F.lit(question).alias("question_id"),
+            period_label(*period).alias("period"),
+            rows[len(period)].alias("leader"),
+            "units",
+            "total_sales" if "total_sales" in rows.columns else F.lit(None).cast(TOTAL).alias("total_sales"),
+        )
+
+    return union_all(listing(question, level) for question in _RANKINGS for level in LEVELS)

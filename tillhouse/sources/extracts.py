@@ -15,7 +15,7 @@ Sources = Mapping[str, DataFrame]
 
 
 class Extracts(Mapping[str, DataFrame]):
-    """A folder of extracts. Each table is opened on first use, with its declared schema."""
+    """A folder of extracts. Each table is opened on first use, with its declared schema, and keeps those files."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
@@ -40,6 +40,10 @@ class Extracts(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(INPUT_TABLES)
 
+    def reopened(self) -> Extracts:
+        """The same folder with the files that it has now."""
+        return Extracts(self._spark, self._folder)
+
     def path(self, name: str) -> str:
         return f"{self._folder}/{name}.parquet"
 

@@ -1,44 +1,40 @@
-"""Folders on any file system that Spark can reach, and numbered writes within them."""
+"""Folders on any file system that Spark can reach, in which each write gets a new subfolder and a marker."""
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
-from typing import NamedTuple
+from contextlib import closing
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
 
-FINISHED_MARKER = "_FINISHED"
+MARKER_FILE = "_FINISHED"
+WRITE_PREFIX = "write="
 
-# What a write does to the earlier ones: it replaces them, adds to them, or replaces the partitions that it has.
-REPLACE, APPEND, PARTITIONS = "replace", "append", "partitions"
 
+@dataclass(frozen=True)
+class Marker:
+    """What a finished write leaves behind. Only the last marker counts, so no reader looks at history.
 
-class Write(NamedTuple):
-    """One write to a folder. It has a subfolder of its own, which never changes once it is finished."""
+    `folders` hold the current rows. `revision` rises whenever stored rows change or go, but not when rows
+    are only added. `notes` are the writer's own.
+    """
 
-    number: int
-    mode: str
-
-    @classmethod
-    def parse(cls, relative_path: str) -> Write:
-        number, _, mode = relative_path.split("/")[0].removeprefix("write=").partition("-")
-        return cls(int(number), mode)
-
-    @property
-    def name(self) -> str:
-        return f"write={self.number:08d}-{self.mode}"
+    folders: list[str] = field(default_factory=list)
+    revision: int = 0
+    notes: dict[str, int] = field(default_factory=dict)
 
 
 class Folder:
-    """A folder with one writer at a time. Nothing in it is ever overwritten or removed."""
+    """A folder with one writer at a time. No file in it is ever overwritten or removed."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, relative_path: str) -> str:
@@ -51,31 +47,54 @@ class Folder:
         self._files.mkdirs(self._hadoop_path(self.path))
 
     def glob(self, pattern: str) -> list[str]:
-        """The paths that match, relative to this folder."""
-        depth = pattern.count("/") + 1
-        found = self._files.globStatus(self._hadoop_path(self.child(pattern))) or []
-        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
-
-    @contextmanager
-    def new_write(self, mode: str) -> Iterator[str]:
-        """The path for the next write, which is marked as finished unless the block fails."""
-        number = max((write.number for write in self._writes("write=*")), default=0) + 1
-        path = self.child(Write(number, mode).name)
-        yield path
-        self._files.createNewFile(self._hadoop_path(f"{path}/{FINISHED_MARKER}"))
-        log.info("wrote %s", path)
-
-    def current_writes(self) -> list[Write]:
-        """The finished writes from the last replacement on, oldest first. A stopped write stays unseen."""
-        writes = self._writes(f"write=*/{FINISHED_MARKER}")
-        start = max((index for index, write in enumerate(writes) if write.mode == REPLACE), default=0)
-        return writes[start:]
+        """The paths that match, sorted and relative to this folder. They leave the JVM as one text."""
+        found = self._files.globStatus(self._inside(pattern))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        own_path = self._files.makeQualified(self._hadoop_path(self.path)).toString()
+        return sorted(f",{listed[1:-1]}".split(f",{own_path}/")[1:])
+
+    def next_write(self) -> str:
+        """The name of an unused subfolder. Nobody reads it until it is passed to `finish`."""
+        last = max((int(name.removeprefix(WRITE_PREFIX)) for name in self._writes()), default=0)
+        return f"{WRITE_PREFIX}{last + 1:08d}"
+
+    def finish(self, write: str, marker: Marker) -> None:
+        draft = f"{write}/{MARKER_FILE}.draft"
+        with closing(self._files.create(self._inside(draft))) as stream:
+            stream.write(bytearray(json.dumps(asdict(marker)).encode()))
+        self._move(draft, f"{write}/{MARKER_FILE}")
+        log.info("wrote %s", self.child(write))
+
+    def marker(self) -> Marker:
+        """That of the last finished write, or an empty one. A stopped write stays unseen."""
+        return self._last_finished(self._writes())[1]
+
+    def move_data_files(self, source: str, target: str) -> None:
+        for file in self.glob(f"{source}/part-*"):
+            self._move(file, f"{target}/{file.rpartition('/')[2]}")
 
     def obsolete_paths(self) -> list[str]:
         """Replaced and stopped writes, which can be removed in any order once no running query reads them."""
-        current = self.current_writes()
-        older = [write for write in self._writes("write=*") if current and write < current[-1]]
-        return [self.child(write.name) for write in older if write not in current]
-
-    def _writes(self, pattern: str) -> list[Write]:
-        return sorted(map(Write.parse, self.glob(pattern)))
+        writes = self._writes()
+        last, marker = self._last_finished(writes)
+        used = {folder.partition("/")[0] for folder in marker.folders}
+        return [self.child(write) for write in writes if write < last and write not in used]
+
+    def _writes(self) -> list[str]:
+        return self.glob(f"{WRITE_PREFIX}*")
+
+    def _last_finished(self, writes: list[str]) -> tuple[str, Marker]:
+        for write in reversed(writes):
+            file = self._inside(f"{write}/{MARKER_FILE}")
+            if self._files.exists(file):
+                with closing(self._files.open(file)) as stream:
+                    return write, Marker(**json.loads(stream.readAllBytes()))
+        return "", Marker()
+
+    def _move(self, source: str, target: str) -> None:
+        if not self._files.rename(self._inside(source), self._inside(target)):
+            raise OSError(f"cannot move {self.child(source)} to {self.child(target)}")
+
+    def _inside(self, relative_path: str):
+        return self._hadoop_path(self.child(relative_path))

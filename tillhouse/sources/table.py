@@ -1,39 +1,48 @@
 """Parquet tables that can be changed safely by one writer.
 
-Spark cannot overwrite a folder that it is reading, and a stopped overwrite loses the table. So every
-write goes to a new subfolder and counts only once it is marked as finished. A stopped job leaves the
-table as it was, and a DataFrame from `read` keeps showing the rows of that moment.
+Each partition has one current folder. Spark cannot overwrite a folder that it is reading, and a stopped
+overwrite loses the table, so changed partitions go to new folders and a marker then names those. Appended
+files are moved into their partition's folder once all are written; a stop during that move adds only some
+of them, and a rerun that skips stored keys adds the rest. A DataFrame from `read` keeps the rows of its moment.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import MissingTableError
 from tillhouse.model.spec import TableSpec
 from tillhouse.operators import merge
-from tillhouse.operators.frames import empty_frame
+from tillhouse.operators.frames import empty_frame, sum_by
 from tillhouse.runtime import materialize
-from tillhouse.sources.folders import APPEND, PARTITIONS, REPLACE, Folder, Write
+from tillhouse.sources.folders import Folder, Marker
+
+BUCKET = "bucket"
+
+Notes = Mapping[str, int] | None
 
 
 class StoredTable:
-    """A declared table, in the subfolder of `parent_folder` that has its name."""
+    """A declared table, in the subfolder of `parent_folder` that has its name.
+
+    A write can leave `notes` in the table's marker. They take effect with it and last until the next one.
+    """
 
     def __init__(self, spark: SparkSession, parent_folder: str, spec: TableSpec) -> None:
         self.spark = spark
         self.spec = spec
         self.folder = Folder(spark, f"{parent_folder}/{spec.name}")
+        self._partitioning = (BUCKET,) if spec.buckets else spec.partitioned_by
 
     def exists(self) -> bool:
         return self.folder.exists()
 
     def is_blank(self) -> bool:
-        """Whether nothing has been written yet."""
-        return not self._live_folders()
+        """Whether the table has no files yet."""
+        return not self.folder.marker().folders
 
     def create(self) -> None:
         """Create the table without rows, unless it exists."""
@@ -42,105 +51,123 @@ class StoredTable:
     def read(self) -> DataFrame:
         if not self.exists():
             raise MissingTableError(f"there is no table at {self.folder.path}")
-        return self._read(self._live_folders())
+        return self._read(self.folder.marker().folders)
 
     def read_as_written(self) -> DataFrame:
         """The rows under the column names in the files, whatever the declaration says."""
-        paths = [self.folder.child(folder) for folder in self._live_folders()]
-        return self.spark.read.parquet(*paths) if paths else self.read()
+        paths = [self.folder.child(folder) for folder in self.folder.marker().folders]
+        return self._reader().parquet(*paths) if paths else self.read()
 
-    def absent(self, rows: DataFrame, among: Column | str = "true") -> DataFrame:
-        """The rows whose key is not stored. Only the stored rows that meet the condition `among` are searched."""
-        folders = self._live_folders()
-        return rows.join(self._read(folders).where(among), list(self.spec.key), "left_anti") if folders else rows
+    def absent(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not stored."""
+        return rows if self.is_blank() else rows.join(self.read(), list(self.spec.key), "left_anti")
 
-    def replace(self, rows: DataFrame) -> None:
-        self._write(self._arranged(rows), REPLACE)
+    def replace(self, rows: DataFrame, notes: Notes = None) -> None:
+        self._write(self._arranged(rows), notes=notes)
 
     def replace_as_given(self, rows: DataFrame) -> None:
         """Replace the rows and the columns too. This is for migrations."""
-        self._write(rows, REPLACE)
+        self._write(self._with_bucket(rows))
 
     def append(self, rows: DataFrame) -> None:
-        self._write(self._arranged(rows), APPEND)
+        self._write(self._arranged(rows), staying=self.folder.marker().folders, revises=False)
 
     def insert_absent(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored. Stored rows never change."""
         self.append(self.absent(rows))
 
-    def upsert(self, rows: DataFrame, row_count: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, row_count: int | None = None, notes: Notes = None) -> None:
         """Overwrite stored rows by key and add the others. A key must always lie in the same partition."""
-        self._rewrite(rows, F.lit(False), lambda stored, new: merge.upsert(stored, new, self.spec.key, row_count))
+        self._combine(rows, lambda stored, new: merge.upsert(stored, new, self.spec.key, row_count), notes=notes)
+
+    def add_up(self, rows: DataFrame, notes: Notes = None) -> None:
+        """Add the measures of `rows`, which are all columns but the key, to those stored under their keys."""
+        measures = [column for column in self.spec.columns if column not in self.spec.key]
+        self._combine(rows, lambda stored, new: sum_by(stored.unionByName(new), self.spec.key, measures), notes=notes)
 
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
         """Delete the stored rows for which the condition is true and add `rows`, in one write."""
-        self._rewrite(rows, condition, lambda stored, new: merge.replace_where(stored, condition, new))
+        self._combine(rows, lambda stored, new: merge.replace_where(stored, condition, new), deleted=condition)
 
     def compact(self, holding: Column | None = None) -> None:
         """Merge the small files of many appends: everywhere, or in the partitions with rows that meet a condition."""
-
-        def merged(stored: DataFrame) -> DataFrame:
-            return stored.hint("rebalance", *self.spec.partitioned_by)
-
-        if holding is None or not self.spec.partitioned_by:
-            self.replace(merged(self.read()))
-        else:
-            self._rewrite_partitions_of(self.read().where(holding), merged)
-
-    def superseded_paths(self) -> list[str]:
-        """The writes all of whose partitions have been rewritten since. The folder alone cannot tell these."""
-        live = {Write.parse(folder) for folder in self._live_folders()}
-        emptied = [write for write in self.folder.current_writes() if write not in live and write.mode != REPLACE]
-        return [self.folder.child(write.name) for write in emptied]
-
-    def _rewrite(self, rows: DataFrame, deleted: Column, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        touched, staying = self._folders_of(None if holding is None else self.read().where(holding))
+        merged = self._read(touched) if self._partitioning else self._read(touched).hint("rebalance")
+        self._write(self._arranged(merged), staying, revises=False, notes=self.folder.marker().notes)
+
+    def _combine(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        deleted: Column | None = None,
+        notes: Notes = None,
+    ) -> None:
         """Combine the stored rows with new ones, in only those partitions that gain or lose a row."""
-        rows = self._conformed(rows)
+        changing = rows = self._conformed(rows)
         if self.is_blank():
-            self.replace(rows)
-        elif not self.spec.partitioned_by:
-            self.replace(combine(self.read(), rows))
-        else:
+            self.replace(rows, notes)
+            return
+        if self._partitioning:
             rows = materialize(rows)
-            changing = rows.unionByName(self.read().where(deleted))
-            self._rewrite_partitions_of(changing, lambda stored: combine(stored, rows))
-
-    def _rewrite_partitions_of(self, rows: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        columns = self.spec.partitioned_by
-        partition = F.concat_ws("/", *[F.concat(F.lit(f"{column}="), column) for column in columns])
-        touched = [name for (name,) in rows.select(*columns).distinct().select(partition).collect()]
-        self._write(self._arranged(change(self.read().where(partition.isin(touched)))), PARTITIONS, touched)
-
-    def _live_folders(self) -> list[str]:
-        """The subfolders that hold the current rows, oldest first: whole writes, or partitions of them."""
-        partitions = "".join(f"/{column}=*" for column in self.spec.partitioned_by)
-        live: list[str] = []
-        for write in self.folder.current_writes():
-            folders = self.folder.glob(write.name + partitions) if partitions else [write.name]
-            if write.mode == PARTITIONS:
-                replaced = {folder.partition("/")[2] for folder in folders}
-                live = [folder for folder in live if folder.partition("/")[2] not in replaced]
-            live += folders
-        return live
-
-    def _read(self, folders: list[str]) -> DataFrame:
+            changing = rows if deleted is None else rows.unionByName(self.read().where(deleted))
+        touched, staying = self._folders_of(changing)
+        self._write(self._arranged(combine(self._read(touched), rows)), staying, notes=notes)
+
+    def _folders_of(self, rows: DataFrame | None) -> tuple[list[str], list[str]]:
+        """The current folders of the partitions in which the rows lie, or else of all; and the other folders."""
+        folders, columns = self.folder.marker().folders, self._partitioning
+        if rows is None or not columns:
+            return folders, []
+        name = F.concat_ws("/", *[F.concat(F.lit(f"{column}="), column) for column in columns])
+        partitions = {row[0] for row in self._with_bucket(rows).select(*columns).distinct().select(name).collect()}
+        return (
+            [folder for folder in folders if _partition_of(folder) in partitions],
+            [folder for folder in folders if _partition_of(folder) not in partitions],
+        )
+
+    def _reader(self) -> DataFrameReader:
+        # Spark takes two reads of the same folders for the same rows, unless an option tells them apart.
+        return self.spark.read.option("readBefore", self.folder.next_write())
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, self.spec.schema)
-        reader = self.spark.read.schema(self.spec.schema).option("basePath", self.folder.path)
+        reader = self._reader().schema(self.spec.schema).option("basePath", self.folder.path)
         return reader.parquet(*map(self.folder.child, folders)).select(*self.spec.columns)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """Incoming rows in exactly the table's columns. A subclass may derive some of them."""
         return rows.select(*self.spec.columns)
 
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        """Rows that still await their migration lack the key, and all share one bucket."""
+        if not self.spec.buckets:
+            return rows
+        key = [column for column in self.spec.key if column in rows.columns] or [F.lit(0)]
+        return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*key), F.lit(self.spec.buckets)))
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Rows as they go into the files."""
-        return self._conformed(rows)
-
-    def _write(self, rows: DataFrame, mode: str, partitions: Iterable[str] = ()) -> None:
-        """The `partitions` get a folder even without rows, so that an emptied one replaces its old rows too."""
-        with self.folder.new_write(mode) as path:
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-            writer.partitionBy(*self.spec.partitioned_by).parquet(path)
-            for partition in partitions:
-                Folder(self.spark, f"{path}/{partition}").create()
+        """Rows as they go into the files. A small partition gets one file, and a large one many tasks."""
+        rows = self._with_bucket(self._conformed(rows))
+        return rows.hint("rebalance", *self._partitioning) if self._partitioning else rows
+
+    def _notes_after(self, written: Sequence[str], given: Notes) -> dict[str, int]:
+        """What the marker notes once these folders are written. A subclass may work that out itself."""
+        return dict(given or {})
+
+    def _write(self, rows: DataFrame, staying: Sequence[str] = (), revises: bool = True, notes: Notes = None) -> None:
+        """Make the table consist of `rows` and of what the `staying` folders hold."""
+        write, revision = self.folder.next_write(), self.folder.marker().revision + revises
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.partitionBy(*self._partitioning).parquet(self.folder.child(write))
+
+        written = self.folder.glob(write + "".join(f"/{column}=*" for column in self._partitioning))
+        current = {_partition_of(folder): folder for folder in [*written, *staying]}
+        self.folder.finish(write, Marker(sorted(current.values()), revision, self._notes_after(written, notes)))
+        for folder in written:
+            if folder != current[_partition_of(folder)]:
+                self.folder.move_data_files(folder, current[_partition_of(folder)])
+
+
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]

@@ -33,6 +33,10 @@ SALES = ("total_quantity", "total_sales")
 STOCK = ("total_inventory",)
 
 
+def fact_behind(cube: TableSpec) -> TableSpec:
+    return fact_behind(SUMMED_FROM[cube]) if cube in SUMMED_FROM else cube
+
+
 def with_measures(rows: DataFrame) -> DataFrame:
     """Offer fact columns under the names of their measures too, so that facts and cubes sum alike."""
     return rows.selectExpr("*", *[f"{column} AS {name}" for name, column in MEASURES.items() if column in rows.columns])

@@ -18,11 +18,6 @@ def distinct_lines(order_lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["order_code", "product_code"])
 
 
-def product_lines(order_lines: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """The `distinct_lines` with their products."""
-    return distinct_lines(order_lines).join(dim_product, "product_code")
-
-
 def credited_orders(order_headers: DataFrame, dim_customer: DataFrame, dim_store: DataFrame) -> DataFrame:
     """Each order with its customer, and the `store_key` and `city_key` of the store that gets the credit.
 
@@ -34,12 +29,12 @@ def credited_orders(order_headers: DataFrame, dim_customer: DataFrame, dim_store
     return order_headers.join(credited, "customer_code")
 
 
-def sales_facts(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Join `product_lines` to `credited_orders`. A sale is dated by its order, however late its line came.
+def sales_facts(lines: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
+    """Join `distinct_lines` to `credited_orders`. A sale is dated by its order, however late its line came.
 
     The order is joined last, so that popular products and customers are spread evenly again afterwards.
     """
-    return lines.join(orders, "order_code").withColumns({**date_parts("order_date"), "amount": line_amount()})
+    return lines.join(orders, "order_code", how).withColumns({**date_parts("order_date"), "amount": line_amount()})
 
 
 def daily_counts(stock_counts: DataFrame) -> DataFrame:

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Collection
-from itertools import dropwhile
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +12,9 @@ from tillhouse.errors import OutdatedTableError
 from tillhouse.operators.joins import narrow_to
 from tillhouse.operators.merge import compare
 from tillhouse.operators.ordering import number_rows
-from tillhouse.sources.folders import PARTITIONS, Write
-from tillhouse.sources.table import StoredTable
+from tillhouse.sources.table import Notes, StoredTable
+
+HIGHEST_ID = "highest_id"
 
 
 class DimensionTable(StoredTable):
@@ -23,7 +23,7 @@ class DimensionTable(StoredTable):
     def merge(self, members: DataFrame, at_most: int | None = None) -> None:
         """Upsert members, one row per code. New ones get the next keys, in the order of their codes.
 
-        Nothing is written if nothing differs, and the table is only rewritten if a stored member does.
+        Nothing is written if nothing differs, and a bucket is only rewritten if a stored member does.
         If the members are known to be few, `at_most` so many, the table is not shuffled.
         """
         surrogate, key = self.spec.surrogate, self.spec.key
@@ -53,13 +53,11 @@ class FactTable(StoredTable):
     """A fact table, partitioned by month and sorted by day. Rows that come without an id get a new one."""
 
     def next_id(self) -> int:
-        """A number above all stored ids. Ids only rise, so writes before the latest append are not scanned."""
-        folders = self._live_folders()
-        if not folders:
-            return 1
-        latest = max((write.number for write in map(Write.parse, folders) if write.mode != PARTITIONS), default=0)
-        recent = list(dropwhile(lambda folder: Write.parse(folder).number < latest, folders))
-        return _highest(self._read(recent), self.spec.surrogate) + 1
+        """A number above all ids ever stored."""
+        return self.folder.marker().notes.get(HIGHEST_ID, 0) + 1
+
+    def _notes_after(self, written: Sequence[str], given: Notes) -> dict[str, int]:
+        return {HIGHEST_ID: max(self.next_id() - 1, _highest(self._read(written), self.spec.surrogate))}
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         if self.spec.surrogate not in rows.columns:

@@ -1,119 +1,156 @@
 """What one micro-batch does to the stored tables.
 
-A copy or a correction can come any time after the first row, so no watermark could bound Spark's own
-state. The stored tables serve as the memory instead, read only for the days that a batch touches.
-Applying a batch twice equals applying it once, which is what makes a restart safe.
+A copy, a correction or a missing parent can come any time after the first row, so no watermark could
+bound Spark's own state. The stored tables serve as the memory instead. Applying a batch twice equals
+applying it once, which is what makes a restart safe.
 """
 
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.model.dimensional import AGG_SALES_CITY_DAY, DIM_STORE, FACT_INVENTORY, FACT_SALES, SALES_MEASURES
-from tillhouse.model.operational import ORDER_HEADERS, PRODUCTS
+from tillhouse.model.dimensional import FACT_INVENTORY, FACT_SALES, SALES_CUBES, STOCK_CUBES
 from tillhouse.model.spec import TableSpec
 from tillhouse.operators.joins import BROADCAST_KEY_LIMIT, narrow_to
+from tillhouse.plans.cubes import facts_missing_from, state_of, update_cubes
 from tillhouse.plans.loads import add_dates, load_cities, load_customers
+from tillhouse.quality.intake import screen_intake
 from tillhouse.reports.leaders import PRODUCT_UNITS
 from tillhouse.runtime import materialize
 from tillhouse.sources.changes import latest_changes
 from tillhouse.sources.extracts import Sources
-from tillhouse.star.cubes import cube_cells
-from tillhouse.star.facts import credited_orders, product_lines, sales_facts, stock_facts
-from tillhouse.star.tables import FactTable, on_days
-from tillhouse.star.view import Star
+from tillhouse.sources.table import StoredTable
+from tillhouse.star.facts import credited_orders, distinct_lines, sales_facts, stock_facts
+from tillhouse.star.tables import on_days
 from tillhouse.star.warehouse import Warehouse
-
-DAILY_TOP_PRODUCT = TableSpec(
-    "daily_top_product",
-    "A day's best seller by units",
-    (*ORDER_HEADERS.pick("order_date"), *PRODUCTS.pick("product_code", "product_description"), *SALES_MEASURES),
-    key=("order_date",),
+from tillhouse.streaming.tables import (
+    DAILY_TOP_PRODUCT,
+    RECEIVED_ORDERS,
+    SCREENED_INTAKE,
+    WAITING_COUNTS,
+    WAITING_LINES,
 )
 
+STREAMED_TABLES = ("customer_changes", "order_headers", "order_lines", "stock_counts", "order_intake")
 
-def _city_day_cells(star: Star, days: Column) -> DataFrame:
-    return cube_cells(AGG_SALES_CITY_DAY, star.table(FACT_SALES).where(days), star.table(DIM_STORE))
-
-
-def _daily_winners(star: Star, days: Column) -> DataFrame:
-    return PRODUCT_UNITS.winners(star, star.sales.where(days), DAILY_TOP_PRODUCT.key)
 
+def apply_batch(warehouse: Warehouse, sources: Sources, arrived: Sources) -> None:
+    """Apply the new rows of any of the `STREAMED_TABLES`, parents first. Other tables come from `sources`."""
+    if "customer_changes" in arrived:
+        apply_customer_changes(warehouse, sources, arrived["customer_changes"])
+    if "order_headers" in arrived:
+        _insert_unseen(warehouse.table(RECEIVED_ORDERS), arrived["order_headers"].dropDuplicates(["order_code"]))
+        sources = ChainMap({"order_headers": warehouse.table(RECEIVED_ORDERS).read()}, sources)
+    if "order_lines" in arrived:
+        add_sales(warehouse, sources["order_headers"], arrived["order_lines"])
+        _update_summaries(warehouse, FACT_SALES, SALES_CUBES)
+    if "stock_counts" in arrived:
+        add_stock(warehouse, arrived["stock_counts"])
+        _update_summaries(warehouse, FACT_INVENTORY, STOCK_CUBES)
+    if "order_intake" in arrived:
+        screened = screen_intake(arrived["order_intake"], sources["customers"], sources["products"])
+        _insert_unseen(warehouse.table(SCREENED_INTAKE), screened.withColumn("is_accepted", F.isnull("reject_reason")))
 
-# The tables that the sales feed can keep current, each with how to get its rows for some days.
-DAILY_SALES_TABLES = {AGG_SALES_CITY_DAY: _city_day_cells, DAILY_TOP_PRODUCT: _daily_winners}
 
+def add_sales(warehouse: Warehouse, order_headers: DataFrame, order_lines: DataFrame) -> None:
+    """Turn new and waiting lines into facts, unless they are stored. Those that lack a parent wait on.
 
-def add_sales(warehouse: Warehouse, sources: Sources, kept: Iterable[TableSpec], order_lines: DataFrame) -> None:
-    """Append the sales that are not stored yet, and upsert the rows of their days in the `kept` tables.
-
-    Those rows are worked out anew from the stored facts, since adding to them could count a batch twice.
+    Stored facts are searched in all months, since the source may have moved an order to another date.
     """
-    sales = _computed(_sales_of(warehouse, sources, order_lines), FACT_SALES)
-    days, stored = _stored_beside(warehouse.fact_sales, sales)
-    if not days:
+    waiting = warehouse.table(WAITING_LINES)
+    lines = materialize(distinct_lines(order_lines.unionByName(waiting.read(), allowMissingColumns=True)))
+    if not (size := lines.count()):
         return
-    add_dates(warehouse, sales.select("order_date"))
-    warehouse.fact_sales.append(sales.join(stored, list(FACT_SALES.key), "left_anti"))
-    star = warehouse.star()
-    for spec in kept:
-        warehouse.table(spec).upsert(DAILY_SALES_TABLES[spec](star, on_days(days)))
+    products = narrow_to(warehouse.dim_product.read(), lines.select("product_code"), size)
+    stored = narrow_to(warehouse.fact_sales.read(), lines.select("order_code"), size)
+    keyed = lines.join(products.select("product_code", "product_key"), "product_code", "left")
+    unseen = keyed.join(stored, list(FACT_SALES.key), "left_anti")
+    matched = materialize(sales_facts(unseen, _orders_of(warehouse, order_headers, lines, size), how="left"))
+
+    is_complete = F.isnotnull("product_key") & F.isnotnull("customer_key")
+    sales = matched.where(is_complete)
+    if not sales.isEmpty():
+        add_dates(warehouse, sales.select("order_date"))
+        warehouse.fact_sales.append(sales)
+    waiting.replace(matched.where(~is_complete))
 
 
 def add_stock(warehouse: Warehouse, stock_counts: DataFrame) -> None:
-    """Append the counts of new days, and let a late count replace a stored one that it precedes in its day."""
-    products = narrow_to(warehouse.dim_product.read(), stock_counts.select("product_code"), stock_counts.count())
-    counts = _computed(stock_facts(stock_counts, warehouse.dim_store.read(), products), FACT_INVENTORY)
-    days, stored = _stored_beside(warehouse.fact_inventory, counts)
-    if not days:
+    """Store new and waiting counts. Those of an unknown store or product wait on."""
+    waiting = warehouse.table(WAITING_COUNTS)
+    counts = stock_counts.unionByName(waiting.read())
+    if not (size := counts.count()):
         return
-    key = list(FACT_INVENTORY.key)
-    rivals = stored.select(*key, FACT_INVENTORY.surrogate, F.col("counted_at").alias("stored_at"))
-    counts = materialize(counts.join(rivals, key, "left"))
-    corrections = counts.where(F.col("counted_at") < F.col("stored_at"))
+    stores = warehouse.dim_store.read()
+    products = narrow_to(warehouse.dim_product.read(), counts.select("product_code"), size)
+    _store_counts(warehouse, stock_facts(counts, stores, products))
 
-    add_dates(warehouse, counts.select(F.to_date("counted_at")))
-    if correction_count := corrections.count():
-        warehouse.fact_inventory.upsert(corrections, correction_count)
-    warehouse.fact_inventory.append(counts.where(F.col("stored_at").isNull()))
+    keyed = counts.distinct().join(products, "product_code", "left").join(stores, "store_code", "left")
+    waiting.replace(keyed.where(F.isnull("product_key") | F.isnull("store_key")))
 
 
 def apply_customer_changes(warehouse: Warehouse, sources: Sources, changes: DataFrame) -> None:
-    """Apply each customer's latest change, unless the dimension shows that one or a later one already."""
-    size, codes = changes.count(), changes.select("customer_code")
-    stored = narrow_to(warehouse.dim_customer.read(), codes, size)
-    applied = stored.select("customer_code", F.col("last_change_id").alias("applied_id"))
-    latest = latest_changes(changes, "customer_code").join(applied, "customer_code", "left")
-    newer = materialize(latest.where(F.isnull("applied_id") | (F.col("last_change_id") > F.col("applied_id"))))
-
+    """Apply each customer's latest change, unless the dimension shows a later one already."""
+    if not (size := changes.count()):
+        return
+    latest = materialize(latest_changes(changes, "customer_code"))
+    codes = latest.select("customer_code")
     subtypes = {name: narrow_to(sources[name], codes, size) for name in ("travel_customers", "postal_customers")}
-    changed = ChainMap({"customers": newer}, subtypes, sources)
+    changed = ChainMap({"customers": latest}, subtypes, sources)
     load_cities(warehouse, changed)
     load_customers(warehouse, changed, at_most=size)
 
 
-def _sales_of(warehouse: Warehouse, sources: Sources, order_lines: DataFrame) -> DataFrame:
-    """The batch as facts. A small batch scans the large tables for its rows instead of shuffling them."""
-    size = order_lines.count()
-    products = narrow_to(warehouse.dim_product.read(), order_lines.select("product_code"), size)
-    headers = narrow_to(sources["order_headers"], order_lines.select("order_code"), size)
+def _orders_of(warehouse: Warehouse, order_headers: DataFrame, lines: DataFrame, size: int) -> DataFrame:
+    """The lines' credited orders. A small batch scans the large tables for its rows instead of shuffling them."""
+    headers = narrow_to(order_headers, lines.select("order_code"), size)
     if size <= BROADCAST_KEY_LIMIT:
         headers = materialize(headers)
     customers = narrow_to(warehouse.dim_customer.read(), headers.select("customer_code"), size)
-    orders = credited_orders(headers, customers, warehouse.dim_store.read())
-    return sales_facts(product_lines(order_lines, products), orders)
+    return credited_orders(headers, customers, warehouse.dim_store.read())
+
+
+def _store_counts(warehouse: Warehouse, facts: DataFrame) -> None:
+    """Append the counts of new days, and let a late count replace a stored one that it precedes in its day."""
+    table, key, row_id = warehouse.fact_inventory, list(FACT_INVENTORY.key), FACT_INVENTORY.surrogate
+    facts = materialize(facts.select(*[column for column in FACT_INVENTORY.columns if column != row_id]))
+    if not (per_day := dict(facts.groupBy("date_key").count().collect())):
+        return
+    stored = narrow_to(table.read().where(on_days(per_day)), facts.select(*key), sum(per_day.values()))
+    counts = materialize(facts.join(stored.select(*key, row_id, F.col("counted_at").alias("stored_at")), key, "left"))
+    corrections = counts.where(F.col("counted_at") < F.col("stored_at"))
 
+    add_dates(warehouse, counts.select(F.to_date("counted_at")))
+    if correction_count := corrections.count():
+        table.upsert(corrections, correction_count)
+    table.append(counts.where(F.col("stored_at").isNull()))
 
-def _computed(facts: DataFrame, spec: TableSpec) -> DataFrame:
-    return materialize(facts.select(*[column for column in spec.columns if column != spec.surrogate]))
 
+def _insert_unseen(table: StoredTable, rows: DataFrame) -> None:
+    key, rows = list(table.spec.key), materialize(rows)
+    if size := rows.count():
+        table.append(rows.join(narrow_to(table.read(), rows.select(*key), size), key, "left_anti"))
 
-def _stored_beside(table: FactTable, facts: DataFrame) -> tuple[list[int], DataFrame]:
-    """The date keys of the facts, and the stored facts that may have the same keys as they do."""
-    per_day = dict(facts.groupBy("date_key").count().collect())
-    same_days = table.read().where(on_days(per_day))
-    return list(per_day), narrow_to(same_days, facts.select(*table.spec.key), sum(per_day.values()))
+
+def _update_summaries(warehouse: Warehouse, fact: TableSpec, cubes: tuple[TableSpec, ...]) -> None:
+    """Bring up to date whichever of the fact's cubes and daily winners the warehouse has."""
+    if warehouse.table(fact).is_blank():
+        return
+    update_cubes(warehouse, [cube for cube in cubes if warehouse.table(cube).exists()])
+    if fact is FACT_SALES and warehouse.table(DAILY_TOP_PRODUCT).exists():
+        _update_daily_winners(warehouse)
+
+
+def _update_daily_winners(warehouse: Warehouse) -> None:
+    """Decide anew each day that has gained a sale."""
+    star, lacking = warehouse.star(), facts_missing_from(warehouse, DAILY_TOP_PRODUCT, FACT_SALES)
+    sales = star.sales
+    if lacking is not None:
+        if not (days := [row.date_key for row in lacking.select("date_key").distinct().collect()]):
+            return
+        sales = sales.where(on_days(days))
+    winners = PRODUCT_UNITS.winners(star, sales, DAILY_TOP_PRODUCT.key)
+    warehouse.table(DAILY_TOP_PRODUCT).upsert(winners, notes=state_of(warehouse, FACT_SALES))

@@ -1,77 +1,122 @@
-"""Streaming queries that feed a warehouse. A table must have only one feed or load writing it at a time."""
+"""Streaming queries that feed a warehouse. A warehouse must have only one feed or load writing it at a time."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.model.dimensional import STAR_TABLES
+from tillhouse.functions.dates import date_parts
+from tillhouse.functions.money import line_amount
+from tillhouse.model.dimensional import CUBES, SALES_CUBES, STAR_TABLES
 from tillhouse.model.spec import TableSpec
 from tillhouse.operators.frames import empty_frame
-from tillhouse.quality.intake import INTAKE_QUARANTINE, accepted, rejected, screen_intake
-from tillhouse.sources.extracts import Sources
+from tillhouse.plans.build import create_warehouse
+from tillhouse.plans.loads import load_members
+from tillhouse.quality.intake import accepted
+from tillhouse.sources.extracts import Extracts
+from tillhouse.star.listings import sales_listing
 from tillhouse.star.warehouse import Warehouse
-from tillhouse.streaming import batches
+from tillhouse.streaming.batches import STREAMED_TABLES, apply_batch
+from tillhouse.streaming.tables import DAILY_TOP_PRODUCT, FEED_TABLES, RECEIVED_ORDERS, SCREENED_INTAKE, WAITING_LINES
 
 
 @dataclass(frozen=True)
 class Feeds:
-    """Starts queries that look their rows up in `sources` and in the warehouse's dimensions.
+    """Starts queries that keep the facts, and all cubes that the warehouse has, current.
 
-    With an `interval` such as '5 minutes' they keep running. Without one they take what has arrived and
-    stop. Their progress is kept in the warehouse, so the next start goes on where the last one ended.
+    Each micro-batch looks its rows up in the dimensions and in `sources` as they are then. Lines and counts
+    with an unknown parent wait in a stored table, and are tried again in every batch and at every start.
+
+    With an `interval` such as '5 minutes' the queries keep running. Without one they take what has arrived
+    and stop. Their progress is kept in the warehouse, so the next start goes on where the last one ended.
     """
 
     warehouse: Warehouse
-    sources: Sources
+    sources: Extracts
     interval: str | None = None
 
     def sales(self, order_lines: DataFrame, *kept: TableSpec) -> StreamingQuery:
-        """Append each order line to the sales fact once, and keep any of `DAILY_SALES_TABLES` current too.
-
-        Asking for another set of tables reads the stream from its start again, which fills the new ones.
-        """
-        if unknown := [spec.name for spec in kept if spec not in batches.DAILY_SALES_TABLES]:
+        """Append each order line to the sales fact once. `kept` names sales cubes, or the daily winners, to create."""
+        if unknown := [spec.name for spec in kept if spec not in (*SALES_CUBES, DAILY_TOP_PRODUCT)]:
             raise ValueError(f"the sales feed cannot keep {unknown} current")
-        name = "-".join(["sales", *sorted(spec.name for spec in kept)])
-        return self._apply(name, order_lines, partial(batches.add_sales, self.warehouse, self.sources, kept), *kept)
+        self.warehouse.create(kept)
+        return self.together({"order_lines": order_lines})
 
     def stock(self, stock_counts: DataFrame) -> StreamingQuery:
         """Keep the stock fact current."""
-        return self._apply("stock", stock_counts, partial(batches.add_stock, self.warehouse))
+        return self.together({"stock_counts": stock_counts})
 
     def customers(self, changes: DataFrame) -> StreamingQuery:
         """Keep the customer dimension current."""
-        return self._apply("customers", changes, partial(batches.apply_customer_changes, self.warehouse, self.sources))
+        return self.together({"customer_changes": changes})
+
+    def intake(self, submissions: DataFrame) -> StreamingQuery:
+        """Check each submission once, and store it among the accepted or the quarantined ones."""
+        return self.together({"order_intake": submissions})
+
+    def follow(self, *tables: str) -> StreamingQuery:
+        """`together`, on the files that these tables of `sources` have and gain."""
+        return self.together({table: self.sources.stream(table) for table in tables})
+
+    def together(self, streams: Mapping[str, DataFrame]) -> StreamingQuery:
+        """Take several streams, by table name, in one query, so that a parent's arrival frees what waits for it."""
+        if not streams or streams.keys() - set(STREAMED_TABLES):
+            raise ValueError(f"a feed takes some of {STREAMED_TABLES}, got {list(streams)}")
+        spark = self.warehouse.spark
+        self.warehouse.create([*STAR_TABLES, *(spec for table, spec in FEED_TABLES.items() if table in streams)])
+        self._apply({table: empty_frame(spark, stream.schema) for table, stream in streams.items()})
 
-    def intake(self, submissions: DataFrame) -> list[StreamingQuery]:
-        """Route each submission to the accepted table or the quarantine. Spark's file sink writes each once."""
-        screened = screen_intake(submissions, self.sources["customers"], self.sources["products"])
-        routes = {"intake_accepted": accepted(screened), "intake_rejected": rejected(screened)}
-        return [
-            self._start(name, rows.writeStream.format("parquet").option("path", f"{self.warehouse.folder}/{name}"))
-            for name, rows in routes.items()
-        ]
+        def apply_tagged(batch: DataFrame, _batch_id: int) -> None:
+            self._apply({table: batch.where(F.isnotnull(table)).select(f"{table}.*") for table in streams})
+
+        tagged = [streams[table].select(F.struct("*").alias(table)) for table in sorted(streams)]
+        writer = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged).writeStream
+        writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
+        progress = f"{self.warehouse.folder}/feeds/{'-'.join(sorted(streams))}"
+        return writer.foreachBatch(apply_tagged).option("checkpointLocation", progress).start()
 
     def routed_intake(self) -> tuple[DataFrame, DataFrame]:
         """The accepted and the quarantined submissions so far."""
-        spark, schema = self.warehouse.spark, INTAKE_QUARANTINE.schema
-        typed_schema = accepted(empty_frame(spark, schema)).schema
-        return (
-            spark.read.schema(typed_schema).parquet(f"{self.warehouse.folder}/intake_accepted"),
-            spark.read.schema(schema).parquet(f"{self.warehouse.folder}/intake_rejected"),
-        )
-
-    def _apply(
-        self, name: str, stream: DataFrame, apply_batch: Callable[[DataFrame], object], *own_tables: TableSpec
-    ) -> StreamingQuery:
-        self.warehouse.create([*STAR_TABLES, *own_tables])
-        return self._start(name, stream.writeStream.foreachBatch(lambda batch, _batch_id: apply_batch(batch)))
-
-    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
-        writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.warehouse.folder}/feeds/{name}").start()
+        screened = self.warehouse.table(SCREENED_INTAKE).read()
+        valid, quarantined = (screened.where(F.col("is_accepted") == flag) for flag in (True, False))
+        return accepted(valid.drop("is_accepted")), quarantined.drop("is_accepted")
+
+    def line_states(self) -> DataFrame:
+        """Every order line so far, with the `status` 'loaded' or else the first thing that it waits for."""
+        warehouse, received = self.warehouse, self.warehouse.table(RECEIVED_ORDERS)
+        headers = received.read() if received.exists() else self.sources.reopened()["order_headers"]
+        waiting = warehouse.table(WAITING_LINES).read().join(headers, "order_code", "left")
+        waiting = waiting.join(warehouse.dim_customer.read(), "customer_code", "left")
+        status = F.when(F.isnull("order_date"), "no_order").when(F.isnull("customer_key"), "no_customer")
+        derived = {**date_parts("order_date"), "amount": line_amount(), "status": status.otherwise("no_product")}
+        shown = (*WAITING_LINES.key, "status", "customer_code", "date_key", "quantity", "unit_price", "amount")
+        loaded = sales_listing(warehouse).withColumn("status", F.lit("loaded"))
+        return loaded.select(*shown).unionByName(waiting.withColumns(derived).select(*shown))
+
+    def _apply(self, arrived: Mapping[str, DataFrame]) -> None:
+        apply_batch(self.warehouse, self.sources.reopened(), arrived)
+
+
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait for a feed without an interval to take all that has arrived."""
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def update_warehouse(warehouse: Warehouse, sources: Extracts) -> None:
+    """The routine load: upsert the members, and add the lines and counts of files that are new since the last one.
+
+    Rows of any age are taken, and only their months are rewritten in the sales cubes. The integration
+    layer is neither read nor written.
+    """
+    create_warehouse(warehouse, require_integration=False)
+    warehouse.create(CUBES)
+    load_members(warehouse, sources)
+    run_to_end(Feeds(warehouse, sources).follow("order_lines", "stock_counts"))

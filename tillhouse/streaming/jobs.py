@@ -1,4 +1,4 @@
-"""Jobs that stream one table of a folder of extracts into a warehouse until nothing is left to read.
+"""Jobs that stream tables of a folder of extracts into a warehouse until nothing is left to read.
 
 Called again with the same `target_dir`, a job takes only the files that have been added since.
 """
@@ -7,24 +7,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.money import line_amount
 from tillhouse.model.dimensional import AGG_SALES_CITY_DAY
 from tillhouse.plans import loads
+from tillhouse.reports.questions import all_leaders
 from tillhouse.sources.extracts import Extracts
 from tillhouse.star.cubes import code_column
 from tillhouse.star.listings import customer_listing, sales_listing, stock_listing
 from tillhouse.star.warehouse import Warehouse
-from tillhouse.streaming.batches import DAILY_TOP_PRODUCT
-from tillhouse.streaming.feeds import Feeds
+from tillhouse.streaming.feeds import Feeds, run_to_end, update_warehouse
+from tillhouse.streaming.tables import DAILY_TOP_PRODUCT
 
 
 def stream_load_fact_sales(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Append order lines to the sales fact as they arrive, and give the fact."""
     warehouse, sources = Warehouse(spark, target_dir), Extracts(spark, data_dir)
     loads.load_members(warehouse, sources)
-    _finish(Feeds(warehouse, sources).sales(sources.stream("order_lines")))
+    run_to_end(Feeds(warehouse, sources).sales(sources.stream("order_lines")))
     return sales_listing(warehouse).drop("fact_order_id")
 
 
@@ -32,7 +32,7 @@ def stream_load_fact_inventory(spark: SparkSession, data_dir: str, target_dir: s
     """Keep the stock fact current as counts arrive, and give the fact."""
     warehouse, sources = Warehouse(spark, target_dir), Extracts(spark, data_dir)
     loads.load_stock_members(warehouse, sources)
-    _finish(Feeds(warehouse, sources).stock(sources.stream("stock_counts")))
+    run_to_end(Feeds(warehouse, sources).stock(sources.stream("stock_counts")))
     return stock_listing(warehouse).drop("fact_inventory_id")
 
 
@@ -40,7 +40,7 @@ def stream_refresh_city_day_cube(spark: SparkSession, data_dir: str, target_dir:
     """Keep the city and day cube current as order lines arrive, and give the cube."""
     warehouse, sources = Warehouse(spark, target_dir), Extracts(spark, data_dir)
     loads.load_members(warehouse, sources)
-    _finish(Feeds(warehouse, sources).sales(sources.stream("order_lines"), AGG_SALES_CITY_DAY))
+    run_to_end(Feeds(warehouse, sources).sales(sources.stream("order_lines"), AGG_SALES_CITY_DAY))
     star = warehouse.star()
     return star.select(star.table(AGG_SALES_CITY_DAY), *map(code_column, AGG_SALES_CITY_DAY.columns))
 
@@ -49,18 +49,16 @@ def stream_daily_top_product(spark: SparkSession, data_dir: str, target_dir: str
     """Keep each day's best seller current as order lines arrive, and give the winners."""
     warehouse, sources = Warehouse(spark, target_dir), Extracts(spark, data_dir)
     loads.load_members(warehouse, sources)
-    _finish(Feeds(warehouse, sources).sales(sources.stream("order_lines"), DAILY_TOP_PRODUCT))
+    run_to_end(Feeds(warehouse, sources).sales(sources.stream("order_lines"), DAILY_TOP_PRODUCT))
     return warehouse.table(DAILY_TOP_PRODUCT).read()
 
 
 def stream_upsert_dim_customer(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Apply customer changes to the dimension as they arrive, and give the dimension."""
     warehouse, sources = Warehouse(spark, target_dir), Extracts(spark, data_dir)
-    # Loading the extract again would undo the changes applied so far.
-    if warehouse.dim_customer.is_blank():
-        loads.load_cities(warehouse, sources)
-        loads.load_customers(warehouse, sources)
-    _finish(Feeds(warehouse, sources).customers(sources.stream("customer_changes")))
+    loads.load_cities(warehouse, sources)
+    loads.load_customers(warehouse, sources)
+    run_to_end(Feeds(warehouse, sources).customers(sources.stream("customer_changes")))
     return customer_listing(warehouse)
 
 
@@ -68,7 +66,7 @@ def stream_validate_order_intake(spark: SparkSession, data_dir: str, target_dir:
     """Accept or quarantine submitted order lines as they arrive, and give the verdict on each."""
     sources = Extracts(spark, data_dir)
     feeds = Feeds(Warehouse(spark, target_dir), sources)
-    _finish(*feeds.intake(sources.stream("order_intake")))
+    run_to_end(feeds.intake(sources.stream("order_intake")))
     valid, quarantined = feeds.routed_intake()
 
     def verdicts(rows: DataFrame, is_accepted: bool, *values: str) -> DataFrame:
@@ -78,10 +76,16 @@ def stream_validate_order_intake(spark: SparkSession, data_dir: str, target_dir:
     return typed.unionByName(verdicts(quarantined, False), allowMissingColumns=True)
 
 
-def _finish(*queries: StreamingQuery) -> None:
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
+def stream_match_orders(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Match lines, orders and new customers as they arrive in any order, and give the state of every line."""
+    feeds = Feeds(Warehouse(spark, target_dir), Extracts(spark, data_dir))
+    loads.load_members(feeds.warehouse, feeds.sources)
+    run_to_end(feeds.follow("order_lines", "order_headers", "customer_changes"))
+    return feeds.line_states()
+
+
+def stream_maintain_warehouse(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Keep facts and cubes current as sales and stock arrive, and give the leaders of each day, month and year."""
+    warehouse = Warehouse(spark, target_dir)
+    update_warehouse(warehouse, Extracts(spark, data_dir))
+    return all_leaders(warehouse.star())

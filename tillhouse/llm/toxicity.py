@@ -149,7 +149,19 @@ def _telling_terms(examples: DataFrame, sizes: Mapping[int, int], limit: int) ->
         for seen, size in ((high, n_high), (low, n_low))
     )
     telling = counted.where((high * n_low > low * n_high) & (statistic > SIGNIFICANT))
-    return [row.term for row in telling.orderBy(statistic.desc(), "term").limit(limit).collect()]
+    strongest = telling.select("term", statistic.alias("strength")).orderBy(F.desc("strength"), "term").limit(limit)
+    return _without_idle_beginnings(dict(strongest.collect()))
+
+
+def _without_idle_beginnings(strengths: Mapping[str, float]) -> list[str]:
+    """A beginning that tells no more than one of its continuations would only catch harmless words as well."""
+    idle = {
+        beginning
+        for term, strength in strengths.items()
+        for beginning in _term_counts([term.rstrip("*")])
+        if beginning.endswith("*") and strengths.get(beginning, 0) <= strength
+    }
+    return [term for term in strengths if term not in idle]
 
 
 def _design(examples: DataFrame, terms: list[str]) -> tuple[SparseMatrix, np.ndarray, np.ndarray]:

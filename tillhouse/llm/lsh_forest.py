@@ -63,7 +63,7 @@ def find_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
 
     A text without words has an empty set and is linked with nothing. A null id comes after all others.
     Rows with equal id and text get equal results; rows that share only the id are separate documents.
-    Input columns with the names above are replaced.
+    Input columns with the names above are replaced, and an empty table stays empty.
     """
     return attach(docs, _components(docs, forest))
 
@@ -122,7 +122,8 @@ def _describe(docs: DataFrame, forest: Forest) -> DataFrame:
         keys = shingles.astype(np.uint32)[:, None]
         steps = (keys[start : start + SHINGLES_PER_STEP] for start in range(0, len(keys), SHINGLES_PER_STEP))
         least = np.minimum.reduce([((step ^ masks) * multipliers).min(axis=0) for step in steps])
-        return len(shingles), xxhash.xxh3_128_digest(shingles), least.astype(np.uint16).view(np.int64)
+        signature = (least ^ (least >> HASH_BITS)).astype(np.uint16).view(np.int64)
+        return len(shingles), xxhash.xxh3_128_digest(shingles), signature
 
     record = per_text(describe, "struct<n_shingles:long,digest:binary,signature:array<long>>")
     return docs.select("doc_id", text_key(), record.alias("record")).select(*KEY, "record.*")

@@ -57,7 +57,8 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     whole. Failing that, its paragraphs and lines count, which finds the notices within other texts.
 
     A null or empty text has no licences, and matches no empty catalog entry. If several licences share a
-    wording, all are named. Repeated rows get equal results. Input columns with these names are replaced.
+    wording, all are named. Repeated rows get equal results. Input columns with these names are replaced,
+    and an empty table stays empty.
     """
     catalog = standard_catalog(docs.sparkSession) if catalog is None else catalog
     entries = catalog.select("license", let(canonical_lines(F.col("text")), _joined).alias("wording"))

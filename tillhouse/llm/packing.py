@@ -34,7 +34,8 @@ def pack_by_length(
     within a bucket, and each batch but the bucket's last holds as many as fit into `batch_tokens`.
 
     Repeated rows are all packed, told apart by `copy` and shuffled separately. A null or empty text gives
-    one row with 0 tokens and no bucket or batch. Ids may be null, and other input columns are ignored.
+    one row with 0 tokens and no bucket or batch. Ids may be null, other input columns are ignored, and an
+    empty table gives an empty layout.
     """
     if not 0 < max_length <= batch_tokens or n_buckets < 1:
         raise ValueError("max_length must be from 1 to batch_tokens, and n_buckets at least 1")

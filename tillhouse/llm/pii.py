@@ -114,7 +114,7 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame
     Base spans are always reported: mail addresses, IPv4 addresses, card numbers of 16 to 19 digits that
     pass the Luhn check, and international phone numbers of 8 to 15 digits. The classifier adds the others.
     Offsets count code points, with the end exclusive. A null or empty text has no spans, and repeated rows
-    get equal ones. Nothing is shuffled. An input column `spans` is replaced.
+    get equal ones. Nothing is shuffled. An input column `spans` is replaced, and an empty table stays empty.
     """
     returns = "array<struct<kind:string,start:long,end:long,is_base:boolean,probability:double>>"
     return docs.withColumn("spans", per_text(classifier.spans, returns))

@@ -57,7 +57,8 @@ def assess_quality(
     `n_repeat_words` (words within a five-word window that occurs more than once).
 
     Each row is judged on its own whole text, so repeated rows get equal results and nothing is shuffled.
-    A null text counts as empty, with all counts 0. Input columns with these names are replaced.
+    A null text counts as empty, with all counts 0. Input columns with these names are replaced, and an
+    empty table stays empty.
     """
     return with_fields(docs, _assessment(rules, stop_words))
 

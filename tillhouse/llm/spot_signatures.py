@@ -111,7 +111,7 @@ def signature_classes(docs: DataFrame, percent: int = 75, spots: Spots = Spots()
     of their rarest signatures are compared. Signatures are compared by 64-bit hashes.
 
     A text without words is a class of its own. A null id comes after all others, and rows with equal id
-    and text are one document.
+    and text are one document. An empty table has no classes.
     """
     jaccard = Jaccard(percent)
 

@@ -77,7 +77,7 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
     `grade` is the median grade, `toxic_probability` that of any grade above 0, and `toxic` says whether
     that is above a half. A null text counts as empty and gets the lowest possible score. Each row is scored
-    on its own, without a shuffle. Input columns with these names are replaced.
+    on its own, without a shuffle. Input columns with these names are replaced, and an empty table stays empty.
     """
     features = _featurizer(model.weights)
 

@@ -51,7 +51,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], order: int = 4, block
 
     A null URL, or one without `://`, has an empty host and path and is left to the models. Unless there
     are held-out examples of both kinds, the probability is 0.5. A repeated URL trains once, and its rows
-    get equal results. Input columns with the names above are replaced.
+    get equal results. Input columns with the names above are replaced, and an empty table stays empty.
     """
     with scratch_tables(pages.sparkSession) as store:
         ruled = _apply_rules(pages.select(or_empty("url").alias("url")).distinct(), rules)

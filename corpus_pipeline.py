@@ -1,8 +1,11 @@
 """From raw documents to training batches: filter, deduplicate lines and documents, mix and pack.
 
 Each stage takes a session, the documents that the stage before kept, and the folder of corpus tables.
-All but the last return the columns that they were given. Null texts, and texts without words, go in the
-first stage; null ids and sources pass through all of them; repeated rows become one in the third.
+All but the last return the columns that they were given, whatever their names.
+
+Null texts and texts without words go in the first stage. Null ids and sources pass through all of them,
+repeated rows become one in the third, and among copies the lowest id wins. Long texts are processed
+whole, and cut only into the sequences of the last stage. An empty table gives an empty layout.
 """
 
 from __future__ import annotations

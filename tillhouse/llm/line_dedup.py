@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import KEY, attach, document_order, text_key, unused_name, with_fields
 from tillhouse.llm.scratch import Store, scratch_tables, stored
-from tillhouse.llm.set_join import SKETCH, Jaccard, candidate_pairs, confirm, prefix_index, sketch_columns
+from tillhouse.llm.set_join import SKETCH, Jaccard, candidate_pairs, confirm, sketch_columns
 from tillhouse.llm.text import has_word, let, lines_of, words_of
 from tillhouse.operators.joins import broadcast_if_few, splittable
-from tillhouse.operators.ordering import first_per_group, top_per_group
+from tillhouse.operators.ordering import first_per_group, number_rows, top_per_group
 
 RARITY_BITS = 18
 LEVEL_BITS, LEVELS_PER_DOUBLING = 8, 2.5
@@ -68,10 +68,12 @@ def _kept_lines(docs: DataFrame, jaccard: Jaccard) -> DataFrame:
     """For each document, the numbers of its lines that have words and no earlier match."""
     with scratch_tables(docs.sparkSession) as store:
         lines = store(_first_of_equal_sets(_summarize_lines(docs, _rarity_levels(docs), jaccard)))
-        places = lines.select("node", *KEY, "line")
-        suspects = store(places.join(_suspects(lines, jaccard), "node", "left_semi"))
-        matched = _with_earlier_match(store(_word_sets(docs, suspects)), jaccard, store)
-        unmatched = places.join(matched, "node", "left_anti")
+        suspected = store(lines.join(_suspects(lines, jaccard), "node", "left_semi"))
+        # Suspects are numbered anew, so that an earlier line has a lower node id.
+        suspects, n_suspects = number_rows(suspected.withColumn("order", _line_order()), ["order"], "node")
+        sets = store(_word_sets(docs, suspects, n_suspects))
+        matched = _with_earlier_match(_entries(suspects, jaccard), sets, jaccard, store)
+        unmatched = lines.join(suspects.join(matched, "node", "left_semi"), [*KEY, "line"], "left_anti")
         return stored(unmatched.groupBy(*KEY).agg(F.collect_list("line").alias("kept")))
 
 
@@ -127,33 +129,39 @@ def _first_of_equal_sets(lines: DataFrame) -> DataFrame:
     return firsts.drop("order", "digest").withColumn("node", F.monotonically_increasing_id())
 
 
+def _entries(lines: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """One row for each prefix word.
+
+    The columns keep their stored order. Spark would reorder only one side of a self-join, and then shuffle both.
+    """
+    entries = lines.select("*", F.posexplode("prefix").alias("position", "token"))
+    return entries.withColumn("reach", jaccard.reach(F.col("size"), F.col("position")))
+
+
 def _suspects(lines: DataFrame, jaccard: Jaccard) -> DataFrame:
     """Both lines of every pair that the filters cannot rule out. Both sides read the same shuffle."""
-    # The columns keep their stored order. Spark would reorder only one side, and then shuffle each by itself.
-    entries = lines.select("*", F.posexplode("prefix").alias("position", "token"))
-    entries = entries.withColumn("reach", jaccard.reach(F.col("size"), F.col("position")))
+    entries = _entries(lines, jaccard)
     meet = jaccard.may_match("one.", "other.") & F.expr("one.token = other.token AND one.node != other.node")
     suspected = entries.alias("one").join(entries.alias("other").hint("merge"), meet, "left_semi")
     return suspected.select("node").distinct()
 
 
-def _word_sets(docs: DataFrame, suspects: DataFrame) -> DataFrame:
-    wanted = suspects.groupBy(*KEY).agg(F.collect_list(F.struct("node", _line_order().alias("order"))).alias("wanted"))
-    found = attach(docs.select("doc_id", "text"), broadcast_if_few(wanted, suspects.count()))
+def _word_sets(docs: DataFrame, suspects: DataFrame, n_suspects: int) -> DataFrame:
+    wanted = suspects.groupBy(*KEY).agg(F.collect_list(F.struct("node", "line")).alias("wanted"))
+    found = attach(docs.select("doc_id", "text"), broadcast_if_few(wanted, n_suspects))
 
     def with_words(lines: Column) -> Column:
-        return F.transform("wanted", lambda one: one.withField("tokens", _word_hashes(F.get(lines, one.order.line))))
+        return F.transform("wanted", lambda one: one.withField("tokens", _word_hashes(F.get(lines, one["line"]))))
 
     return found.where(F.isnotnull("wanted")).select(F.inline_outer(let(lines_of("text"), with_words))).distinct()
 
 
-def _with_earlier_match(sets: DataFrame, jaccard: Jaccard, store: Store) -> DataFrame:
-    index = store(prefix_index(sets, jaccard).join(sets.select("node", "order"), "node"))
-    earliest = index.groupBy("token").agg(F.min_by("node", "order").alias("other"))
+def _with_earlier_match(index: DataFrame, sets: DataFrame, jaccard: Jaccard, store: Store) -> DataFrame:
+    earliest = index.groupBy("token").agg(F.min("node").alias("other"))
     met = index.join(splittable(earliest), "token").where(F.col("node") != F.col("other"))
     guesses = top_per_group(met.groupBy("node", "other").count(), ["node"], ["-count", "other"], FIRST_GUESSES, "rank")
     settled = store(confirm(guesses, sets, jaccard).select("node"))
 
     probes = index.join(settled, "node", "left_anti")
-    pairs = candidate_pairs(probes, index, jaccard, F.col("other_order") < F.col("order"))
+    pairs = candidate_pairs(probes, index, jaccard, F.col("other") < F.col("node"))
     return settled.union(confirm(pairs, sets, jaccard).select("node"))

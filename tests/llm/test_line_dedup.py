@@ -7,7 +7,8 @@ import pytest
 
 from tests.llm.brute_force import similar, words
 from tests.llm.corpora import edited, frame, odd_documents, prose, with_clashes
-from tests.support import bag_of, rows_of
+from tests.support import bag_of, plan_of, rows_of
+from tillhouse.llm import line_dedup
 from tillhouse.llm.line_dedup import drop_repeated_lines, mark_repeated_lines
 
 
@@ -41,6 +42,20 @@ def test_removed_lines_equal_those_of_comparing_all_pairs(spark, percent):
     assert bag_of(marked, "doc_id", "removed_lines", "deduplicated_text") == plain_dedup(docs, percent)
 
 
+def test_the_six_sides_of_the_large_joins_share_two_shuffles(spark, monkeypatch):
+    plans, find_suspects = [], line_dedup._suspects
+
+    def watched(*arguments):
+        suspects = find_suspects(*arguments)
+        suspects.collect()
+        plans.append(plan_of(suspects))
+        return suspects
+
+    monkeypatch.setattr(line_dedup, "_suspects", watched)
+    mark_repeated_lines(frame(spark, [(1, "a b c\na b c d")]))
+    assert plans[0].count(") ReusedExchange") == 4
+
+
 def test_a_removed_line_still_removes_later_ones_and_emptied_documents_go(spark):
     texts = ["a b c\nown", "A b c d\n\nother", "b c d\nown\nown", None, " "]
     docs = with_clashes(frame(spark, enumerate(texts)))

@@ -18,6 +18,7 @@ from tillhouse.llm.corpus import KEY, attach, document_order, text_key, unused_n
 from tillhouse.llm.scratch import Store, scratch_tables, stored
 from tillhouse.llm.set_join import SKETCH, Jaccard, candidate_pairs, confirm, sketch_columns
 from tillhouse.llm.text import has_word, let, lines_of, words_of
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import broadcast_if_few, splittable
 from tillhouse.operators.ordering import first_per_group, number_rows, top_per_group
 
@@ -139,11 +140,18 @@ def _entries(lines: DataFrame, jaccard: Jaccard) -> DataFrame:
 
 
 def _suspects(lines: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """Both lines of every pair that the filters cannot rule out. Both sides read the same shuffle."""
+    """Both lines of every pair that the filters cannot rule out. Each entry is shuffled only once.
+
+    A word late in a prefix reaches only smaller sets, so two late ones never match. They are also the
+    commonest, and keeping them apart halves the comparisons.
+    """
     entries = _entries(lines, jaccard)
+    early, late = entries.where("reach >= size"), entries.where("reach < size")
     meet = jaccard.may_match("one.", "other.") & F.expr("one.token = other.token AND one.node != other.node")
-    suspected = entries.alias("one").join(entries.alias("other").hint("merge"), meet, "left_semi")
-    return suspected.select("node").distinct()
+    return union_all(
+        one.alias("one").join(other.alias("other").hint("merge"), meet, "left_semi").select("node")
+        for one, other in ((early, early), (early, late), (late, early))
+    ).distinct()
 
 
 def _word_sets(docs: DataFrame, suspects: DataFrame, n_suspects: int) -> DataFrame:

@@ -11,6 +11,9 @@ The join narrows in three steps, none of which can lose a match:
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,7 @@ from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import broadcast_if_few, splittable
 from tillhouse.operators.ordering import first_per_group, number_rows, top_per_group
 
+OTHER_SPACES = "\t\v\f\r"
 RARITY_BITS = 18
 LEVEL_BITS, LEVELS_PER_DOUBLING = 8, 2.5
 FIRST_GUESSES = 2
@@ -86,6 +90,12 @@ def _word_hashes(line: Column) -> Column:
     return F.array_distinct(F.transform(words_of(F.lower(line)), lambda word: F.xxhash64(word)))
 
 
+def _plain_text() -> Column:
+    """The text in lower case, with only spaces and line feeds between its words. Few texts need the pattern."""
+    has_others = reduce(or_, [F.col("text").contains(char) for char in OTHER_SPACES])
+    return F.lower(F.when(has_others, F.regexp_replace("text", f"[{OTHER_SPACES}]", " ")).otherwise(F.col("text")))
+
+
 def _slot(word_hash: Column) -> Column:
     return F.shiftrightunsigned(word_hash, 64 - RARITY_BITS).cast("int")
 
@@ -96,7 +106,7 @@ def _rarity_levels(docs: DataFrame) -> Column:
     Its size is fixed, so lines can be ordered where they are read. Words that share a slot share a level;
     that can make a prefix less rare, but any order that all lines agree on gives the same matches.
     """
-    spaced = F.regexp_replace(F.lower("text"), r"[\x09-\x0D]", " ")
+    spaced = F.replace(_plain_text(), F.lit("\n"), F.lit(" "))
     words = docs.select(F.explode_outer(F.split(spaced, " ")).alias("word"))
     every_slot = docs.sparkSession.range(2**RARITY_BITS).select(F.col("id").cast("int"))
     counts = words.select(_slot(F.xxhash64("word")).alias("slot")).union(every_slot).groupBy("slot").count()
@@ -113,16 +123,15 @@ def _summarize_lines(docs: DataFrame, levels: Column, jaccard: Jaccard) -> DataF
         level = F.shiftleft(F.coalesce(F.get(levels, _slot(word_hash)), F.lit(0)), 64 - LEVEL_BITS)
         return level.bitwiseOR(F.shiftrightunsigned(word_hash, LEVEL_BITS))
 
-    spaced = F.regexp_replace(F.lower("text"), r"[\x09\x0B-\x0D]", " ")
     keyed = docs.select("doc_id", text_key(), "text")
-    lines = keyed.select(*KEY, F.posexplode(lines_of(spaced)).alias("line", "content"))
-    ranks = F.transform(F.transform(F.split("content", " "), lambda word: F.xxhash64(word)), rank)
-    words = F.sort_array(F.array_remove(F.array_distinct(ranks), rank(F.xxhash64(F.lit("")))))
-    ranked = lines.where(F.trim("content") != "").select(*KEY, "line", words.alias("words"))
-    size = F.size("words")
-    prefix = F.transform(F.slice("words", 1, jaccard.prefix_length(size)), lambda word: F.hash(word))
-    summary = [size.alias("size"), F.xxhash64("words").alias("digest"), *sketch_columns(F.col("words"))]
-    return ranked.select(*KEY, "line", *summary, prefix.alias("prefix"))
+    lines = keyed.select(*KEY, F.posexplode(lines_of(_plain_text())).alias("line", "content"))
+    hashes = F.array_distinct(F.transform(F.split("content", " "), lambda word: F.xxhash64(word)))
+    sets = lines.where(F.trim("content") != "").withColumn("words", F.array_remove(hashes, F.xxhash64(F.lit(""))))
+
+    by_rarity = F.sort_array(F.transform("words", rank)).alias("ranks")
+    ranked = sets.select(*KEY, "line", F.size("words").alias("size"), *sketch_columns(F.col("words")), by_rarity)
+    prefix = F.transform(F.slice("ranks", 1, jaccard.prefix_length(F.col("size"))), lambda word: F.hash(word))
+    return ranked.withColumns({"digest": F.xxhash64("ranks"), "prefix": prefix}).drop("ranks")
 
 
 def _first_of_equal_sets(lines: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import partial
 import pytest
 
 from tests.support import bag_of
-from tillhouse.analytics import baskets, sales, sketches, stock
+from tillhouse.analytics import baskets, percentiles, sales, sketches, stock
 from tillhouse.learning.forecast import forecast_demand
 from tillhouse.learning.offers import recommend
 from tillhouse.learning.repeat_buyers import repeat_probabilities
@@ -39,7 +39,7 @@ ANALYSES = [
     stock.whole_order_stores,
     partial(stock.stock_cover, as_of=DECEMBER),
     sketches.distinct_buyers,
-    sketches.order_value_percentiles,
+    percentiles.order_value_percentiles,
     sketches.frequent_products,
     baskets.frequent_sets,
     baskets.product_families,

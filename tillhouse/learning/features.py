@@ -22,5 +22,6 @@ def with_features(rows: DataFrame, terms: Sequence[Column]) -> DataFrame:
 
 def linear_score(model: GeneralizedLinearRegressionModel, terms: Sequence[Column]) -> Column:
     """A fitted model's score before its link function, as plain arithmetic on the terms."""
-    products = (term * float(weight) for term, weight in zip(terms, model.coefficients.toArray(), strict=True))
-    return sum(products, F.lit(model.intercept))
+    weights = model.coefficients.toArray().round(MEANINGFUL_DECIMALS).tolist()
+    products = (term * weight for term, weight in zip(terms, weights, strict=True))
+    return sum(products, F.lit(round(model.intercept, MEANINGFUL_DECIMALS)))

@@ -43,11 +43,13 @@ def forecast_demand(star: Star, first_day: datetime.date, last_day: datetime.dat
     share = F.sum(F.col("units") * _recency(first_day, SHARE_HALF_LIFE_DAYS)) / weighted_curve
     shares = history.groupBy("city_code").agg(share.alias("share"))
     forecast = shares.withColumn("full_date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
+    # A float's seven digits keep the noise of summing out of huge predictions too.
+    predicted = (F.col("share") * curve).cast("float").cast("double")
     return forecast.join(daily, ["city_code", "full_date"], "left").select(
         "city_code",
         F.col("full_date").alias("forecast_date"),
         F.coalesce("units", F.lit(0)).alias("actual_quantity"),
-        F.round(F.col("share") * curve, MEANINGFUL_DECIMALS).alias("predicted_quantity"),
+        F.round(predicted, MEANINGFUL_DECIMALS).alias("predicted_quantity"),
     )
 
 
@@ -68,17 +70,18 @@ def _calendar_terms(first_day: datetime.date) -> list[Column]:
 
 
 def _fit_curve(history: DataFrame, first_day: datetime.date) -> tuple[Column, float]:
-    """The chain's expected units as an expression of `full_date`, and its recency-weighted sum over the past."""
+    """The shape of the chain's units as an expression of `full_date`, and its recency-weighted sum over the past."""
     opening, selling_days = history.agg(F.min("full_date"), F.count_distinct("full_date")).first()
     if not selling_days:
         return F.lit(0.0), 1.0
     days = days_between(history.sparkSession, opening, first_day - datetime.timedelta(days=1))
-    chain = materialize(days.join(sum_by(history, ["full_date"], ["units"]), "full_date", "left").fillna(0))
+    chain = days.join(sum_by(history, ["full_date"], ["units"]), "full_date", "left").fillna(0)
 
     terms = _calendar_terms(first_day)
-    examples = with_features(chain, terms).withColumn("weight", _recency(first_day, CURVE_HALF_LIFE_DAYS))
-    regression = GeneralizedLinearRegression(
-        family="poisson", labelCol="units", weightCol="weight", regParam=PRIOR_DAYS / selling_days, tol=1e-3
-    )
-    curve = F.exp(linear_score(regression.fit(examples), terms))
-    return curve, chain.agg(F.sum(curve * _recency(first_day, SHARE_HALF_LIFE_DAYS))).first()[0]
+    examples = materialize(with_features(chain, terms).withColumn("weight", _recency(first_day, CURVE_HALF_LIFE_DAYS)))
+    # Only the curve's shape matters, and the solver diverges on a few huge days unless the mean is 1.
+    mean = examples.agg(F.sum(F.col("units") * F.col("weight")) / F.sum("weight")).first()[0]
+    ridge = PRIOR_DAYS / selling_days
+    regression = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=ridge, tol=1e-3)
+    curve = F.exp(linear_score(regression.fit(examples.withColumn("label", F.col("units") / mean)), terms))
+    return curve, examples.agg(F.sum(curve * _recency(first_day, SHARE_HALF_LIFE_DAYS))).first()[0]

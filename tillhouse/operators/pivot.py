@@ -123,9 +123,14 @@ class Pivot:
 
     def export(self, path: str) -> DataFrame:
         """Write the wide table to a new Parquet folder and give all its cells as stored, zeros included."""
-        wide = self.wide().ordered()
-        wide.write.parquet(path)
-        return self._unpivot(wide.sparkSession.read.schema(wide.schema).parquet(path))
+        wide = self.wide().rows
+        slots = [f"_{index}" for index in range(len(wide.columns) - 1)]
+        in_order, total_rows = number_rows(wide.toDF("row_label", *slots), ["row_label"], "row_no")
+        in_order.drop("row_no").toDF(*wide.columns).write.parquet(path)
+
+        stored = wide.sparkSession.read.schema(wide.schema).parquet(path).toDF("row_label", *slots)
+        numbered = stored.join(broadcast_if_few(in_order.select("row_label", "row_no"), total_rows), "row_label")
+        return self._unpivot(numbered, slots, [field.metadata["label"] for field in wide.schema.fields[1:]])
 
     def _occurring_labels(self) -> list[str]:
         limit = int(self.cells.sparkSession.conf.get(WIDTH_SETTING))
@@ -137,11 +142,8 @@ class Pivot:
             )
         return labels
 
-    def _unpivot(self, wide: DataFrame) -> DataFrame:
-        labels = [field.metadata["label"] for field in wide.schema.fields[1:]]
-        slots = [f"_{index}" for index in range(len(labels))]
+    def _unpivot(self, numbered: DataFrame, slots: list[str], labels: list[str]) -> DataFrame:
         values = F.array(*slots).cast(f"array<{self.cells.schema[self.measure].dataType.simpleString()}>")
-        numbered = number_rows(wide.toDF("row_label", *slots), ["row_label"], "row_no").rows
         return numbered.select("row_label", "row_no", F.posexplode(values).alias("_slot", self.measure)).select(
             "row_label",
             F.get(F.lit(labels).cast("array<string>"), "_slot").alias("column_label"),

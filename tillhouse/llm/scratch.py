@@ -44,5 +44,7 @@ def _write_and_reopen(rows: DataFrame, folder: str) -> DataFrame:
     try:
         rows.write.parquet(folder)
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        # A write in another thread that found the setting switched on leaves it to the one that did so.
+        if before != "true":
+            spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -26,6 +26,8 @@ WORD = re.compile(r"\w+")
 STEM_LENGTHS = range(3, 10)
 # The G statistic that chance exceeds once in a thousand times.
 SIGNIFICANT = 10.83
+# With many examples even ordinary words lean significantly, so a term must also be so many times as frequent.
+MIN_LIFT = 3
 
 
 @dataclass(frozen=True)
@@ -131,7 +133,7 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
 
 
 def _telling_terms(examples: DataFrame, sizes: Mapping[int, int], limit: int) -> list[str]:
-    """The terms that occur above the lowest grade more often than chance explains, by Dunning's G test."""
+    """The terms that occur far more often above the lowest grade, and significantly so by Dunning's G test."""
     lowest, total = min(sizes), sum(sizes.values())
     n_low, n_high = sizes[lowest], total - sizes[lowest]
     terms = F.explode(per_text(_distinct_terms, "array<string>")).alias("term")
@@ -148,7 +150,7 @@ def _telling_terms(examples: DataFrame, sizes: Mapping[int, int], limit: int) ->
         surprise(seen, size * share) + surprise(size - seen, size * (1 - share))
         for seen, size in ((high, n_high), (low, n_low))
     )
-    telling = counted.where((high * n_low > low * n_high) & (statistic > SIGNIFICANT))
+    telling = counted.where((high * n_low > MIN_LIFT * low * n_high) & (statistic > SIGNIFICANT))
     strongest = telling.select("term", statistic.alias("strength")).orderBy(F.desc("strength"), "term").limit(limit)
     return _without_idle_beginnings(dict(strongest.collect()))
 

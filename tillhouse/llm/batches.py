@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+# Results take far more memory as Python objects than in Arrow, so only a few are held that way at a time.
+TEXTS_PER_STEP = 64
+
 
 def per_text(function: Callable[[str], object], returns: str, text: Column | str = "text") -> Column:
     """`function` of each text, with null passed as the empty text. `returns` is the result's SQL type."""
@@ -17,6 +20,7 @@ def per_text(function: Callable[[str], object], returns: str, text: Column | str
     arrow_type = to_arrow_type(data_type)
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.array([function(value.as_py() or "") for value in texts], arrow_type)
+        steps = (texts.slice(start, TEXTS_PER_STEP).to_pylist() for start in range(0, len(texts) or 1, TEXTS_PER_STEP))
+        return pa.concat_arrays([pa.array([function(text or "") for text in step], arrow_type) for step in steps])
 
     return F.arrow_udf(apply, data_type)(text)

@@ -40,7 +40,7 @@ def mark_repeated_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     Lines without words always stay, and a null text stays null. A null id comes after all others. Rows
     with equal id and text are one document and get equal results; rows that share only the id are ordered
-    by a hash of their texts. Input columns with the two names are replaced.
+    by a hash of their texts. Input columns with the two names are replaced, and an empty table stays empty.
     """
     kept = unused_name(docs, "kept")
     marked = attach(docs, _kept_lines(docs, Jaccard(percent)).withColumnRenamed("kept", kept))
@@ -73,7 +73,7 @@ def _kept_lines(docs: DataFrame, jaccard: Jaccard) -> DataFrame:
     """For each document, the numbers of its lines that have words and no earlier match."""
     with scratch_tables(docs.sparkSession) as store:
         lines = store(_first_of_equal_sets(_summarize_lines(docs, _rarity_levels(docs), jaccard)))
-        suspected = store(lines.join(_suspects(lines, jaccard), "node", "left_semi"))
+        suspected = store(lines.join(store(_suspects(lines, jaccard)), "node", "left_semi"))
         # Suspects are numbered anew, so that an earlier line has a lower node id.
         suspects, n_suspects = number_rows(suspected.withColumn("order", _line_order()), ["order"], "node")
         sets = store(_word_sets(docs, suspects, n_suspects))

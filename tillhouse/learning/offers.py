@@ -4,85 +4,167 @@ Customers and products are sorted into taste groups in turns: a customer joins t
 purchases vote for, and a product the group that buys most of it beyond its share. Each group ranks every
 product that it bought, and a customer is offered the first ones that they have not. The whole history
 counts, and the work grows in step with it however much one customer buys.
+
+Customers and products are numbered from 0 first. Their groups then fit into packed arrays, in which the
+purchases look them up where they lie.
 """
 
 from __future__ import annotations
 
 import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import sum_by
+from tillhouse.operators.frames import spread, sum_by
 from tillhouse.operators.joins import broadcast_if_few
-from tillhouse.operators.ordering import first_per_group, number_rows, top_per_group
-from tillhouse.runtime import materialize
+from tillhouse.operators.ordering import Numbered, first_per_group, number_rows, top_per_group
+from tillhouse.runtime import materialize, spool
 from tillhouse.star.view import Star
 
-PURCHASE = ["customer_key", "product_key"]
+PURCHASE = ["customer", "product"]
 TASTE_GROUPS = 64
 REGROUPINGS = 2
+VALUES_PER_BLOCK = 128
+
+# The places at the top of a chart for which one 64-bit number tells whether a customer bought them.
+HEAD_PLACES = 63
+
+
+class History(NamedTuple):
+    """The `size` rows of `customer`, `product` and `orders`, and the keys that those numbers stand for."""
+
+    purchases: DataFrame
+    size: int
+    customers: Numbered
+    products: Numbered
 
 
 def recommend(star: Star, cutoff: datetime.date, offers: int = 5) -> DataFrame:
     """For each buyer before `cutoff`, the best `offers` among the products that only others bought by then."""
-    earlier = star.sales.where(F.col("order_date") < cutoff)
-    history = materialize(earlier.groupBy(*PURCHASE).agg(F.count("*").alias("orders")))
-    best_sellers = _charts(history.withColumn("taste", F.lit(0)))
-    members = materialize(_taste_groups(history, best_sellers))
-
-    grouped = history.join(members, "customer_key")
-    personal = _first_unbought(grouped, _charts(grouped), offers).withColumn("tier", F.lit(0))
-    candidates = materialize(_best(personal, offers))
-    short = materialize(members.join(candidates.where(F.col("offer_rank") == offers), "customer_key", "left_anti"))
-    if short_count := short.count():
-        # A small group runs out of products, and the chain's best sellers come after its own.
-        everyone = history.join(broadcast_if_few(short, short_count), "customer_key").withColumn("taste", F.lit(0))
-        fillers = _first_unbought(everyone, best_sellers, offers).join(candidates, PURCHASE, "left_anti")
-        candidates = _best(candidates.drop("offer_rank").unionByName(fillers.withColumn("tier", F.lit(1))), offers)
-    return star.select(candidates, "customer_code", "offer_rank", "product_code")
+    history = _history(star.sales.where(F.col("order_date") < cutoff))
+    best_sellers = _charts(history.purchases.withColumn("taste", F.lit(0)))
+    grouped = _taste_groups(history, best_sellers)
+    charts = _charts(spread(grouped, history.size, "taste", "product"))
+
+    head = materialize(charts.where(F.col("place") <= HEAD_PLACES).select("taste", "product", "place"))
+    unbought = materialize(_unbought_in_head(grouped, head, offers))
+    served = unbought.where(F.size("places") == offers).select("*", F.posexplode("places").alias("index", "place"))
+    chosen = served.join(_small(head), ["taste", "place"]).select(*PURCHASE, (F.col("index") + 1).alias("offer_rank"))
+    others = unbought.where(F.size("places") < offers).select("customer")
+    if other_count := others.count():
+        theirs = materialize(grouped.join(broadcast_if_few(others, other_count), "customer"))
+        chosen = chosen.unionByName(_from_whole_charts(theirs, charts, best_sellers, offers).select(*chosen.columns))
+    keyed = _join_members(chosen, history.customers, history.products, *PURCHASE)
+    return star.select(keyed, "customer_code", "offer_rank", "product_code")
+
+
+def _history(sales: DataFrame) -> History:
+    """Numbers follow the order of the keys, so they break ties as the keys would."""
+    sales = spool(sales.select("customer_key", "product_key"))
+
+    def numbered(name: str) -> Numbered:
+        rows, total = number_rows(sales.select(f"{name}_key").distinct(), [f"{name}_key"], name)
+        return Numbered(rows.withColumn(name, F.col(name) - 1), total)
+
+    customers, products = map(numbered, PURCHASE)
+    lines = _join_members(sales, customers, products, "customer_key", "product_key")
+    purchases = spool(spread(lines, sales.count(), *PURCHASE).groupBy(*PURCHASE).agg(F.count("*").alias("orders")))
+    return History(purchases, purchases.count(), customers, products)
+
+
+def _join_members(rows: DataFrame, customers: Numbered, products: Numbered, customer: str, product: str) -> DataFrame:
+    return rows.join(products.rows.hint("shuffle_hash"), product).join(customers.rows.hint("shuffle_hash"), customer)
+
+
+def _look_up(purchases: DataFrame, values: DataFrame, count: int) -> DataFrame:
+    """Add the second column of `values`, whose first holds each number from 0 to below `count` once."""
+    number, value = values.columns
+    block = F.expr(f"{number} DIV {VALUES_PER_BLOCK}").alias("block")
+    in_order = F.sort_array(F.collect_list(F.struct(number, value)))[value]
+    blocks = materialize(values.groupBy(block).agg(in_order.alias("packed")))
+    found = purchases.select("*", block).join(broadcast_if_few(blocks, -(-count // VALUES_PER_BLOCK)), "block")
+    own = F.get("packed", (F.col(number) % VALUES_PER_BLOCK).cast("int"))
+    return found.select(*purchases.columns, own.cast("int").alias(value))
 
 
 def _best(candidates: DataFrame, offers: int) -> DataFrame:
-    return top_per_group(candidates, ["customer_key"], ["tier", "place"], offers, "offer_rank")
+    return top_per_group(candidates, ["customer"], ["tier", "place"], offers, "offer_rank")
 
 
 def _charts(grouped: DataFrame) -> DataFrame:
     """Each taste's products with their `place`, from 1, by number of buyers."""
-    counted = grouped.groupBy("taste", "product_key").agg(F.count("*").alias("buyers"), F.sum("orders").alias("sold"))
-    numbered = number_rows(counted, ["taste", "-buyers", "-sold", "product_key"], "place").rows
-    tops = numbered.groupBy("taste").agg(F.min("place").alias("top"))
+    counted = grouped.groupBy("taste", "product").agg(F.count("*").alias("buyers"), F.sum("orders").alias("sold"))
+    numbered = number_rows(spool(counted), ["taste", "-buyers", "-sold", "product"], "place").rows
+    tops = materialize(numbered.groupBy("taste").agg(F.min("place").alias("top")))
     return numbered.join(broadcast_if_few(tops, TASTE_GROUPS), "taste").withColumn("place", F.expr("place - top + 1"))
 
 
-def _taste_groups(history: DataFrame, best_sellers: DataFrame) -> DataFrame:
-    """Each customer's `taste`. At the start, the best sellers are dealt out to the groups one by one.
+def _taste_groups(history: History, best_sellers: DataFrame) -> DataFrame:
+    """The purchases with their customer's `taste`. At the start, the best sellers are dealt out to the groups.
 
     A product's vote is weak if nearly everybody bought it, or nobody else. Votes are whole thousandths,
     which add up alike in any order.
     """
-    n_customers, buyers = history.select("customer_key").distinct().count(), F.col("buyers")
-    vote = F.floor(1_000 * F.log(n_customers / buyers) * (1 - 1 / buyers)) + 1
-    dealt = (F.col("place") % TASTE_GROUPS).alias("taste")
-    products = best_sellers.select("product_key", "sold", vote.alias("vote"), dealt)
+    buyers = F.col("buyers")
+    vote = F.floor(1_000 * F.log(history.customers.total / buyers) * (1 - 1 / buyers)) + 1
+    votes = best_sellers.select("product", vote.cast("smallint").alias("vote"))
+    ballots = _look_up(history.purchases, votes, history.products.total)
+    products = best_sellers.select("product", _as_taste(F.col("place") % TASTE_GROUPS))
     for _ in range(REGROUPINGS):
-        products = materialize(_regroup_products(history.join(_vote(history, products), "customer_key"), products))
-    return _vote(history, products)
+        products = _regroup_products(_vote(history, ballots, products), history.size)
+    return _vote(history, ballots, products)
 
 
-def _vote(history: DataFrame, products: DataFrame) -> DataFrame:
-    votes = history.join(products, "product_key").withColumn("votes", F.col("orders") * F.col("vote"))
-    totals = sum_by(votes, ["customer_key", "taste"], ["votes"])
-    return first_per_group(totals, ["customer_key"], ["-votes", "taste"]).drop("votes")
+def _as_taste(group: Column) -> Column:
+    return group.cast("tinyint").alias("taste")
 
 
-def _regroup_products(grouped: DataFrame, products: DataFrame) -> DataFrame:
-    bought = materialize(sum_by(grouped, ["product_key", "taste"], ["orders"]))
+def _vote(history: History, ballots: DataFrame, products: DataFrame) -> DataFrame:
+    votes = _look_up(ballots, products, history.products.total).withColumn("votes", F.col("orders") * F.col("vote"))
+    totals = sum_by(spread(votes, history.size, "customer"), ["customer", "taste"], ["votes"])
+    # One number that is least for the most votes, and among those for the lowest taste, needs no sort.
+    winner = F.min(F.col("taste") - F.col("votes") * TASTE_GROUPS)
+    members = totals.groupBy("customer").agg(_as_taste(F.pmod(winner, F.lit(TASTE_GROUPS))))
+    return _look_up(history.purchases, members, history.customers.total)
+
+
+def _regroup_products(grouped: DataFrame, size: int) -> DataFrame:
+    bought = spool(sum_by(spread(grouped, size, "product", "taste"), ["product", "taste"], ["orders"]))
     sizes = dict(sum_by(bought, ["taste"], ["orders"]).collect())
     shares = F.lit([sizes.get(taste, 0) / (sum(sizes.values()) or 1) for taste in range(TASTE_GROUPS)])
-    excess = F.col("orders") - F.col("sold") * F.get(shares, F.col("taste").cast("int"))
-    compared = bought.join(products.drop("taste"), "product_key").withColumn("excess", excess)
-    return first_per_group(compared, ["product_key"], ["-excess", "taste"]).select(*products.columns)
+    sold = F.sum("orders").over(Window.partitionBy("product"))
+    excess = F.col("orders") - sold * F.get(shares, F.col("taste"))
+    compared = spread(bought, size, "product").withColumn("excess", excess)
+    return first_per_group(compared, ["product"], ["-excess", "taste"]).select("product", _as_taste(F.col("taste")))
+
+
+def _small(head: DataFrame) -> DataFrame:
+    return broadcast_if_few(head, TASTE_GROUPS * HEAD_PLACES)
+
+
+def _unbought_in_head(grouped: DataFrame, head: DataFrame, offers: int) -> DataFrame:
+    """Each customer's first unbought `places` in the head of their chart: `offers` of them, or all that it has."""
+    bit = F.expr("shiftleft(1L, CAST(place AS INT) - 1)")
+    marked = grouped.join(_small(head), ["taste", "product"], "left").groupBy("customer", "taste")
+    marks = marked.agg(F.coalesce(F.bit_or(bit), F.lit(0)).alias("bought"))
+    lengths = broadcast_if_few(head.groupBy("taste").agg(F.max("place").alias("length")), TASTE_GROUPS)
+    tried = F.sequence(F.lit(1), F.least("length", F.bit_count("bought") + max(offers, 1)).cast("int"))
+    places = F.slice(F.filter(tried, lambda place: F.getbit("bought", place - 1) == 0), 1, max(offers, 0))
+    return marks.join(lengths, "taste").select("customer", "taste", places.alias("places"))
+
+
+def _from_whole_charts(grouped: DataFrame, charts: DataFrame, best_sellers: DataFrame, offers: int) -> DataFrame:
+    """The offers for customers who have bought nearly the whole head of their chart."""
+    candidates = materialize(_best(_first_unbought(grouped, charts, offers).withColumn("tier", F.lit(0)), offers))
+    short = materialize(grouped.join(candidates.where(F.col("offer_rank") == offers), "customer", "left_anti"))
+    if short.isEmpty():
+        return candidates
+    # A small group runs out of products, and the chain's best sellers come after its own.
+    everyone = short.withColumn("taste", F.lit(0))
+    fillers = _first_unbought(everyone, best_sellers, offers).join(candidates, PURCHASE, "left_anti")
+    return _best(candidates.drop("offer_rank").unionByName(fillers.withColumn("tier", F.lit(1))), offers)
 
 
 def _first_unbought(grouped: DataFrame, charts: DataFrame, offers: int) -> DataFrame:
@@ -92,7 +174,7 @@ def _first_unbought(grouped: DataFrame, charts: DataFrame, offers: int) -> DataF
     buy, so only those places are tried.
     """
     top_and_own_place = F.explode(F.array(F.lit(0), "place")).alias("start")
-    starts = grouped.join(charts, ["taste", "product_key"]).select("customer_key", "taste", top_and_own_place)
+    starts = grouped.join(charts, ["taste", "product"]).select("customer", "taste", top_and_own_place)
     following = F.explode(F.sequence(F.col("start") + 1, F.col("start") + offers)).alias("place")
-    tried = starts.distinct().select("customer_key", "taste", following).join(charts, ["taste", "place"])
+    tried = starts.distinct().select("customer", "taste", following).join(charts, ["taste", "place"])
     return tried.select(*PURCHASE, "place").dropDuplicates(PURCHASE).join(grouped, PURCHASE, "left_anti")

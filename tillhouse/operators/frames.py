@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+# Narrow rows that one task can group or sort in a few hundred megabytes.
+ROWS_PER_TASK = 1_000_000
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions it takes part in."""
@@ -29,3 +32,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def sum_by(rows: DataFrame, grain: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Add up the measures at a coarser grain, keeping their names."""
     return rows.groupBy(*grain).agg(*[F.sum(measure).alias(measure) for measure in measures])
+
+
+def spread(rows: DataFrame, count: int, *key: str) -> DataFrame:
+    """Deal about `count` rows out by `key`, over more tasks the more rows there are.
+
+    This goes before a grouping that leaves nearly as many rows as it gets. Spark sizes its tasks by
+    compressed bytes, so each would otherwise hold many millions of groups, before the shuffle and after it.
+    """
+    if count <= ROWS_PER_TASK:
+        return rows.repartition(*key)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores * -(-count // (cores * ROWS_PER_TASK)), *key)

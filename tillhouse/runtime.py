@@ -43,6 +43,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
+def spool(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, in which many narrow rows are smaller and quicker to read and to count."""
+    folder = scratch_folder(rows.sparkSession, "spool")
+    rows.write.option("compression", "zstd").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def run_each(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run a Spark action for each item at the same time, so that small tables do not idle the cluster."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

@@ -2,19 +2,21 @@
 
 Sets grow by one item per level, as in Zaki's Eclat: two sets that differ in their last item and occur
 in the same basket give an occurrence of their union. An occurrence is a row of `basket`, `prefix` and
-`item`, where the prefix holds the set's other items in ascending order.
+`item`, where the prefix holds the set's other items in ascending order. Items go by their rank,
+rarest first, so a best seller ends the sets that it is in and is the prefix of few.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import spread
 from tillhouse.operators.joins import broadcast_if_few
-from tillhouse.operators.ordering import top_per_group
-from tillhouse.runtime import materialize
+from tillhouse.operators.ordering import number_rows, top_per_group
+from tillhouse.runtime import materialize, spool
 
 GROUP = ["basket", "prefix"]
 SET = ["prefix", "item"]
@@ -31,27 +33,46 @@ def frequent_sets_by_size(
     Each DataFrame has the sorted `items` and the `basket_count` of the sets in at least `min_baskets`
     baskets. There are at least two, and a size is only worked out when it is asked for.
     """
-    no_items = F.array().cast(f"array<{baskets.schema['item'].dataType.simpleString()}>")
-    occurrences = materialize(baskets.select("basket", "item")).withColumn("prefix", no_items)
-    size, may_be_crowded = 1, True
+    is_frequent = F.col("basket_count") >= min_baskets
+    contents = spool(baskets.select("basket", F.col("item").alias("name")))
+    contents = contents.withColumn("prefix", F.array().cast("array<bigint>"))
+    counted = contents.groupBy("name").agg(F.count("*").alias("basket_count"))
+    singles = number_rows(counted.where(is_frequent), ["basket_count", "name"], "item").rows
+    yield singles.select(F.array("name").alias("items"), "basket_count")
+
+    ranks = singles.select("name", "item").hint("shuffle_hash")
+    occurrences, count = contents.join(ranks, "name").drop("name"), contents.count()
+    size, may_be_crowded = 1, _crowds(contents, largest_plain_group) is not None
     while True:
-        counted = occurrences.groupBy(*SET).agg(F.count("*").alias("basket_count"))
-        frequent = materialize(counted.where(F.col("basket_count") >= min_baskets))
-        yield frequent.select(F.array_append("prefix", F.col("item")).alias("items"), "basket_count")
-        set_count = frequent.count()
-        # A set has as many subsets of the size below as it has items, and all of those must be frequent.
-        if size > 1 and set_count <= size:
-            return
-        occurrences = occurrences.join(broadcast_if_few(frequent.select(*SET), set_count), SET, "left_semi")
         # Groups only shrink from one size to the next, so once there is no crowd there never is again.
         crowds = _crowds(occurrences, largest_plain_group) if may_be_crowded else None
         may_be_crowded = crowds is not None
         if may_be_crowded:
-            occurrences = _extend_with_crowds(occurrences, crowds, min_baskets, largest_plain_group)
+            pairs = _extend_with_crowds(occurrences, count, crowds, min_baskets, largest_plain_group)
         else:
-            occurrences = _extend_plain(occurrences)
-        occurrences = occurrences.select("basket", F.array_append("prefix", F.col("first")).alias("prefix"), "item")
+            pairs = _extend_plain(occurrences, count)
+        extended = pairs.select("item", "basket", F.array_append("prefix", F.col("first")).alias("prefix"))
+        surviving = spool(_with_basket_count(extended).where(is_frequent))
+        frequent = materialize(surviving.select(*SET, "basket_count").distinct())
+        yield _named(frequent, ranks)
         size += 1
+        # A set has as many subsets of the size below as it has items, and all of those must be frequent.
+        if frequent.count() <= size:
+            return
+        occurrences, count = surviving.drop("basket_count"), surviving.count()
+
+
+def _with_basket_count(occurrences: DataFrame) -> DataFrame:
+    """One shuffle both counts a set and tells its occurrences. The leading hash only makes the sort quicker."""
+    same_set = Window.partitionBy(F.xxhash64(*SET), *SET)
+    return spread(occurrences, occurrences.count(), "prefix").withColumn("basket_count", F.count("*").over(same_set))
+
+
+def _named(frequent: DataFrame, ranks: DataFrame) -> DataFrame:
+    sets = frequent.select(F.array_append("prefix", F.col("item")).alias("ranks"), "basket_count")
+    members = sets.withColumn("item", F.explode("ranks")).join(ranks, "item")
+    named = members.groupBy("ranks", "basket_count").agg(F.sort_array(F.collect_list("name")).alias("items"))
+    return named.select("items", "basket_count")
 
 
 def _crowds(occurrences: DataFrame, largest_plain_group: int) -> DataFrame | None:
@@ -61,18 +82,21 @@ def _crowds(occurrences: DataFrame, largest_plain_group: int) -> DataFrame | Non
     return broadcast_if_few(crowds, count) if count else None
 
 
-def _extend_plain(occurrences: DataFrame) -> DataFrame:
+def _extend_plain(occurrences: DataFrame, count: int) -> DataFrame:
     """Within groups of bounded size, each item as `first` with each later one as `item`."""
-    groups = occurrences.groupBy(*GROUP).agg(F.sort_array(F.collect_list("item")).alias("items"))
-    groups = materialize(groups.where(F.size("items") > 1))
+    by_group = spread(occurrences, count, "basket").groupBy(F.xxhash64(*GROUP), *GROUP)
+    groups = by_group.agg(F.sort_array(F.collect_list("item")).alias("items"))
+    groups = materialize(groups.where(F.size("items") > 1).select(*GROUP, "items"))
     firsts = groups.select(*GROUP, "items", F.posexplode("items").alias("index", "first"))
     later_items = F.slice("items", F.col("index") + 2, F.size("items"))
     return firsts.select(*GROUP, "first", F.explode(later_items).alias("item"))
 
 
-def _extend_with_crowds(occurrences: DataFrame, crowds: DataFrame, min_baskets: int, block_size: int) -> DataFrame:
+def _extend_with_crowds(
+    occurrences: DataFrame, count: int, crowds: DataFrame, min_baskets: int, block_size: int
+) -> DataFrame:
     """Like `_extend_plain`, but a crowd is only probed for the pairs that can still be frequent."""
-    plain_pairs = _extend_plain(occurrences.join(crowds, GROUP, "left_anti"))
+    plain_pairs = _extend_plain(occurrences.join(crowds, GROUP, "left_anti"), count)
     crowded = materialize(occurrences.join(crowds, GROUP))
     candidates = materialize(_candidates(plain_pairs, crowded, min_baskets, block_size))
     with_first = candidates.join(crowded.select(*GROUP, F.col("item").alias("first")), ["prefix", "first"])
@@ -86,7 +110,8 @@ def _candidates(plain_pairs: DataFrame, crowded: DataFrame, min_baskets: int, bl
     items. Leaving those out of the search therefore loses none.
     """
     most_crowds = crowded.groupBy(*SET).count().agg(F.max("count")).first()[0]
-    within_reach = plain_pairs.groupBy(*SET, "first").count().where(F.col("count") >= min_baskets - most_crowds)
+    by_pair = spread(plain_pairs, plain_pairs.count(), *SET, "first").groupBy(*SET, "first")
+    within_reach = by_pair.count().where(F.col("count") >= min_baskets - most_crowds)
     if most_crowds < min_baskets:
         return within_reach.drop("count")
     largest = top_per_group(crowded, SET, ["-size", "basket"], min_baskets - 1, "rank")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
@@ -16,6 +17,9 @@ LARGEST_PAGE_SIZE = 200
 # A page within this many rows of either end is found by a top-k, in which each task keeps that many rows.
 TOP_K_DEPTH = 2_000
 
+# An excerpt starts from so many leads for each row that it must hold, since some leads have no rows.
+LEADS_PER_ROW = 10
+
 
 def check_page_request(number: int, size: int, largest_size: int = LARGEST_PAGE_SIZE) -> None:
     if number < 1:
@@ -29,6 +33,19 @@ def count_pages(total_rows: int, size: int) -> int:
     return max(1, -(-total_rows // size))
 
 
+@dataclass(frozen=True)
+class Outline:
+    """What lets a large report be counted, and paged near its ends, without working out all its rows.
+
+    `leads` has one column, with at least all values of the first column of the report's order.
+    `excerpt` takes a few of its rows and gives the part of the report that has those values.
+    """
+
+    count: Callable[[], int]
+    leads: DataFrame
+    excerpt: Callable[[DataFrame], Report]
+
+
 @dataclass(frozen=True)
 class Report:
     """Rows and the order to show them in. Nothing is sorted until all rows or a page are asked for.
@@ -40,6 +57,7 @@ class Report:
     order: Order
     hidden: tuple[str, ...] = ()
     largest_page_size: int = LARGEST_PAGE_SIZE
+    outline: Outline | None = None
 
     def ordered(self) -> DataFrame:
         """The whole report."""
@@ -47,17 +65,17 @@ class Report:
 
     def materialized(self) -> Report:
         """The same report, computed once. Worth it before paging one that is costly and not much larger."""
-        return replace(self, rows=materialize(self.rows))
+        return replace(self, rows=materialize(self.rows), outline=None)
 
     def page(self, number: int = 1, size: int = DEFAULT_PAGE_SIZE) -> Page:
         """One page. A number beyond the end gives the last page."""
         check_page_request(number, size, self.largest_page_size)
-        total_rows = self._count()
+        total_rows = self.outline.count() if self.outline else self._count()
         total_pages = count_pages(total_rows, size)
         number = min(number, total_pages)
         before = (number - 1) * size
         length = min(size, total_rows - before)
-        rows = self._slice(before, length, after=total_rows - before - length)
+        rows = self._page_rows(before, length, after=total_rows - before - length)
         return Page(Report(rows, self.order, self.hidden), number, size, total_rows, total_pages)
 
     def all_pages(self, size: int = LARGEST_PAGE_SIZE) -> DataFrame:
@@ -74,6 +92,17 @@ class Report:
             }
         ).drop("_position", *self.hidden)
 
+    def _page_rows(self, before: int, length: int, after: int) -> DataFrame:
+        """From an excerpt at the nearer end if that proves to reach far enough, and else from the whole report."""
+        skipped, order = (before, self.order) if before <= after else (after, reversed_order(self.order))
+        lead_count = LEADS_PER_ROW * (skipped + length)
+        if self.outline and skipped <= TOP_K_DEPTH and lead_count < max(before, after):
+            nearest = self.outline.leads.orderBy(*sort_columns(order[:1])).limit(lead_count)
+            excerpt = self.outline.excerpt(materialize(nearest))
+            if (rest := excerpt._count() - skipped - length) >= 0:
+                return excerpt._slice(before, length, rest) if before <= after else excerpt._slice(rest, length, after)
+        return self._slice(before, length, after)
+
     def _count(self) -> int:
         return self.rows.count()
 

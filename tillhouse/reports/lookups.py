@@ -7,15 +7,17 @@ it, even as 0, and its stock is the sum of its daily counts: 10 in January and 7
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.search import contains_pattern, equals
 from tillhouse.model.dimensional import AGG_INVENTORY_STORE_PRODUCT, DIM_CUSTOMER, POSTAL, POSTAL_AND_TRAVEL, TRAVEL
+from tillhouse.operators.frames import spread
 from tillhouse.operators.joins import splittable
-from tillhouse.operators.paging import NestedReport, Report
+from tillhouse.operators.paging import NestedReport, Outline, Report
 from tillhouse.star.view import Star
 
 SEGMENTS = (POSTAL, TRAVEL, POSTAL_AND_TRAVEL)
@@ -32,22 +34,37 @@ def store_catalog(star: Star, *, store_code: str = "", city_name: str = "", prod
 
 def customer_orders(star: Star, *, customer_code: str = "", order_code: str = "") -> Report:
     """Orders with their customer and date, once for each of their lines."""
-    sales = _sales(star, order_code, customer_code=customer_code)
-    rows = star.select(sales, "order_code", "customer_code", "customer_name", "order_date")
-    return Report(rows, ["customer_code", "order_date", "order_code"])
+
+    def listing(sales: DataFrame) -> Report:
+        rows = star.select(sales, "order_code", "customer_code", "customer_name", "order_date")
+        return Report(rows, ["customer_code", "order_date", "order_code"])
+
+    return _outlined(star, _sales(star, order_code, customer_code=customer_code), listing)
 
 
 def stores_for_customer(star: Star, *, customer_code: str = "", product_code: str = "") -> Report:
     """The stores, in any city, that stock what a customer ordered on a day."""
-    sales = star.restrict(star.sales, customer_code=customer_code, product_code=product_code)
-    # A day's orders collapse before each is multiplied by its stores.
-    purchases = star.select(sales, "customer_code", "customer_name", "product_key", "order_date").distinct()
-    stockists = _stockists(star, product_code, ["product_code"], ["store_code", "city", "phone"])
-    groups = purchases.join(stockists, "product_key")
-    return NestedReport.of(
-        groups.select("customer_code", "customer_name", "product_code", "order_date", "members"),
-        ["customer_code", "order_date", "product_code", "store_code"],
-    )
+
+    def purchases(sales: DataFrame) -> DataFrame:
+        """A day's orders collapse before each is multiplied by its stores."""
+        return star.select(sales, "customer_code", "customer_name", "product_key", "order_date").distinct()
+
+    def listing(sales: DataFrame) -> Report:
+        stockists = _stockists(star, product_code, ["product_code"], ["store_code", "city", "phone"])
+        groups = purchases(sales).join(stockists, "product_key")
+        return NestedReport.of(
+            groups.select("customer_code", "customer_name", "product_code", "order_date", "members"),
+            ["customer_code", "order_date", "product_code", "store_code"],
+        )
+
+    def count(sales: DataFrame) -> int:
+        """Unless two customers share a code, their keys tell the purchases apart without a join."""
+        if not star.table(DIM_CUSTOMER).groupBy("customer_code").count().where(F.col("count") > 1).isEmpty():
+            return _count_with_stockists(star, purchases(sales))
+        by_visit = spread(sales, sales.count(), "customer_key", "order_date")
+        return _count_with_stockists(star, by_visit.select("product_key", "customer_key", "order_date").distinct())
+
+    return _outlined(star, _sales(star, "", customer_code=customer_code, product_code=product_code), listing, count)
 
 
 def offices_by_stock(star: Star, *, min_inventory: int = 0, product_code: str = "") -> Report:
@@ -68,11 +85,16 @@ def stock_ranking(star: Star) -> Report:
 
 def order_sourcing(star: Star, *, customer_code: str = "", order_code: str = "", product_code: str = "") -> Report:
     """Each order line with every store that stocks its product, and how much."""
-    sales = _sales(star, order_code, customer_code=customer_code, product_code=product_code)
-    lines = star.select(sales, "product_key", "order_code", "customer_code", "customer_name")
-    shown = ["store_code", "city", "inventory_available"]
-    groups = lines.join(_stockists(star, product_code, ["product_code", "product_description"], shown), "product_key")
-    return NestedReport.of(groups.select(*ORDER_LINE, "members"), ["order_code", "product_code", "store_code"])
+
+    def listing(sales: DataFrame) -> Report:
+        lines = star.select(sales, "product_key", "order_code", "customer_code", "customer_name")
+        shown = ["store_code", "city", "inventory_available"]
+        stockists = _stockists(star, product_code, ["product_code", "product_description"], shown)
+        groups = lines.join(stockists, "product_key")
+        return NestedReport.of(groups.select(*ORDER_LINE, "members"), ["order_code", "product_code", "store_code"])
+
+    wanted = _sales(star, order_code, customer_code=customer_code, product_code=product_code)
+    return _outlined(star, wanted, listing, lambda sales: _count_with_stockists(star, sales))
 
 
 def customer_location(star: Star, *, customer_code: str = "") -> Report:
@@ -90,16 +112,19 @@ def city_stock(star: Star, *, city_name: str = "", product_code: str = "") -> Re
 
 def order_details(star: Star, *, customer_code: str = "", order_code: str = "", product_code: str = "") -> Report:
     """Order lines with their amounts and the credited store, which is null for a storeless sale."""
-    sales = star.describe(_sales(star, order_code, customer_code=customer_code, product_code=product_code), *ORDER_LINE)
-    rows = star.describe(sales, "store_code", "city", how="left").select(
-        *ORDER_LINE,
-        "store_code",
-        "city",
-        F.col("quantity").alias("ordered_quantity"),
-        F.col("unit_price").alias("ordered_price"),
-        F.col("amount").alias("total_sales"),
-    )
-    return Report(rows, ["order_code", "product_code"])
+
+    def listing(sales: DataFrame) -> Report:
+        rows = star.describe(star.describe(sales, *ORDER_LINE), "store_code", "city", how="left").select(
+            *ORDER_LINE,
+            "store_code",
+            "city",
+            F.col("quantity").alias("ordered_quantity"),
+            F.col("unit_price").alias("ordered_price"),
+            F.col("amount").alias("total_sales"),
+        )
+        return Report(rows, ["order_code", "product_code"])
+
+    return _outlined(star, _sales(star, order_code, customer_code=customer_code, product_code=product_code), listing)
 
 
 def customer_segments(star: Star, *, customer_type: str = "") -> Report:
@@ -111,6 +136,33 @@ def customer_segments(star: Star, *, customer_type: str = "") -> Report:
     return Report(members.select("customer_code", "customer_name", "customer_type"), ["customer_type", "customer_code"])
 
 
+def _outlined(
+    star: Star,
+    sales: DataFrame,
+    listing: Callable[[DataFrame], Report],
+    count: Callable[[DataFrame], int] = lambda sales: sales.count(),
+) -> Report:
+    """A listing of sales by order or by customer. Of stored sales, a page describes only those near it."""
+    report = listing(sales)
+    if not star.is_stored:
+        return report
+    lead = report.order[0]
+    owners = star.table(DIM_CUSTOMER) if lead == "customer_code" else sales
+
+    def excerpt(leads: DataFrame) -> Report:
+        near = owners.join(F.broadcast(leads.toDF("_lead")), F.col(lead).eqNullSafe(F.col("_lead")), "left_semi")
+        return listing(near if owners is sales else sales.join(F.broadcast(near), "customer_key", "left_semi"))
+
+    return replace(report, outline=Outline(lambda: count(sales), owners.select(lead), excerpt))
+
+
+def _count_with_stockists(star: Star, lines: DataFrame) -> int:
+    """The rows that joining the lines to their stores would give, from two counts for each product."""
+    stores = _stock_totals(star).groupBy("product_key").agg(F.count("*").alias("stores"))
+    both = lines.groupBy("product_key").count().join(stores, "product_key")
+    return both.agg(F.sum(F.col("count") * F.col("stores"))).first()[0] or 0
+
+
 def _stockists(star: Star, product_code: str, product_columns: Sequence[str], shown: Sequence[str]) -> DataFrame:
     """One row per stocked product, with its stores in order as `members`. The number of stores bounds their size."""
     stock = star.describe(_stock_totals(star, product_code=product_code), *product_columns, *shown)

@@ -23,6 +23,9 @@ ATTRIBUTES = {
 class Star(ABC):
     """Dimensions, facts and cubes that join on their `*_key` columns."""
 
+    # Stored facts are cheap to scan again, and each of their keys has exactly one member.
+    is_stored = False
+
     @abstractmethod
     def table(self, spec: TableSpec) -> DataFrame:
         """A fact, a cube or a dimension of `ATTRIBUTES`. Facts and cubes may have some attributes already."""

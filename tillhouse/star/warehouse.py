@@ -72,6 +72,8 @@ class Warehouse:
 class StoredStar(Star):
     """The tables of a warehouse, joined on their surrogate keys."""
 
+    is_stored = True
+
     def __init__(self, warehouse: Warehouse) -> None:
         self._warehouse = warehouse
         self._opened: dict[TableSpec, DataFrame] = {}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -19,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse.model.operational import INPUT_TABLES
 from tillhouse.plain_sql import with_shared_terms
+from tillhouse.sources.table import StoredTable
 
 Tables = Mapping[str, Sequence[tuple]]
 
@@ -100,6 +102,24 @@ def stopping_while_writing(table: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def shuffles_before_writing(table: str) -> Iterator[list[str]]:
+    """Gather the columns of each shuffle that the block's writes to `table` plan, as one text a shuffle."""
+    shuffles, write = [], StoredTable._write
+
+    def note_and_write(stored: StoredTable, rows: DataFrame, *arguments, **options) -> None:
+        if stored.spec.name == table:
+            shuffles.extend(shuffled_columns(rows))
+        write(stored, rows, *arguments, **options)
+
+    with mock.patch.object(StoredTable, "_write", note_and_write):
+        yield shuffles
+
+
+def shuffled_columns(frame: DataFrame) -> list[str]:
+    return re.findall(r"\) Exchange\nInput (.*)", plan_of(frame))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[SparkSession]:
     before = {name: spark.conf.get(name) for name in settings}

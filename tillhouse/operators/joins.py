@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import spread
 from tillhouse.runtime import materialize
 
 # Rows of short keys, some tens of megabytes at this count.
@@ -39,6 +40,18 @@ def with_parent(rows: DataFrame, parent: DataFrame, column: str) -> DataFrame:
     return rows.where(F.isnotnull(column)).join(broadcast_if_few(unknown, unknown.count()), column, "left_anti")
 
 
+def without_keys(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+    """An anti join on all columns of `keys` that leaves the rows dealt out by the first of them alone.
+
+    A grouping or a join on that column then needs no shuffle of its own. `count` is the size of both sides.
+    """
+    both = rows.unionByName(keys.dropna().withColumn("_listed", F.lit(True)), allowMissingColumns=True)
+    # The leading hash only makes the sort quicker.
+    is_listed = F.max("_listed").over(Window.partitionBy(F.xxhash64(*keys.columns), *keys.columns))
+    marked = spread(both, count, keys.columns[0]).withColumn("_listed", is_listed)
+    return marked.where(F.isnull("_listed")).drop("_listed")
+
+
 def splittable(totals: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join on its own grouping key with a side that is skewed on that key.
 

@@ -9,8 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.model.dimensional import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, FACT_SALES, STAR_TABLES
+from tillhouse.model.dimensional import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, STAR_TABLES
 from tillhouse.model.spec import TableSpec
+from tillhouse.operators.frames import spread
 from tillhouse.operators.joins import narrow_to
 from tillhouse.operators.ordering import first_per_group
 from tillhouse.runtime import materialize, run_each, run_together
@@ -113,25 +114,32 @@ def load_used_dates(warehouse: Warehouse, sources: Sources, members: Star) -> No
 
 
 def load_sales(warehouse: Warehouse, sources: Sources, *, integrated: bool = False) -> None:
-    """Needs the members. Pairs stored in any month are dropped first, so only new lines meet their orders."""
-    lines = sources["order_lines"] if integrated else distinct_lines(sources["order_lines"])
-    lines = warehouse.fact_sales.absent(lines.join(warehouse.dim_product.read(), "product_code"))
+    """Needs the members. Pairs stored in any month are dropped first, so only new lines meet their orders.
+
+    One shuffle by order serves to drop the stored pairs, to drop the copies and to find the orders.
+    """
+    lines = sources["order_lines"]
+    keyed = lines.join(warehouse.dim_product.read().select("product_code", "product_key"), "product_code")
+    unseen = distinct_lines(warehouse.fact_sales.absent(keyed, lines.count()), ["product_key"])
     orders = credited_orders(sources["order_headers"], warehouse.dim_customer.read(), warehouse.dim_store.read())
-    sales = sales_facts(lines, orders)
-    # Integrated lines have no copies left, but may conflict. After the join on the order that check is free.
-    warehouse.fact_sales.append(sales.dropDuplicates(list(FACT_SALES.key)) if integrated else sales)
+    # Integrated orders have no copies left, but may conflict.
+    warehouse.fact_sales.append(sales_facts(unseen, orders.dropDuplicates(["order_code"]) if integrated else orders))
 
 
 def load_stock(warehouse: Warehouse, sources: Sources) -> None:
-    """Needs the members. A day that has a stored count keeps it."""
-    facts = stock_facts(sources["stock_counts"], warehouse.dim_store.read(), warehouse.dim_product.read())
+    """Needs the members. A day that has a stored count keeps it.
+
+    One shuffle by product serves to find each day's first count and to look the product up.
+    """
+    counts = spread(sources["stock_counts"], sources["stock_counts"].count(), "product_code")
+    facts = stock_facts(counts, warehouse.dim_store.read(), warehouse.dim_product.read())
     warehouse.fact_inventory.insert_absent(facts)
 
 
 def load_warehouse(warehouse: Warehouse, sources: Sources, *, integrated: bool = False) -> None:
     """One incremental load. Dimensions go first, so that a stop never leaves a fact without its members.
 
-    `integrated` sources have neither copies nor orphans, which spares the shuffles that find those.
+    `integrated` sources have no orphans, which spares the shuffles that find those.
     """
     warehouse.create(STAR_TABLES)
     if integrated:

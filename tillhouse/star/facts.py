@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,13 +11,13 @@ from tillhouse.functions.dates import date_parts
 from tillhouse.functions.money import line_amount
 
 
-def distinct_lines(order_lines: DataFrame) -> DataFrame:
-    """Each order line once.
+def distinct_lines(order_lines: DataFrame, product: Sequence[str] = ("product_code",)) -> DataFrame:
+    """Each order line once. `product` names the columns that tell an order's lines apart.
 
-    Copies collapse before any join, within each task, so a line sent a million times is shuffled a few times.
+    Copies collapse within each task first, and lines that are dealt out by order already are not shuffled.
     """
-    lines = order_lines.select("order_code", "product_code", "quantity", "unit_price")
-    return lines.dropDuplicates(["order_code", "product_code"])
+    lines = order_lines.select("order_code", *product, "quantity", "unit_price")
+    return lines.dropDuplicates(["order_code", *product])
 
 
 def credited_orders(order_headers: DataFrame, dim_customer: DataFrame, dim_store: DataFrame) -> DataFrame:

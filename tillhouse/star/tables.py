@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import OutdatedTableError
-from tillhouse.operators.joins import narrow_to
+from tillhouse.operators.frames import spread
+from tillhouse.operators.joins import narrow_to, without_keys
 from tillhouse.operators.merge import compare
 from tillhouse.operators.ordering import number_rows
 from tillhouse.sources.table import Notes, StoredTable
@@ -70,9 +71,24 @@ class FactTable(StoredTable):
         Ids are drawn by the tasks that write, after that last shuffle, so a retry cannot repeat one.
         """
         row_id, month = self.spec.surrogate, self.spec.partitioned_by
-        in_order = self._conformed(rows).hint("rebalance", *month).sortWithinPartitions(*month, "date_key")
+        in_order = self._by_month(self._conformed(rows)).sortWithinPartitions(*month, "date_key")
         return in_order.withColumn(row_id, F.coalesce(row_id, F.monotonically_increasing_id() + self.next_id()))
 
+    def _by_month(self, facts: DataFrame) -> DataFrame:
+        return facts.hint("rebalance", *self.spec.partitioned_by)
+
+
+class SalesTable(FactTable):
+    """The sales fact. It is by far the largest table, so its rows are shuffled as seldom and as narrow as can be."""
+
+    def absent(self, rows: DataFrame, row_count: int | None = None) -> DataFrame:
+        """The rows whose key is not stored, dealt out by order. Knowing about how many come spares counting them."""
+        row_count = rows.count() if row_count is None else row_count
+        if self.is_blank():
+            return spread(rows, row_count, "order_code")
+        stored = self.read().select(*self.spec.key)
+        return without_keys(rows, stored, row_count + stored.count())
+
 
 def on_days(date_keys: Collection[int]) -> Column:
     """A filter for the facts of some days. Other months are not opened, and other days' row groups are skipped."""

@@ -23,7 +23,7 @@ from tillhouse.model.spec import TableSpec
 from tillhouse.runtime import scratch_folder
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.table import StoredTable
-from tillhouse.star.tables import DimensionTable, FactTable
+from tillhouse.star.tables import DimensionTable, FactTable, SalesTable
 from tillhouse.star.view import Star
 
 
@@ -38,7 +38,7 @@ class Warehouse:
         self.dim_store = DimensionTable(spark, self.folder, DIM_STORE)
         self.dim_product = DimensionTable(spark, self.folder, DIM_PRODUCT)
         self.dim_customer = DimensionTable(spark, self.folder, DIM_CUSTOMER)
-        self.fact_sales = FactTable(spark, self.folder, FACT_SALES)
+        self.fact_sales = SalesTable(spark, self.folder, FACT_SALES)
         self.fact_inventory = FactTable(spark, self.folder, FACT_INVENTORY)
 
     def table(self, spec: TableSpec) -> StoredTable:

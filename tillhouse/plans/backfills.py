@@ -118,7 +118,7 @@ def append_fact_sales(
     loads.load_members(warehouse, after_changes(sources, "stores", "customers"))
     loads.load_sales(warehouse, sources)
     load_no = F.when(F.col("fact_order_id") < first_later_id, 1).otherwise(2)
-    return sales_listing(warehouse).withColumn("load_no", load_no).drop("fact_order_id")
+    return sales_listing(warehouse, load_no.alias("load_no"))
 
 
 def refresh_cubes(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:

@@ -2,26 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tillhouse.model.dimensional import DIM_CUSTOMER
 from tillhouse.star.warehouse import Warehouse
 
 
-def sales_listing(warehouse: Warehouse) -> DataFrame:
+def sales_listing(warehouse: Warehouse, label: Column | str = "fact_order_id") -> DataFrame:
+    """The last column is the `label`. It is worked out before the joins, so that they carry nothing else for it."""
     star = warehouse.star()
-    sales = star.describe(star.describe(star.sales, "customer_code", "product_code"), "store_code", how="left")
-    return sales.select(
-        "order_code",
-        "product_code",
-        "customer_code",
-        "date_key",
-        "store_code",
-        "quantity",
-        "unit_price",
-        "amount",
-        "fact_order_id",
-    )
+    # An order's columns compress best side by side.
+    of_line, of_order = ("quantity", "unit_price", "amount"), ("customer_key", "store_key", "date_key", "order_code")
+    facts = star.sales.select("product_key", *of_line, *of_order, label)
+    sales = star.describe(star.describe(facts, "customer_code", "product_code"), "store_code", how="left")
+    codes = ("order_code", "product_code", "customer_code", "date_key", "store_code")
+    return sales.select(*codes, *of_line, facts.columns[-1])
 
 
 def stock_listing(warehouse: Warehouse) -> DataFrame:

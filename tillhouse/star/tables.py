@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import OutdatedTableError
+from tillhouse.functions.dates import date_parts
+from tillhouse.functions.money import line_amount
 from tillhouse.operators.frames import spread
 from tillhouse.operators.joins import narrow_to, without_keys
 from tillhouse.operators.merge import compare
@@ -89,6 +91,13 @@ class SalesTable(FactTable):
         stored = self.read().select(*self.spec.key)
         return without_keys(rows, stored, row_count + stored.count())
 
+    def _by_month(self, facts: DataFrame) -> DataFrame:
+        """What follows from other columns is added after the shuffle. An order's columns compress best side by side."""
+        of_line = (self.spec.surrogate, "product_key", "quantity", "unit_price")
+        of_order = ("customer_key", "store_key", "order_date", *self.spec.partitioned_by, "order_code")
+        derived = {"date_key": date_parts("order_date")["date_key"], "amount": line_amount()}
+        return super()._by_month(facts.select(*of_line, *of_order)).withColumns(derived).select(*facts.columns)
+
 
 def on_days(date_keys: Collection[int]) -> Column:
     """A filter for the facts of some days. Other months are not opened, and other days' row groups are skipped."""

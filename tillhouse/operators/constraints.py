@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model.spec import TableSpec
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import spread, union_all
 from tillhouse.operators.joins import broadcast_if_few
 from tillhouse.runtime import materialize, run_each
 
@@ -44,7 +44,7 @@ def distinct_with_broken_link(rows: DataFrame, spec: TableSpec, parents: Mapping
         values = materialize(orphan_values(rows, column, parents[spec.links[column]]).select(column))
         return broadcast_if_few(values.withColumn(f"_lacks_{column}", F.lit(column)), values.count())
 
-    marked = rows.groupBy(*spec.columns).agg(F.count("*").alias("copies"))
+    marked = spread(rows, rows.count(), *spec.columns).groupBy(*spec.columns).agg(F.count("*").alias("copies"))
     for column, orphans in zip(spec.links, run_each(rows.sparkSession, orphans_of, spec.links)):
         marked = marked.join(orphans, column, "left")
     broken_link = F.coalesce(*[f"_lacks_{column}" for column in spec.links], F.lit(None).cast("string"))

@@ -7,7 +7,8 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
+from tillhouse.operators import itemsets
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.itemsets import frequent_sets_by_size
 
@@ -41,3 +42,19 @@ def test_huge_baskets_count_without_their_billions_of_pairs(spark):
 
     assert singles.count() == 100_000
     assert rows_of(union_all(larger)) == [((7, 9), 3)]
+
+
+def test_larger_sets_grow_from_stored_survivors_and_never_from_a_best_seller(spark, monkeypatch):
+    rows = [(basket, item) for basket in range(40) for item in ("a", f"b{basket % 4}", f"c{basket % 4}", f"d{basket}")]
+    extended, extend = [], itemsets._extend_plain
+
+    def watched(occurrences, *arguments):
+        extended.append(occurrences)
+        return extend(occurrences, *arguments)
+
+    monkeypatch.setattr(itemsets, "_extend_plain", watched)
+    _, _, triples, *_ = frequent_sets_by_size(spark.createDataFrame(rows, "basket int, item string"), 10)
+
+    assert sorted(rows_of(triples)) == [(("a", f"b{kind}", f"c{kind}"), 10) for kind in range(4)]
+    assert "Generate" not in plan_of(extended[1])
+    assert max(count for _, count in rows_of(extended[1].groupBy("prefix").count())) == 20

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.model.dimensional import FACT_INVENTORY, FACT_SALES, SALES_CUBES, STOCK_CUBES
 from tillhouse.model.spec import TableSpec
-from tillhouse.operators.joins import BROADCAST_KEY_LIMIT, narrow_to
+from tillhouse.operators.joins import BROADCAST_KEY_LIMIT, narrow_to, without_keys
 from tillhouse.plans.cubes import facts_missing_from, state_of, update_cubes
 from tillhouse.plans.loads import add_dates, load_cities, load_customers
 from tillhouse.quality.intake import screen_intake
@@ -61,14 +61,18 @@ def add_sales(warehouse: Warehouse, order_headers: DataFrame, order_lines: DataF
     Stored facts are searched in all months, since the source may have moved an order to another date.
     """
     waiting = warehouse.table(WAITING_LINES)
-    lines = materialize(distinct_lines(order_lines.unionByName(waiting.read(), allowMissingColumns=True)))
+    lines = materialize(order_lines.select(*WAITING_LINES.columns).unionByName(waiting.read()))
     if not (size := lines.count()):
         return
     products = narrow_to(warehouse.dim_product.read(), lines.select("product_code"), size)
-    stored = narrow_to(warehouse.fact_sales.read(), lines.select("order_code"), size)
-    keyed = lines.join(products.select("product_code", "product_key"), "product_code", "left")
-    unseen = keyed.join(stored, list(FACT_SALES.key), "left_anti")
-    matched = materialize(sales_facts(unseen, _orders_of(warehouse, order_headers, lines, size), how="left"))
+    stored = narrow_to(warehouse.fact_sales.read(), lines.select("order_code"), size).select(*FACT_SALES.key)
+    product = ["product_code", "product_key"]
+    keyed = lines.join(products.select(*product), "product_code", "left")
+    # One shuffle by order serves to drop the stored pairs, to drop the copies and to find the orders.
+    stored_count = size if size <= BROADCAST_KEY_LIMIT else stored.count()
+    unseen = distinct_lines(without_keys(keyed, stored, size + stored_count), product)
+    matched = sales_facts(unseen, _orders_of(warehouse, order_headers, lines, size), how="left")
+    matched = materialize(matched.drop("customer_code", "customer_name", "city_key"))
 
     is_complete = F.isnotnull("product_key") & F.isnotnull("customer_key")
     sales = matched.where(is_complete)

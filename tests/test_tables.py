@@ -4,6 +4,7 @@ import shutil
 from dataclasses import replace
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
@@ -151,3 +152,8 @@ def test_an_append_that_stops_while_moving_its_files_is_completed_by_a_rerun(tab
         table.insert_absent(notes(*new))
     table.insert_absent(notes(*new))
     assert contents(table) == FIRST + new
+
+
+def test_files_are_compressed_with_zstandard(table, tmp_path):
+    codecs = {pq.read_metadata(file).row_group(0).column(0).compression for file in tmp_path.rglob("part-*.parquet")}
+    assert codecs == {"ZSTD"}

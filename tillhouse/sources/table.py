@@ -159,7 +159,7 @@ class StoredTable:
         """Make the table consist of `rows` and of what the `staying` folders hold."""
         write, revision = self.folder.next_write(), self.folder.marker().revision + revises
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.partitionBy(*self._partitioning).parquet(self.folder.child(write))
+        writer.option("compression", "zstd").partitionBy(*self._partitioning).parquet(self.folder.child(write))
 
         written = self.folder.glob(write + "".join(f"/{column}=*" for column in self._partitioning))
         current = {_partition_of(folder): folder for folder in [*written, *staying]}

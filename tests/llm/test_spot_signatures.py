@@ -9,6 +9,7 @@ import pytest
 from tests.llm.brute_force import lowest_reachable
 from tests.llm.corpora import families, frame, odd_documents, with_clashes
 from tests.support import bag_of, plan_of, rows_of
+from tillhouse.llm import spot_signatures
 from tillhouse.llm.spot_signatures import Spots, fingerprint_documents, match_documents
 
 
@@ -46,3 +47,20 @@ def test_classes_equal_those_of_comparing_all_pairs(spark):
     found = match_documents(with_clashes(frame(spark, docs)))
     expected = Counter(zip(ids, map(len, sets), lowest_reachable(ids, sets)))
     assert bag_of(found, "doc_id", "n_signatures", "class_id") == expected
+
+
+def test_a_family_that_elects_no_common_centre_is_not_paired_up(spark, monkeypatch):
+    # Made up for the test: all texts share twenty signatures and have one of their own.
+    shared = " ".join(f"the x{number} y{number} z{number}" for number in range(20))
+    docs = frame(spark, [(copy, f"{shared} the own{copy}") for copy in range(200)])
+    counts, elect, find_pairs = [], spot_signatures.elect_centres, spot_signatures.pairs_across_stars
+
+    def watched(*arguments):
+        pairs = find_pairs(*arguments)
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(spot_signatures, "elect_centres", lambda *arguments: elect(*arguments).limit(0))
+    monkeypatch.setattr(spot_signatures, "pairs_across_stars", watched)
+    assert bag_of(match_documents(docs), "class_id") == {(0,): 200}
+    assert sum(counts) < 200

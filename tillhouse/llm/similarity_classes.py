@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import document_order
-from tillhouse.llm.set_join import Jaccard, candidate_pairs
+from tillhouse.llm.set_join import Jaccard, candidate_pairs, confirm
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import splittable
-from tillhouse.operators.ordering import first_per_group
+from tillhouse.operators.ordering import first_per_group, top_per_group
+
+BRIDGE_GUESSES = 3
 
 
 def distinct_sets(described: DataFrame) -> DataFrame:
@@ -39,6 +41,28 @@ def with_star(rows: DataFrame, spokes: DataFrame, node: str = "node", star: str
     return rows.join(centres, node, "left").withColumn(star, F.coalesce(star, node))
 
 
+def bridges(index: DataFrame, sets: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """Links between the stars of a prefix index, from comparing each node with a few leaders of its tokens."""
+    leaders = index.groupBy("token").agg(F.max(F.struct("centrality", "node", "star")).alias("leader"))
+    met = index.join(splittable(leaders), "token").where(F.col("star") != F.col("leader.star"))
+    guesses = top_per_group(met.select("node", "leader").distinct(), ["node"], ["-leader"], BRIDGE_GUESSES, "rank")
+    return confirm(guesses.select("node", F.col("leader.node").alias("other")), sets, jaccard)
+
+
+def merge_stars(spokes: DataFrame, links: DataFrame) -> DataFrame:
+    """New spokes, in which all stars that spokes and links connect have one centre and need not meet again."""
+    roots = _star_roots(spokes, links)
+    members = with_star(spokes.select("node").union(roots.select("star")).distinct(), spokes)
+    merged = members.join(roots, "star", "left").select("node", F.coalesce("root", "star").alias("other"))
+    return merged.where(F.col("node") != F.col("other"))
+
+
+def _star_roots(spokes: DataFrame, links: DataFrame) -> DataFrame:
+    edges = spokes.select("node", "other").union(links.select("node", "other"))
+    between = with_star(with_star(edges, spokes), spokes, "other", "other_star").select("star", "other_star")
+    return connected_components(between.distinct()).toDF("star", "root")
+
+
 def pairs_across_stars(index: DataFrame, jaccard: Jaccard) -> DataFrame:
     """All candidates between different stars of a prefix index. A token's largest star need not probe."""
     sizes = index.groupBy("token", "star").count()
@@ -49,10 +73,7 @@ def pairs_across_stars(index: DataFrame, jaccard: Jaccard) -> DataFrame:
 
 def label_documents(described: DataFrame, nodes: DataFrame, spokes: DataFrame, links: DataFrame) -> DataFrame:
     """One row per described document, with its class's lowest id, `component_id`, and `kept` for the earliest."""
-    edges = spokes.select("node", "other").union(links.select("node", "other"))
-    between = with_star(with_star(edges, spokes), spokes, "other", "other_star").select("star", "other_star")
-    roots = connected_components(between).toDF("star", "root")
-
+    roots = _star_roots(spokes, links)
     starred = with_star(nodes.select("node", "digest", "order"), spokes)
     rooted = starred.join(roots, "star", "left").select("digest", "order", F.coalesce("root", "star").alias("root"))
     earliest = rooted.join(splittable(rooted.groupBy("root").agg(F.min("order").alias("first"))), "root")

@@ -16,9 +16,11 @@ from tillhouse.llm.corpus import KEY, attach, text_key, with_fields
 from tillhouse.llm.scratch import scratch_tables, stored
 from tillhouse.llm.set_join import Jaccard, confirm, prefix_index
 from tillhouse.llm.similarity_classes import (
+    bridges,
     distinct_sets,
     elect_centres,
     label_documents,
+    merge_stars,
     pairs_across_stars,
     with_star,
 )
@@ -128,6 +130,7 @@ def signature_classes(docs: DataFrame, percent: int = 75, spots: Spots = Spots()
         sets = store(distinct_sets(described))
         index = store(prefix_index(sets, jaccard))
         spokes = store(confirm(elect_centres(index, ["token"]), sets, jaccard))
+        spokes = store(merge_stars(spokes, store(bridges(store(with_star(index, spokes)), sets, jaccard))))
         links = store(confirm(pairs_across_stars(store(with_star(index, spokes)), jaccard), sets, jaccard))
         labelled = label_documents(described.drop("tokens"), sets, spokes, links)
         return stored(labelled.select(*KEY, "n_signatures", F.col("component_id").alias("class_id")))

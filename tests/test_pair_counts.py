@@ -2,8 +2,10 @@ from __future__ import annotations
 
 import re
 
-from tests.support import plan_of
+from tests.support import plan_of, shuffled_columns
+from tillhouse.analytics.baskets import frequent_sets
 from tillhouse.operators import frames, itemsets
+from tillhouse.star.live import LiveStar
 
 
 def test_more_pairs_are_counted_by_more_tasks(spark, monkeypatch):
@@ -12,3 +14,23 @@ def test_more_pairs_are_counted_by_more_tasks(spark, monkeypatch):
         pairs = spark.range(count).selectExpr("id AS basket", "array(id DIV 7) AS prefix", "id % 7 AS item")
         (tasks,) = re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_of(itemsets._with_basket_count(pairs)))
         assert count / int(tasks) <= 100
+
+
+def test_tails_get_tasks_for_the_pairs_that_they_unfold_to(spark, monkeypatch):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 100)
+    tails = spark.range(400).selectExpr("id AS basket", "array(id) AS prefix", "id AS first", "sequence(1, 50) later")
+    (tasks,) = re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_of(itemsets._unfold_and_count(tails)))
+    assert 400 * 50 / int(tasks) <= 100
+
+
+def test_order_lines_are_shuffled_once_and_pairs_never_one_by_one(cluster_like, small, monkeypatch):
+    shuffles, spool = [], itemsets.spool
+
+    def watched(rows):
+        shuffles.extend(set(re.findall(r"(\w+)#", columns)) for columns in shuffled_columns(rows))
+        return spool(rows)
+
+    monkeypatch.setattr(itemsets, "spool", watched)
+    frequent_sets(LiveStar(small), 1)
+    assert sum({"order_code", "product_code"} <= columns or "key" in columns for columns in shuffles) == 1
+    assert {"prefix", "later"} in shuffles

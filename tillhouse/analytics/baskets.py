@@ -56,5 +56,4 @@ def product_families(star: Star, min_orders: int = 3, min_share_pct: int = 5) ->
 def _sets_by_size(star: Star, min_orders: int) -> Iterator[DataFrame]:
     if min_orders < 1:
         raise ValueError(f"a set must be in at least one order, got {min_orders}")
-    baskets = star.select(star.sales, "order_code", "product_code").toDF("basket", "item")
-    return frequent_sets_by_size(baskets, min_orders)
+    return frequent_sets_by_size(star.ordered_products.toDF("basket", "item"), min_orders)

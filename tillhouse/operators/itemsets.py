@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import spread
@@ -34,25 +34,26 @@ def frequent_sets_by_size(
     baskets. There are at least two, and a size is only worked out when it is asked for.
     """
     is_frequent = F.col("basket_count") >= min_baskets
-    contents = spool(baskets.select("basket", F.col("item").alias("name")))
-    contents = contents.withColumn("prefix", F.array().cast("array<bigint>"))
+    contents = spool(_numbered(baskets, largest_plain_group))
+    may_be_crowded = not contents.where("is_crowded").isEmpty()
+    contents = contents.select("basket", "name")
     counted = contents.groupBy("name").agg(F.count("*").alias("basket_count"))
     singles = number_rows(counted.where(is_frequent), ["basket_count", "name"], "item").rows
     yield singles.select(F.array("name").alias("items"), "basket_count")
 
     ranks = singles.select("name", "item").hint("shuffle_hash")
-    occurrences, count = contents.join(ranks, "name").drop("name"), contents.count()
-    size, may_be_crowded = 1, _crowds(contents, largest_plain_group) is not None
+    occurrences = contents.join(ranks, "name").drop("name").withColumn("prefix", F.array().cast("array<bigint>"))
+    size, count = 1, contents.count()
     while True:
         # Groups only shrink from one size to the next, so once there is no crowd there never is again.
         crowds = _crowds(occurrences, largest_plain_group) if may_be_crowded else None
         may_be_crowded = crowds is not None
         if may_be_crowded:
             pairs = _extend_with_crowds(occurrences, count, crowds, min_baskets, largest_plain_group)
+            extended = _with_basket_count(pairs.select("item", "basket", _longer_prefix()))
         else:
-            pairs = _extend_plain(occurrences, count)
-        extended = pairs.select("item", "basket", F.array_append("prefix", F.col("first")).alias("prefix"))
-        surviving = spool(_with_basket_count(extended).where(is_frequent))
+            extended = _unfold_and_count(_extend_plain(occurrences, count))
+        surviving = spool(extended.where(is_frequent))
         frequent = materialize(surviving.select(*SET, "basket_count").distinct())
         yield _named(frequent, ranks)
         size += 1
@@ -62,10 +63,37 @@ def frequent_sets_by_size(
         occurrences, count = surviving.drop("basket_count"), surviving.count()
 
 
+def _numbered(baskets: DataFrame, largest_plain_group: int) -> DataFrame:
+    """Baskets go by numbers, which are shorter than their keys. Rows dealt out by basket are not shuffled for that."""
+    same_basket = Window.partitionBy("key")
+    rows = baskets.selectExpr("basket AS key", "item AS name").withColumn("place", F.monotonically_increasing_id())
+    is_crowded = F.count("*").over(same_basket) > largest_plain_group
+    return rows.select(F.min("place").over(same_basket).alias("basket"), "name", is_crowded.alias("is_crowded"))
+
+
+def _longer_prefix() -> Column:
+    return F.array_append("prefix", F.col("first")).alias("prefix")
+
+
+def _basket_count() -> Column:
+    """This needs no shuffle for occurrences dealt out by prefix. The leading hash only makes the sort quicker."""
+    return F.count("*").over(Window.partitionBy(F.xxhash64(*SET), *SET))
+
+
 def _with_basket_count(occurrences: DataFrame) -> DataFrame:
-    """One shuffle both counts a set and tells its occurrences. The leading hash only makes the sort quicker."""
-    same_set = Window.partitionBy(F.xxhash64(*SET), *SET)
-    return spread(occurrences, occurrences.count(), "prefix").withColumn("basket_count", F.count("*").over(same_set))
+    """One shuffle both counts a set and tells its occurrences."""
+    return spread(occurrences, occurrences.count(), "prefix").withColumn("basket_count", _basket_count())
+
+
+def _unfold_and_count(tails: DataFrame) -> DataFrame:
+    """Like `_with_basket_count`, but occurrences only get rows of their own after the shuffle.
+
+    A tail is a whole group of the next size, so it travels without its basket and is numbered where it arrives.
+    """
+    count = tails.agg(F.sum(F.size("later"))).first()[0] or 0
+    dealt = spread(tails.select(_longer_prefix(), "later"), count, "prefix")
+    groups = dealt.withColumn("basket", F.monotonically_increasing_id())
+    return groups.select(*GROUP, F.explode("later").alias("item")).withColumn("basket_count", _basket_count())
 
 
 def _named(frequent: DataFrame, ranks: DataFrame) -> DataFrame:
@@ -83,20 +111,20 @@ def _crowds(occurrences: DataFrame, largest_plain_group: int) -> DataFrame | Non
 
 
 def _extend_plain(occurrences: DataFrame, count: int) -> DataFrame:
-    """Within groups of bounded size, each item as `first` with each later one as `item`."""
+    """The tails of groups of bounded size: each item but the last as `first`, with the `later` ones."""
     by_group = spread(occurrences, count, "basket").groupBy(F.xxhash64(*GROUP), *GROUP)
     groups = by_group.agg(F.sort_array(F.collect_list("item")).alias("items"))
-    groups = materialize(groups.where(F.size("items") > 1).select(*GROUP, "items"))
-    firsts = groups.select(*GROUP, "items", F.posexplode("items").alias("index", "first"))
-    later_items = F.slice("items", F.col("index") + 2, F.size("items"))
-    return firsts.select(*GROUP, "first", F.explode(later_items).alias("item"))
+    groups = spool(groups.where(F.size("items") > 1).select(*GROUP, "items"))
+    firsts = groups.select("*", F.posexplode(F.slice("items", 1, F.size("items") - 1)).alias("index", "first"))
+    return firsts.select(*GROUP, "first", F.slice("items", F.col("index") + 2, F.size("items")).alias("later"))
 
 
 def _extend_with_crowds(
     occurrences: DataFrame, count: int, crowds: DataFrame, min_baskets: int, block_size: int
 ) -> DataFrame:
-    """Like `_extend_plain`, but a crowd is only probed for the pairs that can still be frequent."""
-    plain_pairs = _extend_plain(occurrences.join(crowds, GROUP, "left_anti"), count)
+    """Each item as `first` with each later `item`. A crowd is only probed for the pairs that can still be frequent."""
+    tails = _extend_plain(occurrences.join(crowds, GROUP, "left_anti"), count)
+    plain_pairs = tails.select(*GROUP, "first", F.explode("later").alias("item"))
     crowded = materialize(occurrences.join(crowds, GROUP))
     candidates = materialize(_candidates(plain_pairs, crowded, min_baskets, block_size))
     with_first = candidates.join(crowded.select(*GROUP, F.col("item").alias("first")), ["prefix", "first"])

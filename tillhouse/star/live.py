@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.model.dimensional import AGG_INVENTORY_STORE_PRODUCT, DIM_CITY, DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE
 from tillhouse.model.spec import TableSpec
+from tillhouse.operators.frames import spread
 from tillhouse.operators.joins import with_parent
 from tillhouse.sources.extracts import Extracts, Sources
 from tillhouse.sources.table import StoredTable
@@ -62,6 +63,12 @@ class LiveStar(Star):
         homes = self._untyped_customers.join(self.dim_city, "city_key", "left")
         return homes.withColumn("city", F.coalesce("city", "city_key"))
 
+    @property
+    def ordered_products(self) -> DataFrame:
+        """One shuffle by order serves to collapse copies, to join the orders and to group by them afterwards."""
+        lines = spread(self._lines, self.sources["order_lines"].count(), "order_code")
+        return self._sales_of(lines).select("order_code", "product_code")
+
     @cached_property
     def dim_city(self) -> DataFrame:
         """Only the cities with an office: no store is in any other, and `customer_homes` needs no others."""
@@ -83,9 +90,7 @@ class LiveStar(Star):
     @cached_property
     def fact_sales(self) -> DataFrame:
         """Products are only checked here. Reports join their attributes later, mostly after summing."""
-        lines = facts.distinct_lines(with_parent(self.sources["order_lines"], self.sources["products"], "product_code"))
-        # Spark overrates the joined orders, and without the hint could broadcast the larger side, the lines.
-        return facts.sales_facts(lines.hint("merge"), self._orders).withColumn("product_key", F.col("product_code"))
+        return self._sales_of(self._lines).withColumn("product_key", F.col("product_code"))
 
     @cached_property
     def fact_inventory(self) -> DataFrame:
@@ -99,6 +104,14 @@ class LiveStar(Star):
     def _orders(self) -> DataFrame:
         return facts.credited_orders(self.sources["order_headers"], self._untyped_customers, self.dim_store)
 
+    @cached_property
+    def _lines(self) -> DataFrame:
+        return with_parent(self.sources["order_lines"], self.sources["products"], "product_code")
+
+    def _sales_of(self, lines: DataFrame) -> DataFrame:
+        # Spark overrates the joined orders, and without the hint could broadcast the larger side, the lines.
+        return facts.sales_facts(facts.distinct_lines(lines).hint("merge"), self._orders)
+
     def _stock_totals(self) -> DataFrame:
         """Summed before the dimensions are joined, so that one join both checks and describes each cell."""
         counts = facts.daily_counts(self.sources["stock_counts"]).groupBy("store_code", "product_code")

@@ -49,6 +49,11 @@ class Star(ABC):
         """One row per sale, with its `order_date`, `year`, `month` and `day`."""
         return with_measures(self.table(FACT_SALES))
 
+    @property
+    def ordered_products(self) -> DataFrame:
+        """The `order_code` and `product_code` of each sale, for work that goes on order by order."""
+        return self.select(self.sales, "order_code", "product_code")
+
     @property
     def stock(self) -> DataFrame:
         """One row per stock fact, with its date as `counted_on`, `year`, `month` and `day`."""

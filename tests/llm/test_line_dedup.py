@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.brute_force import similar, words
 from tests.llm.corpora import edited, frame, odd_documents, prose, with_clashes
@@ -78,3 +79,35 @@ def test_near_copies_that_miss_the_earliest_line_are_not_paired_up(spark, monkey
     remaining = drop_repeated_lines(frame(spark, enumerate(map(" ".join, lines))))
     assert sorted(rows_of(remaining, "doc_id")) == [(0,), (1,), (2,)]
     assert sum(counts) < 20 * len(lines)
+
+
+def test_lines_of_very_different_sizes_are_not_compared(spark, monkeypatch):
+    # Made up for the test: the rarest word of a long line is also a line of its own.
+    common = " ".join(f"w{place}" for place in range(60))
+    texts = ["rare", f"rare {common}", *(f"{word} own{copy}" for word in common.split() for copy in range(4))]
+    spans, find_suspects = [], line_dedup._suspects
+
+    def watched(*arguments):
+        met = line_dedup._entries(*arguments).groupBy("token").agg(F.max("size") - F.min("size"))
+        spans.extend(span for _, span in rows_of(met))
+        return find_suspects(*arguments)
+
+    monkeypatch.setattr(line_dedup, "_suspects", watched)
+    mark_repeated_lines(frame(spark, enumerate(texts)))
+    assert max(spans) == 0
+
+
+def test_lines_at_the_threshold_match_at_every_size_and_with_clashing_short_hashes(spark):
+    names = spark.range(400_000).selectExpr("concat('c', id) AS word")
+    clashes = names.groupBy(F.shiftright(F.xxhash64("word"), 32)).agg(F.collect_list("word").alias("words"))
+    one, other = clashes.where("size(words) = 2").first()["words"]
+    # Made up for the test: each line comes with the shortest part of it that matches, or with one word less.
+    texts = [f"{one} {other} x y\n{one} {other} x\n{one}\n{other}"]
+    for size in range(2, 135):
+        for kind in range(4):
+            whole = [f"s{size}k{kind}w{place}" for place in range(size)]
+            pair = [whole, whole[size // 4 + kind // 2 :]]
+            texts.append("\n".join(map(" ".join, reversed(pair) if kind % 2 else pair)))
+    docs = list(enumerate(texts))
+    expected = sum((plain_dedup([doc], 75) for doc in docs), Counter())
+    assert bag_of(mark_repeated_lines(frame(spark, docs)), "doc_id", "removed_lines", "deduplicated_text") == expected

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 from operator import add, and_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -82,6 +83,29 @@ def sketch_columns(tokens: Column) -> list[Column]:
     return [word(mask).alias(name) for mask, name in enumerate(SKETCH)]
 
 
+def with_short_sketch(sets: DataFrame, tokens: str) -> DataFrame:
+    """Add sketches like those of `sketch_columns` for 32-bit `tokens`, visiting each once whatever the width.
+
+    Three marks cut the sorted tokens into quarters of their range. Word w takes the quarters with all bits of w set.
+    """
+
+    def parity(quarter: str) -> Column:
+        flipped = F.aggregate(quarter, one - 1, lambda bits, by: bits.bitwiseXOR(F.call_function("shiftleft", one, by)))
+        return F.when(F.size(quarter) > 0, flipped).otherwise(0)
+
+    def word(mask: int) -> Column:
+        taken = [F.col(quarter) for number, quarter in enumerate(SKETCH) if number & mask == mask]
+        above = min(size for size, width in SKETCH_WIDTHS.items() if width > mask)
+        return F.when(F.size(tokens) > above, reduce(lambda bits, more: bits.bitwiseXOR(more), taken)).otherwise(0)
+
+    one, marks = F.lit(1).cast("long"), [-(2**30), 0, 2**30]
+    marked = sets.withColumn("_marked", F.sort_array(F.concat(tokens, F.lit(marks))))
+    cuts = [F.lit(0), *[F.array_position("_marked", mark).cast("int") for mark in marks], F.size("_marked") + 1]
+    quarters = {name: F.slice("_marked", low + 1, high - low - 1) for name, (low, high) in zip(SKETCH, pairwise(cuts))}
+    parities = marked.withColumns(quarters).drop("_marked").withColumns({name: parity(name) for name in SKETCH})
+    return parities.withColumns({name: word(mask) for mask, name in enumerate(SKETCH)})
+
+
 def _count_bits(parts: list[Column]) -> Column:
     """Each word first loses the tokens of the narrower words, so that every token counts in exactly one."""
     for bit in (1 << place for place in range(len(parts).bit_length() - 1)):

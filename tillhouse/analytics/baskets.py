@@ -19,7 +19,7 @@ from tillhouse.star.view import Star
 def frequent_sets(star: Star, min_orders: int = 20) -> DataFrame:
     """Every set of two or more products that is in at least `min_orders` orders, with the exact count."""
     return union_all(islice(_sets_by_size(star, min_orders), 1, None)).select(
-        F.col("items").alias("product_codes"),
+        F.col("items").cast("array<string>").alias("product_codes"),
         F.size("items").alias("set_size"),
         F.col("basket_count").alias("order_count"),
     )

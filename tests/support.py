@@ -116,6 +116,22 @@ def shuffles_before_writing(table: str) -> Iterator[list[str]]:
         yield shuffles
 
 
+@contextmanager
+def plans_of_actions(spark: SparkSession, *actions: str) -> Iterator[list[str]]:
+    """Gather the plan of each DataFrame on which the block calls one of the named methods."""
+    plans, frame_class = [], type(spark.range(0))
+
+    def noting(action):
+        def note_and_act(frame: DataFrame, *arguments, **options):
+            plans.append(frame._jdf.queryExecution().simpleString())
+            return action(frame, *arguments, **options)
+
+        return note_and_act
+
+    with mock.patch.multiple(frame_class, **{name: noting(getattr(frame_class, name)) for name in actions}):
+        yield plans
+
+
 def shuffled_columns(frame: DataFrame) -> list[str]:
     return re.findall(r"\) Exchange\nInput (.*)", plan_of(frame))
 

@@ -13,6 +13,9 @@ from pyspark.sql.types import ArrayType, StructType
 # Narrow rows that one task can group or sort in a few hundred megabytes.
 ROWS_PER_TASK = 1_000_000
 
+# A low mark for what a row of codes and measures takes in a compressed file. Larger rows only make tasks smaller.
+LEAST_BYTES_PER_ROW = 4
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions it takes part in."""
@@ -34,6 +37,14 @@ def sum_by(rows: DataFrame, grain: Sequence[str], measures: Sequence[str]) -> Da
     return rows.groupBy(*grain).agg(*[F.sum(measure).alias(measure) for measure in measures])
 
 
+def estimate_rows(rows: DataFrame) -> int:
+    """A generous count for `spread`. A table in files is judged by their size, without a job; any other is counted."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    if tables.size() != 1 or len(rows._jdf.inputFiles()) == 0:
+        return rows.count()
+    return tables.head().stats().sizeInBytes() // LEAST_BYTES_PER_ROW
+
+
 def spread(rows: DataFrame, count: int, *key: str) -> DataFrame:
     """Deal about `count` rows out by `key`, over more tasks the more rows there are.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.model.dimensional import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, STAR_TABLES
 from tillhouse.model.spec import TableSpec
-from tillhouse.operators.frames import spread
+from tillhouse.operators.frames import estimate_rows, spread
 from tillhouse.operators.joins import narrow_to
 from tillhouse.operators.ordering import first_per_group
 from tillhouse.runtime import materialize, run_each, run_together
@@ -120,7 +120,7 @@ def load_sales(warehouse: Warehouse, sources: Sources, *, integrated: bool = Fal
     """
     lines = sources["order_lines"]
     keyed = lines.join(warehouse.dim_product.read().select("product_code", "product_key"), "product_code")
-    unseen = distinct_lines(warehouse.fact_sales.absent(keyed, lines.count()), ["product_key"])
+    unseen = distinct_lines(warehouse.fact_sales.absent(keyed, estimate_rows(lines)), ["product_key"])
     orders = credited_orders(sources["order_headers"], warehouse.dim_customer.read(), warehouse.dim_store.read())
     # Integrated orders have no copies left, but may conflict.
     warehouse.fact_sales.append(sales_facts(unseen, orders.dropDuplicates(["order_code"]) if integrated else orders))
@@ -131,7 +131,7 @@ def load_stock(warehouse: Warehouse, sources: Sources) -> None:
 
     One shuffle by product serves to find each day's first count and to look the product up.
     """
-    counts = spread(sources["stock_counts"], sources["stock_counts"].count(), "product_code")
+    counts = spread(sources["stock_counts"], estimate_rows(sources["stock_counts"]), "product_code")
     facts = stock_facts(counts, warehouse.dim_store.read(), warehouse.dim_product.read())
     warehouse.fact_inventory.insert_absent(facts)
 

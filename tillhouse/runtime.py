@@ -9,7 +9,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
@@ -43,6 +44,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
+def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize` the rows, and count them in the same pass."""
+    seen = Observation()
+    return materialize(rows.observe(seen, F.count("*").alias("rows"))), seen.get["rows"]
+
+
 def spool(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but as Parquet, in which many narrow rows are smaller and quicker to read and to count."""
     folder = scratch_folder(rows.sparkSession, "spool")

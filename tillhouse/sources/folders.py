@@ -59,6 +59,10 @@ class Folder:
         last = max((int(name.removeprefix(WRITE_PREFIX)) for name in self._writes()), default=0)
         return f"{WRITE_PREFIX}{last + 1:08d}"
 
+    def last_write(self) -> str:
+        """The name of the last finished write; empty if there is none."""
+        return self._last_finished(self._writes())[0]
+
     def finish(self, write: str, marker: Marker) -> None:
         draft = f"{write}/{MARKER_FILE}.draft"
         with closing(self._files.create(self._inside(draft))) as stream:

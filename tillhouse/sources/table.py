@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import MissingTableError
@@ -127,7 +127,7 @@ class StoredTable:
 
     def _reader(self) -> DataFrameReader:
         # Spark takes two reads of the same folders for the same rows, unless an option tells them apart.
-        return self.spark.read.option("readBefore", self.folder.next_write())
+        return self.spark.read.option("readAfter", self.folder.last_write())
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -151,19 +151,29 @@ class StoredTable:
         rows = self._with_bucket(self._conformed(rows))
         return rows.hint("rebalance", *self._partitioning) if self._partitioning else rows
 
-    def _notes_after(self, written: Sequence[str], given: Notes) -> dict[str, int]:
-        """What the marker notes once these folders are written. A subclass may work that out itself."""
+    def _metrics(self) -> list[Column]:
+        """The aggregates that a subclass wants of the rows of each write. They are taken as the rows go by."""
+        return []
+
+    def _notes_after(self, measured: Mapping[str, int], given: Notes) -> dict[str, int]:
+        """What the marker notes after a write. A subclass may work that out itself, from its `_metrics`."""
         return dict(given or {})
 
     def _write(self, rows: DataFrame, staying: Sequence[str] = (), revises: bool = True, notes: Notes = None) -> None:
         """Make the table consist of `rows` and of what the `staying` folders hold."""
-        write, revision = self.folder.next_write(), self.folder.marker().revision + revises
+        write, before, seen = self.folder.next_write(), self.folder.marker(), Observation()
+        if metrics := self._metrics():
+            rows = rows.observe(seen, *metrics)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         writer.option("compression", "zstd").partitionBy(*self._partitioning).parquet(self.folder.child(write))
 
         written = self.folder.glob(write + "".join(f"/{column}=*" for column in self._partitioning))
         current = {_partition_of(folder): folder for folder in [*written, *staying]}
-        self.folder.finish(write, Marker(sorted(current.values()), revision, self._notes_after(written, notes)))
+        notes = self._notes_after(seen.get if metrics else {}, notes)
+        after = Marker(sorted(current.values()), before.revision + revises, notes)
+        # A write that changes nothing gets no marker, so reads from before and after it can share one scan.
+        if written or after != before:
+            self.folder.finish(write, after)
         for folder in written:
             if folder != current[_partition_of(folder)]:
                 self.folder.move_data_files(folder, current[_partition_of(folder)])

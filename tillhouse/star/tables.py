@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tillhouse.errors import OutdatedTableError
 from tillhouse.functions.dates import date_parts
 from tillhouse.functions.money import line_amount
-from tillhouse.operators.frames import spread
+from tillhouse.operators.frames import estimate_rows, spread
 from tillhouse.operators.joins import narrow_to, without_keys
 from tillhouse.operators.merge import compare
 from tillhouse.operators.ordering import number_rows
+from tillhouse.runtime import materialize_and_count
 from tillhouse.sources.table import Notes, StoredTable
 
 HIGHEST_ID = "highest_id"
@@ -40,12 +41,14 @@ class DimensionTable(StoredTable):
             raise OutdatedTableError(f"{self.spec.name} lacks the columns {missing}; migrate it first")
         rivals = stored if at_most is None else narrow_to(stored, members.select(*key), at_most)
         differing = compare(members, rivals, key, members.columns).where("outcome != 'unchanged'")
-        differing = differing.select(f"earlier.{surrogate}", *members.columns)
-        # Null keys sort first, so the new members take the positions from 1 on.
-        changes, change_count = number_rows(differing, [surrogate, *key], "position")
+        # A sort reads its input twice, first to find its ranges, and would so repeat the comparison.
+        differing, change_count = materialize_and_count(differing.select(f"earlier.{surrogate}", *members.columns))
         if change_count == 0:
             return
-        keyed = changes.withColumn(surrogate, F.coalesce(surrogate, F.col("position") + _highest(stored, surrogate)))
+        # Null keys sort first, so the new members take the positions from 1 on.
+        changes = number_rows(differing, [surrogate, *key], "position").rows
+        last_key = stored.agg(_highest(surrogate)).first()[0]
+        keyed = changes.withColumn(surrogate, F.coalesce(surrogate, F.col("position") + last_key))
         if changes.where(F.isnotnull(surrogate)).isEmpty():
             self.append(keyed)
         else:
@@ -59,8 +62,11 @@ class FactTable(StoredTable):
         """A number above all ids ever stored."""
         return self.folder.marker().notes.get(HIGHEST_ID, 0) + 1
 
-    def _notes_after(self, written: Sequence[str], given: Notes) -> dict[str, int]:
-        return {HIGHEST_ID: max(self.next_id() - 1, _highest(self._read(written), self.spec.surrogate))}
+    def _metrics(self) -> list[Column]:
+        return [_highest(self.spec.surrogate).alias(HIGHEST_ID)]
+
+    def _notes_after(self, measured: Mapping[str, int], given: Notes) -> dict[str, int]:
+        return {HIGHEST_ID: max(self.next_id() - 1, measured[HIGHEST_ID])}
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         if self.spec.surrogate not in rows.columns:
@@ -89,7 +95,7 @@ class SalesTable(FactTable):
         if self.is_blank():
             return spread(rows, row_count, "order_code")
         stored = self.read().select(*self.spec.key)
-        return without_keys(rows, stored, row_count + stored.count())
+        return without_keys(rows, stored, row_count + estimate_rows(stored))
 
     def _by_month(self, facts: DataFrame) -> DataFrame:
         """What follows from other columns is added after the shuffle. An order's columns compress best side by side."""
@@ -113,5 +119,5 @@ def from_month(day: datetime.date | None) -> Column:
     return F.expr(f"year * 100 + month >= {day.year * 100 + day.month}") if day else F.lit(True)
 
 
-def _highest(rows: DataFrame, column: str) -> int:
-    return rows.agg(F.max(column)).first()[0] or 0
+def _highest(column: str) -> Column:
+    return F.coalesce(F.max(column), F.lit(0))

stream_match_orders: read each micro-batch once

Symptom: Every use of one table of a micro-batch read the files of all three streams again, and checkpoints were scanned only to count them.
Evidence: On 0.08 GB the batch of 6,133,692 rows was read four times; the query read 34,598,550 rows in 84 scans and 122 stages.
Fix: Write a mixed batch once to Parquet, counting its rows on the way; each table then reads only its own row groups, and the copy is removed after the batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1595 -> 1519 s, shuffle 5.56 -> 5.58 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 2.02 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 646 -> 646 MB; at 6 GB of input CPU 7462 -> 6706 s, shuffle 51.59 -> 51.98 GB, spill 0.27 -> 0.15 GB, read 22.58 -> 12.30 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 1510 -> 1208 MB; with hot keys, at 1 GB of input CPU 1401 -> 1462 s, shuffle 5.43 -> 5.43 GB, spill 0.17 -> 0.16 GB, read 3.73 -> 2.01 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 968 -> 934 MB.

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -52,7 +53,22 @@ def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
 
 def spool(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but as Parquet, in which many narrow rows are smaller and quicker to read and to count."""
-    folder = scratch_folder(rows.sparkSession, "spool")
+    return _spool_to(scratch_folder(rows.sparkSession, "spool"), rows)
+
+
+@contextmanager
+def spooled(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `spool`, for one block. The rows go to a new folder of their own, which is removed when the block ends."""
+    spark = rows.sparkSession
+    own_folder = scratch_folder(spark, "spool")
+    try:
+        yield _spool_to(own_folder, rows)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
+def _spool_to(folder: str, rows: DataFrame) -> DataFrame:
     rows.write.option("compression", "zstd").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

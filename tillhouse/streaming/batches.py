@@ -8,18 +8,20 @@ applying it once, which is what makes a restart safe.
 from __future__ import annotations
 
 from collections import ChainMap
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.model.dimensional import FACT_INVENTORY, FACT_SALES, SALES_CUBES, STOCK_CUBES
 from tillhouse.model.spec import TableSpec
+from tillhouse.operators.frames import spread
 from tillhouse.operators.joins import BROADCAST_KEY_LIMIT, narrow_to, without_keys
 from tillhouse.plans.cubes import facts_missing_from, state_of, update_cubes
 from tillhouse.plans.loads import add_dates, load_cities, load_customers
 from tillhouse.quality.intake import screen_intake
 from tillhouse.reports.leaders import PRODUCT_UNITS
-from tillhouse.runtime import materialize
+from tillhouse.runtime import materialize, materialize_and_count
 from tillhouse.sources.changes import latest_changes
 from tillhouse.sources.extracts import Sources
 from tillhouse.sources.table import StoredTable
@@ -37,15 +39,24 @@ from tillhouse.streaming.tables import (
 STREAMED_TABLES = ("customer_changes", "order_headers", "order_lines", "stock_counts", "order_intake")
 
 
-def apply_batch(warehouse: Warehouse, sources: Sources, arrived: Sources) -> None:
-    """Apply the new rows of any of the `STREAMED_TABLES`, parents first. Other tables come from `sources`."""
+def apply_batch(
+    warehouse: Warehouse, sources: Sources, arrived: Sources, sizes: Mapping[str, int] | None = None
+) -> None:
+    """Apply the new rows of any of the `STREAMED_TABLES`, parents first. Other tables come from `sources`.
+
+    `sizes` has the row counts of those arrived tables that are already stored, and so cheap to read again.
+    """
+    sizes = sizes or {}
     if "customer_changes" in arrived:
         apply_customer_changes(warehouse, sources, arrived["customer_changes"])
     if "order_headers" in arrived:
-        _insert_unseen(warehouse.table(RECEIVED_ORDERS), arrived["order_headers"].dropDuplicates(["order_code"]))
+        headers = arrived["order_headers"]
+        if header_count := sizes.get("order_headers"):
+            headers = spread(headers, header_count, "order_code")
+        _insert_unseen(warehouse.table(RECEIVED_ORDERS), headers.dropDuplicates(["order_code"]))
         sources = ChainMap({"order_headers": warehouse.table(RECEIVED_ORDERS).read()}, sources)
     if "order_lines" in arrived:
-        add_sales(warehouse, sources["order_headers"], arrived["order_lines"])
+        add_sales(warehouse, sources["order_headers"], arrived["order_lines"], sizes.get("order_lines"))
         _update_summaries(warehouse, FACT_SALES, SALES_CUBES)
     if "stock_counts" in arrived:
         add_stock(warehouse, arrived["stock_counts"])
@@ -55,14 +66,21 @@ def apply_batch(warehouse: Warehouse, sources: Sources, arrived: Sources) -> Non
         _insert_unseen(warehouse.table(SCREENED_INTAKE), screened.withColumn("is_accepted", F.isnull("reject_reason")))
 
 
-def add_sales(warehouse: Warehouse, order_headers: DataFrame, order_lines: DataFrame) -> None:
+def add_sales(
+    warehouse: Warehouse, order_headers: DataFrame, order_lines: DataFrame, line_count: int | None = None
+) -> None:
     """Turn new and waiting lines into facts, unless they are stored. Those that lack a parent wait on.
 
     Stored facts are searched in all months, since the source may have moved an order to another date.
+    Lines that come with their `line_count` must be cheap to read again; others are checkpointed first.
     """
     waiting = warehouse.table(WAITING_LINES)
-    lines = materialize(order_lines.select(*WAITING_LINES.columns).unionByName(waiting.read()))
-    if not (size := lines.count()):
+    lines = order_lines.select(*WAITING_LINES.columns).unionByName(waiting.read())
+    if line_count is None:
+        lines, size = materialize_and_count(lines)
+    else:
+        size = line_count + waiting.read().count()
+    if not size:
         return
     products = narrow_to(warehouse.dim_product.read(), lines.select("product_code"), size)
     stored = narrow_to(warehouse.fact_sales.read(), lines.select("order_code"), size).select(*FACT_SALES.key)
@@ -134,8 +152,9 @@ def _store_counts(warehouse: Warehouse, facts: DataFrame) -> None:
 
 
 def _insert_unseen(table: StoredTable, rows: DataFrame) -> None:
-    key, rows = list(table.spec.key), materialize(rows)
-    if size := rows.count():
+    key = list(table.spec.key)
+    rows, size = materialize_and_count(rows)
+    if size:
         table.append(rows.join(narrow_to(table.read(), rows.select(*key), size), key, "left_anti"))
 
 

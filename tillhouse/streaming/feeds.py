@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,6 +18,7 @@ from tillhouse.operators.frames import empty_frame
 from tillhouse.plans.build import create_warehouse
 from tillhouse.plans.loads import load_members
 from tillhouse.quality.intake import accepted
+from tillhouse.runtime import spooled
 from tillhouse.sources.extracts import Extracts
 from tillhouse.star.listings import sales_listing
 from tillhouse.star.warehouse import Warehouse
@@ -72,7 +73,10 @@ class Feeds:
         self._apply({table: empty_frame(spark, stream.schema) for table, stream in streams.items()})
 
         def apply_tagged(batch: DataFrame, _batch_id: int) -> None:
-            self._apply({table: batch.where(F.isnotnull(table)).select(f"{table}.*") for table in streams})
+            if len(streams) > 1:
+                self._apply_mixed(batch)
+            else:
+                self._apply({table: batch.select(f"{table}.*") for table in streams})
 
         tagged = [streams[table].select(F.struct("*").alias(table)) for table in sorted(streams)]
         writer = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged).writeStream
@@ -98,8 +102,20 @@ class Feeds:
         loaded = sales_listing(warehouse).withColumn("status", F.lit("loaded"))
         return loaded.select(*shown).unionByName(waiting.withColumns(derived).select(*shown))
 
-    def _apply(self, arrived: Mapping[str, DataFrame]) -> None:
-        apply_batch(self.warehouse, self.sources.reopened(), arrived)
+    def _apply_mixed(self, batch: DataFrame) -> None:
+        """No filter reaches a micro-batch's files, so each use of one of its tables would read them all.
+
+        It is read once instead, into Parquet, where a table's reader skips the row groups of the others.
+        """
+        tables, sizes = batch.columns, Observation()
+        origin = F.coalesce(*[F.when(F.isnotnull(table), table) for table in tables])
+        counted = batch.observe(sizes, *[F.count(table).alias(table) for table in tables])
+        with spooled(counted.withColumn("origin", origin)) as rows:
+            arrived = {table: rows.where(F.col("origin") == table).select(f"{table}.*") for table in tables}
+            self._apply(arrived, sizes.get)
+
+    def _apply(self, arrived: Mapping[str, DataFrame], sizes: Mapping[str, int] | None = None) -> None:
+        apply_batch(self.warehouse, self.sources.reopened(), arrived, sizes)
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ordering import Order, number_rows, reversed_order, sort_columns
-from tillhouse.runtime import materialize
+from tillhouse.runtime import materialize, materialize_and_count
 
 DEFAULT_PAGE_SIZE = 100
 LARGEST_PAGE_SIZE = 200
@@ -99,8 +99,9 @@ class Report:
         if self.outline and skipped <= TOP_K_DEPTH and lead_count < max(before, after):
             nearest = self.outline.leads.orderBy(*sort_columns(order[:1])).limit(lead_count)
             excerpt = self.outline.excerpt(materialize(nearest))
-            if (rest := excerpt._count() - skipped - length) >= 0:
-                return excerpt._slice(before, length, rest) if before <= after else excerpt._slice(rest, length, after)
+            rows, found = materialize_and_count(excerpt._slice(before, length, after))
+            if found == length:
+                return rows
         return self._slice(before, length, after)
 
     def _count(self) -> int:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.search import contains_pattern, equals
 from tillhouse.model.dimensional import AGG_INVENTORY_STORE_PRODUCT, DIM_CUSTOMER, POSTAL, POSTAL_AND_TRAVEL, TRAVEL
-from tillhouse.operators.frames import spread
+from tillhouse.operators.frames import estimate_rows, spread
 from tillhouse.operators.joins import splittable
 from tillhouse.operators.paging import NestedReport, Outline, Report
 from tillhouse.star.view import Star
@@ -61,7 +61,7 @@ def stores_for_customer(star: Star, *, customer_code: str = "", product_code: st
         """Unless two customers share a code, their keys tell the purchases apart without a join."""
         if not star.table(DIM_CUSTOMER).groupBy("customer_code").count().where(F.col("count") > 1).isEmpty():
             return _count_with_stockists(star, purchases(sales))
-        by_visit = spread(sales, sales.count(), "customer_key", "order_date")
+        by_visit = spread(sales, estimate_rows(sales), "customer_key", "order_date")
         return _count_with_stockists(star, by_visit.select("product_key", "customer_key", "order_date").distinct())
 
     return _outlined(star, _sales(star, "", customer_code=customer_code, product_code=product_code), listing, count)

@@ -154,6 +154,9 @@ def answer(
     """One page of `question_report`. A bad argument raises `ValueError` before any work is done."""
     check_page_request(page, page_size)
     report = question_report(star, question, filters, operation=operation, level=level, path=path, products=products)
+    if question not in _LOOKUPS and operation != PIVOT:
+        # Trends and leaders have one row a period, so one run of their sums serves both the count and the page.
+        report = report.materialized()
     return report.page(page, page_size)
 
 

stream_match_orders: store the first orders without a checkpoint

Symptom: A feed's first batch of orders, usually its whole backlog, was written to a checkpoint and read back before it was stored.
Evidence: The checkpoint serves a lookup among stored orders, and an empty table has none; a new test sees that checkpoint in the old code.
Fix: Write the distinct orders straight to received_orders while that table is blank; later batches work as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1595 -> 1519 s, shuffle 5.56 -> 5.58 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 2.02 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 646 -> 646 MB; at 6 GB of input CPU 7462 -> 6706 s, shuffle 51.59 -> 51.98 GB, spill 0.27 -> 0.15 GB, read 22.58 -> 12.30 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 1510 -> 1208 MB; with hot keys, at 1 GB of input CPU 1401 -> 1462 s, shuffle 5.43 -> 5.43 GB, spill 0.17 -> 0.16 GB, read 3.73 -> 2.01 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 968 -> 934 MB.

@@ -50,10 +50,7 @@ def apply_batch(
     if "customer_changes" in arrived:
         apply_customer_changes(warehouse, sources, arrived["customer_changes"])
     if "order_headers" in arrived:
-        headers = arrived["order_headers"]
-        if header_count := sizes.get("order_headers"):
-            headers = spread(headers, header_count, "order_code")
-        _insert_unseen(warehouse.table(RECEIVED_ORDERS), headers.dropDuplicates(["order_code"]))
+        _receive_orders(warehouse.table(RECEIVED_ORDERS), arrived["order_headers"], sizes.get("order_headers"))
         sources = ChainMap({"order_headers": warehouse.table(RECEIVED_ORDERS).read()}, sources)
     if "order_lines" in arrived:
         add_sales(warehouse, sources["order_headers"], arrived["order_lines"], sizes.get("order_lines"))
@@ -151,6 +148,17 @@ def _store_counts(warehouse: Warehouse, facts: DataFrame) -> None:
     table.append(counts.where(F.col("stored_at").isNull()))
 
 
+def _receive_orders(received: StoredTable, headers: DataFrame, header_count: int | None) -> None:
+    """Store each order once. The first orders have no stored ones to be looked up in, so they need no checkpoint."""
+    if header_count:
+        headers = spread(headers, header_count, "order_code")
+    orders = headers.dropDuplicates(["order_code"])
+    if header_count and received.is_blank():
+        received.append(orders)
+    else:
+        _insert_unseen(received, orders)
+
+
 def _insert_unseen(table: StoredTable, rows: DataFrame) -> None:
     key = list(table.spec.key)
     rows, size = materialize_and_count(rows)
